@@ -1,0 +1,105 @@
+"""Local search over the zones of one district, whose size Spark has already bounded.
+
+It lowers a cost: the sum over neighbourhoods of (load - 1) squared, where a load of 1 is the ideal
+population, plus the strength of every link that runs between two neighbourhoods.
+"""
+
+import heapq
+from collections import Counter, defaultdict
+from collections.abc import Iterable
+
+_WORTHWHILE = 1e-9
+
+
+class District:
+    """Zones, their links, and a division into connected neighbourhoods that is being improved."""
+
+    def __init__(
+        self,
+        zones: Iterable[tuple[str, str, float]],
+        links: Iterable[tuple[str, str, float]],
+    ):
+        self.home: dict[str, str] = {}
+        self.zone_load: dict[str, float] = {}
+        self.members: dict[str, set[str]] = defaultdict(set)
+        self.load: Counter[str] = Counter()
+        self.links: dict[str, dict[str, float]] = defaultdict(dict)
+        # Sorted input makes the outcome the same whatever order the rows arrive in.
+        for zone, neighbourhood, load in sorted(zones):
+            self.zone_load[zone] = load
+            self._settle(zone, neighbourhood)
+        for first, second, strength in sorted(links):
+            self.links[first][second] = self.links[second][first] = strength
+
+    def improve(self) -> dict[str, str]:
+        """Each zone's neighbourhood, named by its most populous zone, once no step helps."""
+        self._merge_neighbourhoods()
+        while self._move_border_zones():
+            self._merge_neighbourhoods()
+        names = {
+            neighbourhood: min(zones, key=lambda zone: (-self.zone_load[zone], zone))
+            for neighbourhood, zones in self.members.items()
+            if zones
+        }
+        return {zone: names[neighbourhood] for zone, neighbourhood in self.home.items()}
+
+    def _settle(self, zone: str, neighbourhood: str) -> None:
+        if zone in self.home:
+            self.members[self.home[zone]].remove(zone)
+            self.load[self.home[zone]] -= self.zone_load[zone]
+        self.home[zone] = neighbourhood
+        self.members[neighbourhood].add(zone)
+        self.load[neighbourhood] += self.zone_load[zone]
+
+    def _ties(self, zones: Iterable[str]) -> Counter[str]:
+        """The strength of the links from some zones into each neighbourhood."""
+        ties: Counter[str] = Counter()
+        for zone in sorted(zones):
+            for other, strength in self.links[zone].items():
+                ties[self.home[other]] += strength
+        return ties
+
+    def _best_merge(self, neighbourhood: str) -> tuple[float, str, str]:
+        """The least change in cost from joining a neighbour, with the two names."""
+        changes = (
+            (2 * self.load[neighbourhood] * self.load[other] - 1 - tie, neighbourhood, other)
+            for other, tie in self._ties(self.members[neighbourhood]).items()
+            if other != neighbourhood
+        )
+        return min(changes, default=(0.0, neighbourhood, neighbourhood))
+
+    def _merge_neighbourhoods(self) -> None:
+        queue = sorted(map(self._best_merge, list(self.members)))
+        while queue and queue[0][0] < -_WORTHWHILE:
+            queued = heapq.heappop(queue)
+            _, neighbourhood, other = queued
+            if queued == self._best_merge(neighbourhood):
+                for zone in sorted(self.members[other]):
+                    self._settle(zone, neighbourhood)
+            heapq.heappush(queue, self._best_merge(neighbourhood))
+
+    def _move_border_zones(self) -> bool:
+        moved = False
+        for zone, load in self.zone_load.items():
+            home, ties = self.home[zone], self._ties([zone])
+            changes = (
+                (2 * load * (self.load[other] - self.load[home] + load) + ties[home] - tie, other)
+                for other, tie in ties.items()
+                if other != home
+            )
+            change, other = min(changes, default=(0.0, home))
+            if change < -_WORTHWHILE and self._is_connected(self.members[home] - {zone}):
+                self._settle(zone, other)
+                moved = True
+        return moved
+
+    def _is_connected(self, zones: set[str]) -> bool:
+        if not zones:
+            return False
+        unseen = set(zones)
+        to_visit = [unseen.pop()]
+        while to_visit:
+            found = unseen & self.links[to_visit.pop()].keys()
+            unseen -= found
+            to_visit += found
+        return not unseen
