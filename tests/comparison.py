@@ -1,10 +1,12 @@
 """Comparing a Spark result with the result of DuckDB SQL over the same tables."""
 
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
@@ -38,3 +40,8 @@ def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
 def _in_order(table: pa.Table) -> pa.Table:
     floats_last = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in floats_last])
+
+
+def rows_of(frame: DataFrame, *columns: str) -> Counter:
+    """A frame's rows, or some of their columns, as a multiset of tuples."""
+    return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))

@@ -72,5 +72,6 @@ def _unit_rows(cells: DataFrame, population: DataFrame, slots: range) -> DataFra
     return (
         cells.groupBy("da_id", "region_short")
         .agg(F.expr(f"{starts} AS start"), F.expr(f"{controls} AS control"))
+        .where("array_max(start) > 0")
         .join(totals, "da_id")
     )

@@ -46,7 +46,7 @@ INPUT_PROFILE_SQL = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, {number} AS column_no,
            count(*) AS n_rows, count(*) - count(v) AS n_missing, count(DISTINCT v) AS n_distinct
-    FROM (SELECT {f"nullif({column}, 'NaN'::DOUBLE)" if kind == "double" else column} AS v
+    FROM (SELECT {f"if(isnan({column}), NULL, {column})" if kind == "double" else column} AS v
           FROM {table})"""
     for table, number, column, kind in _MAIN_COLUMNS
 )

@@ -91,13 +91,23 @@ def _hot_key_grids(
     )
 
 
+def _with_salt(frame: DataFrame) -> DataFrame:
+    """Add a ``_salt`` that parts even identical rows, yet is the same when a task is retried.
+
+    It comes from the row's position after a local sort. Floating-point columns sort last, because
+    a recomputed sum may differ in its final digit.
+    """
+    inexact = [name for name, kind in frame.dtypes if "double" in kind or "float" in kind]
+    exact = F.xxhash64(F.lit(0), *(name for name in frame.columns if name not in inexact))
+    position = F.monotonically_increasing_id()
+    return frame.sortWithinPartitions(exact, *inexact).withColumn("_salt", F.xxhash64(position))
+
+
 def _place_on_grid(
     frame: DataFrame, grids: DataFrame, keys: list[str], takes: str, copied_along: str
 ) -> DataFrame:
-    # The partition id parts identical rows. Unlike a random salt, it is the same on a retry.
-    salted = frame.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *frame.columns))
     same_key = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in keys))
-    return salted.join(grids, same_key, "left").select(
+    return _with_salt(frame).join(grids, same_key, "left").select(
         *frame.columns,
         F.expr(f"pmod(_salt, coalesce({takes}s, 1))").alias(takes),
         F.expr(f"explode(sequence(0L, coalesce({copied_along}s, 1) - 1))").alias(copied_along),

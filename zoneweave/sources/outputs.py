@@ -65,7 +65,9 @@ class OutputFolder:
 
     def count_rows(self, name: str) -> int:
         """The number of data records in a published CSV output."""
-        return read_csv(self.spark, self.path(name), "first_field string").count()
+        path = self.path(name)
+        has_parts = bool(self.spark.read.text(path).inputFiles())
+        return read_csv(self.spark, path).count() if has_parts else 0
 
     def _write(self, name: str, output: Output) -> None:
         if self.has_finished([name]):
