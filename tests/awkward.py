@@ -13,6 +13,7 @@ from zoneweave.domain import BAND_LABELS
 _ODD_TEXT = ["", " ", "a1a1a", " A1A1A ", 'Q"Q,\nQ', "back\\slash", "Ａ", "\U0001f3e0", "é"]
 _ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0]
 _ODD_AGES = ["90+", "Total", "17", " 42 ", "7.0", "+7", "17.5", "-1", "NaN", "85f", "", "7\n", None]
+_ODD_POINTS = [(0.0, 0.0), (None, 1.0), (math.nan, 1.0), (91.0, 0.0)]
 _REGIONS = [
     ("7101", "Brindlemere", "Brindlemere Health Office"),
     ("7102", "Quorrow", 'Quorrow, "Upper" and Lower'),
@@ -25,7 +26,7 @@ _CENTRES = [(45.0, -80.0), (45.0, 180.0), (89.999, 10.0), (0.0, 0.001)]
 def awkward_rows(seed: int) -> dict[str, list[tuple]]:
     """The rows of every table but the delivered files."""
     rng = random.Random(seed)
-    units = [f"{prefix}{n:08d}" for prefix in ("7101", "7102", "7401", "7999") for n in range(1, 13)]
+    units = [f"{prefix}{n:08d}" for prefix in (7101, 7102, 7401, 7999) for n in range(1, 13)]
     units += ["", "71", " 710100000001", "710100000001.0", "7.10100000002E11", "7101,\n\U0001f3e0"]
     zones = ["A1A1A", *(f"Z{n:04d}" for n in range(14)), *_ODD_TEXT]
 
@@ -49,7 +50,7 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
         latitude, longitude = rng.choice(_CENTRES)
         latitude = min(90.0, latitude + rng.randrange(-8, 9) / 1000)
         longitude = (longitude + rng.randrange(-8, 9) / 1000 + 180) % 360 - 180
-        return sometimes((latitude, longitude), (0.0, 0.0), (None, 1.0), (math.nan, 1.0), (91.0, 0.0))
+        return sometimes((latitude, longitude), *_ODD_POINTS)
 
     def postal_row(number):
         da_id = unit()

@@ -9,12 +9,17 @@ from zoneweave.operators import nearest
 from zoneweave.scaling import joins, ordering
 from zoneweave.session import build_session
 
+# Tests run many short jobs, which the quick compiler tier serves best.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -61,7 +66,7 @@ def as_if_huge(spark):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "BROADCAST_BYTES", -1)
         patch.setattr(joins, "ROWS_PER_TILE", 40)
-        patch.setattr(ordering, "SINGLE_SORT_BYTES", -1)
+        patch.setattr(ordering, "SINGLE_SORT_ROWS", 0)
         patch.setattr(nearest, "CROWDED", 8)
         yield
     for key in settings:

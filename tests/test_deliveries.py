@@ -40,19 +40,16 @@ BASELINE_ROWS = [
     [" 5", 4, "0-17", "M"],
     [5, 5, ERROR, "M"],
 ]
+PEOPLE = 'Sum of Pop,Name,DA_UID\r\n 5 ,"a,\n""b""",007\r\n\r\n1,2\r\n"1,205",c,\r\n-3,d, 8'
 FILES = [
     ("shared.xlsm", "postal", workbook({"Lookup": POSTAL_ROWS, "Notes": [["x"]]})),
     ("inline.xlsx", "postal", workbook({"Lookup": POSTAL_ROWS}, shared=False)),
-    ("misnamed.xlsx", "postal", workbook({"Lookup": [["Postal  Code", "FSA", "DAUID"], [1, 2, 3]]})),
+    ("misnamed.xlsx", "postal", workbook({"A": [["Postal  Code", "FSA", "DAUID"], [1, 2, 3]]})),
     ("truncated.xlsx", "postal", workbook({"Lookup": POSTAL_ROWS})[:300]),
     ("ages.xlsx", "baseline", workbook({"Notes": [["x"]], "DA x Age x Sex": BASELINE_ROWS})),
     ("no sheet.xlsx", "baseline", workbook({"Sheet1": BASELINE_ROWS})),
     ("late header.xlsx", "baseline", workbook({"DA x Age x Sex": [[], *BASELINE_ROWS]})),
-    (
-        "people.csv",
-        "population",
-        '﻿Sum of Pop,Name,DA_UID\r\n 5 ,"a,\n""b""",007\r\n\r\n1,2\r\n"1,205",c,\r\n-3,d, 8'.encode(),
-    ),
+    ("people.csv", "population", PEOPLE.encode("utf-8-sig")),
     ("long.csv", "population", b"DA_UID,Name,Sum of Pop\n1," + b"x" * 200_000 + b",2\n"),
     ("empty.csv", "population", b""),
     ("wide.csv", "population", "DA_UID,Sum of Pop\n1,2\n".encode("utf-16")),
@@ -166,7 +163,7 @@ def test_damage_anywhere_in_a_workbook_is_never_an_unexpected_error():
 
 
 def cells_by_pattern(content):
-    """Each sheet of a regularly written workbook as {(row, column): text}, without an XML parser."""
+    """Each sheet of a regular workbook as {(row, column): text}, read without an XML parser."""
     archive = zipfile.ZipFile(io.BytesIO(content))
     parts = {name: archive.read(name).decode() for name in archive.namelist()}
 
@@ -195,7 +192,7 @@ def test_sample_workbooks_agree_with_an_independent_reading(spark, sample_dir):
         if kind == "population" or not zipfile.is_zipfile(io.BytesIO(content)):
             continue
         sheets = cells_by_pattern(content)
-        cells = next(iter(sheets.values())) if kind == "postal" else sheets.get("DA x Age x Sex", {})
+        cells = sheets.get(next(iter(sheets)) if kind == "postal" else "DA x Age x Sex", {})
         headers = {column: value for (row, column), value in cells.items() if row == 1}
         if kind == "postal":
             headers = {column: value.strip().replace(" ", "_") for column, value in headers.items()}

@@ -27,6 +27,7 @@ BASELINE = [
     ("71012", "0-17", "W", 5),
     ("79996", "0-17", "F", 7),
 ]
+WITHOUT_UNITS = [(50, None, None), (80, None, None)]
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +55,7 @@ def test_shares_of_control_totals_cover_only_part_of_a_region(table, projection,
     control = table("control_totals", [("North", "0-17", "F", 200)])
     shares = disaggregation.shares_of_control(prepared, control)
     with_units = [(1000, "71011", 150), (1000, "71012", 50), (500, "71011", None)]
-    assert projected(projection, shares) == Counter([*with_units, (50, None, None), (80, None, None)])
+    assert projected(projection, shares) == Counter(with_units + WITHOUT_UNITS)
     rollup = disaggregation.projection_rollup(projection, shares)
     assert rows_of(rollup, "regional_pop", "projected_total", "covered_fraction") == Counter(
         [(1000, 200, 0.2), (500, 0, 0), (50, 0, 0), (80, 0, 0)]
@@ -63,9 +64,8 @@ def test_shares_of_control_totals_cover_only_part_of_a_region(table, projection,
 
 def test_shares_of_the_baseline_add_up_to_the_region(projection, prepared):
     with_units = [(1000, "71011", 750), (1000, "71012", 250), (500, "71011", 500)]
-    assert projected(projection, disaggregation.shares_of_baseline(prepared)) == Counter(
-        [*with_units, (50, None, None), (80, None, None)]
-    )
+    shares = disaggregation.shares_of_baseline(prepared)
+    assert projected(projection, shares) == Counter(with_units + WITHOUT_UNITS)
 
 
 def test_an_alias_saves_an_open_ended_age_label(table):
@@ -96,8 +96,9 @@ def test_whole_people_are_exact_where_products_overflow(table, prefixes):
         queue = sorted(sizes, key=lambda unit: (-(people * sizes[unit] % total), unit))
         lucky = queue[: people - sum(whole.values())]
         expected.update((year, unit, whole[unit] + (unit in lucky)) for unit in sizes)
+    regional = [(year, "North Board", "85+", "F", people) for year, people in figures.items()]
     persons = whole_person_projection(
-        table("region_projections", [(y, "North Board", "85+", "F", p) for y, p in figures.items()]),
+        table("region_projections", regional),
         table("area_baseline", [(unit, "85+", "F", size) for unit, size in sizes.items()]),
         prefixes,
     )

@@ -33,7 +33,8 @@ def test_catchment_estimates_are_near_the_exact_counts(spark, data_dir):
         WITH {LISTED}
         SELECT catchment, count(postal_code), count(DISTINCT da_id), count(DISTINCT csd_id)
         FROM listed LEFT JOIN postal_codes USING (fsa) GROUP BY ALL"""
-    estimates = {c: rest for c, *rest in crosswalk.approx_catchment_coverage(spark, data_dir).collect()}
+    estimated = crosswalk.approx_catchment_coverage(spark, data_dir).collect()
+    estimates = {catchment: counts for catchment, *counts in estimated}
     expected = {
         catchment: [codes, *(pytest.approx(n, rel=0.05, abs=3 if n else 0) for n in distinct)]
         for catchment, codes, *distinct in map(dict.values, run_sql(exact, data_dir).to_pylist())
@@ -70,14 +71,14 @@ class TestTypology:
         assert np.allclose(units.distance_sq, distances[np.arange(len(units)), units.cluster_id])
         assert units.distance_sq.sum() <= 0.4 * ((points - points.mean()) ** 2).values.sum()
         assert (distances.argmin(axis=1) == units.cluster_id).mean() >= 0.95
-        sizes = {int(row.cluster_id): int(row.n_units) for row in report(spark, tmp_path, "typology")}
-        assert sizes == Counter(units.cluster_id)
+        types = report(spark, tmp_path, "typology")
+        assert {int(row.cluster_id): int(row.n_units) for row in types} == Counter(units.cluster_id)
 
     @pytest.mark.parametrize("different", [0, 1, 5])
     def test_each_different_point_gets_a_type_when_most_are_equal(self, table, different):
         scores = [n * 1e-5 for n in range(different)] + [0.0] * 200 * bool(different)
-        index = table("area_index", [(str(n), 1, 1, 1, 1, s, 1.0, 1.0, 1.0) for n, s in enumerate(scores)])
-        types = rows_of(typology.assign_types(index), "cluster_id")
+        units = [(str(n), 1, 1, 1, 1, score, 1.0, 1.0, 1.0) for n, score in enumerate(scores)]
+        types = rows_of(typology.assign_types(table("area_index", units)), "cluster_id")
         assert len(types) == different and types.total() == len(scores)
 
 
@@ -96,7 +97,8 @@ class TestPrincipalIndex:
         rows = report(spark, tmp_path, "principal_index")
         reported = {row.vector_code: float(row.loading) for row in rows}
         assert reported == pytest.approx(dict(zip(MARGINALIZATION_RATES, loadings)))
-        assert float(rows[0].variance_explained) == pytest.approx(spread[0] ** 2 / (spread**2).sum())
+        explained = spread[0] ** 2 / (spread**2).sum()
+        assert float(rows[0].variance_explained) == pytest.approx(explained)
 
     def test_a_constant_rate_adds_nothing_and_a_zero_total_excludes_a_unit(self, table):
         units = {"low": (1, 1, 10), "high": (3, 1, 10), "empty": (0, 0, 0), "gap": (1, None, 10)}
@@ -105,7 +107,8 @@ class TestPrincipalIndex:
             for unit, values in units.items()
             for code, value in zip(["varies", "constant", "total"], values)
         ]
-        fitted = principal_index(table("census_values", pulls), {"varies": "total", "constant": "total"})
+        rates = {"varies": "total", "constant": "total"}
+        fitted = principal_index(table("census_values", pulls), rates)
         assert dict(fitted.scores.collect()) == pytest.approx({"low": -1, "high": 1})
 
 
@@ -126,12 +129,14 @@ class TestQuintileImputation:
         labels = f"""
             SELECT dimension, da_id, min(quintile) FROM ({stacked("area_index")})
             WHERE quintile BETWEEN 1 AND 5 GROUP BY ALL HAVING count(DISTINCT quintile) = 1"""
-        known = {(d, u): q for d, u, q in map(dict.values, run_sql(labels, awkward_dir).to_pylist())}
+        labelled = map(dict.values, run_sql(labels, awkward_dir).to_pylist())
+        known = {(dimension, unit): quintile for dimension, unit, quintile in labelled}
         units = run_sql(f"WITH {CENSUS} SELECT DISTINCT geo_id FROM cells", awkward_dir)
         assert len(predictions) == 4 * units.num_rows
         for dimension, unit, quintile, fold, predicted in predictions:
             assert quintile == known.get((dimension, unit)) and predicted in range(1, 6)
-            assert fold == ("missing" if not quintile else "test" if unit[-1:] in ("0", "5") else "train")
+            fold_if_known = "test" if unit.endswith(("0", "5")) else "train"
+            assert fold == (fold_if_known if quintile else "missing")
 
         without_test_labels = tables.area_index.where(~F.col("da_id").rlike("[05]$"))
         again = imputation.impute_quintiles(*inputs, without_test_labels)

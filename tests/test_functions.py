@@ -62,7 +62,8 @@ def test_digits_are_ascii(expect):
 
 
 def test_finite_drops_nan_and_infinities(apply):
-    assert apply(finite, [-1.5, math.nan, math.inf, -math.inf, None], "double") == [-1.5] + [None] * 4
+    values = [-1.5, math.nan, math.inf, -math.inf, None]
+    assert apply(finite, values, "double") == [-1.5, None, None, None, None]
 
 
 def test_percentage_divides_before_it_multiplies(expect):
@@ -88,7 +89,9 @@ def test_ids_are_repaired_exactly(expect):
     expect(clean_id, {"007": "007", "007.0": "7", "500e-2": "5", "0e99999999999": "0"})
 
 
-_SPELLINGS = st.from_regex(r"[0-2]{1,16}(\.[01]{1,4}|(\.[01]{1,4})?[eE][+-]?1?[0-9])", fullmatch=True)
+_SPELLINGS = st.from_regex(
+    r"[0-2]{1,16}(\.[01]{1,4}|(\.[01]{1,4})?[eE][+-]?1?[0-9])", fullmatch=True
+)
 
 
 @settings(max_examples=5, deadline=None, database=None)

@@ -1,6 +1,6 @@
 import random
 import statistics
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import pairwise, product
 
 import pytest
@@ -10,7 +10,7 @@ from tests.tables import write_tables
 from zoneweave.operators import neighbourhoods
 from zoneweave.operators.crosswalk import build_crosswalk, count_pairs
 from zoneweave.operators.district_search import District
-from zoneweave.operators.nearest import locate_unassigned_codes
+from zoneweave.operators.nearest import CROWDED, locate_unassigned_codes
 from zoneweave.operators.zone_graph import zone_components
 from zoneweave.queries import geography
 
@@ -46,28 +46,29 @@ class TestAcrossManyTasks:
         blocks = zone_components(count_pairs(linking(table, [*pairwise(chain), *spokes])))
         assert rows_of(blocks.drop("fsa")) == {("C000", 300, 299): 300, ("H000", 101, 100): 101}
 
-    def test_the_nearest_code_is_found_in_a_dense_cluster(self, spark, tmp_path):
-        rng = random.Random(0)
 
-        def around(metres):
-            return 45 + rng.uniform(-metres, metres) * METRE, rng.uniform(-metres, metres) * METRE
+def test_the_nearest_code_is_found_in_a_dense_cluster(spark, tmp_path):
+    rng = random.Random(0)
+
+    def around(metres):
+        return 45 + rng.uniform(-metres, metres) * METRE, rng.uniform(-metres, metres) * METRE
 
-        assigned = [(f"A{n}", "Z", f"{n:03d}", None, None, *around(20)) for n in range(600)]
-        unassigned = [(f"U{n}", "Z", None, None, None, *around(n * 10)) for n in range(80)]
-        folder = write_tables(tmp_path, postal_codes=assigned + unassigned)
-        found = geography.locate_unassigned_codes(spark, folder).toArrow()
-        assert_same_table(found, run_sql(geography.LOCATE_UNASSIGNED_CODES_SQL, folder))
+    assigned = [(f"A{n}", "Z", f"{n:05d}", None, None, *around(20)) for n in range(10 * CROWDED)]
+    unassigned = [(f"U{n}", "Z", None, None, None, *around(n * 10)) for n in range(80)]
+    folder = write_tables(tmp_path, postal_codes=assigned + unassigned)
+    found = geography.locate_unassigned_codes(spark, folder).toArrow()
+    assert_same_table(found, run_sql(geography.LOCATE_UNASSIGNED_CODES_SQL, folder))
 
 
 def test_the_radius_is_exact_and_near_ties_go_to_the_smallest_unit(table):
-    def at(longitude, metres_north, unit=None):
-        return (f"{longitude}:{metres_north}", "Z", unit, None, None, metres_north * METRE, longitude)
+    def at(longitude, north, unit=None):
+        return (f"{longitude}:{north}", "Z", unit, None, None, north * METRE, longitude)
 
     codes = [at(10, 0), at(10, 100, "c"), at(10, -100.0005, "b"), at(10, 100.002, "a")]
     codes += [at(20, 0), at(20, 499.9998, "in"), at(20, -500.0002, "beyond")]
     codes += [at(30, 0), at(30, 500.01, "beyond"), at(0, 0), at(0, 1, "next to the placeholder")]
-    found = {code: rest for code, *rest in locate_unassigned_codes(table("postal_codes", codes)).collect()}
-    assert found == {
+    found = locate_unassigned_codes(table("postal_codes", codes)).collect()
+    assert {code: answer for code, *answer in found} == {
         "10:0": ["b", pytest.approx(100)],
         "20:0": ["in", pytest.approx(499.9998)],
         "30:0": [None, None],
@@ -92,8 +93,8 @@ class TestNeighbourhoods:
         division = geography.planning_neighbourhoods(spark, folder).collect()
         listed = run_sql("SELECT DISTINCT catchment, fsa FROM catchment_zones", folder).to_pylist()
         assert sorted(row[:2] for row in division) == sorted(tuple(z.values()) for z in listed)
-        by_unit = "SELECT list(fsa) AS zones FROM postal_codes WHERE da_id IS NOT NULL GROUP BY da_id"
-        links = run_sql(by_unit, folder)["zones"].to_pylist()
+        by_unit = "SELECT list(fsa) FROM postal_codes WHERE da_id IS NOT NULL GROUP BY da_id"
+        links = run_sql(by_unit, folder).column(0).to_pylist()
         assert all(is_connected(zones, links) for zones in members_of(division).values())
 
     @pytest.mark.parametrize("district_zones", [2000, 40])

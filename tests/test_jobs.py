@@ -59,10 +59,11 @@ class TestPlanningRun:
             ("reports/projection_rollup", "projection_rollup"),
         ],
     )
-    def test_the_files_hold_the_specified_rows(self, spark, awkward_dir, finished_run, output, query):
+    def test_the_files_hold_the_right_rows(self, spark, awkward_dir, finished_run, output, query):
         expected = run_sql(named_queries()[query].sql, awkward_dir)
         schema = spark.createDataFrame(expected).schema
-        assert_same_table(OutputFolder(spark, finished_run[0]).read(output, schema).toArrow(), expected)
+        written = OutputFolder(spark, finished_run[0]).read(output, schema)
+        assert_same_table(written.toArrow(), expected)
 
     def test_the_extract_has_descriptive_headers(self, finished_run):
         headers = list(csv_records(finished_run[0] / "census_extract")[0])

@@ -23,7 +23,11 @@ WORKED_EXAMPLE = {
 
 
 def inputs_of(table, units):
-    codes = [(f"{u}{n}", zone, u) for u, (zones, _, _) in units.items() for n, zone in enumerate(zones)]
+    codes = [
+        (f"{unit}-{number}", zone, unit)
+        for unit, (zones, _, _) in units.items()
+        for number, zone in enumerate(zones)
+    ]
     return (
         table("area_index", [(unit, quintile) for unit, (_, quintile, _) in units.items()]),
         table("area_population", [(unit, people) for unit, (_, _, people) in units.items()]),
@@ -32,7 +36,7 @@ def inputs_of(table, units):
 
 
 def cells(distribution):
-    return {tuple(row[1:3]): tuple(row[3:]) for row in distribution.where(FIRST_DIMENSION).collect()}
+    return {row[1:3]: row[3:] for row in distribution.where(FIRST_DIMENSION).collect()}
 
 
 @pytest.fixture(scope="module")
@@ -134,7 +138,9 @@ def test_an_id_repeated_on_both_sides_is_multiplied_without_being_expanded(spark
 _UNITS = st.dictionaries(
     st.text("0123", min_size=2, max_size=2),
     st.tuples(
-        st.lists(st.sampled_from("ABC"), min_size=1, max_size=4), st.integers(1, 5), st.integers(1, 999)
+        st.lists(st.sampled_from("ABC"), min_size=1, max_size=4),
+        st.integers(1, 5),
+        st.integers(1, 999),
     ),
     min_size=3,
 )
@@ -155,5 +161,6 @@ def test_allocation_of_complete_data_conserves_people(table, units):
 @given(_UNITS)
 def test_the_population_methods_agree_without_straddlers(table, units):
     whole = {unit: (zones[:1], *rest) for unit, (zones, *rest) in units.items()}
-    for _, population, allocated in cells(reaggregation.zone_tallies(*inputs_of(table, whole))).values():
+    tallies = reaggregation.zone_tallies(*inputs_of(table, whole))
+    for _, population, allocated in cells(tallies).values():
         assert population == allocated

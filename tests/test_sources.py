@@ -37,11 +37,13 @@ class TestInputTables:
 
     def test_csv_is_read_by_header_and_ids_keep_their_zeros(self, spark, tmp_path):
         (tmp_path / "area_population.csv").write_text('pop,name,da_id\n5,"a,\nb",007\n,c,1e3\n')
-        assert rows_of(Tables(spark, tmp_path).area_population) == Counter([("007", 5), ("1e3", None)])
+        population = Tables(spark, tmp_path).area_population
+        assert rows_of(population) == Counter([("007", 5), ("1e3", None)])
 
     def test_headers_are_trimmed_and_their_spaces_replaced(self, spark):
         frame = spark.range(1).selectExpr("id", "id")
-        assert normalize_headers(frame.toDF(" Postal Code ", "a  B")).columns == ["Postal_Code", "a__B"]
+        cleaned = normalize_headers(frame.toDF(" Postal Code ", "a  B"))
+        assert cleaned.columns == ["Postal_Code", "a__B"]
         with pytest.raises(ValueError, match="DAUID, DAuid"):
             normalize_headers(frame.toDF("DAuid", " DAUID"))
 
@@ -62,6 +64,20 @@ class TestOutputs:
         assert rows_of(written) == Counter([("new", 1)])
         assert (tmp_path / "notes.txt").exists()
 
+    def test_a_folder_that_was_not_published_here_is_never_replaced(self, spark, tmp_path):
+        (tmp_path / "out").mkdir()
+        (tmp_path / "out/precious.txt").write_text("keep me")
+        with pytest.raises(FileExistsError, match="out"):
+            OutputFolder(spark, tmp_path).publish({"out": Output(spark.range(1))})
+        assert (tmp_path / "out/precious.txt").exists()
+
+    @pytest.mark.parametrize("texts", [[], ["a", 'q"q', ""], ["a\n\nb", "c\rd"]])
+    def test_records_are_counted_whether_or_not_they_span_lines(self, spark, tmp_path, texts):
+        frame = literal_table(spark, list(enumerate(texts)), "n int, text string")
+        outputs = OutputFolder(spark, tmp_path)
+        outputs.publish({"whole": Output(frame), "parts": Output(frame, partition_by=["n"])})
+        assert outputs.count_rows("whole") == outputs.count_rows("parts") == len(texts)
+
     @pytest.mark.parametrize("name", ["", ".", "..", "a/..", "/"])
     def test_a_name_cannot_leave_the_folder(self, spark, tmp_path, name):
         with pytest.raises(ValueError, match="subfolder"):
@@ -85,7 +101,8 @@ class TestKeyedTable:
         store.upsert(literal_table(store.spark, rows, self.SCHEMA).coalesce(1), version)
 
     def test_a_new_table_is_empty(self, store):
-        assert (store.version, store.read().columns, store.read().count()) == (-1, ["key", "value"], 0)
+        assert store.version == -1
+        assert store.read().columns == ["key", "value"] and store.read().isEmpty()
 
     def test_an_upsert_replaces_all_rows_of_its_keys(self, store):
         self.upsert(store, 0, ("a", 1), ("a", 2), ("b", 1))

@@ -49,7 +49,8 @@ NEVER_SILENT = [
 def check(request, spark):
     """Runs the selected queries of a class side by side, and checks one of them when asked."""
     data_dir = request.getfixturevalue(request.cls.tables)
-    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
 
     def run(name):
         return QUERIES[name].run(spark, data_dir).toArrow()

@@ -193,5 +193,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("zoneweave").setLevel(logging.INFO)
     try:
         args.action(build_session(args.master), args)
-    except (MissingColumnsError, FileNotFoundError) as error:
+    except (MissingColumnsError, FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

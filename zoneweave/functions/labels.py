@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from zoneweave.domain import AGE_BANDS, AgeBand
-from zoneweave.functions.numbers import parse_number
+from zoneweave.functions.numbers import is_number
 
 UNKNOWN_AGE = "Unknown"
 
@@ -35,4 +35,5 @@ def age_band(age: Column, bands: Sequence[AgeBand] = AGE_BANDS) -> Column:
 
 def band_single_years(age_text: Column, bands: Sequence[AgeBand] = AGE_BANDS) -> Column:
     """In a column that mixes single years with labels, band the years and keep the labels."""
-    return F.coalesce(age_band(parse_number(age_text), bands), age_text)
+    banded = age_band(age_text.try_cast("double"), bands)
+    return F.when(is_number(age_text), banded).otherwise(age_text)

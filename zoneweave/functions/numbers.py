@@ -21,9 +21,14 @@ def is_digits(text: Column) -> Column:
     return text.rlike(_DIGITS)
 
 
+def is_number(text: Column) -> Column:
+    """Whether the text is a plain decimal with an optional sign, ignoring outer spaces."""
+    return text.rlike(_DECIMAL)
+
+
 def parse_number(text: Column) -> Column:
     """Plain decimal text as a double, else null. A cast alone would accept ``85f`` and ``NaN``."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(is_number(text), text.try_cast("double"))
 
 
 def parse_integer(text: Column) -> Column:

@@ -32,7 +32,10 @@ def impute_population(homes: DataFrame, population: DataFrame) -> DataFrame:
     """
     known = population.groupBy("da_id").agg(F.expr("avg(pop) AS known_pop"))
     units = homes.join(known, "da_id", "left").select(
-        "da_id", region_prefix("da_id").alias("id_prefix"), F.col("value").alias("homes"), "known_pop"
+        "da_id",
+        region_prefix("da_id").alias("id_prefix"),
+        F.col("value").alias("homes"),
+        "known_pop",
     )
     lines = (
         units.where("known_pop IS NOT NULL")

@@ -38,7 +38,7 @@ def principal_index(census: DataFrame, rates: Mapping[str, str]) -> PrincipalInd
         scores=standardized.selectExpr("da_id", f"{score} AS score"),
         loadings=literal_table(
             census.sparkSession,
-            [(*rate, loading, explained) for rate, loading in zip(rates.items(), loadings.tolist())],
+            [(*rate, float(loading), explained) for rate, loading in zip(rates.items(), loadings)],
             "vector_code string, parent_code string, loading double, variance_explained double",
         ),
     )

@@ -24,7 +24,8 @@ def assign_types(index: DataFrame, types: int = 5, seed: int = 1) -> DataFrame:
     if points.isEmpty():
         return _with_distances(points.withColumn("cluster_id", F.lit(0)))
     features = points.withColumn("features", array_to_vector(F.array(*DIMENSIONS)))
-    model = KMeans(k=types, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster_id").fit(features)
+    k_means = KMeans(k=types, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster_id")
+    model = k_means.fit(features)
     assigned = model.transform(features).drop("features")
     used = {cluster for cluster, size in enumerate(model.summary.clusterSizes) if size}
     for unused in sorted(set(range(types)) - used):
@@ -46,7 +47,7 @@ def _with_distances(assigned: DataFrame) -> DataFrame:
 
 
 def _split_off_farthest(assigned: DataFrame, cluster_id: int) -> DataFrame:
-    """Give the point that fits its type worst a type of its own. Many equal points can need this."""
+    """Give the point that fits its type worst a type that k-means left unused."""
     farthest = _with_distances(assigned).orderBy(F.desc("distance_sq"), "da_id").first()
     at_point = reduce(and_, (F.col(dimension) == farthest[dimension] for dimension in DIMENSIONS))
     return assigned.withColumn(

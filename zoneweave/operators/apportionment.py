@@ -80,7 +80,7 @@ def _sizes_at_cutoff(figures: DataFrame, cells: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS n_cells"))
         .selectExpr("*", f"sum(size * n_cells) OVER (PARTITION BY {stratum}) AS stratum_size")
     )
-    by_remainder = f"PARTITION BY {figure} ORDER BY remainder DESC RANGE BETWEEN UNBOUNDED PRECEDING"
+    from_top = f"PARTITION BY {figure} ORDER BY remainder DESC RANGE BETWEEN UNBOUNDED PRECEDING"
     return (
         join_lookup(sizes, figures, _STRATUM)
         .selectExpr("*", *_QUOTA)
@@ -88,8 +88,8 @@ def _sizes_at_cutoff(figures: DataFrame, cells: DataFrame) -> DataFrame:
             "*",
             # With nobody left over every remainder is 0. One nominal place keeps the figure's row.
             f"greatest(pop - sum(whole * n_cells) OVER (PARTITION BY {figure}), 1) AS left_over",
-            f"coalesce(sum(n_cells) OVER ({by_remainder} AND 1 PRECEDING), 0) AS ahead",
-            f"sum(n_cells) OVER ({by_remainder} AND CURRENT ROW) AS ahead_or_level",
+            f"coalesce(sum(n_cells) OVER ({from_top} AND 1 PRECEDING), 0) AS ahead",
+            f"sum(n_cells) OVER ({from_top} AND CURRENT ROW) AS ahead_or_level",
         )
         .where("ahead < left_over AND left_over <= ahead_or_level")
         .selectExpr(

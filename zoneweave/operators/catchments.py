@@ -72,7 +72,7 @@ def catchment_coverage(
 
 
 def catchment_quintile_profile(tallies: DataFrame, catchment_zones: DataFrame) -> DataFrame:
-    """Each catchment's people by quintile beside the share over all zones, from ``zone_tallies``."""
+    """Each catchment's people by quintile beside the overall share, from ``zone_tallies``."""
     cells = stage(tallies.select("dimension", "fsa", "quintile", "allocated_population"))
 
     def profile(rows: DataFrame, area: list[str], percentage: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from zoneweave.domain import CURRENT_CENSUS, UNIT_LEVEL
 from zoneweave.functions.numbers import finite
-from zoneweave.scaling.joins import join_lookup
+from zoneweave.scaling.joins import fits_broadcast, join_lookup
+from zoneweave.scaling.staging import stage
 
 CELL = ("dataset", "geo_level", "geo_id", "vector_code")
 
@@ -50,8 +51,13 @@ def _requested_cells(
     census: DataFrame, areas: DataFrame, variables: Sequence[str], dataset: str, level: str
 ) -> DataFrame:
     wanted = census.where(F.col("vector_code").isin(*variables))
-    in_areas = join_lookup(wanted, areas.select("geo_id").distinct(), ["geo_id"], "semi")
-    return current_cells(in_areas, dataset, level)
+    if fits_broadcast(areas):
+        return current_cells(wanted.join(F.broadcast(areas), "geo_id", "semi"), dataset, level)
+    return current_cells(wanted, dataset, level).join(areas, "geo_id", "semi")
+
+
+def _distinct_areas(areas: DataFrame) -> DataFrame:
+    return stage(areas.select("geo_id").dropna().distinct())
 
 
 def extract(
@@ -66,7 +72,7 @@ def extract(
     Repeated areas and variables count once, and an unknown variable gives a null column.
     """
     codes = list(dict.fromkeys(variables))
-    cells = _requested_cells(census, areas, codes, dataset, level)
+    cells = _requested_cells(census, _distinct_areas(areas), codes, dataset, level)
     return cells.groupBy("geo_id").pivot("vector_code", codes).agg(F.max("obs_value"))
 
 
@@ -99,9 +105,9 @@ def audit_request(
     level: str = UNIT_LEVEL,
 ) -> DataFrame:
     """Per requested variable: its mentions, whether it is known, and how many areas have it."""
-    mentions = Counter(variables)
+    areas, mentions = _distinct_areas(areas), Counter(variables)
     request = F.map_from_arrays(F.lit(list(mentions)), F.lit(list(mentions.values())))
-    requested = areas.selectExpr("count(DISTINCT geo_id) AS n_areas").select(
+    requested = areas.selectExpr("count(*) AS n_areas").select(
         "n_areas", F.explode(request).alias("vector_code", "times_requested")
     )
     found = (

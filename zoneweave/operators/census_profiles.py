@@ -24,8 +24,9 @@ from zoneweave.functions.labels import age_band
 from zoneweave.functions.numbers import finite
 from zoneweave.operators.census import unit_values
 from zoneweave.operators.units import by_dimension, finite_scores, unit_population
-from zoneweave.scaling.joins import join_lookup
+from zoneweave.scaling.joins import join_lookup, measured
 from zoneweave.scaling.ordering import scan_in_order
+from zoneweave.scaling.staging import stage
 
 
 def _pulls_of(census: DataFrame, variables: DataFrame) -> DataFrame:
@@ -48,9 +49,8 @@ def age_baseline(census: DataFrame, catalog: DataFrame) -> DataFrame:
         .where(F.col("sex").isin(*SEXES))
         .withColumn("age_group", age_band(F.col("age_from")))
         .where((F.col("age_group") == last_band) & F.col("age_group").isin(*BAND_LABELS))
-        .selectExpr(
-            "vector_code", "age_group", "sex", "count(*) OVER (PARTITION BY age_group, sex) AS parts"
-        )
+        .select("vector_code", "age_group", "sex")
+        .withColumn("parts", F.expr("count(*) OVER (PARTITION BY age_group, sex)"))
     )
     return (
         join_lookup(unit_values(_pulls_of(census, variables)), variables, ["vector_code"])
@@ -61,10 +61,11 @@ def age_baseline(census: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def zone_rollup(census: DataFrame, catalog: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Each variable per zone: a weighted sum of counts, or a weighted mean of statistics."""
-    kinds = catalog.where("measure_kind IN ('count', 'statistic')")
+    measurable = catalog.where("measure_kind IN ('count', 'statistic')")
+    kinds = measurable.select("vector_code", "measure_kind")
     sums = (
         unit_values(_pulls_of(census, kinds))
-        .join(crosswalk, "da_id")
+        .join(measured(crosswalk), "da_id")
         .groupBy("fsa", "vector_code")
         .agg(
             F.expr("count(*) AS n_units"),
@@ -72,7 +73,7 @@ def zone_rollup(census: DataFrame, catalog: DataFrame, crosswalk: DataFrame) ->
             F.expr("sum(weight) AS weights"),
         )
     )
-    return join_lookup(sums, kinds.select("vector_code", "measure_kind"), ["vector_code"]).selectExpr(
+    return join_lookup(sums, kinds, ["vector_code"]).selectExpr(
         "fsa",
         "vector_code",
         "measure_kind",
@@ -81,36 +82,22 @@ def zone_rollup(census: DataFrame, catalog: DataFrame, crosswalk: DataFrame) ->
     )
 
 
-def with_parent_values(census: DataFrame, variables: DataFrame) -> DataFrame:
-    """The values of ``variables`` that have a ``parent_code``, beside the unit's ``parent_value``.
+def _with_parent_values(census: DataFrame, variables: DataFrame, units: DataFrame) -> DataFrame:
+    """The values of ``variables`` beside the unit's ``parent_value`` and its rows in ``units``.
 
-    A unit's values are brought together once, and they number at most the catalog's variables.
+    Parents are few, so ``units`` is joined to them and the bulk of the values is joined only once.
     """
-    children = variables.where("parent_code IS NOT NULL")
-    roles = (
-        children.selectExpr("vector_code", "parent_code", "false AS is_parent")
-        .union(children.selectExpr("parent_code", "NULL", "true"))
-        .groupBy("vector_code")
-        .agg(F.expr("max(parent_code) AS parent_code"), F.expr("bool_or(is_parent) AS is_parent"))
-    )
-    parents = "collect_list(IF(is_parent, struct(vector_code, value), NULL)) OVER (PARTITION BY da_id)"
-    return (
-        join_lookup(unit_values(_pulls_of(census, roles)), roles, ["vector_code"])
-        .selectExpr(
-            "da_id",
-            "vector_code",
-            "value",
-            f"try_element_at(map_from_entries({parents}), parent_code) AS parent_value",
-        )
-        .where("parent_value IS NOT NULL")
-    )
+    children = variables.where("parent_code IS NOT NULL").select("vector_code", "parent_code")
+    parent_pulls = _pulls_of(census, children.selectExpr("parent_code AS vector_code"))
+    parents = unit_values(parent_pulls).toDF("da_id", "parent_code", "parent_value")
+    values = join_lookup(unit_values(_pulls_of(census, children)), children, ["vector_code"])
+    return values.join(parents.join(units, "da_id"), ["da_id", "parent_code"])
 
 
 def catchment_rates(census: DataFrame, catalog: DataFrame, weights: DataFrame) -> DataFrame:
     """Each count as a percentage of its parent total, over a catchment's units that have both."""
     return (
-        with_parent_values(census, _counts(catalog))
-        .join(weights, "da_id")
+        _with_parent_values(census, _counts(catalog), weights)
         .groupBy("catchment", "vector_code")
         .agg(
             F.expr("sum(value * weight) AS numerator"),
@@ -162,7 +149,7 @@ def zone_weighted_percentiles(
         for percent in percents
     ]
     return (
-        scan_in_order(steps, ["fsa"], ["value"], F.col("pop"))
+        scan_in_order(stage(steps), ["fsa"], ["value"], F.col("pop"))
         .groupBy("fsa")
         .agg(F.expr("sum(n_units) AS n_units"), F.expr("sum(pop) AS population"), *percentiles)
     )
@@ -190,7 +177,7 @@ def zone_change(
         .groupBy(F.col("geo_id").alias("da_id"), "vector_code")
         .agg(*latest)
         .where("earlier IS NOT NULL AND later IS NOT NULL")
-        .join(crosswalk, "da_id")
+        .join(measured(crosswalk), "da_id")
         .groupBy("fsa", "vector_code")
         .agg(
             F.expr("count(*) AS n_units"),
@@ -203,17 +190,17 @@ def zone_change(
 
 def index_correlation(census: DataFrame, catalog: DataFrame, index: DataFrame) -> DataFrame:
     """The Pearson correlation across units of each census rate with each dimension's score."""
+    scores = finite_scores(index).groupBy("da_id").agg(*(F.max(d).alias(d) for d in DIMENSIONS))
     rates = (
-        with_parent_values(census, catalog)
+        _with_parent_values(census, catalog, scores)
         .where("parent_value > 0")
-        .selectExpr("da_id", "vector_code", "value / parent_value AS rate")
+        .withColumn("rate", F.expr("value / parent_value"))
     )
-    scores = finite_scores(index).groupBy("da_id").agg(*(F.max(d).alias(d) for d in DIMENSIONS))
     # The computed variance of a constant need not be exactly 0, so its range decides.
     both_vary = "min(score) < max(score) AND min(rate) < max(rate)"
     pearson = "try_divide(covar_pop(score, rate), stddev_pop(score) * stddev_pop(rate))"
     return (
-        by_dimension(rates.join(scores, "da_id"), ["vector_code", "rate"], "score")
+        by_dimension(rates, ["vector_code", "rate"], "score")
         .where("score IS NOT NULL")
         .groupBy("dimension", "vector_code")
         .agg(

@@ -61,7 +61,7 @@ def with_region(units: DataFrame, prefixes: DataFrame, how: str = "inner") -> Da
 
 
 def prepare_baseline(baseline: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """The complete male and female rows of units in scope, with their region. Ages stay as given."""
+    """The complete male and female rows of units in scope, with their region. Any age stays."""
     return with_region(male_and_female(baseline), prefixes).select(
         "da_id", "region_short", "age_group", "sex", "pop"
     )

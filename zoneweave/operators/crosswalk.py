@@ -56,7 +56,7 @@ def preview(crosswalk: DataFrame, rows: int = 10) -> DataFrame:
 
 
 def dominant_zones(crosswalk: DataFrame) -> DataFrame:
-    """Each unit's zone of greatest weight, ties to the smallest code, and whether it was ``tied``."""
+    """Each unit's zone of greatest weight, ties to the smallest code, flagged as ``tied``."""
     return (
         crosswalk.groupBy("da_id")
         .agg(
@@ -69,7 +69,10 @@ def dominant_zones(crosswalk: DataFrame) -> DataFrame:
 
 
 def with_dominant_zone(crosswalk: DataFrame) -> DataFrame:
-    """Put the unit's ``dominant_fsa`` on each row, unless the crosswalk came with its own."""
+    """Put the unit's ``dominant_fsa`` on each row, unless the crosswalk came with its own.
+
+    A supplied ``dominant_fsa`` must be one of the unit's zones, and the same on all its rows.
+    """
     if "dominant_fsa" in crosswalk.columns:
         return crosswalk
     by_weight = Window.partitionBy("da_id").orderBy(F.isnull("fsa"), F.desc("weight"), "fsa")

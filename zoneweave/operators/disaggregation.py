@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from zoneweave.domain import STRATUM
 from zoneweave.operators.cleaning import PROJECTION_KEY
 from zoneweave.scaling.joins import join_lookup, with_group_total
+from zoneweave.scaling.staging import spread
 
 UNIT_PROJECTION_COLUMNS = (
     *PROJECTION_KEY,
@@ -93,7 +94,7 @@ def disaggregate(projection: RegionalProjection, shares: DataFrame) -> DataFrame
     strata = shares.select(*STRATUM).distinct()
     without_units = projection.groups().join(strata, list(STRATUM), "anti")
     return (
-        projection.apply_to(shares.select("da_id", *STRATUM, "share"))
+        projection.apply_to(spread(shares.select("da_id", *STRATUM, "share")))
         .unionByName(without_units, allowMissingColumns=True)
         .select(*UNIT_PROJECTION_COLUMNS)
     )

@@ -28,13 +28,12 @@ _ORIGIN = ["origin_x", "origin_y", "origin_z"]
 
 
 def locate_unassigned_codes(postal: DataFrame, radius_m: float = 500.0) -> DataFrame:
-    """``nearest_da_id`` and ``distance_m`` for each code without a unit, null if none is in reach."""
+    """``nearest_da_id`` and ``distance_m`` of each code without a unit; null if out of reach."""
     located = is_located(F.col("latitude"), F.col("longitude"))
     axes = position("latitude", "longitude")
     points = postal.where(F.isnotnull("da_id") & located).withColumns(axes).select("da_id", *_AXES)
-    unassigned = postal.where("da_id IS NULL").select(
-        "postal_code", *(F.when(located, axes[axis]).alias(f"origin_{axis}") for axis in _AXES)
-    )
+    origin = [F.when(located, axes[axis]).alias(f"origin_{axis}") for axis in _AXES]
+    unassigned = stage(postal.where("da_id IS NULL").select("postal_code", *origin))
     reach = chord_of(radius_m)
     origins = unassigned.select(_ORIGIN).dropna().distinct()
     nearest = (

@@ -130,24 +130,27 @@ def _deal_districts(zones: DataFrame, links: DataFrame, deal: int) -> tuple[Data
         .groupBy("catchment", "neighbourhood")
         .agg(F.expr(f"min(xxhash64(nearby, {deal})) AS vicinity"), F.expr("count(fsa) AS n_zones"))
     )
-    districts = scan_in_order(
-        lined_up, ["catchment"], ["vicinity", "neighbourhood"], F.col("n_zones")
-    ).selectExpr("catchment", "neighbourhood", f"(running_total - 1) DIV {DISTRICT_ZONES} AS district")
+    order = ["vicinity", "neighbourhood"]
+    districts = scan_in_order(stage(lined_up), ["catchment"], order, F.col("n_zones")).selectExpr(
+        "catchment", "neighbourhood", f"(running_total - 1) DIV {DISTRICT_ZONES} AS district"
+    )
     zones = stage(zones.join(districts, ["catchment", "neighbourhood"]))
     return zones, _at_both_ends(links, zones, "district").where("district = other_district")
 
 
 def _search(zones: DataFrame, links: DataFrame, district: list[str]) -> DataFrame:
+    """Improve the neighbourhoods of every district, each in a task of its own."""
+    kept_columns = ["catchment", "fsa", "zone_population", "load"]
+
     def improve(zone_rows: pa.Table, link_rows: pa.Table) -> pa.Table:
         homes = District(
             zip(*zone_rows.select(["fsa", "neighbourhood", "load"]).to_pydict().values()),
             zip(*link_rows.select(["fsa", "other_fsa", "strength"]).to_pydict().values()),
         ).improve()
         chosen = pa.array([homes[zone] for zone in zone_rows["fsa"].to_pylist()], pa.string())
-        kept = zone_rows.select(["catchment", "fsa", "zone_population", "load"])
-        return kept.append_column("neighbourhood", chosen)
+        return zone_rows.select(kept_columns).append_column("neighbourhood", chosen)
 
-    schema = "catchment string, fsa string, zone_population double, load double, neighbourhood string"
+    schema = zones.select(*kept_columns, "neighbourhood").schema
     sides = (spread_by(side.toDF(*side.columns), *district) for side in (zones, links))
     zone_groups, link_groups = (side.groupBy(district) for side in sides)
     return stage(zone_groups.cogroup(link_groups).applyInArrow(improve, schema))
@@ -176,6 +179,9 @@ def neighbourhood_quality(division: DataFrame, crosswalk: DataFrame) -> DataFram
             F.expr("min(neighbourhood) != max(neighbourhood) AS is_split"),
         )
         .groupBy("catchment")
-        .agg(F.expr("count_if(straddles) AS straddlers"), F.expr("count_if(is_split) AS split_units"))
+        .agg(
+            F.expr("count_if(straddles) AS straddlers"),
+            F.expr("count_if(is_split) AS split_units"),
+        )
     )
     return sizes.join(splits, "catchment", "left").fillna(0, ["straddlers", "split_units"])

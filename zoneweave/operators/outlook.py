@@ -82,12 +82,11 @@ def projected_quintile_distribution(
     )
 
 
-def unit_totals(projection: RegionalProjection, shares: DataFrame) -> DataFrame:
-    """Each unit's projected people by year, over all age bands and both sexes."""
+def unit_totals(projection: RegionalProjection, unit_shares: DataFrame) -> DataFrame:
+    """Each unit's projected people by year, from shares that are summed per unit and stratum."""
     # A unit's strata are brought together first, so the rows by year are never shuffled.
-    unit_shares = spread_by(sum_shares(shares, "da_id"), "da_id")
     return (
-        projection.apply_to(unit_shares)
+        projection.apply_to(spread_by(unit_shares, "da_id"))
         .groupBy("proj_year", "da_id", "region_short")
         .agg(F.expr("sum(projected_pop) AS projected_pop"))
     )

@@ -7,8 +7,8 @@ A code's state is that of its valid notice with the latest ``effective_at``, tie
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneweave.scaling.joins import join_lookup
 from zoneweave.scaling.ordering import scan_in_order
+from zoneweave.scaling.staging import stage
 
 CHANGE_KINDS = ("add", "move", "retire")
 CODE_STATE_SCHEMA = (
@@ -130,12 +130,10 @@ def postal_history(postal: DataFrame, changes: DataFrame) -> DataFrame:
 
     A null bound is open. Only the codes that have notices are sorted.
     """
-    notices = notice_states(changes)
+    notices = stage(_winners(notice_states(changes), "postal_code", "effective_at"))
     changed = notices.select("postal_code").distinct()
     originals = initial_states(postal)
-    timeline = join_lookup(originals, changed, ["postal_code"], "semi").unionByName(
-        _winners(notices, "postal_code", "effective_at")
-    )
+    timeline = stage(originals.join(changed, "postal_code", "semi")).unionByName(notices)
     versions = (
         scan_in_order(timeline, ["postal_code"], ["effective_at"], F.expr("int(is_active)"))
         .where("is_active")
@@ -148,7 +146,7 @@ def postal_history(postal: DataFrame, changes: DataFrame) -> DataFrame:
             "next_key AS valid_to",
         )
     )
-    untouched = join_lookup(originals, changed, ["postal_code"], "anti").selectExpr(
+    untouched = originals.join(changed, "postal_code", "anti").selectExpr(
         "postal_code", "1 AS version_no", "fsa", "da_id"
     )
     return versions.unionByName(untouched, allowMissingColumns=True)

@@ -42,7 +42,8 @@ def estimate_coverage(sketches: DataFrame, catchment_zones: DataFrame) -> DataFr
         .groupBy("catchment")
         .agg(F.expr("sum(n_codes) AS n_codes"), *estimates)
     )
-    return catchment_zones.select("catchment").distinct().join(covered, "catchment", "left").fillna(0)
+    catchments = catchment_zones.select("catchment").distinct()
+    return catchments.join(covered, "catchment", "left").fillna(0)
 
 
 def quintile_cuts(values: DataFrame, accuracy: int = 10_000) -> DataFrame:

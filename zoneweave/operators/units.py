@@ -16,7 +16,7 @@ from zoneweave.sources.tables import literal_table
 
 
 def unit_population(population: DataFrame) -> DataFrame:
-    """Per unit: its ``pop_rows``, the ``known_rows`` among them, and their summed ``pop`` or null."""
+    """Per unit: its ``pop_rows``, the ``known_rows`` among them, and their sum ``pop`` or null."""
     return (
         population.where("da_id IS NOT NULL")
         .groupBy("da_id")

@@ -43,7 +43,7 @@ def zone_components(pairs: DataFrame) -> DataFrame:
 
 
 def _connect(edges: DataFrame) -> DataFrame:
-    """Rewire edges from ``fsa`` to a smaller ``parent`` until each zone points at its block's least.
+    """Rewire edges from ``fsa`` to a smaller ``parent`` until each ends at its block's first zone.
 
     This is the alternating star algorithm (Kiveris et al., "Connected Components in MapReduce and
     Beyond", 2014). It never adds edges, and long chains shrink geometrically.
@@ -122,7 +122,10 @@ def _bridges(zoned: DataFrame) -> DataFrame:
     return (
         zoned.where("da_id IS NOT NULL")
         .selectExpr(
-            "*", f"min(fsa) {unit} AS low", f"max(fsa) {unit} AS high", f"count(*) {unit} AS n_zones"
+            "*",
+            f"min(fsa) {unit} AS low",
+            f"max(fsa) {unit} AS high",
+            f"count(*) {unit} AS n_zones",
         )
         .where("n_zones > 1")
         .selectExpr("struct(low, high, IF(n_zones > 2, da_id, NULL) AS da_id) AS bridge", "fsa")

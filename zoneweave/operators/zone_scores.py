@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from zoneweave.domain import QUINTILES
 from zoneweave.operators.units import by_dimension, finite_scores, unit_population
 from zoneweave.scaling.ordering import scan_in_order, top_per_group
+from zoneweave.scaling.staging import stage
 
 # Means are ranked at this precision, so that the order of a floating-point sum cannot break a tie.
 _RANKING_DECIMALS = 9
@@ -31,7 +32,8 @@ def zone_score_quintiles(
         )
         .withColumn("ranked_score", F.round("mean_score", _RANKING_DECIMALS))
     )
-    return scan_in_order(zones, ["dimension"], ["ranked_score", "fsa"], F.lit(1)).selectExpr(
+    ranked = scan_in_order(stage(zones), ["dimension"], ["ranked_score", "fsa"], F.lit(1))
+    return ranked.selectExpr(
         "dimension",
         "fsa",
         "population",

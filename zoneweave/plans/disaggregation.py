@@ -12,7 +12,6 @@ from zoneweave.operators.disaggregation import (
     shares_of_baseline,
     shares_of_control,
 )
-from zoneweave.scaling.staging import spread
 from zoneweave.sources.outputs import Output, OutputFolder
 from zoneweave.sources.tables import Tables
 
@@ -28,15 +27,14 @@ def regional_projection(tables: Tables) -> RegionalProjection:
     return RegionalProjection(harmonized, tables.region_prefixes)
 
 
-def prepared_baseline(tables: Tables, for_fan_out: bool = False) -> DataFrame:
-    """The cleaned baseline, dealt out to all cores if each row is about to become one per year."""
-    baseline = spread(tables.area_baseline) if for_fan_out else tables.area_baseline
-    return cleaning.prepare_baseline(baseline, tables.region_prefixes)
+def prepared_baseline(tables: Tables) -> DataFrame:
+    """The cleaned baseline of a folder of inputs."""
+    return cleaning.prepare_baseline(tables.area_baseline, tables.region_prefixes)
 
 
-def control_shares(tables: Tables, for_fan_out: bool = False) -> DataFrame:
+def control_shares(tables: Tables) -> DataFrame:
     """Each cleaned baseline row's share of its control total."""
-    return shares_of_control(prepared_baseline(tables, for_fan_out), tables.control_totals)
+    return shares_of_control(prepared_baseline(tables), tables.control_totals)
 
 
 def run(
@@ -56,7 +54,7 @@ def run(
         raise ValueError(f"{denominator!r} is not one of {', '.join(DENOMINATORS)}.")
     tables, outputs = Tables(spark, input_dir), OutputFolder(spark, output_dir, run_id)
     projection = regional_projection(tables)
-    prepared = prepared_baseline(tables, for_fan_out=True)
+    prepared = prepared_baseline(tables)
     if border_units:
         split = cleaning.split_border_units(prepared, border_units)
         prepared = split.withColumnRenamed("split_pop", "pop")
@@ -76,7 +74,7 @@ def run(
 
 
 def audit_cleaning(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Quarantine the projection and baseline rows that the job loses, and total all rows by fate."""
+    """Quarantine the projection and baseline rows that are lost, and total all rows by fate."""
     tables = Tables(spark, input_dir)
     fates = cleaning.row_fates(
         tables.region_projections, tables.area_baseline, tables.region_prefixes

@@ -1,4 +1,4 @@
-"""Keeping a stored postal lookup, and the crosswalk made from it, up to date with change notices."""
+"""Keeping a stored postal lookup and its crosswalk up to date with change notices."""
 
 from functools import partial
 

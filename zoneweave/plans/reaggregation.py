@@ -1,14 +1,12 @@
 """The re-aggregation job: index quintiles per postal zone by three methods, with their checks."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneweave.domain import DIMENSIONS
 from zoneweave.operators import quality, reaggregation
 from zoneweave.operators.crosswalk import build_crosswalk
-from zoneweave.scaling.staging import run_together, stage
+from zoneweave.scaling.staging import stage, stage_together
 from zoneweave.settings import COMPARED_DIMENSION
 from zoneweave.sources.outputs import Output, OutputFolder
 from zoneweave.sources.tables import Tables
@@ -76,9 +74,9 @@ def run(
 def _analyse(
     index: DataFrame, population: DataFrame, crosswalk: DataFrame, dimension: str
 ) -> dict[str, Output]:
-    shared = (reaggregation.zone_tallies, quality.merge_ledger)
-    tallies, ledger = run_together(
-        index.sparkSession, [partial(stage, build(index, population, crosswalk)) for build in shared]
+    tallies, ledger = stage_together(
+        reaggregation.zone_tallies(index, population, crosswalk),
+        quality.merge_ledger(index, population, crosswalk),
     )
     comparison = reaggregation.compare_methods(tallies.where(F.col("dimension") == dimension))
     profile = quality.column_profile(

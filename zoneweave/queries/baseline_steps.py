@@ -1,4 +1,4 @@
-"""The single steps of cleaning and projecting the baseline, for tracing where a figure came from."""
+"""The single steps of cleaning and projecting the baseline, for tracing a figure to its source."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +77,7 @@ def bands_of_numeric_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     return numeric_ages(spark, data_dir).withColumn("age_band", age_band(F.col("age")))
 
 
-BANDS_OF_NUMERIC_AGES_SQL = f"SELECT *, {_AGE} AS age, {_BAND_OF_AGE} AS age_band FROM area_baseline"
+BANDS_OF_NUMERIC_AGES_SQL = f"SELECT *, {_BAND_OF_AGE} AS age_band FROM ({NUMERIC_AGES_SQL})"
 
 
 def banded_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +166,8 @@ def stratum_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STRATUM_TOTALS_SQL = f"""
-WITH {PREPARED} SELECT region_short, age_group, sex, sum(pop)::BIGINT AS pop FROM prepared GROUP BY ALL
+WITH {PREPARED}
+SELECT region_short, age_group, sex, sum(pop)::BIGINT AS pop FROM prepared GROUP BY ALL
 """
 
 
@@ -201,10 +202,12 @@ SHARES_EXPORT_SQL = f"WITH {SHARES} SELECT * EXCLUDE (baseline_region_pop) FROM
 def unit_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unit's projected people in every year of its region's projection."""
     tables = Tables(spark, data_dir)
-    return outlook.unit_totals(regional_projection(tables), control_shares(tables))
+    unit_shares = disaggregation.sum_shares(control_shares(tables), "da_id")
+    return outlook.unit_totals(regional_projection(tables), unit_shares)
 
 
 UNIT_YEARLY_TOTALS_SQL = f"""
 WITH {UNIT_PROJECTION}
-SELECT proj_year, da_id, region_short, sum(projected_pop) AS projected_pop FROM projected GROUP BY ALL
+SELECT proj_year, da_id, region_short, sum(projected_pop) AS projected_pop
+FROM projected GROUP BY ALL
 """

@@ -202,7 +202,8 @@ earlier AS (
     SELECT geo_id AS da_id, vector_code, obs_value AS earlier FROM latest
     WHERE dataset = 'CA16' AND geo_level = 'DA' AND obs_value IS NOT NULL)
 SELECT fsa, vector_code, count(*) AS n_units, sum(earlier * weight) AS earlier_value,
-       sum(obs_value * weight) AS later_value, later_value / nullif(earlier_value, 0) AS growth_factor
+       sum(obs_value * weight) AS later_value,
+       later_value / nullif(earlier_value, 0) AS growth_factor
 FROM unit_values JOIN earlier USING (da_id, vector_code) JOIN crosswalk USING (da_id)
 JOIN census_catalog USING (vector_code) WHERE measure_kind = 'count' GROUP BY fsa, vector_code
 """

@@ -1,15 +1,16 @@
 """Common table expressions that the queries' DuckDB SQL shares."""
 
+from zoneweave.domain import DIMENSIONS
+
 BANDS = "('0-17', '18-44', '45-64', '65-84', '85+')"
 QUINTILE_COLUMNS = "residential_instability, material_deprivation, dependency, ethnic_concentration"
 
 
 def stacked(source: str, suffix: str = "", value: str = "quintile") -> str:
     """The rows of ``source`` once per dimension, with that dimension's column as ``value``."""
-    names = ("Residential_Instability", "Material_Deprivation", "Dependency", "Ethnic_Concentration")
     return " UNION ALL ".join(
-        f"SELECT *, '{name}' AS dimension, {name.lower()}{suffix} AS {value} FROM {source}"
-        for name in names
+        f"SELECT *, '{name}' AS dimension, {column}{suffix} AS {value} FROM {source}"
+        for column, name in DIMENSIONS.items()
     )
 
 
@@ -53,7 +54,8 @@ dominant AS (
 
 MERGED = f"""{DOMINANT},
 merged AS (SELECT * FROM area_index JOIN area_population USING (da_id)),
-base AS (SELECT merged.*, dominant_fsa FROM merged JOIN dominant USING (da_id) WHERE pop IS NOT NULL),
+base AS (
+    SELECT merged.*, dominant_fsa FROM merged JOIN dominant USING (da_id) WHERE pop IS NOT NULL),
 allocated AS (
     SELECT merged.*, fsa, weight, pop * weight AS allocated_population
     FROM merged JOIN crosswalk USING (da_id))"""
@@ -123,7 +125,8 @@ latest AS (
     QUALIFY row_number() OVER (
         PARTITION BY dataset, geo_level, geo_id, vector_code ORDER BY pulled_at DESC) = 1),
 cells AS (SELECT * FROM latest WHERE dataset = 'CA21' AND geo_level = 'DA'),
-unit_values AS (SELECT geo_id AS da_id, vector_code, obs_value FROM cells WHERE obs_value IS NOT NULL)"""
+unit_values AS (
+    SELECT geo_id AS da_id, vector_code, obs_value FROM cells WHERE obs_value IS NOT NULL)"""
 
 CHANGES = """
 valid AS (

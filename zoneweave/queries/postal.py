@@ -54,15 +54,16 @@ periods AS (
               AS valid_to
     FROM timeline)
 SELECT postal_code,
-       row_number() OVER (PARTITION BY postal_code ORDER BY valid_from NULLS FIRST)::INT AS version_no,
-       fsa, da_id, valid_from, valid_to
+       row_number() OVER (PARTITION BY postal_code ORDER BY valid_from NULLS FIRST)::INT
+       AS version_no, fsa, da_id, valid_from, valid_to
 FROM periods WHERE change_kind != 'retire'
 """
 
 
 def crosswalk_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crosswalk as it stood on the first date of the projections."""
-    return build_crosswalk(postal_changes.lookup_as_of(postal_history(spark, data_dir), CROSSWALK_DATE))
+    history = postal_history(spark, data_dir)
+    return build_crosswalk(postal_changes.lookup_as_of(history, CROSSWALK_DATE))
 
 
 CROSSWALK_AS_OF_SQL = f"""

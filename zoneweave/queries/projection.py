@@ -68,8 +68,7 @@ FROM prepared LEFT JOIN border USING (da_id)
 def disaggregate_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected people per unit, year, age band and sex, by shares of the control totals."""
     tables = Tables(spark, data_dir)
-    shares = control_shares(tables, for_fan_out=True)
-    return disaggregation.disaggregate(regional_projection(tables), shares)
+    return disaggregation.disaggregate(regional_projection(tables), control_shares(tables))
 
 
 DISAGGREGATE_PROJECTION_SQL = f"WITH {UNIT_PROJECTION} SELECT * FROM unit_projection"
@@ -86,7 +85,7 @@ DISAGGREGATION_JOB_SQL = DISAGGREGATE_PROJECTION_SQL
 def disaggregate_by_baseline_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit projections by shares of the summed units, so that they add up to their region."""
     tables = Tables(spark, data_dir)
-    shares = disaggregation.shares_of_baseline(prepared_baseline(tables, for_fan_out=True))
+    shares = disaggregation.shares_of_baseline(prepared_baseline(tables))
     return disaggregation.disaggregate(regional_projection(tables), shares)
 
 
@@ -159,7 +158,8 @@ WITH {UNIT_POP},
 pass_0 AS (
     SELECT da_id, region_short, age_group, sex, start_pop, pop AS total, control_pop,
            start_pop::DOUBLE AS fitted
-    FROM (SELECT da_id, age_group, sex, sum(pop)::BIGINT AS start_pop FROM area_baseline GROUP BY ALL)
+    FROM (SELECT da_id, age_group, sex, sum(pop)::BIGINT AS start_pop
+          FROM area_baseline GROUP BY ALL)
     JOIN unit_pop USING (da_id) JOIN region_prefixes ON left(da_id, 4) = id_prefix
     JOIN control_totals USING (region_short, age_group, sex)
     WHERE start_pop > 0 AND pop > 0 AND control_pop > 0),
@@ -224,8 +224,8 @@ SELECT region_short, proj_year, dimension, quintile, projected_pop, total_popula
        projected_pop / nullif(total_population, 0) * 100 AS pop_percentage
 FROM (SELECT region_short, proj_year, dimension, quintile, sum(projected_pop) AS projected_pop
       FROM ({stacked("rated")}) WHERE quintile IS NOT NULL GROUP BY ALL)
-JOIN (SELECT region_short, proj_year, sum(projected_pop) AS total_population FROM rated GROUP BY ALL)
-  USING (region_short, proj_year)
+JOIN (SELECT region_short, proj_year, sum(projected_pop) AS total_population
+      FROM rated GROUP BY ALL) USING (region_short, proj_year)
 """
 
 
@@ -247,8 +247,8 @@ seniors AS (
            sum(projected_pop) FILTER (proj_year = 2051) AS seniors_2051
     FROM projected WHERE age_group IN ('65-84', '85+') GROUP BY ALL)
 SELECT region_short,
-       row_number() OVER (PARTITION BY region_short ORDER BY round(gain, 6) DESC, da_id)::INT AS place,
-       da_id, seniors_2023, seniors_2051, gain
+       row_number() OVER (PARTITION BY region_short ORDER BY round(gain, 6) DESC, da_id)::INT
+       AS place, da_id, seniors_2023, seniors_2051, gain
 FROM (SELECT *, seniors_2051 - seniors_2023 AS gain FROM seniors)
 WHERE gain IS NOT NULL QUALIFY place <= 10
 """

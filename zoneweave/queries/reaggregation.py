@@ -39,7 +39,8 @@ def proportional_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROPORTIONAL_ALLOCATION_SQL = f"""
-WITH {MERGED} SELECT da_id, fsa, {QUINTILE_COLUMNS}, pop, weight, allocated_population FROM allocated
+WITH {MERGED}
+SELECT da_id, fsa, {QUINTILE_COLUMNS}, pop, weight, allocated_population FROM allocated
 """
 
 
@@ -168,5 +169,6 @@ scores AS (
     FROM area_index WHERE isfinite(material_deprivation_score) GROUP BY da_id)
 SELECT fsa, row_number() OVER (PARTITION BY fsa ORDER BY score DESC, da_id)::INT AS place, da_id,
        score, pop * weight AS allocated_population
-FROM scores JOIN unit_pop USING (da_id) JOIN crosswalk USING (da_id) WHERE pop > 0 QUALIFY place <= 5
+FROM scores JOIN unit_pop USING (da_id) JOIN crosswalk USING (da_id)
+WHERE pop > 0 QUALIFY place <= 5
 """

@@ -82,5 +82,6 @@ def stream_unit_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_UNIT_PROJECTION_SQL = f"""
 WITH {UNIT_PROJECTION}
-SELECT proj_year, da_id, region_short, sum(projected_pop) AS projected_pop FROM projected GROUP BY ALL
+SELECT proj_year, da_id, region_short, sum(projected_pop) AS projected_pop
+FROM projected GROUP BY ALL
 """

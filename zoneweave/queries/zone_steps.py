@@ -1,4 +1,4 @@
-"""The single steps of the crosswalk and the re-aggregation, for tracing where a figure came from."""
+"""The single steps of the crosswalk and the re-aggregation, for tracing a figure to its source."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,7 +158,8 @@ def crosswalk_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 CROSSWALK_CHECKS_SQL = f"""
 WITH {CROSSWALK}
 SELECT EXISTS (FROM crosswalk SELECT da_id GROUP BY da_id HAVING count(*) > 1) AS any_straddles,
-       NOT EXISTS (FROM crosswalk JOIN postal_codes p USING (da_id) WHERE p.fsa IS NULL) AS all_add_up
+       NOT EXISTS (FROM crosswalk JOIN postal_codes p USING (da_id) WHERE p.fsa IS NULL)
+       AS all_add_up
 """
 
 
@@ -206,7 +207,8 @@ def repaired_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPAIRED_POPULATION_SQL = f"""
-SELECT clean_id AS da_id, pop FROM area_population LEFT JOIN ({NORMALIZE_UNIT_IDS_SQL}) ON da_id = raw_id
+SELECT clean_id AS da_id, pop
+FROM area_population LEFT JOIN ({NORMALIZE_UNIT_IDS_SQL}) ON da_id = raw_id
 """
 
 
@@ -312,10 +314,9 @@ def wide_unit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.withColumnsRenamed({str(quintile): f"q{quintile}" for quintile in QUINTILES})
 
 
+_COUNT_COLUMNS = ", ".join(f"max(da_count) FILTER (quintile = {q}) AS q{q}" for q in QUINTILES)
 WIDE_UNIT_COUNTS_SQL = f"""
-WITH {METHODS}
-SELECT dimension, fsa, {", ".join(f"max(da_count) FILTER (quintile = {q}) AS q{q}" for q in QUINTILES)}
-FROM a1 GROUP BY ALL
+WITH {METHODS} SELECT dimension, fsa, {_COUNT_COLUMNS} FROM a1 GROUP BY ALL
 """
 
 

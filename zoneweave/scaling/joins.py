@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneweave.scaling.staging import estimated_bytes, spread_by, stage
+from zoneweave.scaling.staging import estimated_bytes, spread_by, stage, stage_together
 
 # The largest table, in compressed bytes, that is sent to every executor.
 BROADCAST_BYTES = 16 << 20
@@ -18,6 +18,13 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= BROADCAST_BYTES
 
 
+def measured(frame: DataFrame) -> DataFrame:
+    """The smaller side of a join that has no hot keys, marked for broadcast only if it fits."""
+    if not fits_broadcast(frame):
+        frame = stage(frame)
+    return F.broadcast(frame) if fits_broadcast(frame) else frame
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -49,16 +56,17 @@ def join_tiled(
 
     The matches of a hot key form a rectangle of left rows by right rows. It is cut into a grid of
     tiles: a left row takes one grid row and is copied along it, a right row takes one grid column,
-    and so every pair meets in exactly one tile. Other keys have a grid of one tile.
+    and so every pair meets in exactly one tile. Other keys have a grid of one tile. Both sides are
+    stored first, because they are read once to count their keys and once to join.
     """
     keys = list(keys)
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"Cannot split the keys of a {how} join.")
+    left, right = stage_together(left, right)
     grids = stage(_hot_key_grids(left, right, keys, split_right=how == "inner"))
     if grids.isEmpty():
         return left.join(right, keys, how)
-    if fits_broadcast(grids):
-        grids = F.broadcast(grids)
+    grids = measured(grids)
     tile = [*keys, "_tile_row", "_tile_column"]
     left = _place_on_grid(left, grids, keys, takes="_tile_row", copied_along="_tile_column")
     right = _place_on_grid(
@@ -77,7 +85,8 @@ def _hot_key_grids(
     """The grid of each hot key. Only an inner join may show a left row part of its matches."""
     left_rows = left.groupBy(keys).agg(F.expr("double(count(*)) AS left_rows"))
     right_rows = right.groupBy(keys).agg(F.expr("count(*) AS right_rows"))
-    grid_rows = "least(tiles, ceil(sqrt(tiles * left_rows / right_rows)))" if split_right else "tiles"
+    square_tiles = "least(tiles, ceil(sqrt(tiles * left_rows / right_rows)))"
+    grid_rows = square_tiles if split_right else "tiles"
     return (
         left_rows.join(right_rows, keys, "left")
         .fillna({"right_rows": 1})
@@ -91,23 +100,13 @@ def _hot_key_grids(
     )
 
 
-def _with_salt(frame: DataFrame) -> DataFrame:
-    """Add a ``_salt`` that parts even identical rows, yet is the same when a task is retried.
-
-    It comes from the row's position after a local sort. Floating-point columns sort last, because
-    a recomputed sum may differ in its final digit.
-    """
-    inexact = [name for name, kind in frame.dtypes if "double" in kind or "float" in kind]
-    exact = F.xxhash64(F.lit(0), *(name for name in frame.columns if name not in inexact))
-    position = F.monotonically_increasing_id()
-    return frame.sortWithinPartitions(exact, *inexact).withColumn("_salt", F.xxhash64(position))
-
-
 def _place_on_grid(
     frame: DataFrame, grids: DataFrame, keys: list[str], takes: str, copied_along: str
 ) -> DataFrame:
+    # A row's position in its stored table parts identical rows, and is the same on a retry.
+    salted = frame.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
     same_key = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in keys))
-    return _with_salt(frame).join(grids, same_key, "left").select(
+    return salted.join(grids, same_key, "left").select(
         *frame.columns,
         F.expr(f"pmod(_salt, coalesce({takes}s, 1))").alias(takes),
         F.expr(f"explode(sequence(0L, coalesce({copied_along}s, 1) - 1))").alias(copied_along),

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zoneweave.scaling.staging import estimated_bytes, stage
+from zoneweave.scaling.staging import stage
 
-# The largest table, in compressed bytes, of which one group may be sorted in a single task.
-SINGLE_SORT_BYTES = 8 << 20
+# The most rows of one group that are sorted in a single task.
+SINGLE_SORT_ROWS = 100_000
 
 
 def top_per_group(
@@ -30,13 +30,12 @@ def scan_in_order(
     ``running_total`` sums ``amount`` up to and including the row, ``group_total`` sums the whole
     group, and ``next_key`` is the first order column of the following row.
 
-    A large table is cut into sorted slices of even size. Each slice is walked alone and then
-    corrected by the totals of the slices before it, so a group may span any number of tasks.
+    If any group is large, the table is cut into sorted slices of even size. Each slice is walked
+    alone and then corrected by the slices before it, so a group may span any number of tasks. The
+    frame is read more than once: pass one that is stored or cheap to compute.
     """
     frame = frame.withColumn("_amount", amount)
-    if estimated_bytes(frame) > SINGLE_SORT_BYTES:
-        frame = stage(frame)
-    if estimated_bytes(frame) <= SINGLE_SORT_BYTES:
+    if frame.groupBy(*group).count().where(F.col("count") > SINGLE_SORT_ROWS).isEmpty():
         return _walk(frame, group, order, order[0]).drop("_amount")
 
     # Slice bounds come from a sample, so the slices are stored before they are read twice.

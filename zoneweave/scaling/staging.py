@@ -5,7 +5,9 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,8 @@ _CONCURRENT_ACTIONS = 8
 
 T = TypeVar("T")
 
+_staged: WeakSet[DataFrame] = WeakSet()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
@@ -39,12 +43,29 @@ def stage(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a scratch table and return a reader of that table.
 
     The table outlives lost executors, cuts the lineage of a loop, and gives the planner a measured
-    size in place of an estimate.
+    size in place of an estimate. A frame that is already such a reader is returned as it is.
     """
+    if frame in _staged:
+        return frame
     spark = frame.sparkSession
     path = scratch_folder(spark, "stage")
     frame.write.parquet(path, mode="append")
-    return spark.read.schema(frame.schema).parquet(path)
+    reader = spark.read.schema(frame.schema).parquet(path)
+    _staged.add(reader)
+    return reader
+
+
+def stage_together(*frames: DataFrame) -> list[DataFrame]:
+    """Stage independent frames side by side."""
+    return run_together(frames[0].sparkSession, [partial(stage, frame) for frame in frames])
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Cut a small frame's lineage with a reliable checkpoint, which is quicker than ``stage``."""
+    spark = frame.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_scratch_root(spark))
+    return frame.checkpoint()
 
 
 @contextmanager
@@ -62,31 +83,37 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def task_slots(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
-
-
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal a compact table out to every core ahead of a step that multiplies its rows or work.
+    """Deal rows out to every core ahead of a step that multiplies their number or their work.
 
-    A table that already fills the cluster is left as it is.
+    Rows that come from enough files to fill the cluster are left where they are.
     """
-    slots = task_slots(frame.sparkSession)
-    return frame.repartition(slots) if estimated_bytes(frame) < slots * TASK_BYTES else frame
+    return frame if _fills_cluster(frame) else frame.repartition(_task_slots(frame))
 
 
 def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
-    """Partition by keys ahead of a step that multiplies rows.
+    """Partition by keys ahead of a step that multiplies rows or work.
 
     The number of partitions is explicit because adaptive execution would otherwise merge them by
     their small size before the step.
     """
-    spark = frame.sparkSession
-    partitions = max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = _task_slots(frame)
+    if _fills_cluster(frame):
+        configured = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(partitions, configured)
     return frame.repartition(partitions, *keys)
 
 
+def _task_slots(frame: DataFrame) -> int:
+    return frame.sparkSession.sparkContext.defaultParallelism
+
+
+def _fills_cluster(frame: DataFrame) -> bool:
+    scans = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scanned = sum(int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))
+    return scanned >= _task_slots(frame) * TASK_BYTES
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _DIALECT = {"header": True, "escape": '"'}
@@ -31,3 +32,14 @@ def write_csv(
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a CSV file or folder. Without a schema every column is text, so ids stay intact."""
     return spark.read.options(**READ_OPTIONS).csv(path, schema=schema)
+
+
+def count_records(spark: SparkSession, path: str) -> int:
+    """The number of data records in a folder that ``write_csv`` wrote."""
+    lines = spark.read.text(path)
+    has_open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+    n_lines, n_open = lines.agg(
+        F.count("*"), F.count_if(F.contains("value", F.lit('"')) & has_open_quote)
+    ).first()
+    # Parsing costs many times a count of lines, and is needed only if a record spans lines.
+    return read_csv(spark, path).count() if n_open else n_lines - len(lines.inputFiles())

@@ -59,7 +59,8 @@ def sheet_rows(content: bytes, sheet: str | int) -> dict[int, dict[int, str | Nu
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             sheet_part, strings_part = _find_parts(archive, sheet)
-            strings = list(map(_text, _elements(archive, strings_part, "si"))) if strings_part else []
+            items = _elements(archive, strings_part, "si") if strings_part else ()
+            strings = [_text(item) for item in items]
             rows, number = {}, 0
             for row in _elements(archive, sheet_part, "row"):
                 number = int(row.get("r", number + 1))

@@ -128,7 +128,7 @@ def read_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 
 def decode(files: DataFrame, layouts: Mapping[str, Layout], with_rows: bool = True) -> DataFrame:
-    """The raw records of the files whose kind has a layout, as ``records.RECORD_SCHEMA`` describes."""
+    """The raw records of the files whose kind has a layout, in ``RECORD_SCHEMA``."""
     formats = {
         kind: FileFormat(tuple(layout.fields), layout.sheet, layout.clean_headers)
         for kind, layout in layouts.items()
@@ -153,13 +153,15 @@ def decode(files: DataFrame, layouts: Mapping[str, Layout], with_rows: bool = Tr
 def typed_rows(decoded: DataFrame, layout: Layout) -> DataFrame:
     """The table that decoded files of one layout hold, each row with its file and position."""
     fields = {
-        column: read(F.expr(f"get(cells, {number})"), F.expr(f"get(is_number, {number})")).alias(column)
+        column: read(F.get("cells", number), F.get("is_number", number)).alias(column)
         for number, (column, read) in enumerate(layout.fields.values())
     }
     rows = decoded.where(_IS_ROW).select(
         "file_name", F.col("position").alias(layout.position_column), *fields.values()
     )
-    return rows.dropna(layout.drop_if_missing, subset=list(fields)) if layout.drop_if_missing else rows
+    if layout.drop_if_missing:
+        rows = rows.dropna(layout.drop_if_missing, subset=list(fields))
+    return rows
 
 
 def raw_cells(decoded: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
@@ -203,7 +205,7 @@ def column_report(decoded: DataFrame) -> DataFrame:
 
 
 def require_delivered_columns(report: DataFrame) -> None:
-    """Stop unless a ``column_report`` is clean, naming each column that some file does not offer."""
+    """Stop unless a ``column_report`` is clean, naming each column that some file lacks."""
     faults = (
         report.where("status != 'present'")
         .groupBy("column_name", "status")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from zoneweave.scaling.staging import run_together
-from zoneweave.sources.csv_files import read_csv, write_csv
+from zoneweave.sources.csv_files import count_records, read_csv, write_csv
 from zoneweave.sources.filesystem import Location
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,10 @@ class Output(NamedTuple):
 
 
 class OutputFolder:
-    """Named outputs, each in a subfolder. Publishing replaces that subfolder and nothing else.
+    """Named outputs, each in a subfolder.
+
+    Publishing replaces an earlier output of the same name, but never anything else that is in the
+    way: the folder keeps a note of the names that were published in it.
 
     With a ``run_id``, an output is marked once it is wholly written, and a marked output is kept
     when a run with the same id publishes it again.
@@ -65,14 +68,13 @@ class OutputFolder:
 
     def count_rows(self, name: str) -> int:
         """The number of data records in a published CSV output."""
-        path = self.path(name)
-        has_parts = bool(self.spark.read.text(path).inputFiles())
-        return read_csv(self.spark, path).count() if has_parts else 0
+        return count_records(self.spark, self.path(name))
 
     def _write(self, name: str, output: Output) -> None:
         if self.has_finished([name]):
             log.info("Keeping %s, which is already finished", self.path(name))
             return
+        self._claim(name)
         rows = output.rows.orderBy(*output.order_by) if output.order_by else output.rows
         if output.file_format == "csv":
             write_csv(rows, self.path(name), output.partition_by, mode="overwrite")
@@ -84,5 +86,13 @@ class OutputFolder:
             self._marker(name).touch()
         log.info("Wrote %s", self.path(name))
 
+    def _claim(self, name: str) -> None:
+        path = self.path(name)
+        claim = Location(self.spark, f"{self.folder}/_published/{name.replace('/', '.')}")
+        if not claim.exists():
+            if Location(self.spark, path).exists():
+                raise FileExistsError(f"{path} is in the way and is not an earlier output.")
+            claim.touch()
+
     def _marker(self, name: str) -> Location:
         return Location(self.spark, f"{self.path(name)}/_FINISHED_{self.run_id}")

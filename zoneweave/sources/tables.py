@@ -153,8 +153,8 @@ class Tables:
         frame = reader.load(stored.path, stored.file_format, schema, **options)
         if conversions:
             frame = frame.withColumns(conversions)
-        declared = [column for column in _parse_schema(table.schema).names if column in schema.names]
-        return frame if declared == schema.names else frame.select(declared)
+        wanted = [column for column in _parse_schema(table.schema).names if column in schema.names]
+        return frame if wanted == schema.names else frame.select(wanted)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -28,8 +28,8 @@ class LiveTable:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Poll at an interval such as ``5 minutes``, or else stop when all present input is in."""
-        writer = self.source.writeStream.foreachBatch(self.absorb)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.source.writeStream.foreachBatch(self.absorb).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self) -> DataFrame:
