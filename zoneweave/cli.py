@@ -30,16 +30,16 @@ from zoneweave.streaming import population, postal
 
 LIVE_TABLES = {
     "crosswalk": postal.live_crosswalk,
-    "code-states": postal.live_code_states,
-    "monthly-changes": postal.live_monthly_changes,
+    "code_states": postal.live_code_states,
+    "monthly_changes": postal.live_monthly_changes,
     "census": population.live_census,
-    "zone-age-sex": population.live_zone_age_sex,
-    "unit-projection": population.live_unit_projection,
+    "zone_age_sex": population.live_zone_age_sex,
+    "unit_projection": population.live_unit_projection,
 }
 MODELS = {
     "typology": modelling.run_typology,
-    "principal-index": modelling.run_principal_index,
-    "quintiles": modelling.run_quintile_imputation,
+    "principal_index": modelling.run_principal_index,
+    "imputed_quintiles": modelling.run_quintile_imputation,
 }
 _SHOWN_ROWS = 40
 
@@ -113,6 +113,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 def _model(spark: SparkSession, args: Arguments) -> None:
     """Fit a model over all units, and publish its results and report."""
     MODELS[args.model](spark, args.input_dir, args.output_dir)
+    _show_reports(spark, args.output_dir, [f"reports/{args.model}"])
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:

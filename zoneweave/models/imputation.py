@@ -5,7 +5,7 @@ from statistics import median
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from zoneweave.domain import DIMENSIONS, QUINTILES
@@ -13,7 +13,7 @@ from zoneweave.functions.ids import region_prefix
 from zoneweave.models.standardize import z_scores
 from zoneweave.operators.census import current_cells
 from zoneweave.scaling.joins import join_lookup
-from zoneweave.scaling.staging import run_together, stage
+from zoneweave.scaling.staging import cached, run_together, stage
 
 # The most features for which Spark solves a regression in a single pass.
 MAX_VARIABLES = 4096
@@ -62,17 +62,18 @@ def impute_quintiles(census: DataFrame, catalog: DataFrame, index: DataFrame) ->
     ``fold`` is ``missing`` without that, ``test`` if its id ends in 0 or 5, and else ``train``.
     Only train labels reach the models.
     """
-    features = _census_features(census, catalog)
-    units = stage(features.join(_known_quintiles(index), "da_id", "left"))
-    scaled = z_scores(units.where(f"NOT {_IS_HELD_OUT}"), features.columns[1:])
-    clipped = (f"greatest(least(coalesce({z}, 0), {_CLIP}), -{_CLIP})" for z in scaled)
-    vector = array_to_vector(F.expr(f"array({', '.join(clipped)})"))
-    units = units.select("da_id", *DIMENSIONS, vector.alias("features"))
-
-    models = run_together(units.sparkSession, [partial(_fit, units, d) for d in DIMENSIONS])
-    for dimension, model in zip(DIMENSIONS, models):
-        if model:
-            units = model.transform(units)
+    variables = catalog.orderBy("vector_code").head(MAX_VARIABLES + 1)
+    if len(variables) > MAX_VARIABLES:
+        raise ValueError(f"Pass a catalog of at most {MAX_VARIABLES} variables to learn from.")
+    units = stage(_features(census, variables).join(_known_quintiles(index), "da_id", "left"))
+    scaled = z_scores(units.where(f"NOT {_IS_HELD_OUT}"), "features", len(variables))
+    clipped = F.transform(scaled, lambda z: F.greatest(F.least(z, F.lit(_CLIP)), F.lit(-_CLIP)))
+    units = units.withColumn("features", array_to_vector(clipped))
+
+    models = _fit(units.where(f"NOT {_IS_HELD_OUT}")) if variables else {}
+    for dimension in DIMENSIONS:
+        if dimension in models:
+            units = models[dimension].transform(units)
         else:
             units = units.withColumn(f"{dimension}_fit", F.lit(float(median(QUINTILES))))
 
@@ -101,25 +102,22 @@ def imputation_error(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _census_features(census: DataFrame, catalog: DataFrame) -> DataFrame:
+def _features(census: DataFrame, variables: list[Row]) -> DataFrame:
     """One row per unit: shares of parent totals and other values, on scales that tame skew."""
-    variables = catalog.orderBy("vector_code").head(MAX_VARIABLES + 1)
-    if len(variables) > MAX_VARIABLES:
-        raise ValueError(f"Pass a catalog of at most {MAX_VARIABLES} variables to learn from.")
     column = {row.vector_code: f"value_{number}" for number, row in enumerate(variables)}
-    features = [
+    features = ", ".join(
         f"sqrt(abs(try_divide({column[row.vector_code]}, {column[row.parent_code]})))"
         if row.parent_code in column
         else f"asinh({column[row.vector_code]})"
         for row in variables
-    ] or ["0D"]
+    )
     return (
         current_cells(census)
         .groupBy("geo_id")
         .pivot("vector_code", list(column))
         .agg(F.max("obs_value"))
         .toDF("da_id", *column.values())
-        .selectExpr("da_id", *(f"{feature} AS feature_{n}" for n, feature in enumerate(features)))
+        .selectExpr("da_id", f"CAST(array({features}) AS ARRAY<DOUBLE>) AS features")
     )
 
 
@@ -131,10 +129,17 @@ def _known_quintiles(index: DataFrame) -> DataFrame:
     return index.groupBy("da_id").agg(*(F.expr(only_valid_value(d)) for d in DIMENSIONS))
 
 
-def _fit(units: DataFrame, dimension: str) -> LinearRegressionModel | None:
-    train = units.where(f"{dimension} IS NOT NULL AND NOT {_IS_HELD_OUT}")
-    if train.isEmpty():
-        return None
-    return LinearRegression(
-        labelCol=dimension, predictionCol=f"{dimension}_fit", regParam=_RIDGE, solver="normal"
-    ).fit(train)
+def _fit(train: DataFrame) -> dict[str, LinearRegressionModel]:
+    """A model for each dimension in which some unit has a label."""
+
+    def fit(dimension: str) -> LinearRegressionModel:
+        regression = LinearRegression(
+            labelCol=dimension, predictionCol=f"{dimension}_fit", regParam=_RIDGE, solver="normal"
+        )
+        return regression.fit(train.dropna(subset=dimension))
+
+    with cached(train):
+        labels = train.agg(*map(F.count, DIMENSIONS)).first()
+        labelled = [dimension for dimension, count in zip(DIMENSIONS, labels) if count]
+        models = run_together(train.sparkSession, [partial(fit, name) for name in labelled])
+    return dict(zip(labelled, models))

@@ -25,15 +25,14 @@ def principal_index(census: DataFrame, rates: Mapping[str, str]) -> PrincipalInd
 
     Rates are standardized, and the component is signed so that its loadings have a positive sum.
     """
-    names = [f"rate_{number}" for number in range(len(rates))]
-    units = stage(_unit_rates(census, rates).toDF("da_id", *names))
-    standardized = units.selectExpr("da_id", *z_scores(units, names)).toDF("da_id", *names)
+    units = stage(_unit_rates(census, rates))
+    standardized = units.withColumn("z", z_scores(units, "rates", len(rates)))
 
-    variances, directions = np.linalg.eigh(_correlations(standardized, names))
+    variances, directions = np.linalg.eigh(_cross_products(standardized, len(rates)))
     loadings = directions[:, -1] * (1 if directions[:, -1].sum() >= 0 else -1)
     explained = float(variances[-1] / variances.sum()) if variances.any() else None
 
-    score = " + ".join(f"{name} * {loading:.17e}" for name, loading in zip(names, loadings))
+    score = " + ".join(f"z[{n}] * {loading:.17e}" for n, loading in enumerate(loadings))
     return PrincipalIndex(
         scores=standardized.selectExpr("da_id", f"{score} AS score"),
         loadings=literal_table(
@@ -46,27 +45,23 @@ def principal_index(census: DataFrame, rates: Mapping[str, str]) -> PrincipalInd
 
 def _unit_rates(census: DataFrame, rates: Mapping[str, str]) -> DataFrame:
     column = {code: f"value_{n}" for n, code in enumerate(dict.fromkeys([*rates, *rates.values()]))}
+    quotients = ", ".join(f"{column[part]} / {column[total]}" for part, total in rates.items())
     return (
         unit_values(census, list(column))
         .groupBy("da_id")
         .pivot("vector_code", list(column))
         .agg(F.max("value"))
         .toDF("da_id", *column.values())
-        .selectExpr(
-            "da_id",
-            *(
-                f"IF({column[total]} > 0, {column[part]} / {column[total]}, NULL) AS rate_{number}"
-                for number, (part, total) in enumerate(rates.items())
-            ),
-        )
         .dropna()
+        .where(" AND ".join(f"{column[total]} > 0" for total in dict.fromkeys(rates.values())))
+        .selectExpr("da_id", f"array({quotients}) AS rates")
     )
 
 
-def _correlations(standardized: DataFrame, names: list[str]) -> np.ndarray:
-    """The lower triangle of the correlation matrix, from one pass over the units."""
-    rows, columns = np.tril_indices(len(names))
-    products = (f"coalesce(avg({names[i]} * {names[j]}), 0)" for i, j in zip(rows, columns))
-    matrix = np.zeros((len(names), len(names)))
-    matrix[rows, columns] = standardized.selectExpr(f"array({', '.join(products)})").first()[0]
+def _cross_products(standardized: DataFrame, width: int) -> np.ndarray:
+    """The lower triangle of the correlation matrix times the number of units, from one pass."""
+    rows, columns = np.tril_indices(width)
+    products = ", ".join(f"coalesce(sum(z[{i}] * z[{j}]), 0)" for i, j in zip(rows, columns))
+    matrix = np.zeros((width, width))
+    matrix[rows, columns] = standardized.selectExpr(f"array({products})").first()[0]
     return matrix

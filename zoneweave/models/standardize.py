@@ -1,19 +1,22 @@
 """Putting features on a common scale."""
 
-from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
 
+def z_scores(sample: DataFrame, column: str, width: int) -> Column:
+    """An array column of ``width`` features, each standardized by its moments in ``sample``.
 
-def z_scores(sample: DataFrame, columns: Sequence[str]) -> list[str]:
-    """SQL expressions that standardize each column by its mean and deviation in ``sample``.
-
-    A constant or empty column becomes 0.
+    A missing value becomes 0, and so does a feature that is constant in the sample.
     """
-    moments = sample.selectExpr(
-        *(f"struct(avg({c}), stddev_pop({c}), min({c}) < max({c}))" for c in columns)
-    ).first()
-    return [
-        f"(({column} - {mean:.17e}) / {deviation:.17e})" if varies and deviation else "0D"
-        for column, (mean, deviation, varies) in zip(columns, moments)
-    ]
+    varying = (
+        sample.selectExpr(f"posexplode({column}) AS (position, value)")
+        .groupBy("position")
+        .agg(F.avg("value"), F.stddev_pop("value"), F.expr("min(value) < max(value) AS varies"))
+        .where("varies")
+    )
+    means, scales = [0.0] * width, [0.0] * width
+    for position, mean, deviation, _ in varying.collect():
+        means[position], scales[position] = mean, 1 / deviation if deviation else 0.0
+    mean, scale = F.lit(means), F.lit(scales)
+    return F.transform(column, lambda value, n: F.coalesce((value - mean[n]) * scale[n], F.lit(0)))

@@ -70,12 +70,14 @@ def divide_catchments(
         zones, links = stage(zones), stage(links)
         for deal in range(_DEALS):
             zones = _search(*_deal_districts(zones, links, deal), ["catchment", "district"])
-    totals = zones.groupBy("catchment", "neighbourhood").agg(
-        F.expr("count(*) AS neighbourhood_zones"),
-        F.expr("sum(zone_population) AS neighbourhood_population"),
-    )
-    return zones.join(totals, ["catchment", "neighbourhood"]).select(
-        "catchment", "fsa", "neighbourhood", "zone_population", *totals.columns[2:]
+    together = "OVER (PARTITION BY catchment, neighbourhood)"
+    return zones.selectExpr(
+        "catchment",
+        "fsa",
+        "neighbourhood",
+        "zone_population",
+        f"count(*) {together} AS neighbourhood_zones",
+        f"sum(zone_population) {together} AS neighbourhood_population",
     )
 
 

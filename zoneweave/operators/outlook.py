@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneweave.domain import LIFE_STAGES, STRATUM
+from zoneweave.domain import LIFE_STAGES
 from zoneweave.functions.numbers import percentage
 from zoneweave.operators.disaggregation import RegionalProjection, sum_shares
-from zoneweave.operators.units import by_dimension, unit_quintiles
+from zoneweave.operators.units import unit_quintiles
 from zoneweave.scaling.ordering import top_per_group
 from zoneweave.scaling.staging import spread_by
 
@@ -65,12 +65,7 @@ def projected_quintile_distribution(
 ) -> DataFrame:
     """How each region's people will spread over today's quintiles, year by year."""
     rated = sum_shares(shares, "da_id").join(unit_quintiles(index), "da_id")
-    quintile_shares = sum_shares(
-        by_dimension(rated, [*STRATUM, "share", "index_rows"]),
-        "dimension",
-        "quintile",
-        weight="index_rows",
-    )
+    quintile_shares = sum_shares(rated, "dimension", "quintile", weight="index_rows")
     total = "sum(projected_pop) OVER (PARTITION BY region_short, proj_year, dimension)"
     return (
         projection.apply_to(quintile_shares)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from zoneweave.domain import DIMENSIONS, QUINTILES
 from zoneweave.functions.numbers import percentage
 from zoneweave.operators.crosswalk import with_dominant_zone
-from zoneweave.operators.units import by_dimension, unit_population, unit_quintiles
+from zoneweave.operators.units import unit_population, unit_quintiles
 from zoneweave.scaling.joins import join_lookup
 
 # Method -> its amount in the tallies, and the suffix of its columns in the comparison.
@@ -64,19 +64,16 @@ def zone_tallies(index: DataFrame, population: DataFrame, crosswalk: DataFrame)
     Every distribution, comparison and check is read off this one small table. Amounts that a
     caller does not use are pruned from the plan.
     """
-    units = unit_quintiles(index).join(unit_population(population), "da_id")
-    amounts = units.join(with_dominant_zone(crosswalk), "da_id").selectExpr(
-        "fsa",
-        *DIMENSIONS,
-        "IF(fsa = dominant_fsa, index_rows * known_rows, 0) AS da_count",
-        "IF(fsa = dominant_fsa, index_rows * coalesce(pop, 0), 0) AS population",
-        "index_rows * coalesce(pop, 0) * weight AS allocated_population",
-    )
-    measures = [amount for amount, _ in METHODS.values()]
+    pieces = with_dominant_zone(crosswalk).join(unit_population(population), "da_id")
+    people = "index_rows * coalesce(pop, 0)"
     return (
-        by_dimension(amounts, ["fsa", *measures])
+        pieces.join(unit_quintiles(index), "da_id")
         .groupBy(*_CELL)
-        .agg(*(F.expr(f"sum({amount}) AS {amount}") for amount in measures))
+        .agg(
+            F.expr("sum(IF(fsa = dominant_fsa, index_rows * known_rows, 0)) AS da_count"),
+            F.expr(f"sum(IF(fsa = dominant_fsa, {people}, 0)) AS population"),
+            F.expr(f"sum({people} * weight) AS allocated_population"),
+        )
     )
 
 

@@ -29,10 +29,10 @@ def unit_population(population: DataFrame) -> DataFrame:
 
 
 def unit_quintiles(index: DataFrame) -> DataFrame:
-    """Each different set of quintiles of a unit, with its number of ``index_rows``."""
+    """The number of ``index_rows`` per unit, dimension and quintile, null quintiles included."""
     return (
-        index.where("da_id IS NOT NULL")
-        .groupBy("da_id", *DIMENSIONS)
+        by_dimension(index.where("da_id IS NOT NULL"), ["da_id"])
+        .groupBy("da_id", "dimension", "quintile")
         .agg(F.expr("count(*) AS index_rows"))
     )
 

@@ -6,24 +6,29 @@ star or as a stepping stone, both of which take k rows.
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zoneweave.operators.catchments import distinct_zones
 from zoneweave.scaling.joins import join_lookup
 from zoneweave.scaling.staging import stage
 
+# Rows without a unit link nothing, so each is a group of its own.
+_WITHIN_UNIT = "OVER (PARTITION BY da_id, IF(da_id IS NULL, fsa, NULL))"
+
 
 def zone_components(pairs: DataFrame) -> DataFrame:
     """Each zone's block: the smallest set of zones around it that splits no unit.
 
     A block is named by its smallest zone, ``block_fsa``. ``pairs`` is from ``count_pairs``.
     """
-    # Each zone is tied to its unit's smallest zone. Rows without a unit tie a zone only to itself.
-    anchor = "min(fsa) OVER (PARTITION BY da_id, IF(da_id IS NULL, fsa, NULL))"
+    # Each zone is tied to its unit's smallest zone, which is also where the unit is counted.
     ties = stage(
         pairs.where("fsa IS NOT NULL")
-        .selectExpr("da_id", "fsa", f"{anchor} AS parent")
+        .selectExpr("da_id", "fsa", f"min(fsa) {_WITHIN_UNIT} AS parent")
         .groupBy("fsa", "parent")
         .agg(F.expr("count(da_id) FILTER (WHERE fsa = parent) AS n_units"))
     )
@@ -62,21 +67,19 @@ def _merge_within_tasks(edges: DataFrame) -> DataFrame:
     """Point every zone at the smallest zone that its task's share of the edges can reach."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[str, str] = {}
-
-        def root(zone: str) -> str:
-            while (above := parents.get(zone)) is not None:
-                parents[zone] = parents.get(above, above)
-                zone = parents[zone]
-            return zone
-
-        for batch in batches:
-            for ends in zip(batch["fsa"].to_pylist(), batch["parent"].to_pylist()):
-                low, high = sorted(map(root, ends))
-                if low != high:
-                    parents[high] = low
-        if parents:
-            yield pa.record_batch({"fsa": list(parents), "parent": list(map(root, parents))})
+        if not (batches := list(batches)):
+            return
+        children, parents = pa.Table.from_batches(batches).columns
+        zones = pa.chunked_array(children.chunks + parents.chunks).unique().sort()
+        first, second = (pc.index_in(end, zones).to_numpy() for end in (children, parents))
+        root = np.arange(len(zones))
+        while (root[first] != root[second]).any():
+            ends = root[first], root[second]
+            np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+            while (root != root[root]).any():
+                root = root[root]
+        merged = pa.record_batch({"fsa": zones, "parent": zones.take(root)})
+        yield merged.filter(root != np.arange(len(zones)))
 
     # Rebalancing splits an oversized partition, so a hub's edges never fill a task.
     return edges.hint("rebalance", "fsa").mapInArrow(merge, "fsa string, parent string")
@@ -95,39 +98,36 @@ def _is_settled(edges: DataFrame) -> bool:
 
 def catchment_rings(pairs: DataFrame, catchment_zones: DataFrame, rings: int = 3) -> DataFrame:
     """The zones within ``rings`` links of each catchment, with the least number of ``hops``."""
-    zoned = stage(pairs.where("fsa IS NOT NULL").select("da_id", "fsa"))
-    bridges = stage(_bridges(zoned))
-    reached = frontier = (
-        catchment_zones.select("catchment", "fsa")
-        .distinct()
-        .join(zoned.select("fsa").distinct(), "fsa", "semi")
+    bridges = stage(_bridges(pairs))
+    reached = (
+        distinct_zones(catchment_zones)
+        .join(bridges.select("fsa").distinct(), "fsa", "semi")
         .selectExpr("catchment", "fsa", "0 AS hops")
     )
-    for hops in range(1, rings + 1):
+    for hops in range(rings):
+        reached = stage(reached)
+        frontier = reached.where(F.col("hops") == hops)
         crossed = join_lookup(bridges, frontier, ["fsa"]).select("catchment", "bridge").distinct()
-        frontier = stage(
+        reached = (
             join_lookup(crossed, bridges, ["bridge"])
-            .select("catchment", "fsa")
-            .distinct()
-            .join(reached, ["catchment", "fsa"], "anti")
-            .withColumn("hops", F.lit(hops))
+            .select("catchment", "fsa", F.lit(hops + 1).alias("hops"))
+            .unionByName(reached)
+            .groupBy("catchment", "fsa")
+            .agg(F.expr("min(hops) AS hops"))
         )
-        reached = reached.unionByName(frontier)
     return reached
 
 
-def _bridges(zoned: DataFrame) -> DataFrame:
-    """The zones of each straddling unit. All units between the same two zones are one bridge."""
-    unit = "OVER (PARTITION BY da_id)"
+def _bridges(pairs: DataFrame) -> DataFrame:
+    """Each unit's zones. All the units of the same one or two zones count as a single bridge."""
     return (
-        zoned.where("da_id IS NOT NULL")
+        pairs.where("fsa IS NOT NULL")
         .selectExpr(
             "*",
-            f"min(fsa) {unit} AS low",
-            f"max(fsa) {unit} AS high",
-            f"count(*) {unit} AS n_zones",
+            f"min(fsa) {_WITHIN_UNIT} AS low",
+            f"max(fsa) {_WITHIN_UNIT} AS high",
+            f"count(*) {_WITHIN_UNIT} AS n_zones",
         )
-        .where("n_zones > 1")
         .selectExpr("struct(low, high, IF(n_zones > 2, da_id, NULL) AS da_id) AS bridge", "fsa")
         .distinct()
     )
