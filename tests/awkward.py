@@ -113,7 +113,7 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
         "region_prefixes": _REGIONS,
         "census_catalog": [
             ("v_1", "All residents", "count"),
-            ("v_2", 'Male, "all"\nages.', "count", "v_1", "M"),
+            ("v_2", 'Male, "all"\r\nages.', "count", "v_1", "M"),
             ("v_3", None, "count", "v_1", "F"),
             ("v_4", "Aged 0 to 14", "count", "v_2", "M", 0, 14),
             ("v_5", "Aged 0 to 14", "count", "v_3", "F", 0, 14),

@@ -67,7 +67,7 @@ class TestPlanningRun:
 
     def test_the_extract_has_descriptive_headers(self, finished_run):
         headers = list(csv_records(finished_run[0] / "census_extract")[0])
-        assert headers[:4] == ["geo_id", "v_1: All residents", 'v_2: Male, "all"\nages.', "v_3"]
+        assert headers[:4] == ["geo_id", "v_1: All residents", 'v_2: Male, "all"\r\nages.', "v_3"]
         assert len(headers) == 44
 
     def test_a_restart_completes_only_what_is_unfinished(

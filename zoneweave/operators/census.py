@@ -51,13 +51,16 @@ def _requested_cells(
     census: DataFrame, areas: DataFrame, variables: Sequence[str], dataset: str, level: str
 ) -> DataFrame:
     wanted = census.where(F.col("vector_code").isin(*variables))
+    if not fits_broadcast(areas):
+        areas = stage(areas)
+    # A short list filters the scan. A long one is joined once repeated pulls have been reduced.
     if fits_broadcast(areas):
         return current_cells(wanted.join(F.broadcast(areas), "geo_id", "semi"), dataset, level)
     return current_cells(wanted, dataset, level).join(areas, "geo_id", "semi")
 
 
 def _distinct_areas(areas: DataFrame) -> DataFrame:
-    return stage(areas.select("geo_id").dropna().distinct())
+    return areas.select("geo_id").dropna().distinct()
 
 
 def extract(
@@ -105,7 +108,7 @@ def audit_request(
     level: str = UNIT_LEVEL,
 ) -> DataFrame:
     """Per requested variable: its mentions, whether it is known, and how many areas have it."""
-    areas, mentions = _distinct_areas(areas), Counter(variables)
+    areas, mentions = stage(_distinct_areas(areas)), Counter(variables)
     request = F.map_from_arrays(F.lit(list(mentions)), F.lit(list(mentions.values())))
     requested = areas.selectExpr("count(*) AS n_areas").select(
         "n_areas", F.explode(request).alias("vector_code", "times_requested")

@@ -51,16 +51,30 @@ def _connect(edges: DataFrame) -> DataFrame:
     """Rewire edges from ``fsa`` to a smaller ``parent`` until each ends at its block's first zone.
 
     This is the alternating star algorithm (Kiveris et al., "Connected Components in MapReduce and
-    Beyond", 2014). It never adds edges, and long chains shrink geometrically.
+    Beyond", 2014). It never adds edges, and long chains shrink geometrically. Between its steps,
+    each task merges whatever it can see, which saves most of the passes.
     """
     while True:
         edges = stage(_merge_within_tasks(edges).distinct())
         if _is_settled(edges):
             return edges
-        hops = edges.groupBy("fsa").agg(F.min("parent")).toDF("parent", "grandparent")
-        edges = join_lookup(edges, hops, ["parent"], "left").selectExpr(
-            "fsa", "coalesce(grandparent, parent) AS parent"
-        )
+        edges = _small_star(stage(_large_star(edges)))
+
+
+def _least_parents(edges: DataFrame, key: str) -> DataFrame:
+    return edges.groupBy("fsa").agg(F.min("parent")).toDF(key, "least")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move each edge on from its parent to that parent's least parent."""
+    moved = join_lookup(edges, _least_parents(edges, "parent"), ["parent"], "left")
+    return moved.selectExpr("fsa", "coalesce(least, parent) AS parent")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Leave each zone only its least parent, and point its other parents at that one."""
+    compared = join_lookup(edges, _least_parents(edges, "fsa"), ["fsa"])
+    return compared.selectExpr("IF(parent = least, fsa, parent) AS fsa", "least AS parent")
 
 
 def _merge_within_tasks(edges: DataFrame) -> DataFrame:

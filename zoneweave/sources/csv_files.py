@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 _DIALECT = {"header": True, "escape": '"'}
 WRITE_OPTIONS = {
     **_DIALECT,
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "partitionOverwriteMode": "static",
@@ -34,6 +35,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return spark.read.options(**READ_OPTIONS).csv(path, schema=schema)
 
 
+def read_written_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read what ``write_csv`` wrote. Its line ends are known, so no quoted one can mislead."""
+    return spark.read.options(**READ_OPTIONS).csv(path, schema, lineSep=WRITE_OPTIONS["lineSep"])
+
+
 def count_records(spark: SparkSession, path: str) -> int:
     """The number of data records in a folder that ``write_csv`` wrote."""
     lines = spark.read.text(path)
@@ -42,4 +48,4 @@ def count_records(spark: SparkSession, path: str) -> int:
         F.count("*"), F.count_if(F.contains("value", F.lit('"')) & has_open_quote)
     ).first()
     # Parsing costs many times a count of lines, and is needed only if a record spans lines.
-    return read_csv(spark, path).count() if n_open else n_lines - len(lines.inputFiles())
+    return read_written_csv(spark, path).count() if n_open else n_lines - len(lines.inputFiles())

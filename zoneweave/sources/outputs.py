@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from zoneweave.scaling.staging import run_together
-from zoneweave.sources.csv_files import count_records, read_csv, write_csv
+from zoneweave.sources.csv_files import count_records, read_written_csv, write_csv
 from zoneweave.sources.filesystem import Location
 
 log = logging.getLogger(__name__)
@@ -61,7 +61,7 @@ class OutputFolder:
         """A published output, with its columns in the order of ``schema``."""
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if file_format == "csv":
-            rows = read_csv(self.spark, self.path(name), fields)
+            rows = read_written_csv(self.spark, self.path(name), fields)
         else:
             rows = self.spark.read.load(self.path(name), file_format, fields)
         return rows if rows.columns == fields.names else rows.select(fields.names)
