@@ -45,3 +45,8 @@ def _in_order(table: pa.Table) -> pa.Table:
 def rows_of(frame: DataFrame, *columns: str) -> Counter:
     """A frame's rows, or some of their columns, as a multiset of tuples."""
     return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan with which Spark would start to run a frame."""
+    return frame._jdf.queryExecution().executedPlan().toString()

@@ -13,6 +13,8 @@ from zoneweave.plans import census_extract, crosswalk, disaggregation, planning,
 from zoneweave.queries import named_queries
 from zoneweave.settings import BORDER_UNITS
 from zoneweave.sources.outputs import OutputFolder
+from zoneweave.sources.tables import Tables
+from zoneweave.streaming.postal import live_crosswalk
 
 
 def csv_records(folder):
@@ -147,6 +149,40 @@ class TestCommandLine:
         cli.main(["query", awkward_dir, str(tmp_path), "--name", "total_population"])
         assert list(csv_records(tmp_path / "total_population")[0]) == ["total_pop"]
 
+    def test_delivered_files_and_a_supplied_crosswalk_feed_the_comparison(self, tmp_path):
+        inputs, outputs = str(tmp_path / "inputs"), str(tmp_path / "outputs")
+        (tmp_path / "people.csv").write_text("DA_UID,Sum of Pop\n007,400\n")
+        cli.main(["ingest", str(tmp_path / "people.csv"), inputs, "--kind", "population"])
+        index = f"da_id,{','.join(DIMENSIONS)}\n007,1,2,3,4\n"
+        (tmp_path / "inputs/area_index.csv").write_text(index)
+        weights = tmp_path / "weights.csv"
+        weights.write_text("da_id,fsa,weight,dominant_fsa\n007,A,0.75,B\n007,B,0.25,B\n")
+        options = ["--crosswalk", str(weights), "--dimension", "Dependency"]
+        cli.main(["reaggregate", inputs, outputs, *options])
+        zones = csv_records(tmp_path / "outputs/comparison")
+        assert [(z["fsa"], z["q3_a1_da_pct"], z["q3_a3_prop_pop_pct"]) for z in zones] == [
+            ("A", "0.0", "100.0"),
+            ("B", "100.0", "100.0"),
+        ]
+
+    def test_a_stream_reads_csv_parts(self, spark, tmp_path):
+        (tmp_path / "postal_codes.csv").mkdir()
+        (tmp_path / "postal_codes.csv/first.csv").write_text("da_id,fsa\n007,A\n007,\n")
+        store = str(tmp_path / "store")
+        cli.main(["stream", str(tmp_path), store, "--table", "crosswalk"])
+        stored = live_crosswalk(Tables(spark, tmp_path), store).read()
+        assert stored.collect() == [("007", "A", 1, 2, 0.5, True)]
+
+    def test_lost_rows_are_quarantined_with_their_fate(self, spark, tmp_path):
+        inputs = write_tables(
+            tmp_path / "inputs",
+            area_baseline=[("71011", "85+", "F", 5), ("71011", "90+", "F", 7)],
+            region_prefixes=[("7101", "North", "North Board")],
+        )
+        cli.main(["audit", inputs, str(tmp_path)])
+        lost = spark.read.parquet(str(tmp_path / "quarantine/cleaning"))
+        assert lost.select("table_name", "fate", "pop").collect() == [("area_baseline", "age", 7)]
+
     def test_a_missing_input_is_a_plain_error(self, tmp_path, capsys):
         with pytest.raises(SystemExit, match="1"):
             cli.main(["plan", str(tmp_path), str(tmp_path / "out")])

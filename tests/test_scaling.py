@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from zoneweave.scaling.joins import join_lookup, join_tiled
 from zoneweave.scaling.ordering import scan_in_order
-from zoneweave.scaling.staging import run_together, scratch_folder, stage
+from zoneweave.scaling.staging import run_together, scratch_folder, stage, stored
 from zoneweave.sources.tables import literal_table
 
 
@@ -26,6 +26,12 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
 
 
+def test_only_a_frame_that_needs_a_shuffle_is_copied_to_be_stored(spark):
+    table = stage(spark.range(3))
+    assert stored(table.where("id > 0").selectExpr("id + 1")).inputFiles() == table.inputFiles()
+    assert stored(table.distinct()).inputFiles() != table.inputFiles()
+
+
 def test_actions_run_together_keep_their_order_and_their_errors(spark):
     assert run_together(spark, [spark.range(n).count for n in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

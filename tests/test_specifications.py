@@ -1,10 +1,11 @@
-"""Every query that SQL can state gives the rows of its SQL."""
+"""Every query that SQL can state gives the rows of its SQL, without a cross join or a UDF."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_same_table, physical_plan, run_sql
 from zoneweave.queries import named_queries
 
 QUERIES = named_queries()
@@ -53,10 +54,13 @@ def check(request, spark):
     names = [item.callspec.params["name"] for item in selected]
 
     def run(name):
-        return QUERIES[name].run(spark, data_dir).toArrow()
+        frame = QUERIES[name].run(spark, data_dir)
+        return physical_plan(frame), frame.toArrow()
 
     def compare(name):
-        assert_same_table(results[name].result(), run_sql(QUERIES[name].sql, data_dir))
+        plan, rows = results[name].result()
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+        assert_same_table(rows, run_sql(QUERIES[name].sql, data_dir))
 
     pool = ThreadPoolExecutor(6)
     results = {name: pool.submit(run, name) for name in names}

@@ -153,6 +153,7 @@ def _search(zones: DataFrame, links: DataFrame, district: list[str]) -> DataFram
         return zone_rows.select(kept_columns).append_column("neighbourhood", chosen)
 
     schema = zones.select(*kept_columns, "neighbourhood").schema
+    # Both sides derive from one table, and a cogroup needs their columns to be distinct.
     sides = (spread_by(side.toDF(*side.columns), *district) for side in (zones, links))
     zone_groups, link_groups = (side.groupBy(district) for side in sides)
     return stage(zone_groups.cogroup(link_groups).applyInArrow(improve, schema))

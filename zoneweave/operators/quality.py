@@ -1,6 +1,6 @@
 """Data-quality checks. Each reports its findings as a table; none stops a job."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from zoneweave.sources.tables import literal_table
 POPULATION_TOLERANCE = 1000
 
 
-def _union(frames) -> DataFrame:
+def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 

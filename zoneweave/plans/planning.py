@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from zoneweave import __version__
+from zoneweave.operators.catchments import units_within, zones_of
 from zoneweave.plans import census_extract, crosswalk, disaggregation, reaggregation
 from zoneweave.scaling.staging import run_together
 from zoneweave.settings import COMPARED_DIMENSION, REQUESTED_VARIABLES, STUDY_CATCHMENT
@@ -32,14 +33,16 @@ def run(
     run_id = _run_id(tables, catchment)
     job = {"spark": spark, "input_dir": input_dir, "output_dir": output_dir, "run_id": run_id}
 
-    def zones() -> None:
+    def crosswalk_and_its_users() -> None:
         written = crosswalk.run(**job, catchment=catchment)
-        reaggregation.run(**job, crosswalk=written)
-
-    def census() -> None:
-        census_extract.run(**job, areas=census_extract.catchment_areas(tables, catchment))
-
-    run_together(spark, [zones, partial(disaggregation.run, **job), census])
+        areas = units_within(written, zones_of(tables.catchment_zones, catchment)).toDF("geo_id")
+        users = [
+            partial(reaggregation.run, **job, crosswalk=written),
+            partial(census_extract.run, **job, areas=areas),
+        ]
+        run_together(spark, users)
+
+    run_together(spark, [crosswalk_and_its_users, partial(disaggregation.run, **job)])
 
     outputs = OutputFolder(spark, output_dir)
     counts = run_together(spark, [partial(outputs.count_rows, name) for name in RESULTS])

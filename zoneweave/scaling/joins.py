@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneweave.scaling.staging import estimated_bytes, spread_by, stage, stage_together
+from zoneweave.scaling.staging import estimated_bytes, spread_by, stored
 
 # The largest table, in compressed bytes, that is sent to every executor.
 BROADCAST_BYTES = 16 << 20
@@ -21,7 +21,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
 def measured(frame: DataFrame) -> DataFrame:
     """The smaller side of a join that has no hot keys, marked for broadcast only if it fits."""
     if not fits_broadcast(frame):
-        frame = stage(frame)
+        frame = stored(frame)
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
@@ -40,7 +40,7 @@ def join_lookup(
     """
     is_small = fits_broadcast(lookup if bounded_by is None else bounded_by)
     if not is_small:
-        lookup = stage(lookup)
+        lookup = stored(lookup)
         is_small = fits_broadcast(lookup)
     if is_small:
         joined = rows.join(F.broadcast(lookup), list(keys), how)
@@ -62,23 +62,18 @@ def join_tiled(
     keys = list(keys)
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"Cannot split the keys of a {how} join.")
-    left, right = stage_together(left, right)
-    grids = stage(_hot_key_grids(left, right, keys, split_right=how == "inner"))
+    left, right = stored(left), stored(right)
+    grids = _hot_key_grids(left, right, keys, split_right=how == "inner")
     if grids.isEmpty():
         return left.join(right, keys, how)
     grids = measured(grids)
     tile = [*keys, "_tile_row", "_tile_column"]
     left = _place_on_grid(left, grids, keys, takes="_tile_row", copied_along="_tile_column")
-    right = _place_on_grid(
-        right.where(_all_present(keys)), grids, keys, takes="_tile_column", copied_along="_tile_row"
-    )
+    right = right.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    right = _place_on_grid(right, grids, keys, takes="_tile_column", copied_along="_tile_row")
     return spread_by(left, *tile).join(right, tile, how).drop("_tile_row", "_tile_column")
 
 
-def _all_present(keys: Sequence[str]) -> str:
-    return " AND ".join(f"{key} IS NOT NULL" for key in keys)
-
-
 def _hot_key_grids(
     left: DataFrame, right: DataFrame, keys: list[str], split_right: bool
 ) -> DataFrame:

@@ -7,8 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
-from weakref import WeakSet
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +20,6 @@ _CONCURRENT_ACTIONS = 8
 
 T = TypeVar("T")
 
-_staged: WeakSet[DataFrame] = WeakSet()
-
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
@@ -43,16 +41,23 @@ def stage(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a scratch table and return a reader of that table.
 
     The table outlives lost executors, cuts the lineage of a loop, and gives the planner a measured
-    size in place of an estimate. A frame that is already such a reader is returned as it is.
+    size in place of an estimate.
     """
-    if frame in _staged:
-        return frame
     spark = frame.sparkSession
     path = scratch_folder(spark, "stage")
     frame.write.parquet(path, mode="append")
-    reader = spark.read.schema(frame.schema).parquet(path)
-    _staged.add(reader)
-    return reader
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """The frame if it only selects rows and columns from files, and otherwise a staged copy.
+
+    Either way it is cheap to read twice, and its rows come in the same order each time.
+    """
+    step = _plan(frame)
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return frame if step.nodeName() == "LogicalRelation" else stage(frame)
 
 
 def stage_together(*frames: DataFrame) -> list[DataFrame]:
@@ -78,9 +83,16 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def _plan(frame: DataFrame) -> JavaObject:
+    return frame._jdf.queryExecution().optimizedPlan()
+
+
 def estimated_bytes(frame: DataFrame) -> int:
-    """The planner's size of a frame. It comes from file sizes, runs no job and errs high."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """The planner's size of a frame, from file sizes and without a job.
+
+    It assumes that no filter or aggregate removes a row, and that a join matches every pair.
+    """
+    return int(_plan(frame).stats().sizeInBytes())
 
 
 def spread(frame: DataFrame) -> DataFrame:
@@ -109,7 +121,7 @@ def _task_slots(frame: DataFrame) -> int:
 
 
 def _fills_cluster(frame: DataFrame) -> bool:
-    scans = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = _plan(frame).collectLeaves()
     scanned = sum(int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))
     return scanned >= _task_slots(frame) * TASK_BYTES
 

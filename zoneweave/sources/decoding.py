@@ -7,6 +7,7 @@ It only unpacks cell values; typing, filtering and validation are left to Spark.
 import csv
 import io
 import posixpath
+import string
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -102,36 +103,40 @@ def _cells(row: ElementTree.Element, strings: list[str]) -> dict[int, str | Numb
     cells, column = {}, 0
     for cell in row:
         address = cell.get("r")
-        column = _column_number(address) if address else column + 1
+        column = _column_number(address.rstrip(string.digits)) if address else column + 1
         if value := _value(cell, strings):
             cells[column] = value
     return cells
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
 
 def _value(cell: ElementTree.Element, strings: list[str]) -> str | Number | None:
-    kind = cell.get("t", "n")
-    children = {_name(child.tag): child for child in cell}
-    if "is" in children:
-        return _text(children["is"])
-    stored = children["v"].text if "v" in children else None
-    if not stored or kind == "e":
+    kind, content = cell.get("t", "n"), None
+    for child in cell:
+        name = _name(child.tag)
+        if name == "is":
+            return _text(child)
+        if name == "v":
+            content = child.text
+    if not content or kind == "e":
         return None
     if kind == "s":
-        return strings[int(stored)]
+        return strings[int(content)]
     if kind == "b":
-        return "TRUE" if stored == "1" else "FALSE"
-    if kind != "n":
-        return stored
-    number = Decimal(stored)
-    is_whole = number.adjusted() <= _MAX_EXPONENT and number == number.to_integral_value()
-    return Number(str(int(number)) if number.is_finite() and is_whole else stored)
+        return "TRUE" if content == "1" else "FALSE"
+    return Number(_plain_if_whole(content)) if kind == "n" else content
+
+
+def _plain_if_whole(text: str) -> str:
+    number = Decimal(text)
+    in_range = number.is_finite() and number.adjusted() <= _MAX_EXPONENT
+    return str(int(number)) if in_range and number == number.to_integral_value() else text
 
 
 def _text(container: ElementTree.Element) -> str:

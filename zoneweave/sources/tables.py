@@ -7,9 +7,10 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, StructType
 
 from zoneweave.functions.ids import id_from_number
@@ -113,8 +114,7 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """A table under its declared schema."""
-        stored = self.find(name)
-        return self._load(self.spark.read, name, stored)
+        return self._load(self.spark.read, name, self.find(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table under its declared schema, as a stream of the files that are added to it."""
@@ -146,7 +146,9 @@ class Tables:
         raise FileNotFoundError(f"{self.folder} holds neither {name}.parquet nor {name}.csv")
 
     @staticmethod
-    def _load(reader, name: str, stored: StoredTable) -> DataFrame:
+    def _load(
+        reader: DataFrameReader | DataStreamReader, name: str, stored: StoredTable
+    ) -> DataFrame:
         table = getattr(Tables, name)
         schema, conversions = table.conform(stored.schema)
         options = _FORMAT_OPTIONS[stored.file_format]
