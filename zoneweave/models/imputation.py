@@ -62,7 +62,8 @@ def impute_quintiles(census: DataFrame, catalog: DataFrame, index: DataFrame) ->
     ``fold`` is ``missing`` without that, ``test`` if its id ends in 0 or 5, and else ``train``.
     Only train labels reach the models.
     """
-    variables = catalog.orderBy("vector_code").head(MAX_VARIABLES + 1)
+    described = catalog.select("vector_code", "parent_code").orderBy("vector_code")
+    variables = described.head(MAX_VARIABLES + 1)
     if len(variables) > MAX_VARIABLES:
         raise ValueError(f"Pass a catalog of at most {MAX_VARIABLES} variables to learn from.")
     units = stage(_features(census, variables).join(_known_quintiles(index), "da_id", "left"))
