@@ -19,6 +19,7 @@ from zoneweave.scaling.staging import cached, run_together, stage
 MAX_VARIABLES = 4096
 
 _IS_HELD_OUT = "right(da_id, 1) IN ('0', '5')"
+_IS_TRAINING_UNIT = f"NOT {_IS_HELD_OUT} AND coalesce({', '.join(DIMENSIONS)}) IS NOT NULL"
 _RIDGE = 0.01
 # Rates of tiny units are wild, so features are clipped at this many standard deviations.
 _CLIP = 3
@@ -67,11 +68,11 @@ def impute_quintiles(census: DataFrame, catalog: DataFrame, index: DataFrame) ->
     if len(variables) > MAX_VARIABLES:
         raise ValueError(f"Pass a catalog of at most {MAX_VARIABLES} variables to learn from.")
     units = stage(_features(census, variables).join(_known_quintiles(index), "da_id", "left"))
-    scaled = z_scores(units.where(f"NOT {_IS_HELD_OUT}"), "features", len(variables))
+    scaled = z_scores(units.where(_IS_TRAINING_UNIT), "features", len(variables))
     clipped = F.transform(scaled, lambda z: F.greatest(F.least(z, F.lit(_CLIP)), F.lit(-_CLIP)))
     units = units.withColumn("features", array_to_vector(clipped))
 
-    models = _fit(units.where(f"NOT {_IS_HELD_OUT}")) if variables else {}
+    models = _fit(units.where(_IS_TRAINING_UNIT)) if variables else {}
     for dimension in DIMENSIONS:
         if dimension in models:
             units = models[dimension].transform(units)

@@ -81,12 +81,14 @@ def _merge_within_tasks(edges: DataFrame) -> DataFrame:
     """Point every zone at the smallest zone that its task's share of the edges can reach."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
+        share = list(batches)
+        if not share:
             return
-        children, parents = pa.Table.from_batches(batches).columns
+        children, parents = pa.Table.from_batches(share).columns
         zones = pa.chunked_array(children.chunks + parents.chunks).unique().sort()
         first, second = (pc.index_in(end, zones).to_numpy() for end in (children, parents))
         root = np.arange(len(zones))
+        # Hang the larger root of each edge under the smaller one, then flatten the trees.
         while (root[first] != root[second]).any():
             ends = root[first], root[second]
             np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zoneweave.sources.filesystem import Location
 
-# About what one task should read from a compressed columnar file.
-TASK_BYTES = 128 << 20
+# The compressed input that suits an ordinary task, and a task that multiplies its rows.
+_SCAN_TASK_BYTES = 128 << 20
+_FAN_OUT_TASK_BYTES = 4 << 20
+_MOST_TASKS_PER_CORE = 32
 _CONCURRENT_ACTIONS = 8
 
 T = TypeVar("T")
@@ -96,11 +98,13 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal rows out to every core ahead of a step that multiplies their number or their work.
+    """Deal rows out in small, even portions ahead of a step that multiplies rows or work.
 
-    Rows that come from enough files to fill the cluster are left where they are.
+    Rows whose files already make that many tasks are left where they are.
     """
-    return frame if _fills_cluster(frame) else frame.repartition(_task_slots(frame))
+    scanned = _scanned_bytes(frame)
+    tasks = _fan_out_tasks(frame.sparkSession, scanned)
+    return frame if scanned >= tasks * _SCAN_TASK_BYTES else frame.repartition(tasks)
 
 
 def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
@@ -109,21 +113,18 @@ def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
     The number of partitions is explicit because adaptive execution would otherwise merge them by
     their small size before the step.
     """
-    partitions = _task_slots(frame)
-    if _fills_cluster(frame):
-        configured = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(partitions, configured)
-    return frame.repartition(partitions, *keys)
+    return frame.repartition(_fan_out_tasks(frame.sparkSession, _scanned_bytes(frame)), *keys)
 
 
-def _task_slots(frame: DataFrame) -> int:
-    return frame.sparkSession.sparkContext.defaultParallelism
+def _scanned_bytes(frame: DataFrame) -> int:
+    scans = _plan(frame).collectLeaves()
+    return sum(int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))
 
 
-def _fills_cluster(frame: DataFrame) -> bool:
-    scans = _plan(frame).collectLeaves()
-    scanned = sum(int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))
-    return scanned >= _task_slots(frame) * TASK_BYTES
+def _fan_out_tasks(spark: SparkSession, scanned_bytes: int) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    most = max(cores * _MOST_TASKS_PER_CORE, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(cores, min(scanned_bytes // _FAN_OUT_TASK_BYTES, most))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -12,6 +12,8 @@ WRITE_OPTIONS = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # Parts of this size open in a spreadsheet, and are read back by many tasks.
+    "maxRecordsPerFile": 1_000_000,
     "partitionOverwriteMode": "static",
 }
 READ_OPTIONS = {
