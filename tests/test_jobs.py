@@ -123,6 +123,13 @@ def test_split_border_units_still_add_up_to_each_region(spark, awkward_dir, tmp_
     assert {round(float(fraction), 9) for fraction in covered if fraction} == {0, 1}
 
 
+@pytest.mark.parametrize("header", ["da_id,fsa,weight", "DAuid,FSA,Proportion"])
+def test_a_supplied_crosswalk_may_have_either_set_of_headers(spark, tmp_path, header):
+    (tmp_path / "weights.csv").write_text(f"{header}\r\n007,A,0.5\r\n007,,0.5\r\n")
+    weights = crosswalk.read_crosswalk(spark, str(tmp_path / "weights.csv"))
+    assert weights.select("da_id", "fsa", "weight").collect() == [("007", "A", 0.5)]
+
+
 @pytest.mark.usefixtures("spark")
 class TestCommandLine:
     def test_list_describes_every_query(self, capsys):
@@ -165,6 +172,18 @@ class TestCommandLine:
             ("B", "100.0", "100.0"),
         ]
 
+    def test_an_age_alias_reaches_the_unit_projections(self, tmp_path):
+        inputs = write_tables(
+            tmp_path / "inputs",
+            region_projections=[(2030, "North Board", "90+", "W", 70)],
+            area_baseline=[("71011", "85+", "F", 5)],
+            region_prefixes=[("7101", "North", "North Board")],
+            control_totals=[("North", "85+", "F", 10)],
+        )
+        cli.main(["disaggregate", inputs, str(tmp_path), "--age-aliases", '{"90+": "85+"}'])
+        (record,) = csv_records(tmp_path / "unit_projection")
+        assert record["projected_pop"] == "35.0"
+
     def test_a_stream_reads_csv_parts(self, spark, tmp_path):
         (tmp_path / "postal_codes.csv").mkdir()
         (tmp_path / "postal_codes.csv/first.csv").write_text("da_id,fsa\n007,A\n007,\n")

@@ -74,7 +74,8 @@ def _reaggregate(spark: SparkSession, args: Arguments) -> None:
 
 def _disaggregate(spark: SparkSession, args: Arguments) -> None:
     """Push the regional projections down to units."""
-    disaggregation.run(spark, args.input_dir, args.output_dir, args.denominator, args.border_units)
+    options = args.denominator, args.border_units, args.age_aliases
+    disaggregation.run(spark, args.input_dir, args.output_dir, *options)
     _show_reports(spark, args.output_dir, disaggregation.REPORTS)
 
 
@@ -154,6 +155,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("disaggregate", _disaggregate)
     option("--denominator", choices=disaggregation.DENOMINATORS, default="control")
     option("--border-units", type=json.loads, help='JSON: {"UNIT": {"REGION": FRACTION, ...}}')
+    option("--age-aliases", type=json.loads, help='JSON, such as {"90+": "85+"}')
 
     option = command("census", _census)
     option("--catchment", default=settings.STUDY_CATCHMENT)

@@ -11,6 +11,15 @@ from zoneweave.scaling.joins import join_lookup, join_tiled, with_group_total
 from zoneweave.scaling.staging import stage
 
 CROSSWALK_SCHEMA = "da_id string, fsa string, n bigint, unit_n bigint, weight double"
+# The headers under which spreadsheet users know the crosswalk.
+SPREADSHEET_HEADERS = {
+    "da_id": "DAuid",
+    "fsa": "FSA",
+    "n": "Count",
+    "unit_n": "TotalCount",
+    "weight": "Proportion",
+    "dominant_fsa": "DominantFSA",
+}
 
 
 def count_pairs(postal: DataFrame) -> DataFrame:

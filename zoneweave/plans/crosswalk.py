@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zoneweave.operators.catchments import zones_of
 from zoneweave.operators.crosswalk import (
     CROSSWALK_SCHEMA,
+    SPREADSHEET_HEADERS,
     count_pairs,
     coverage_summary,
     crosswalk_of_pairs,
@@ -52,8 +53,12 @@ def run(
 
 
 def read_crosswalk(spark: SparkSession, path: str) -> DataFrame:
-    """A crosswalk CSV from any source: ``da_id, fsa, weight`` and optionally ``dominant_fsa``."""
-    text = read_csv(spark, path)
+    """A crosswalk CSV from any source: ``da_id, fsa, weight`` and optionally ``dominant_fsa``.
+
+    The columns may also have their spreadsheet headers.
+    """
+    columns = {header: column for column, header in SPREADSHEET_HEADERS.items()}
+    text = read_csv(spark, path).withColumnsRenamed(columns)
     require_columns(text.columns, ("da_id", "fsa", "weight"), path)
     return text.withColumn("weight", text["weight"].cast("double")).dropna(subset=["da_id", "fsa"])
 

@@ -21,9 +21,11 @@ REPORTS = ("reports/region_rows", "reports/projection_rollup")
 DENOMINATORS = ("control", "baseline")
 
 
-def regional_projection(tables: Tables) -> RegionalProjection:
+def regional_projection(
+    tables: Tables, age_aliases: Mapping[str, str] | None = None
+) -> RegionalProjection:
     """The harmonized projections of a folder of inputs."""
-    harmonized = cleaning.harmonize_projection(tables.region_projections)
+    harmonized = cleaning.harmonize_projection(tables.region_projections, age_aliases=age_aliases)
     return RegionalProjection(harmonized, tables.region_prefixes)
 
 
@@ -43,17 +45,19 @@ def run(
     output_dir: str,
     denominator: str = "control",
     border_units: Mapping[str, Mapping[str, float]] | None = None,
+    age_aliases: Mapping[str, str] | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
     """Publish the unit projections as CSV with two validation reports, and return their rows.
 
     Shares are of the region's ``control`` totals, or of the summed ``baseline`` if the units are to
     add up to their region. ``border_units`` shares the listed units between regions first.
+    ``age_aliases`` saves projection rows whose label, such as ``90+``, would be dropped.
     """
     if denominator not in DENOMINATORS:
         raise ValueError(f"{denominator!r} is not one of {', '.join(DENOMINATORS)}.")
     tables, outputs = Tables(spark, input_dir), OutputFolder(spark, output_dir, run_id)
-    projection = regional_projection(tables)
+    projection = regional_projection(tables, age_aliases)
     prepared = prepared_baseline(tables)
     if border_units:
         split = cleaning.split_border_units(prepared, border_units)

@@ -25,16 +25,6 @@ from zoneweave.settings import STUDY_CATCHMENT, STUDY_PROVINCE
 from zoneweave.sources.outputs import Output, OutputFolder
 from zoneweave.sources.tables import Tables
 
-# The headers under which spreadsheet users know the crosswalk.
-_SPREADSHEET_HEADERS = {
-    "da_id": "DAuid",
-    "fsa": "FSA",
-    "n": "Count",
-    "unit_n": "TotalCount",
-    "weight": "Proportion",
-    "dominant_fsa": "DominantFSA",
-}
-
 
 def _crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosswalk.build_crosswalk(Tables(spark, data_dir).postal_codes)
@@ -174,7 +164,7 @@ DOMINANT_ASSIGNMENTS_SQL = f"WITH {DOMINANT} SELECT da_id, dominant_fsa FROM dom
 def spreadsheet_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crosswalk with dominant zones, under the headers that spreadsheet tools expect."""
     with_dominant = crosswalk.with_dominant_zone(_crosswalk(spark, data_dir))
-    return with_dominant.withColumnsRenamed(_SPREADSHEET_HEADERS)
+    return with_dominant.withColumnsRenamed(crosswalk.SPREADSHEET_HEADERS)
 
 
 SPREADSHEET_CROSSWALK_SQL = f"""
