@@ -88,6 +88,14 @@ class TestHugeTables:
         placed = join_tiled(*sides, ["key"]).withColumn("task", F.spark_partition_id())
         assert len({row.task for row in placed.collect() if row.key == key}) > 1
 
+    def test_rows_fall_on_the_same_tiles_after_shuffle_output_is_lost(self, spark, sides):
+        rows = join_tiled(*sides, ["key"]).toLocalIterator()
+        before_the_loss = next(rows)
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        joined = Counter(map(tuple, [before_the_loss, *rows]))
+        assert joined == rows_of(sides[0].join(sides[1], "key"))
+
     def test_a_full_join_cannot_be_tiled(self, sides):
         with pytest.raises(ValueError, match="full"):
             join_tiled(*sides, ["key"], "full")
