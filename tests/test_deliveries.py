@@ -204,3 +204,26 @@ def test_sample_workbooks_agree_with_an_independent_reading(spark, sample_dir):
                 if row > 1 and headers.get(column) in required
             )
     assert expected and rows_of(queries.workbook_cells(spark, sample_dir)) == expected
+
+
+def records_by_pattern(text):
+    """The records of well-formed CSV text, read without a CSV parser."""
+    for line in re.findall(r'(?:"[^"]*"|[^"\r\n])+', text):
+        fields = re.findall(r'((?:"[^"]*"|[^",])*),', line + ",")
+        yield [field[1:-1].replace('""', '"') if field[:1] == '"' else field for field in fields]
+
+
+def test_sample_csv_files_agree_with_an_independent_reading(spark, sample_dir):
+    expected = Counter()
+    for file in pq.read_table(f"{sample_dir}/source_files.parquet").to_pylist():
+        name, kind, content = file.values()
+        text = content.decode("utf-8-sig", errors="replace")
+        if kind != "population" or not text or "\N{REPLACEMENT CHARACTER}" in text:
+            continue
+        header, *records = records_by_pattern(text)
+        for number, fields in enumerate(records, start=1):
+            if {"DA_UID", "Sum of Pop"} <= set(header) and len(fields) == len(header):
+                unit, people = fields[header.index("DA_UID")], fields[header.index("Sum of Pop")]
+                count = int(people) if re.fullmatch(" *-?[0-9]{1,18} *", people) else None
+                expected[name, number, unit or None, count] += 1
+    assert expected and rows_of(queries.csv_population_ingest(spark, sample_dir)) == expected
