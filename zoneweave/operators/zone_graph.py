@@ -4,15 +4,11 @@ A unit in k zones links all of them, but it is never expanded into k * k links:
 star or as a stepping stone, both of which take k rows.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneweave.operators.catchments import distinct_zones
+from zoneweave.scaling.components import connect
 from zoneweave.scaling.joins import join_lookup
 from zoneweave.scaling.staging import stage
 
@@ -32,7 +28,7 @@ def zone_components(pairs: DataFrame) -> DataFrame:
         .groupBy("fsa", "parent")
         .agg(F.expr("count(da_id) FILTER (WHERE fsa = parent) AS n_units"))
     )
-    roots = _connect(ties.where("fsa != parent").select("fsa", "parent"))
+    roots = connect(ties.select("fsa", "parent")).toDF("fsa", "parent")
     zones = (
         ties.groupBy("fsa")
         .agg(F.expr("sum(n_units) AS n_units"))
@@ -47,71 +43,6 @@ def zone_components(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _connect(edges: DataFrame) -> DataFrame:
-    """Rewire edges from ``fsa`` to a smaller ``parent`` until each ends at its block's first zone.
-
-    This is the alternating star algorithm (Kiveris et al., "Connected Components in MapReduce and
-    Beyond", 2014). It never adds edges, and long chains shrink geometrically. Between its steps,
-    each task merges whatever it can see, which saves most of the passes.
-    """
-    while True:
-        edges = stage(_merge_within_tasks(edges).distinct())
-        if _is_settled(edges):
-            return edges
-        edges = _small_star(stage(_large_star(edges)))
-
-
-def _least_parents(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy("fsa").agg(F.min("parent")).toDF(key, "least")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each edge on from its parent to that parent's least parent."""
-    moved = join_lookup(edges, _least_parents(edges, "parent"), ["parent"], "left")
-    return moved.selectExpr("fsa", "coalesce(least, parent) AS parent")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Leave each zone only its least parent, and point its other parents at that one."""
-    compared = join_lookup(edges, _least_parents(edges, "fsa"), ["fsa"])
-    return compared.selectExpr("IF(parent = least, fsa, parent) AS fsa", "least AS parent")
-
-
-def _merge_within_tasks(edges: DataFrame) -> DataFrame:
-    """Point every zone at the smallest zone that its task's share of the edges can reach."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share = list(batches)
-        if not share:
-            return
-        children, parents = pa.Table.from_batches(share).columns
-        zones = pa.chunked_array(children.chunks + parents.chunks).unique().sort()
-        first, second = (pc.index_in(end, zones).to_numpy() for end in (children, parents))
-        root = np.arange(len(zones))
-        # Hang the larger root of each edge under the smaller one, then flatten the trees.
-        while (root[first] != root[second]).any():
-            ends = root[first], root[second]
-            np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-            while (root != root[root]).any():
-                root = root[root]
-        merged = pa.record_batch({"fsa": zones, "parent": zones.take(root)})
-        yield merged.filter(root != np.arange(len(zones)))
-
-    # Rebalancing splits an oversized partition, so a hub's edges never fill a task.
-    return edges.hint("rebalance", "fsa").mapInArrow(merge, "fsa string, parent string")
-
-
-def _is_settled(edges: DataFrame) -> bool:
-    """Whether no zone has two parents, or both a parent and a child."""
-    return (
-        edges.selectExpr("stack(2, fsa, true, parent, false) AS (zone, is_child)")
-        .groupBy("zone")
-        .agg(F.expr("bool_or(is_child) AND count(*) > 1 AS unsettled"))
-        .where("unsettled")
-        .isEmpty()
-    )
-
-
 def catchment_rings(pairs: DataFrame, catchment_zones: DataFrame, rings: int = 3) -> DataFrame:
     """The zones within ``rings`` links of each catchment, with the least number of ``hops``."""
     bridges = stage(_bridges(pairs))

@@ -1,21 +1,23 @@
 """Equi-joins that stay parallel when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneweave.scaling.staging import estimated_bytes, spread_by, stored
+from zoneweave.scaling.staging import estimated_bytes, most_rows, spread_by, stored
 
-# The largest table, in compressed bytes, that is sent to every executor.
+# The largest table that is sent to every executor. Compressed bytes alone would not bound it, since
+# millions of repeated rows take almost none.
 BROADCAST_BYTES = 16 << 20
+BROADCAST_ROWS = 1_000_000
 # A key that joins to more rows than this is shared among several tasks.
 ROWS_PER_TILE = 2_000_000
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a frame is known to be small enough to broadcast."""
-    return estimated_bytes(frame) <= BROADCAST_BYTES
+    return estimated_bytes(frame) <= BROADCAST_BYTES and most_rows(frame) <= BROADCAST_ROWS
 
 
 def measured(frame: DataFrame) -> DataFrame:
@@ -46,7 +48,11 @@ def join_lookup(
         joined = rows.join(F.broadcast(lookup), list(keys), how)
     else:
         joined = join_tiled(rows, lookup, keys, how)
-    return joined.select(list(dict.fromkeys([*rows.columns, *joined.columns])))
+    return joined.select(_quoted(dict.fromkeys([*rows.columns, *joined.columns])))
+
+
+def _quoted(names: Iterable[str]) -> list[str]:
+    return ["`" + name.replace("`", "``") + "`" for name in names]
 
 
 def join_tiled(
@@ -102,7 +108,7 @@ def _place_on_grid(
     salted = frame.withColumn("_salt", F.xxhash64(F.monotonically_increasing_id()))
     same_key = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in keys))
     return salted.join(grids, same_key, "left").select(
-        *frame.columns,
+        *_quoted(frame.columns),
         F.expr(f"pmod(_salt, coalesce({takes}s, 1))").alias(takes),
         F.expr(f"explode(sequence(0L, coalesce({copied_along}s, 1) - 1))").alias(copied_along),
     )

@@ -5,14 +5,16 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import partial
-from typing import TypeVar
+from contextvars import ContextVar
+from dataclasses import dataclass, field
+from functools import lru_cache, partial
+from typing import Self, TypeVar
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from zoneweave.sources.filesystem import Location
+from zoneweave.sources.filesystem import Location, TemporaryFolder
 
 # The compressed input that suits an ordinary task, and a task that multiplies its rows.
 _SCAN_TASK_BYTES = 128 << 20
@@ -22,10 +24,17 @@ _CONCURRENT_ACTIONS = 8
 
 T = TypeVar("T")
 
+# The tables staged so far in the innermost ``Passes`` block of this thread.
+_staged_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("staged_in_block")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return str(Location(spark, _scratch_root(spark)).new_temporary(f"{purpose}-{uuid.uuid4().hex}"))
+    return str(_new_folder(spark, purpose))
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return Location(spark, _scratch_root(spark)).new_temporary(f"{purpose}-{uuid.uuid4().hex}")
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -46,9 +55,30 @@ def stage(frame: DataFrame) -> DataFrame:
     size in place of an estimate.
     """
     spark = frame.sparkSession
-    path = scratch_folder(spark, "stage")
-    frame.write.parquet(path, mode="append")
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = _new_folder(spark, "stage")
+    frame.write.parquet(str(folder), mode="append")
+    _staged_in_block.get([]).append(folder)
+    return spark.read.schema(frame.schema).parquet(str(folder))
+
+
+class Passes:
+    """A block for a loop that would otherwise keep the scratch tables of all its passes."""
+
+    def __enter__(self) -> Self:
+        self._staged: list[TemporaryFolder] = []
+        self._outer = _staged_in_block.set(self._staged)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        _staged_in_block.reset(self._outer)
+        _staged_in_block.get([]).extend(self._staged)
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Stage the loop's next state, and remove every table staged before it in this block."""
+        state = stage(state)
+        while len(self._staged) > 1:
+            self._staged.pop(0).remove()
+        return state
 
 
 def stored(frame: DataFrame) -> DataFrame:
@@ -97,6 +127,29 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(_plan(frame).stats().sizeInBytes())
 
 
+def most_rows(frame: DataFrame) -> int:
+    """A bound on the rows of a small frame: the planner's if it has one, and otherwise a count."""
+    limit = _plan(frame).maxRows()
+    if limit.isDefined():
+        return limit.get()
+    return _count(_Question(frame.semanticHash(), estimated_bytes(frame), frame))
+
+
+@dataclass(frozen=True)
+class _Question:
+    """A frame, known by its plan and the size of its files."""
+
+    plan_hash: int
+    size: int
+    frame: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=64)
+def _count(question: _Question) -> int:
+    """Jobs join to the same few lookups over and over, so their counts are remembered."""
+    return question.frame.count()
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Deal rows out in small, even portions ahead of a step that multiplies rows or work.
 

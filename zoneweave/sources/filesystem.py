@@ -41,11 +41,21 @@ class Location:
             for position in reversed(range(len(entries))):
                 yield entries[position].getPath().getName()
 
-    def new_temporary(self, name: str) -> Location:
-        """Make a subfolder that did not exist, to be removed when this application ends."""
-        folder = self / name
-        if folder.exists():
-            raise FileExistsError(str(folder))
-        folder._files.mkdirs(folder._path)
-        folder._files.deleteOnExit(folder._path)
-        return folder
+    def new_temporary(self, name: str) -> TemporaryFolder:
+        return TemporaryFolder(self._spark, f"{self}/{name}")
+
+
+class TemporaryFolder(Location):
+    """A folder that did not exist before, and is gone when this application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(path)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
