@@ -181,16 +181,17 @@ def _aligned(free_bits: int) -> Column:
 
 
 def _oversized_first(groups: DataFrame, shards: int) -> Column:
-    """The key, moved to the front for the fewer than ``shards`` groups above an even share.
+    """The key, moved to the front for each group that exceeds an even share of what is left.
 
     In the middle of the line, such a group would leave a half-filled shard before it.
     """
-    total = groups.agg(F.sum("size")).first()[0] or 0
-    oversized = groups.where(F.col("size") > total // shards).collect()
-    moved = [
-        F.when(F.col("key") == key, F.lit(_LEAST_KEY + place))
-        for place, (key, _) in enumerate(sorted(oversized))
-    ]
+    left = groups.agg(F.sum("size")).first()[0]
+    moved = []
+    for place, (key, size) in enumerate(groups.orderBy(F.desc("size"), "key").head(shards)):
+        if size * (shards - place) <= left:
+            break
+        moved.append(F.when(F.col("key") == key, F.lit(_LEAST_KEY + place)))
+        left -= size
     return F.coalesce(*moved, "key")
 
 
