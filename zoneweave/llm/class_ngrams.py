@@ -80,9 +80,9 @@ def train_class_bigrams(
 ) -> ClassBigramModel:
     """Count every token and bigram of ``text``, and cluster.
 
-    Each class emits its words, and one unseen word, with ``smoothing`` added to their counts. A
-    null or blank text is a lone end, and repeated rows count each time. No rows give a model in
-    which every word is unseen.
+    The end is a class by itself. Each other class emits its words, and one unseen word, with
+    ``smoothing`` added to their counts. A null or blank text is a lone end, and repeated rows count
+    each time. No rows give a model in which every word is unseen.
     """
     texts = docs.select("text")
     vocabulary = stage(_count_words(texts, ending_pools))
