@@ -1,12 +1,14 @@
 """Comparing a Spark result with the result of DuckDB SQL over the same tables."""
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
@@ -50,3 +52,15 @@ def rows_of(frame: DataFrame, *columns: str) -> Counter:
 def physical_plan(frame: DataFrame) -> str:
     """The plan with which Spark would start to run a frame."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def records_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Counts the records that Spark has ``read`` from files and ``written`` to them in a block."""
+    context, moved = spark._jsc.sc(), Counter()
+    first_stage = context.dagScheduler().nextStageId()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first_stage, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        moved.update(read=stage.inputRecords(), written=stage.outputRecords())

@@ -6,7 +6,7 @@ import pytest
 from tests.awkward import awkward_rows
 from tests.tables import arrow_table, write_tables
 from zoneweave.operators import nearest
-from zoneweave.scaling import joins, ordering
+from zoneweave.scaling import components, joins, ordering
 from zoneweave.session import build_session
 
 # Tests run many short jobs, which the quick compiler tier serves best.
@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -66,6 +68,8 @@ def as_if_huge(spark):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "BROADCAST_BYTES", -1)
         patch.setattr(joins, "ROWS_PER_TILE", 40)
+        patch.setattr(joins, "COPIES_PER_ROW", 3)
+        patch.setattr(components, "EDGES_PER_TASK", 50)
         patch.setattr(ordering, "SINGLE_SORT_ROWS", 0)
         patch.setattr(nearest, "CROWDED", 8)
         yield

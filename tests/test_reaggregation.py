@@ -3,10 +3,12 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from zoneweave.operators import crosswalk, quality, reaggregation
-from zoneweave.scaling.staging import stage
+from zoneweave.scaling.joins import BROADCAST_BYTES, fits_broadcast
+from zoneweave.scaling.staging import estimated_bytes, stage
 from zoneweave.sources.tables import literal_table
 
 FIRST_DIMENSION = "dimension = 'Residential_Instability'"
@@ -116,6 +118,51 @@ def test_a_supplied_dominant_zone_is_respected(spark, inputs):
     assert cells(reaggregation.dominant_pop_distribution(tallies)) == {("B", 1): (400, 400, 100)}
 
 
+def test_a_supplied_dominant_zone_needs_no_weight_and_may_be_missing(spark, inputs):
+    rows = [("straddler", "A", 1.0, "Z"), ("plain", "A", 1.0, None), ("tied", None, 1.0, "A")]
+    schema = "da_id string, fsa string, weight double, dominant_fsa string"
+    supplied = *inputs[:2], literal_table(spark, rows, schema)
+    tallies = reaggregation.zone_tallies(*supplied)
+    assert cells(reaggregation.unit_count_distribution(tallies)).keys() == {("Z", 1), ("A", 2)}
+    assert cells(reaggregation.dominant_pop_distribution(tallies)) == {
+        ("Z", 1): (400, 400, 100),
+        ("A", 2): (200, 200, 100),
+    }
+    assert cells(reaggregation.proportional_distribution(tallies)) == {
+        ("A", 1): (400, 500, 80),
+        ("A", 2): (100, 500, 20),
+    }
+    base = rows_of(reaggregation.dominant_base(*supplied), "pop", "dominant_fsa")
+    assert base == Counter([(400, "Z"), (200, "A")])
+    loss = quality.join_loss(quality.merge_ledger(*supplied)).first()
+    assert (loss.missing_pop, loss.missing_zone, loss.final_rows) == (1, 3, 2)
+
+
+@pytest.fixture(scope="class")
+def population(spark):
+    return stage(spark.range(20_000_000).selectExpr("'plain' AS da_id", "5L AS pop"))
+
+
+class TestMillionsOfRepeatedRowsInATinyFile:
+    def test_they_do_not_pass_for_a_small_table(self, population):
+        assert estimated_bytes(population) < BROADCAST_BYTES and not fits_broadcast(population)
+
+    @pytest.mark.parametrize(
+        "merge",
+        [
+            lambda index, population, _: reaggregation.index_with_population(index, population),
+            reaggregation.index_before_losses,
+            reaggregation.dominant_base,
+            reaggregation.allocate,
+        ],
+    )
+    def test_they_are_joined_as_one_row_and_expanded_by_many_tasks(self, inputs, population, merge):
+        merged = merge(inputs[0], population, inputs[2]).where("pop = 5")
+        assert "broadcast" not in merged._jdf.queryExecution().optimizedPlan().toString()
+        by_task = [rows for _, rows in merged.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(by_task) == 20_000_000 and max(by_task) <= 10_000_000
+
+
 def test_the_comparison_is_unrounded_and_fills_its_gaps(table):
     people = [(1, 300), (1, 335), (2, 295), (2, 300), (3, 520)]
     units = {str(n): (["main"], *unit) for n, unit in enumerate(people)}

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from itertools import accumulate, groupby
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from zoneweave.scaling.joins import join_lookup, join_tiled
 from zoneweave.scaling.ordering import scan_in_order
-from zoneweave.scaling.staging import run_together, scratch_folder, stage, stored
+from zoneweave.scaling.staging import Passes, run_together, scratch_folder, stage, stored
 from zoneweave.sources.tables import literal_table
 
 
@@ -32,6 +33,19 @@ def test_only_a_frame_that_needs_a_shuffle_is_copied_to_be_stored(spark):
     assert stored(table.distinct()).inputFiles() != table.inputFiles()
 
 
+def test_a_loop_keeps_only_the_table_of_its_latest_pass(spark):
+    def exists(table):
+        return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+    before = stage(spark.range(3))
+    with Passes() as passes:
+        first = passes.advance(before)
+        helper = stage(first)
+        last = passes.advance(helper)
+    assert list(map(exists, (before, first, helper, last))) == [True, False, False, True]
+    assert last.count() == 3
+
+
 def test_actions_run_together_keep_their_order_and_their_errors(spark):
     assert run_together(spark, [spark.range(n).count for n in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

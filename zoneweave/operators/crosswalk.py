@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneweave.operators.units import unit_population
-from zoneweave.scaling.joins import join_lookup, join_tiled, with_group_total
+from zoneweave.scaling.joins import join_lookup, join_tiled
 from zoneweave.scaling.staging import stage
 
 CROSSWALK_SCHEMA = "da_id string, fsa string, n bigint, unit_n bigint, weight double"
@@ -80,7 +80,7 @@ def dominant_zones(crosswalk: DataFrame) -> DataFrame:
 def with_dominant_zone(crosswalk: DataFrame) -> DataFrame:
     """Put the unit's ``dominant_fsa`` on each row, unless the crosswalk came with its own.
 
-    A supplied ``dominant_fsa`` must be one of the unit's zones, and the same on all its rows.
+    A supplied ``dominant_fsa`` is taken as it is: it may be null, or a zone without weight.
     """
     if "dominant_fsa" in crosswalk.columns:
         return crosswalk
@@ -154,16 +154,17 @@ def zone_municipality_crosswalk(postal: DataFrame, population: DataFrame) -> Dat
         .withColumn("stray", F.expr("IF(da_id IS NULL, xxhash64(fsa, csd_id), 0)"))
         .selectExpr("*", "n / sum(n) OVER (PARTITION BY da_id, stray) AS weight")
     )
+    people = unit_population(population).withColumn("stray", F.lit(0).cast("long"))
     overlaps = stage(
-        join_lookup(pieces, unit_population(population), ["da_id"], "left")
+        pieces.join(people, ["da_id", "stray"], "left")
         .groupBy("fsa", "csd_id")
         .agg(F.expr("sum(n) AS n_codes"), F.expr("coalesce(sum(pop * weight), 0) AS population"))
     )
-    with_zone = with_group_total(overlaps, ["fsa"], "population", "zone_total")
+    zones = overlaps.groupBy("fsa").agg(F.expr("sum(population) AS zone_total"))
     municipalities = overlaps.groupBy("csd_id").agg(F.expr("sum(population) AS municipal_total"))
     return (
-        join_lookup(with_zone, municipalities, ["csd_id"])
-        .where("fsa IS NOT NULL")
+        overlaps.join(zones, "fsa")
+        .join(municipalities, "csd_id")
         .selectExpr(
             *overlaps.columns,
             "try_divide(population, zone_total) AS share_of_zone",

@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from zoneweave.domain import DIMENSIONS
-from zoneweave.operators.reaggregation import dominant_pop_distribution, proportional_distribution
+from zoneweave.operators.reaggregation import (
+    dominant_pop_distribution,
+    proportional_distribution,
+    zone_claims,
+)
 from zoneweave.operators.units import all_dimensions
+from zoneweave.scaling.joins import counted
 from zoneweave.sources.tables import literal_table
 
 # The merge with the index may lose or add fewer people than this.
@@ -39,24 +44,41 @@ def column_profile(tables: Mapping[str, DataFrame], distinct: bool = True) -> Da
 
 
 def _profile_table(name: str, frame: DataFrame, distinct: bool) -> DataFrame:
-    def figures(position: int, field: StructField) -> str:
-        value = f"c{position}"
-        if isinstance(field.dataType, (DoubleType, FloatType)):
-            value = f"nanvl({value}, NULL) + 0"
-        counts = f"count(*) AS n_rows, count(*) - count({value}) AS n_missing"
-        if distinct:
-            counts += f", count(DISTINCT {value}) AS n_distinct"
-        return f"struct({position} AS column_no, {counts})"
-
-    fields = dict(enumerate(frame.schema, start=1))
-    columns = ", ".join(figures(*numbered) for numbered in fields.items())
-    profile = frame.toDF(*(f"c{position}" for position in fields)).selectExpr(
-        f"inline(array({columns}))"
-    )
+    def comparable(position: int, field: StructField) -> str:
+        is_float = isinstance(field.dataType, (DoubleType, FloatType))
+        return f"nanvl(c{position}, NULL) + 0" if is_float else f"c{position}"
+
+    values = {n: comparable(n, field) for n, field in enumerate(frame.schema, start=1)}
+    numbered = frame.toDF(*(f"c{position}" for position in values))
+    profile = _value_tallies(numbered, values) if distinct else _gap_tallies(numbered, values)
     column_name = F.element_at(F.lit(frame.columns), F.col("column_no"))
     return profile.select(F.lit(name).alias("table_name"), column_name.alias("column_name"), "*")
 
 
+def _gap_tallies(frame: DataFrame, values: Mapping[int, str]) -> DataFrame:
+    columns = ", ".join(
+        f"struct({position} AS column_no, count(*) AS n_rows, count(*) - count({value}) n_missing)"
+        for position, value in values.items()
+    )
+    return frame.selectExpr(f"inline(array({columns}))")
+
+
+def _value_tallies(frame: DataFrame, values: Mapping[int, str]) -> DataFrame:
+    """Count narrow rows of column and value. Several distinct counts would copy each whole row."""
+    cells = ", ".join(f"{position}, string({value})" for position, value in values.items())
+    frequencies = frame.selectExpr(f"stack({len(values)}, {cells}) AS (column_no, value)")
+    every_column = literal_table(frame.sparkSession, zip(values), "column_no int")
+    return (
+        _union([counted(frequencies, "n"), every_column])
+        .groupBy("column_no")
+        .agg(
+            F.expr("coalesce(sum(n), 0) AS n_rows"),
+            F.expr("coalesce(sum(n) FILTER (WHERE value IS NULL), 0) AS n_missing"),
+            F.expr("count(value) AS n_distinct"),
+        )
+    )
+
+
 def unit_key_audit(
     postal: DataFrame, index: DataFrame, population: DataFrame, baseline: DataFrame
 ) -> DataFrame:
@@ -104,8 +126,12 @@ def merge_ledger(
         "coalesce(sum(pop), 0) AS pop",
     ]
     if crosswalk is not None:
-        entries.append(crosswalk.select("da_id", "weight"))
-        figures += ["count(weight) AS n_zones", "coalesce(sum(weight), 0) AS weight"]
+        entries.append(zone_claims(crosswalk))
+        figures += [
+            "count(weight) AS n_zones",
+            "count_if(is_dominant) AS dominant_zones",
+            "coalesce(sum(weight), 0) AS weight",
+        ]
     return _union(entries).groupBy("da_id").agg(*map(F.expr, figures))
 
 
@@ -122,8 +148,8 @@ def join_loss(ledger: DataFrame) -> DataFrame:
         index_rows="index_rows",
         merged_rows=merged,
         missing_pop=f"{merged} - {populated}",
-        missing_zone=f"IF(n_zones = 0, {populated}, 0)",
-        final_rows=f"IF(n_zones > 0, {populated}, 0)",
+        missing_zone=f"IF(dominant_zones = 0, {populated}, 0)",
+        final_rows=f"dominant_zones * {populated}",
     )
 
 
@@ -193,7 +219,9 @@ def zone_sizes(tallies: DataFrame) -> DataFrame:
     # Every dimension tallies the same units, so any one of them will do.
     one_dimension = tallies.where(F.col("dimension") == next(iter(DIMENSIONS.values())))
     return one_dimension.groupBy("fsa").agg(
-        F.expr("sum(da_count) AS n_units"), F.expr("sum(population) AS population")
+        F.expr("sum(da_count) AS n_units"),
+        F.expr("sum(population) AS population"),
+        F.expr("count(allocated_population) > 0 AS has_weight"),
     )
 
 
@@ -206,7 +234,7 @@ def analysis_summary(tallies: DataFrame) -> DataFrame:
         "count_if(n_units > 0) AS dominant_zones",
         "avg(nullif(n_units, 0)) AS mean_per_zone",
         "median(nullif(n_units, 0)) AS median_per_zone",
-        "count(*) AS proportional_zones",
+        "count_if(has_weight) AS proportional_zones",
     )
 
 

@@ -12,7 +12,7 @@ from zoneweave.domain import STRATUM
 from zoneweave.operators.cleaning import complete_baseline, with_region
 from zoneweave.operators.units import unit_population
 from zoneweave.scaling.joins import join_lookup
-from zoneweave.scaling.staging import checkpoint, stage
+from zoneweave.scaling.staging import Passes, stage
 
 
 def rake_baseline(
@@ -44,11 +44,11 @@ def rake_baseline(
     )
     scaled_total = " + ".join(f"start[{slot}] * factor[{slot}]" for slot in slots)
     fitted = units.withColumn("unit_factor", F.lit(1.0))
-    for _ in range(passes):
-        regions = checkpoint(fitted.groupBy("region_short").agg(F.expr(f"{factors} AS factor")))
-        fitted = join_lookup(units, regions, ["region_short"], bounded_by=control).selectExpr(
-            "*", f"total / ({scaled_total}) AS unit_factor"
-        )
+    with Passes() as loop:
+        for _ in range(passes):
+            regions = fitted.groupBy("region_short").agg(F.expr(f"{factors} AS factor"))
+            fitted = join_lookup(units, loop.advance(regions), ["region_short"], bounded_by=control)
+            fitted = fitted.selectExpr("*", f"total / ({scaled_total}) AS unit_factor")
 
     fitted_cells = (
         fitted.selectExpr("*", "posexplode(start) AS (slot, start_pop)")

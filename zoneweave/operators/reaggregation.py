@@ -14,7 +14,7 @@ from zoneweave.domain import DIMENSIONS, QUINTILES
 from zoneweave.functions.numbers import percentage
 from zoneweave.operators.crosswalk import with_dominant_zone
 from zoneweave.operators.units import unit_population, unit_quintiles
-from zoneweave.scaling.joins import join_lookup
+from zoneweave.scaling.joins import counted, repeated
 
 # Method -> its amount in the tallies, and the suffix of its columns in the comparison.
 METHODS = {
@@ -31,47 +31,78 @@ COMPARISON_COLUMNS = {
 _CELL = ("dimension", "fsa", "quintile")
 
 
-def index_with_population(
-    index: DataFrame, population: DataFrame, how: str = "inner"
-) -> DataFrame:
-    """Each index row with each population row of its unit. ``left`` keeps unmatched index rows."""
-    quintiles = index.select("da_id", *DIMENSIONS)
-    return join_lookup(quintiles, population.select("da_id", "pop"), ["da_id"], how)
+def _merged(index: DataFrame, population: DataFrame, how: str = "inner") -> DataFrame:
+    """Each distinct index row with each distinct population of its unit, and their ``copies``.
+
+    Repeats are counted before the shuffle, and all further joins share its partitioning by unit.
+    """
+    quintiles = counted(index.select("da_id", *DIMENSIONS), "index_rows")
+    people = counted(population.select("da_id", "pop"), "pop_rows")
+    return quintiles.join(people.hint("merge"), "da_id", how).selectExpr(
+        "da_id", *DIMENSIONS, "pop", "index_rows * coalesce(pop_rows, 1) AS copies"
+    )
+
+
+def index_with_population(index: DataFrame, population: DataFrame) -> DataFrame:
+    """Each index row with each population row of its unit."""
+    return repeated(_merged(index, population), "copies")
+
+
+def index_before_losses(index: DataFrame, population: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Every index row with its populations and dominant zone, or nulls where it has none."""
+    merged = _merged(index, population, "left")
+    return repeated(merged.join(dominant_assignments(crosswalk), "da_id", "left"), "copies")
 
 
 def dominant_assignments(crosswalk: DataFrame) -> DataFrame:
-    """The distinct pairs of unit and ``dominant_fsa``."""
-    return with_dominant_zone(crosswalk).select("da_id", "dominant_fsa").distinct()
+    """The distinct pairs of unit and ``dominant_fsa``. A unit without one has no pair."""
+    return with_dominant_zone(crosswalk).select("da_id", "dominant_fsa").dropna().distinct()
 
 
 def dominant_base(index: DataFrame, population: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The rows behind A1 and A2: index rows that have both a population and a dominant zone."""
-    populated = index_with_population(index, population.where("pop IS NOT NULL"))
-    return join_lookup(populated, dominant_assignments(crosswalk), ["da_id"])
+    populated = _merged(index, population.where("pop IS NOT NULL"))
+    return repeated(populated.join(dominant_assignments(crosswalk), "da_id"), "copies")
 
 
 def allocate(index: DataFrame, population: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The rows behind A3: one per index row and zone. A null population stays, as null."""
-    weights = crosswalk.select("da_id", "fsa", "weight")
-    return join_lookup(index_with_population(index, population), weights, ["da_id"]).selectExpr(
+    weights = crosswalk.where("fsa IS NOT NULL").select("da_id", "fsa", "weight")
+    return repeated(_merged(index, population).join(weights, "da_id"), "copies").selectExpr(
         "da_id", "fsa", *DIMENSIONS, "pop", "weight", "pop * weight AS allocated_population"
     )
 
 
+def zone_claims(crosswalk: DataFrame) -> DataFrame:
+    """What each zone gets of a unit: a ``weight`` in A3, and all of it if it ``is_dominant``.
+
+    A supplied dominant zone stands apart from the weights, in a row of its own with a null weight.
+    """
+    if "dominant_fsa" not in crosswalk.columns:
+        return with_dominant_zone(crosswalk).selectExpr(
+            "da_id", "fsa", "weight", "fsa = dominant_fsa AS is_dominant"
+        )
+    weights = crosswalk.where("fsa IS NOT NULL").selectExpr(
+        "da_id", "fsa", "coalesce(weight, 0) AS weight", "false AS is_dominant"
+    )
+    return weights.union(dominant_assignments(crosswalk).selectExpr("*", "NULL", "true"))
+
+
 def zone_tallies(index: DataFrame, population: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The amounts of all three methods per dimension, zone and quintile, null quintiles included.
 
     Every distribution, comparison and check is read off this one small table. Amounts that a
-    caller does not use are pruned from the plan.
+    caller does not use are pruned from the plan. ``allocated_population`` is null where no unit has
+    a weight.
     """
-    pieces = with_dominant_zone(crosswalk).join(unit_population(population), "da_id")
+    pieces = zone_claims(crosswalk).join(unit_population(population), "da_id")
     people = "index_rows * coalesce(pop, 0)"
     return (
         pieces.join(unit_quintiles(index), "da_id")
         .groupBy(*_CELL)
         .agg(
-            F.expr("sum(IF(fsa = dominant_fsa, index_rows * known_rows, 0)) AS da_count"),
-            F.expr(f"sum(IF(fsa = dominant_fsa, {people}, 0)) AS population"),
+            F.expr("sum(IF(is_dominant, index_rows * known_rows, 0)) AS da_count"),
+            F.expr(f"sum(IF(is_dominant, {people}, 0)) AS population"),
             F.expr(f"sum({people} * weight) AS allocated_population"),
         )
     )
@@ -97,11 +128,27 @@ def dominant_pop_distribution(tallies: DataFrame) -> DataFrame:
 
 def proportional_distribution(tallies: DataFrame) -> DataFrame:
     """A3: the number and share of a zone's people in each quintile, split by weight."""
-    return _with_zone_total(tallies, "allocated_population", "total_population").withColumn(
+    weighted = tallies.where("allocated_population IS NOT NULL")
+    return _with_zone_total(weighted, "allocated_population", "total_population").withColumn(
         "pop_percentage", percentage("allocated_population", "total_population")
     )
 
 
+def stacked_methods(tallies: DataFrame) -> DataFrame:
+    """The three distributions as rows of ``method``, ``amount``, ``zone_total``, ``percentage``."""
+    amounts = (
+        "stack(3, 'a1', double(nullif(da_count, 0)), 'a2', IF(da_count > 0, double(population), "
+        "NULL), 'a3', allocated_population) AS (method, amount)"
+    )
+    zone_total = "sum(amount) OVER (PARTITION BY method, dimension, fsa) AS zone_total"
+    return (
+        tallies.selectExpr(*_CELL, amounts)
+        .selectExpr("method", *_CELL, "amount", zone_total)
+        .where("amount IS NOT NULL AND quintile IS NOT NULL")
+        .withColumn("percentage", percentage("amount", "zone_total"))
+    )
+
+
 def compare_methods(tallies: DataFrame) -> DataFrame:
     """One row per dimension and zone with each method's five percentages. Gaps are 0."""
     percentages = [

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneweave.domain import DIMENSIONS
+from zoneweave.domain import DIMENSIONS, QUINTILES
 from zoneweave.functions.numbers import finite
 from zoneweave.sources.tables import literal_table
 
@@ -37,6 +37,16 @@ def unit_quintiles(index: DataFrame) -> DataFrame:
     )
 
 
+def settled_quintiles(index: DataFrame) -> DataFrame:
+    """Per unit, each dimension's only valid quintile: null if it has none or several."""
+
+    def only_valid_value(dimension: str) -> str:
+        valid = f"({dimension}) FILTER (WHERE {dimension} IN {QUINTILES})"
+        return f"IF(min{valid} = max{valid}, min{valid}, NULL) AS {dimension}"
+
+    return index.groupBy("da_id").agg(*(F.expr(only_valid_value(d)) for d in DIMENSIONS))
+
+
 def finite_scores(index: DataFrame) -> DataFrame:
     """Index rows with an id, holding each dimension's score (null unless finite) under its name."""
     scores = [finite(f"{dimension}_score").alias(dimension) for dimension in DIMENSIONS]

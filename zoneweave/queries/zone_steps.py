@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from zoneweave.domain import DIMENSIONS, QUINTILES
 from zoneweave.operators import catchments, crosswalk, id_repair, quality, reaggregation
 from zoneweave.operators.units import by_dimension, unit_population
-from zoneweave.plans.reaggregation import zone_tallies
+from zoneweave.plans.reaggregation import unit_inputs, zone_tallies
 from zoneweave.queries.fragments import (
     CROSSWALK,
     DOMINANT,
@@ -19,7 +19,6 @@ from zoneweave.queries.fragments import (
 )
 from zoneweave.queries.quality import NORMALIZE_UNIT_IDS_SQL
 from zoneweave.queries.reaggregation import METHOD_COMPARISON_SQL
-from zoneweave.scaling.joins import join_lookup
 from zoneweave.scaling.staging import scratch_folder
 from zoneweave.settings import STUDY_CATCHMENT, STUDY_PROVINCE
 from zoneweave.sources.outputs import Output, OutputFolder
@@ -221,9 +220,7 @@ INDEX_WITH_POPULATION_SQL = f"WITH {MERGED} SELECT da_id, {QUINTILE_COLUMNS}, po
 
 def index_before_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every index row with its population and dominant zone, or nulls where it will be lost."""
-    tables = Tables(spark, data_dir)
-    merged = reaggregation.index_with_population(tables.area_index, tables.area_population, "left")
-    return join_lookup(merged, dominant_assignments(spark, data_dir), ["da_id"], "left")
+    return reaggregation.index_before_losses(*unit_inputs(Tables(spark, data_dir)))
 
 
 INDEX_BEFORE_LOSSES_SQL = f"""

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneweave.scaling.staging import estimated_bytes, most_rows, spread_by, stored
+from zoneweave.scaling.staging import estimated_bytes, fan_out_tasks, most_rows, spread_by, stored
 
 # The largest table that is sent to every executor. Compressed bytes alone would not bound it, since
 # millions of repeated rows take almost none.
@@ -13,6 +13,8 @@ BROADCAST_BYTES = 16 << 20
 BROADCAST_ROWS = 1_000_000
 # A key that joins to more rows than this is shared among several tasks.
 ROWS_PER_TILE = 2_000_000
+# The most copies of a row that are made in one step.
+COPIES_PER_ROW = 1000
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -121,3 +123,24 @@ def with_group_total(frame: DataFrame, keys: Sequence[str], amount: str, name: s
     """
     totals = frame.groupBy(*keys).agg(F.sum(amount).alias(name))
     return join_lookup(frame, totals, keys, "left")
+
+
+def counted(frame: DataFrame, name: str) -> DataFrame:
+    """Each distinct row once, with its number of occurrences as ``name``."""
+    return frame.groupBy(frame.columns).agg(F.count("*").alias(name))
+
+
+def repeated(frame: DataFrame, count: str) -> DataFrame:
+    """Undo ``counted``. A row that occurs very often is written out by many tasks."""
+    rare = frame.where(F.col(count) <= COPIES_PER_ROW)
+    common = frame.where(F.col(count) > COPIES_PER_ROW)
+    for most in (COPIES_PER_ROW**2, COPIES_PER_ROW):
+        common = (
+            common.withColumn("_done", F.expr(f"explode(sequence(0L, {count} - 1, {most}L))"))
+            .withColumn(count, F.expr(f"least({count} - _done, {most})"))
+            .drop("_done")
+        )
+        if most > COPIES_PER_ROW:
+            common = common.repartition(fan_out_tasks(frame))
+    copies = F.expr(f"explode(sequence(1L, {count})) AS _copy")
+    return rare.union(common).select("*", copies).drop(count, "_copy")

@@ -14,7 +14,7 @@ from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from zoneweave.sources.filesystem import Location, TemporaryFolder
+from zoneweave.sources.filesystem import Location, NewFolder
 
 # The compressed input that suits an ordinary task, and a task that multiplies its rows.
 _SCAN_TASK_BYTES = 128 << 20
@@ -25,7 +25,7 @@ _CONCURRENT_ACTIONS = 8
 T = TypeVar("T")
 
 # The tables staged so far in the innermost ``Passes`` block of this thread.
-_staged_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("staged_in_block")
+_staged_in_block: ContextVar[list[NewFolder]] = ContextVar("staged_in_block")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -33,8 +33,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return str(_new_folder(spark, purpose))
 
 
-def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
-    return Location(spark, _scratch_root(spark)).new_temporary(f"{purpose}-{uuid.uuid4().hex}")
+def _new_folder(spark: SparkSession, purpose: str) -> NewFolder:
+    folder = Location(spark, _scratch_root(spark)).new_folder(f"{purpose}-{uuid.uuid4().hex}")
+    folder.remove_at_exit()
+    return folder
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -65,7 +67,7 @@ class Passes:
     """A block for a loop that would otherwise keep the scratch tables of all its passes."""
 
     def __enter__(self) -> Self:
-        self._staged: list[TemporaryFolder] = []
+        self._staged: list[NewFolder] = []
         self._outer = _staged_in_block.set(self._staged)
         return self
 
@@ -76,10 +78,14 @@ class Passes:
     def advance(self, state: DataFrame) -> DataFrame:
         """Stage the loop's next state, and remove every table staged before it in this block."""
         state = stage(state)
-        while len(self._staged) > 1:
-            self._staged.pop(0).remove()
+        self.clear(keep_last=1)
         return state
 
+    def clear(self, keep_last: int = 0) -> None:
+        """Remove the tables staged in this block."""
+        while len(self._staged) > keep_last:
+            self._staged.pop(0).remove()
+
 
 def stored(frame: DataFrame) -> DataFrame:
     """The frame if it only selects rows and columns from files, and otherwise a staged copy.
@@ -97,14 +103,6 @@ def stage_together(*frames: DataFrame) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, [partial(stage, frame) for frame in frames])
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Cut a small frame's lineage with a reliable checkpoint, which is quicker than ``stage``."""
-    spark = frame.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(_scratch_root(spark))
-    return frame.checkpoint()
-
-
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Hold a frame in the executors' cache for the length of a block."""
@@ -155,9 +153,8 @@ def spread(frame: DataFrame) -> DataFrame:
 
     Rows whose files already make that many tasks are left where they are.
     """
-    scanned = _scanned_bytes(frame)
-    tasks = _fan_out_tasks(frame.sparkSession, scanned)
-    return frame if scanned >= tasks * _SCAN_TASK_BYTES else frame.repartition(tasks)
+    tasks = fan_out_tasks(frame)
+    return frame if _scanned_bytes(frame) >= tasks * _SCAN_TASK_BYTES else frame.repartition(tasks)
 
 
 def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
@@ -166,7 +163,7 @@ def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
     The number of partitions is explicit because adaptive execution would otherwise merge them by
     their small size before the step.
     """
-    return frame.repartition(_fan_out_tasks(frame.sparkSession, _scanned_bytes(frame)), *keys)
+    return frame.repartition(fan_out_tasks(frame), *keys)
 
 
 def _scanned_bytes(frame: DataFrame) -> int:
@@ -174,10 +171,12 @@ def _scanned_bytes(frame: DataFrame) -> int:
     return sum(int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))
 
 
-def _fan_out_tasks(spark: SparkSession, scanned_bytes: int) -> int:
+def fan_out_tasks(frame: DataFrame) -> int:
+    """The number of tasks for a step that multiplies a frame's rows or work."""
+    spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
     most = max(cores * _MOST_TASKS_PER_CORE, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(cores, min(scanned_bytes // _FAN_OUT_TASK_BYTES, most))
+    return max(cores, min(_scanned_bytes(frame) // _FAN_OUT_TASK_BYTES, most))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -41,21 +41,22 @@ class Location:
             for position in reversed(range(len(entries))):
                 yield entries[position].getPath().getName()
 
-    def new_temporary(self, name: str) -> TemporaryFolder:
-        return TemporaryFolder(self._spark, f"{self}/{name}")
+    def new_folder(self, name: str) -> NewFolder:
+        return NewFolder(self._spark, f"{self}/{name}")
 
 
-class TemporaryFolder(Location):
-    """A folder that did not exist before, and is gone when this application ends."""
+class NewFolder(Location):
+    """A folder that did not exist until this object made it, and that it may therefore remove."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(path)
         self._files.mkdirs(self._path)
+
+    def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        """Remove the folder now."""
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
