@@ -6,13 +6,14 @@ from itertools import pairwise, product
 import pytest
 
 from tests.comparison import assert_same_table, rows_of, run_sql
-from tests.tables import write_tables
+from tests.tables import arrow_table, write_tables
 from zoneweave.operators import neighbourhoods
 from zoneweave.operators.crosswalk import build_crosswalk, count_pairs
-from zoneweave.operators.district_search import District
 from zoneweave.operators.nearest import CROWDED, locate_unassigned_codes
+from zoneweave.operators.neighbourhood_search import ONE, search_neighbourhoods
 from zoneweave.operators.zone_graph import zone_components
 from zoneweave.queries import geography
+from zoneweave.sources.tables import literal_table
 
 METRE = 1 / 111_194.92664455873
 
@@ -76,16 +77,56 @@ def test_the_radius_is_exact_and_near_ties_go_to_the_smallest_unit(table):
     }
 
 
+def searched(spark, loads, bridges):
+    """The neighbourhoods of zones 0, 1, 2 and so on, given the strength of each set of zones."""
+    zones = [(zone, int(load * ONE)) for zone, load in enumerate(loads)]
+    ends = [(str(ends), zone, int(s * ONE)) for ends, s in bridges.items() for zone in ends]
+    members = defaultdict(list)
+    for zone, home in sorted(
+        search_neighbourhoods(
+            literal_table(spark, zones, "zone bigint, load bigint"),
+            literal_table(spark, ends, "bridge string, zone bigint, strength bigint"),
+        ).collect()
+    ):
+        members[home].append(zone)
+    return sorted(members.values())
+
+
+def divided_grid(table, side, zones_per_neighbourhood):
+    """The links, crosswalk and division of a square catchment with random populations."""
+    grid = list(product(range(side), repeat=2))
+    links = [(f"{x},{y}", f"{x + 1},{y}") for x, y in grid if x < side - 1]
+    links += [(f"{x},{y}", f"{x},{y + 1}") for x, y in grid if y < side - 1]
+    rng = random.Random(0)
+    crosswalk = build_crosswalk(linking(table, links))
+    division = neighbourhoods.divide_catchments(
+        crosswalk,
+        table("area_population", [(f"unit{n}", rng.randrange(900)) for n in range(len(links))]),
+        table("catchment_zones", [("grid", f"{x},{y}") for x, y in grid]),
+        zones_per_neighbourhood,
+    )
+    return links, crosswalk, division
+
+
 class TestNeighbourhoods:
-    def test_the_weakest_link_becomes_the_boundary(self):
-        zones = [(zone, zone, 1 / 3) for zone in "abcdef"]
-        links = [(a, b, 0.01 if a == "c" else 0.2) for a, b in pairwise("abcdef")]
-        assert District(zones, links).improve() == dict(zip("abcdef", "aaaddd"))
+    def test_the_weakest_link_becomes_the_boundary(self, spark):
+        bridges = {(a, b): 0.01 if a == 2 else 0.2 for a, b in pairwise(range(6))}
+        assert searched(spark, [1 / 3] * 6, bridges) == [[0, 1, 2], [3, 4, 5]]
 
-    def test_a_zone_is_not_moved_if_that_would_cut_its_neighbourhood_in_two(self):
-        zones = [("a", "x", 0.5), ("b", "x", 0.5), ("c", "x", 0.5), ("d", "y", 0.5)]
-        links = [("a", "b", 0.0), ("b", "c", 0.0), ("b", "d", 0.0)]
-        assert District(zones, links).improve() == dict(zip("abcd", "aaad"))
+    def test_a_zone_is_not_moved_if_that_would_cut_its_neighbourhood_in_two(self, spark):
+        bridges = {(0, 1): 0.04, (1, 2): 0.04, (1, 3): 0.0, (3, 4): 0.0}
+        found = searched(spark, [0.6, 0.1, 0.6, 0.6, 0.05], bridges)
+        assert all(is_connected(set(zones), bridges) for zones in found)
+
+    def test_two_minor_zones_of_a_unit_are_neighbours(self, table):
+        codes = [(f"P{n}", zone, "unit") for n, zone in enumerate("AAAAAAAABC")]
+        division = neighbourhoods.divide_catchments(
+            build_crosswalk(table("postal_codes", codes)),
+            table("area_population", [("unit", 1000)]),
+            table("catchment_zones", [("team", zone) for zone in "ABC"]),
+            zones_per_neighbourhood=1,
+        )
+        assert sorted(map(sorted, members_of(division.collect()).values())) == [["A"], ["B", "C"]]
 
     @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
     def test_every_listed_zone_lies_in_one_connected_neighbourhood(self, request, spark, tables):
@@ -97,28 +138,29 @@ class TestNeighbourhoods:
         links = run_sql(by_unit, folder).column(0).to_pylist()
         assert all(is_connected(zones, links) for zones in members_of(division).values())
 
-    @pytest.mark.parametrize("district_zones", [2000, 40])
-    def test_a_grid_is_divided_evenly(self, table, monkeypatch, district_zones):
-        monkeypatch.setattr(neighbourhoods, "DISTRICT_ZONES", district_zones)
-        grid = list(product(range(10), repeat=2))
-        links = [(f"{x}{y}", f"{x + 1}{y}") for x, y in grid if x < 9]
-        links += [(f"{x}{y}", f"{x}{y + 1}") for x, y in grid if y < 9]
-        rng = random.Random(0)
-        crosswalk = build_crosswalk(linking(table, links))
-        division = neighbourhoods.divide_catchments(
-            crosswalk,
-            table("area_population", [(f"unit{n}", rng.randrange(900)) for n in range(len(links))]),
-            table("catchment_zones", [("grid", f"{x}{y}") for x, y in grid]),
-            zones_per_neighbourhood=10,
-        )
+    @pytest.mark.parametrize("side", [10, 50])
+    def test_a_grid_is_divided_evenly(self, table, side):
+        links, crosswalk, division = divided_grid(table, side, zones_per_neighbourhood=10)
         rows = division.collect()
         home = {row.fsa: row.neighbourhood for row in rows}
         people = {row.neighbourhood: row.neighbourhood_population for row in rows}.values()
         variation = statistics.pstdev(people) / statistics.mean(people)
         split = sum(home[a] != home[b] for a, b in links)
 
-        assert len(home) == 100 and all(is_connected(z, links) for z in members_of(rows).values())
-        assert 8 <= len(people) <= 12 and variation < 0.2 and split < 0.45 * len(links)
+        assert all(is_connected(zones, links) for zones in members_of(rows).values())
+        assert len(home) == side**2 and 0.08 <= len(people) / len(home) <= 0.12
+        assert variation < 0.2 and split < 0.45 * len(links)
         report = neighbourhoods.neighbourhood_quality(division, crosswalk).first()
         assert (report.split_units, report.straddlers) == (split, len(links))
         assert report.population_variation == pytest.approx(variation)
+
+    def test_the_division_does_not_depend_on_partitioning(self, spark, table):
+        whole = rows_of(divided_grid(table, 5, zones_per_neighbourhood=4)[-1])
+        scattered = spark.newSession()
+        scattered.conf.set("spark.sql.shuffle.partitions", 3)
+        scattered.conf.set("spark.sql.adaptive.enabled", False)
+
+        def scattered_table(name, rows):
+            return scattered.createDataFrame(arrow_table(name, rows[::-1]))
+
+        assert rows_of(divided_grid(scattered_table, 5, zones_per_neighbourhood=4)[-1]) == whole

@@ -12,12 +12,10 @@ from zoneweave.domain import DIMENSIONS, QUINTILES
 from zoneweave.functions.ids import region_prefix
 from zoneweave.models.standardize import z_scores
 from zoneweave.operators.census import current_cells
+from zoneweave.operators.units import settled_quintiles
 from zoneweave.scaling.joins import join_lookup
 from zoneweave.scaling.staging import cached, run_together, stage
 
-# The most features for which Spark solves a regression in a single pass.
-MAX_VARIABLES = 4096
-
 _IS_HELD_OUT = "right(da_id, 1) IN ('0', '5')"
 _IS_TRAINING_UNIT = f"NOT {_IS_HELD_OUT} AND coalesce({', '.join(DIMENSIONS)}) IS NOT NULL"
 _RIDGE = 0.01
@@ -63,11 +61,8 @@ def impute_quintiles(census: DataFrame, catalog: DataFrame, index: DataFrame) ->
     ``fold`` is ``missing`` without that, ``test`` if its id ends in 0 or 5, and else ``train``.
     Only train labels reach the models.
     """
-    described = catalog.select("vector_code", "parent_code").orderBy("vector_code")
-    variables = described.head(MAX_VARIABLES + 1)
-    if len(variables) > MAX_VARIABLES:
-        raise ValueError(f"Pass a catalog of at most {MAX_VARIABLES} variables to learn from.")
-    units = stage(_features(census, variables).join(_known_quintiles(index), "da_id", "left"))
+    variables = catalog.select("vector_code", "parent_code").orderBy("vector_code").collect()
+    units = stage(_features(census, variables).join(settled_quintiles(index), "da_id", "left"))
     scaled = z_scores(units.where(_IS_TRAINING_UNIT), "features", len(variables))
     clipped = F.transform(scaled, lambda z: F.greatest(F.least(z, F.lit(_CLIP)), F.lit(-_CLIP)))
     units = units.withColumn("features", array_to_vector(clipped))
@@ -123,20 +118,12 @@ def _features(census: DataFrame, variables: list[Row]) -> DataFrame:
     )
 
 
-def _known_quintiles(index: DataFrame) -> DataFrame:
-    def only_valid_value(dimension: str) -> str:
-        valid = f"({dimension}) FILTER (WHERE {dimension} IN {QUINTILES})"
-        return f"IF(min{valid} = max{valid}, min{valid}, NULL) AS {dimension}"
-
-    return index.groupBy("da_id").agg(*(F.expr(only_valid_value(d)) for d in DIMENSIONS))
-
-
 def _fit(train: DataFrame) -> dict[str, LinearRegressionModel]:
     """A model for each dimension in which some unit has a label."""
 
     def fit(dimension: str) -> LinearRegressionModel:
         regression = LinearRegression(
-            labelCol=dimension, predictionCol=f"{dimension}_fit", regParam=_RIDGE, solver="normal"
+            labelCol=dimension, predictionCol=f"{dimension}_fit", regParam=_RIDGE
         )
         return regression.fit(train.dropna(subset=dimension))
 

@@ -1,30 +1,20 @@
 """Dividing each catchment into connected neighbourhoods of similar population.
 
-Two zones are connected when they share a unit, and a boundary between them splits that unit. Spark
-derives the zones' loads and links and deals them into districts of bounded size, each of which one
-task improves by local search. An ordinary catchment is one district. A very large one is dealt out
-several times, differently each time, so that zones parted by one deal meet in another.
+Two zones are connected when they share a unit, and a boundary between them splits that unit. This
+module derives the zones' loads and bridges, and ``neighbourhood_search`` divides them.
 """
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneweave.operators import district_search
 from zoneweave.operators.catchments import distinct_zones
-from zoneweave.operators.district_search import District
+from zoneweave.operators.neighbourhood_search import ONE, search_neighbourhoods
 from zoneweave.operators.units import unit_population
 from zoneweave.scaling.joins import join_lookup
-from zoneweave.scaling.ordering import scan_in_order
-from zoneweave.scaling.staging import spread_by, stage
+from zoneweave.scaling.staging import stage, stage_together
 
-# The search travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(district_search)
-
-# About the most zones that one task searches.
-DISTRICT_ZONES = 2000
-_DEALS = 6
+# A zone is a different member in each catchment that lists it.
+_MEMBER = "xxhash64(catchment, fsa) AS zone"
 
 
 def divide_catchments(
@@ -41,124 +31,78 @@ def divide_catchments(
     A neighbourhood is named by its most populous zone, and a zone without links stands alone.
     """
     listed = distinct_zones(catchment_zones)
+    # People are summed as decimals, so that the order of a sum decides nothing.
     people = crosswalk.join(unit_population(population), "da_id", "left").selectExpr(
-        "da_id", "fsa", "weight", "pop * weight AS people"
+        "da_id", "fsa", "CAST(pop * weight AS DECIMAL(28, 9)) AS people"
     )
     pieces = stage(join_lookup(people, listed, ["fsa"]))
-    zones = (
+    zones, bridges = stage_together(
         pieces.unionByName(listed, allowMissingColumns=True)
-        .groupBy("catchment", "fsa")
-        .agg(F.expr("coalesce(sum(people), 0) AS zone_population"))
+        .groupBy("catchment", "fsa", F.expr(_MEMBER))
+        .agg(F.expr("coalesce(sum(people), 0) AS people")),
+        _bridges(pieces),
     )
-    links = _links(pieces)
-    scales = stage(_scales(zones, links, zones_per_neighbourhood))
-    # Loads are cut to nine decimals so that the order of a floating-point sum decides nothing.
-    zones = join_lookup(zones, scales, ["catchment"]).selectExpr(
-        *zones.columns,
-        "fsa AS neighbourhood",
-        "round(wanted * coalesce(try_divide(zone_population, people), 1 / n_zones), 9) AS load",
+    scales = stage(_scales(zones, bridges, zones_per_neighbourhood))
+    share = "coalesce(try_divide(double(people), double(all_people)), 1 / n_zones)"
+    strength = f"{float(split_penalty)}D * units / all_splits"
+    homes = search_neighbourhoods(
+        join_lookup(zones, scales, ["catchment"]).selectExpr(
+            "zone", f"bigint({share} * wanted * {ONE}) AS load"
+        ),
+        stage(
+            join_lookup(bridges, scales, ["catchment"]).selectExpr(
+                "bridge", "zone", f"bigint({strength} * wanted * {ONE}) AS strength"
+            )
+        ),
     )
-    links = join_lookup(links, scales, ["catchment"]).select(
-        "catchment",
-        "fsa",
-        "other_fsa",
-        (F.expr("wanted * shared_units / all_shared") * split_penalty).alias("strength"),
+    zones = stage(zones.join(homes, "zone"))
+    totals = zones.groupBy("home").agg(
+        F.expr("min_by(fsa, struct(-people, fsa)) AS neighbourhood"),
+        F.expr("count(*) AS neighbourhood_zones"),
+        F.expr("double(sum(people)) AS neighbourhood_population"),
     )
-    if scales.where(F.col("n_zones") > DISTRICT_ZONES).isEmpty():
-        zones = _search(zones, links, ["catchment"])
-    else:
-        zones, links = stage(zones), stage(links)
-        for deal in range(_DEALS):
-            zones = _search(*_deal_districts(zones, links, deal), ["catchment", "district"])
-    together = "OVER (PARTITION BY catchment, neighbourhood)"
-    return zones.selectExpr(
+    return zones.join(totals, "home").selectExpr(
         "catchment",
         "fsa",
         "neighbourhood",
-        "zone_population",
-        f"count(*) {together} AS neighbourhood_zones",
-        f"sum(zone_population) {together} AS neighbourhood_population",
+        "double(people) AS zone_population",
+        "neighbourhood_zones",
+        "neighbourhood_population",
     )
 
 
-def _links(pieces: DataFrame) -> DataFrame:
-    """Units shared by two zones. A unit ties its main zone in the catchment to each other one."""
-    main = "first(fsa) OVER (PARTITION BY catchment, da_id ORDER BY weight DESC, fsa)"
+def _bridges(pieces: DataFrame) -> DataFrame:
+    """The zones of each unit that has several in a catchment. Units of the same two are merged."""
+    within_unit = "OVER (PARTITION BY catchment, da_id)"
     return (
-        pieces.selectExpr("catchment", "fsa", f"{main} AS main")
-        .where("fsa != main")
-        .selectExpr("catchment", "least(fsa, main) AS fsa", "greatest(fsa, main) AS other_fsa")
-        .groupBy("catchment", "fsa", "other_fsa")
-        .agg(F.expr("count(*) AS shared_units"))
+        pieces.selectExpr("catchment", "da_id", _MEMBER)
+        .selectExpr(
+            "*",
+            f"min(zone) {within_unit} AS low",
+            f"max(zone) {within_unit} AS high",
+            f"count(*) {within_unit} AS n_zones",
+        )
+        .where("n_zones > 1")
+        .withColumn("bridge", F.expr("struct(low, high, IF(n_zones > 2, da_id, NULL) AS da_id)"))
+        .groupBy("catchment", "bridge", "zone")
+        .agg(F.expr("count(*) AS units"))
     )
 
 
-def _scales(zones: DataFrame, links: DataFrame, zones_per_neighbourhood: float) -> DataFrame:
+def _scales(zones: DataFrame, bridges: DataFrame, zones_per_neighbourhood: float) -> DataFrame:
     """Each catchment's totals, and the number of neighbourhoods ``wanted``."""
     return (
-        zones.unionByName(links, allowMissingColumns=True)
+        zones.unionByName(bridges, allowMissingColumns=True)
         .groupBy("catchment")
         .agg(
-            F.expr("count(zone_population) AS n_zones"),
-            F.expr("sum(zone_population) AS people"),
-            F.expr("sum(shared_units) AS all_shared"),
+            F.expr("count(people) AS n_zones"),
+            F.expr("sum(people) AS all_people"),
+            F.expr("sum(units) FILTER (WHERE zone != bridge.low) AS all_splits"),
         )
         .withColumn("wanted", F.ceil(F.col("n_zones") / zones_per_neighbourhood))
     )
 
 
-def _at_both_ends(links: DataFrame, zones: DataFrame, column: str) -> DataFrame:
-    """Add a column of ``zones`` for each end of a link, as ``column`` and ``other_<column>``."""
-    near = zones.select("catchment", "fsa", column)
-    far = near.toDF("catchment", "other_fsa", f"other_{column}")
-    links = join_lookup(links, near, ["catchment", "fsa"])
-    return join_lookup(links, far, ["catchment", "other_fsa"])
-
-
-def _deal_districts(zones: DataFrame, links: DataFrame, deal: int) -> tuple[DataFrame, DataFrame]:
-    """Deal whole neighbourhoods into districts, and keep the links within each.
-
-    Neighbourhoods are lined up by the least hash among themselves and their neighbours, which
-    adjacent ones tend to share.
-    """
-    adjacent = _at_both_ends(links, zones, "neighbourhood").selectExpr(
-        "catchment",
-        "stack(2, neighbourhood, other_neighbourhood, other_neighbourhood, neighbourhood) "
-        "AS (neighbourhood, nearby)",
-    )
-    lined_up = (
-        zones.selectExpr("catchment", "neighbourhood", "neighbourhood AS nearby", "fsa")
-        .unionByName(adjacent, allowMissingColumns=True)
-        .groupBy("catchment", "neighbourhood")
-        .agg(F.expr(f"min(xxhash64(nearby, {deal})) AS vicinity"), F.expr("count(fsa) AS n_zones"))
-    )
-    order = ["vicinity", "neighbourhood"]
-    districts = scan_in_order(stage(lined_up), ["catchment"], order, F.col("n_zones")).selectExpr(
-        "catchment", "neighbourhood", f"(running_total - 1) DIV {DISTRICT_ZONES} AS district"
-    )
-    zones = stage(zones.join(districts, ["catchment", "neighbourhood"]))
-    return zones, _at_both_ends(links, zones, "district").where("district = other_district")
-
-
-def _search(zones: DataFrame, links: DataFrame, district: list[str]) -> DataFrame:
-    """Improve the neighbourhoods of every district, each in a task of its own."""
-    kept_columns = ["catchment", "fsa", "zone_population", "load"]
-
-    def improve(zone_rows: pa.Table, link_rows: pa.Table) -> pa.Table:
-        homes = District(
-            zip(*zone_rows.select(["fsa", "neighbourhood", "load"]).to_pydict().values()),
-            zip(*link_rows.select(["fsa", "other_fsa", "strength"]).to_pydict().values()),
-        ).improve()
-        chosen = pa.array([homes[zone] for zone in zone_rows["fsa"].to_pylist()], pa.string())
-        return zone_rows.select(kept_columns).append_column("neighbourhood", chosen)
-
-    schema = zones.select(*kept_columns, "neighbourhood").schema
-    # Both sides derive from one table, and a cogroup needs their columns to be distinct.
-    sides = (spread_by(side.toDF(*side.columns), *district) for side in (zones, links))
-    zone_groups, link_groups = (side.groupBy(district) for side in sides)
-    return stage(zone_groups.cogroup(link_groups).applyInArrow(improve, schema))
-
-
 def neighbourhood_quality(division: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Per catchment: how even its neighbourhoods are, and how many units they split."""
     sizes = (
