@@ -3,7 +3,7 @@ from collections import Counter
 from datetime import datetime
 
 from tests.awkward import awkward_rows
-from tests.comparison import assert_same_table, rows_of, run_sql
+from tests.comparison import assert_same_table, records_moved, rows_of, run_sql
 from zoneweave.operators.crosswalk import build_crosswalk
 from zoneweave.plans.postal_store import PostalStore
 from zoneweave.queries.postal import POSTAL_UPSERT_SQL
@@ -25,7 +25,7 @@ def test_feeds_may_overlap_repeat_and_come_in_any_order(spark, table, awkward_di
 
     assert_same_table(store.lookup().toArrow(), run_sql(POSTAL_UPSERT_SQL, awkward_dir))
     assert rows_of(store.crosswalk()) == rows_of(build_crosswalk(store.lookup()))
-    assert store.states.upserted(3).isEmpty() and store.weights.upserted(3).isEmpty()
+    assert store.states.last_upsert().isEmpty() and store.weights.last_upsert().isEmpty()
     invalid = {row[:1] for row in changes if not row[1] or row[2] not in ("add", "move", "retire")}
     assert rows_of(store.quarantine.read(), "change_id") == Counter(invalid)
 
@@ -39,3 +39,16 @@ def test_a_late_notice_does_not_revive_a_code_or_its_unit(spark, table, tmp_path
     store.refresh_crosswalk()
     assert store.lookup().collect() == [("P2", "A", "stays", None)]
     assert store.crosswalk().collect() == [("stays", "A", 1, 1, 1.0)]
+
+
+def test_one_notice_neither_scans_nor_rewrites_the_store(spark, table, tmp_path):
+    codes = ["'P' || id AS postal_code", "'A' AS fsa", "string(id DIV 2) AS da_id"]
+    store = PostalStore(spark, tmp_path)
+    store.seed(spark.range(100_000).selectExpr(*codes))
+    store.refresh_crosswalk()
+    with records_moved(spark) as moved:
+        store.apply(table("postal_changes", [notice(1, "P14", "move", "B", "7", day=1)]))
+        store.refresh_crosswalk()
+    assert moved["read"] < 10_000 and moved["written"] < 10
+    weights = rows_of(store.crosswalk().where("da_id = '7'"), "fsa", "weight")
+    assert weights == Counter([("A", 0.5), ("B", 0.5)])

@@ -1,6 +1,7 @@
 """Live tables end up the same however their input is cut, and across stops and replays."""
 
 import random
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
@@ -9,12 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_rows
-from tests.comparison import assert_same_table, run_sql
-from tests.tables import arrow_table, write_tables
+from tests.comparison import assert_same_table, records_moved, run_sql
+from tests.tables import TABLE_NAMES, arrow_table, write_tables
 from zoneweave.plans.postal_store import quarantine_table
 from zoneweave.queries import streams
+from zoneweave.sources.keyed_table import KeyedTable
 from zoneweave.sources.tables import Tables
 from zoneweave.streaming import population, postal
+from zoneweave.streaming.live_table import Flow
 
 LIVE_TABLES = {
     postal.live_crosswalk: ("postal_codes", streams.STREAM_CROSSWALK_SQL),
@@ -43,6 +46,12 @@ class Feed:
             pq.write_table(part, self.parts / f"{number}.parquet")
 
 
+class FailingFlow(Flow):
+    def absorb(self, changed, batch_id):
+        super().absorb(changed, batch_id)
+        raise InterruptedError("stopped after the write")
+
+
 def run_with_stops(spark, folder, build):
     """Take in one file, stop, then fail between storing a batch and recording it, and go on."""
     feed = Feed(folder / "inputs", LIVE_TABLES[build][0])
@@ -54,13 +63,9 @@ def run_with_stops(spark, folder, build):
     start_again().catch_up()
     feed.deliver(1, 2)
     live = start_again()
-
-    def absorb_and_fail(batch, batch_id):
-        live.absorb(batch, batch_id)
-        raise InterruptedError("stopped after the write")
-
+    failing = [FailingFlow(flow.updates, flow.table, flow.finish) for flow in live.flows]
     with pytest.raises(StreamingQueryException, match="stopped after the write"):
-        replace(live, absorb=absorb_and_fail).catch_up()
+        replace(live, flows=failing).catch_up()
     return folder, start_again().catch_up().toArrow()
 
 
@@ -88,12 +93,29 @@ def test_each_invalid_notice_is_quarantined_once(spark, runs):
     assert_same_table(quarantined.toArrow(), run_sql(invalid, folder / "inputs"))
 
 
-def test_a_stop_between_the_ledger_and_the_counts_loses_nothing(spark, tmp_path, monkeypatch):
+def test_a_stop_between_saving_the_state_and_the_table_loses_nothing(spark, tmp_path, monkeypatch):
     feed = Feed(tmp_path / "inputs", "postal_changes")
     feed.deliver(0, 1)
     live = postal.live_monthly_changes(Tables(spark, feed.folder), str(tmp_path / "store"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by zero"):
-        patch.setattr(postal, "add_batch", lambda *_: 1 / 0)
+        patch.setattr(KeyedTable, "upsert", lambda *_: 1 / 0)
         live.catch_up()
     expected = run_sql(streams.STREAM_MONTHLY_CHANGES_SQL, feed.folder)
     assert_same_table(live.catch_up().toArrow(), expected)
+
+
+@pytest.mark.parametrize("build", LIVE_TABLES)
+def test_a_batch_of_one_row_costs_what_it_changes(spark, sample_dir, tmp_path, build):
+    name, sql = LIVE_TABLES[build]
+    for table_name in TABLE_NAMES:
+        (tmp_path / f"{table_name}.parquet").mkdir()
+        shutil.copy(f"{sample_dir}/{table_name}.parquet", tmp_path / f"{table_name}.parquet")
+    live = build(Tables(spark, tmp_path), str(tmp_path / "store"))
+    stored_rows = live.catch_up().count()
+
+    rows = pq.read_table(f"{sample_dir}/{name}.parquet")
+    pq.write_table(rows.slice(0, 1), tmp_path / f"{name}.parquet/late.parquet")
+    with records_moved(spark) as moved:
+        live.run()
+    assert moved["read"] + moved["written"] < stored_rows / 4
+    assert_same_table(live.read().toArrow(), run_sql(sql, tmp_path))

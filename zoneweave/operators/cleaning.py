@@ -25,7 +25,17 @@ def harmonize_projection(
     bands: Sequence[AgeBand] = AGE_BANDS,
     age_aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Sum complete projection rows by year, region, age band and sex.
+    """Sum the rows of ``banded_projection`` by year, region, age band and sex."""
+    banded = banded_projection(projections, bands, age_aliases)
+    return banded.groupBy(*PROJECTION_KEY).agg(F.expr("sum(pop) AS pop"))
+
+
+def banded_projection(
+    projections: DataFrame,
+    bands: Sequence[AgeBand] = AGE_BANDS,
+    age_aliases: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The complete projection rows that belong to an age band and to M or F.
 
     Single years get their band and W becomes F. Any other age label is dropped unless it is a
     band's own or ``age_aliases`` maps it to one, as in ``{"90+": "85+"}``. A band that is given
@@ -37,8 +47,6 @@ def harmonize_projection(
         projections.dropna(subset=PROJECTION_COLUMNS)
         .withColumns({"sex": recode(F.col("sex"), PROJECTION_SEX_ALIASES), "age_group": age_group})
         .where(F.col("sex").isin(*SEXES) & F.col("age_group").isin([b.label for b in bands]))
-        .groupBy(*PROJECTION_KEY)
-        .agg(F.expr("sum(pop) AS pop"))
     )
 
 
@@ -89,11 +97,11 @@ def split_border_units(
     )
 
 
-def region_row_counts(prepared: DataFrame) -> DataFrame:
-    """The regions in scope, ranked by their number of prepared baseline rows."""
+def region_row_counts(prepared: DataFrame, rows: str = "count(*)") -> DataFrame:
+    """The regions in scope, ranked by their number of prepared baseline ``rows``."""
     return (
         prepared.groupBy("region_short")
-        .agg(F.expr("count(*) AS n_rows"))
+        .agg(F.expr(f"{rows} AS n_rows"))
         .selectExpr("*", "row_number() OVER (ORDER BY n_rows DESC, region_short) AS place")
     )
 

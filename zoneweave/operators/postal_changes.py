@@ -70,11 +70,16 @@ def latest_states(states: DataFrame) -> DataFrame:
     return _winners(states, "postal_code")
 
 
-def superseding_states(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The winning states of a feed that are newer than what is stored for their code."""
-    winners = latest_states(notice_states(changes))
-    known = stored.where("change_id IS NOT NULL").selectExpr(
-        "postal_code", "struct(effective_at, change_id) AS known"
+def superseding_states(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The winning states of a feed that are newer than what is stored for their code.
+
+    ``left_fsa`` and ``left_da_id`` say where the code was until then, if it was in use.
+    """
+    known = stored.selectExpr(
+        "postal_code",
+        "struct(effective_at, change_id) AS known",
+        "IF(is_active, fsa, NULL) AS left_fsa",
+        "IF(is_active, da_id, NULL) AS left_da_id",
     )
     return (
         winners.join(known, "postal_code", "left")
@@ -88,10 +93,10 @@ def active_codes(states: DataFrame) -> DataFrame:
     return states.where("is_active").select("postal_code", "fsa", "da_id", "change_id")
 
 
-def pair_movements(before: DataFrame, after: DataFrame) -> DataFrame:
-    """How the codes per unit and zone (``n``) change when states ``after`` replace ``before``."""
-    leaving = active_codes(before).selectExpr("da_id", "fsa", "-1L AS n")
-    arriving = active_codes(after).selectExpr("da_id", "fsa", "1L AS n")
+def pair_movements(superseding: DataFrame) -> DataFrame:
+    """How the codes per unit and zone (``n``) change through ``superseding_states``."""
+    leaving = superseding.selectExpr("left_da_id AS da_id", "left_fsa AS fsa", "-1L AS n")
+    arriving = active_codes(superseding).selectExpr("da_id", "fsa", "1L AS n")
     return (
         leaving.union(arriving)
         .where("da_id IS NOT NULL")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zoneweave.operators import postal_changes
 from zoneweave.operators.crosswalk import CROSSWALK_SCHEMA, count_pairs, weigh_pairs
-from zoneweave.scaling.staging import run_together, stage
+from zoneweave.scaling.staging import Passes, run_together, stage
 from zoneweave.sources.keyed_table import KeyedTable
 from zoneweave.sources.tables import Tables
 
@@ -21,15 +21,17 @@ def quarantine_table(spark: SparkSession, folder: str) -> KeyedTable:
 class PostalStore:
     """A folder with a versioned copy of the lookup and a crosswalk that follows those versions.
 
-    Each feed makes one new version, atomically. Feeds may overlap, repeat or come out of order.
+    Each feed makes one new version, atomically. Feeds may overlap, repeat or come out of order. A
+    feed reads only the buckets of its own codes and their units, and writes only what it changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.states = KeyedTable(
-            spark, f"{folder}/lookup", ["postal_code"], postal_changes.CODE_STATE_SCHEMA
+        schema = f"{postal_changes.CODE_STATE_SCHEMA}, left_fsa string, left_da_id string"
+        self.states = KeyedTable(spark, f"{folder}/lookup", ["postal_code"], schema, bucketed=True)
+        self.weights = KeyedTable(
+            spark, f"{folder}/crosswalk", ["da_id"], CROSSWALK_SCHEMA, bucketed=True
         )
-        self.weights = KeyedTable(spark, f"{folder}/crosswalk", ["da_id"], CROSSWALK_SCHEMA)
         self.quarantine = quarantine_table(spark, folder)
 
     def lookup(self) -> DataFrame:
@@ -46,28 +48,35 @@ class PostalStore:
 
     def apply(self, changes: DataFrame) -> None:
         """Insert, update and retire codes by a feed, and set its invalid notices aside."""
-        upserts = {
-            self.states: postal_changes.superseding_states(self.states.read(), changes),
-            self.quarantine: postal_changes.invalid_changes(changes),
-        }
-        run_together(
-            self.spark,
-            [partial(table.upsert, rows, table.version + 1) for table, rows in upserts.items()],
-        )
+        # The crosswalk follows the lookup's last upsert, so it may not fall further behind.
+        if self.weights.version >= 0:
+            self.refresh_crosswalk()
+        with Passes() as scratch:
+            winners = stage(postal_changes.latest_states(postal_changes.notice_states(changes)))
+            stored = self.states.rows_for(winners)
+            upserts = {
+                self.states: postal_changes.superseding_states(stored, winners),
+                self.quarantine: postal_changes.invalid_changes(changes),
+            }
+            run_together(
+                self.spark,
+                [partial(table.upsert, rows, table.version + 1) for table, rows in upserts.items()],
+            )
+            scratch.clear()
 
     def refresh_crosswalk(self) -> None:
         """Catch up with the lookup, weighing again only the units whose codes have moved."""
         latest = self.states.version
         if self.weights.version < 0:
             self.weights.upsert(weigh_pairs(count_pairs(self.lookup())), latest)
-        for version in range(self.weights.version + 1, latest + 1):
-            self.weights.upsert(self._reweighed_units(version), version)
-
-    def _reweighed_units(self, version: int) -> DataFrame:
-        after = self.states.upserted(version)
-        before = self.states.read(version - 1).join(after, "postal_code", "semi")
-        movements = stage(postal_changes.pair_movements(before, after))
-        stored = self.weights.read().join(movements, "da_id", "semi").select(movements.columns)
+        elif self.weights.version < latest:
+            with Passes() as scratch:
+                self.weights.upsert(self._reweighed_units(), latest)
+                scratch.clear()
+
+    def _reweighed_units(self) -> DataFrame:
+        movements = stage(postal_changes.pair_movements(self.states.last_upsert()))
+        stored = self.weights.rows_for(movements).select(movements.columns)
         # Every touched unit writes its count of codes without a zone, even if that is 0. So a unit
         # that has lost all its codes still has a row with which to replace its old ones.
         unzoned = movements.selectExpr("da_id", "NULL AS fsa", "0 AS n")

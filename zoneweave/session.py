@@ -13,6 +13,11 @@ RECOMMENDED_SETTINGS = {
     # A job's outputs share most of their generated code, which overflows the default cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
+    # Live tables keep a key's state for ever, so it belongs on disk and is saved by its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -1,101 +1,125 @@
 """A Parquet table that takes atomic, repeatable upserts."""
 
 import uuid
-from collections.abc import Iterator, Sequence
-from functools import reduce
-from itertools import takewhile
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zoneweave.sources.filesystem import Location
+from zoneweave.sources.filesystem import Location, NewFolder
 
-# The table is written out whole once this many upserts have piled up on it.
-MAX_PENDING_UPSERTS = 16
+# The subfolders, by hash of the key, of a table whose rows are looked up.
+BUCKETS = 32
 
 
 class _Part(NamedTuple):
     version: int
     is_whole: bool
+    n_bytes: int
     name: str
 
 
 class KeyedTable:
-    """Numbered versions of a table, in which an upsert replaces all rows of the keys it holds.
+    """A table in which an upsert replaces all rows of the keys that it holds.
 
-    An upsert writes only its own rows, to a new folder, and counts once an empty marker file names
-    that folder. A stop at any point therefore leaves the old version or the new one. Nothing is
-    overwritten or removed, so readers are never disturbed. Keys must not be null, and there must
-    be one writer at a time.
+    An upsert reads nothing and writes only its own rows, to a new folder that counts once an empty
+    marker file names it. A stop at any point therefore leaves the old table or the new one. The
+    table is rewritten only when its upserts have grown as large as the rest, so over time a change
+    costs in proportion to its size. Keys must not be null, and there must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], schema: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        schema: str,
+        bucketed: bool = False,
+    ):
         self.spark = spark
-        self.folder = str(folder)
+        self.folder = Location(spark, folder)
         self.key = list(key)
         self.schema = schema
+        self.bucketed = bucketed
+        self._bucket = F.pmod(F.hash(*key), F.lit(BUCKETS if bucketed else 1))
+        self._written: dict[str, NewFolder] = {}
 
     @property
     def version(self) -> int:
         """The latest version, or -1 before the first upsert."""
-        return next((part.version for part in self._parts()), -1)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of a version, by default the latest."""
-        pending = []
-        for part in self._parts():
-            if version is not None and part.version > version:
-                continue
-            if part.is_whole:
-                return self._overlay(self._load(part), pending)
-            pending.append(part)
-        return self.spark.createDataFrame([], self.schema).limit(0)
-
-    def upserted(self, version: int) -> DataFrame:
-        """The rows that one version wrote."""
-        *_, part = takewhile(lambda part: part.version >= version, self._parts())
-        return self._load(part)
+        return max((part.version for part in self._current_parts()), default=-1)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current_rows().drop("_version", "_bucket")
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of some keys, read only from the buckets and row groups that can hold
+        them. ``wanted`` is read twice.
+        """
+        lead = F.col(self.key[0])
+        bounds = wanted.agg(F.collect_set(self._bucket), F.min(lead), F.max(lead))
+        buckets, low, high = bounds.first()
+        near = self._current_rows().where(F.col("_bucket").isin(buckets) & lead.between(low, high))
+        near = near.drop("_version", "_bucket")
+        return near.join(wanted, self.key, "semi").select(near.columns)
+
+    def last_upsert(self) -> DataFrame:
+        """The rows that the latest version wrote."""
+        rows = self._load(self._current_parts()[:1]).where(F.col("_version") == self.version)
+        return rows.drop("_version", "_bucket")
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as a new version. A version that is already stored is left alone."""
         latest = self.version
         if version <= latest:
             return
-        self._commit(rows, version, is_whole=latest < 0)
-        pending = next(count for count, part in enumerate(self._parts()) if part.is_whole)
-        if pending >= MAX_PENDING_UPSERTS:
-            self.compact()
-
-    def compact(self) -> None:
-        """Write the latest version out whole, so that reading it is a plain scan."""
-        newest = next(self._parts(), None)
-        if newest and not newest.is_whole:
-            self._commit(self.read(), newest.version, is_whole=True)
+        versioned = rows.withColumn("_version", F.lit(version).cast("long"))
+        self._commit(versioned.withColumn("_bucket", self._bucket), version, is_whole=latest < 0)
+        *upserts, whole = self._current_parts()
+        if sum(part.n_bytes for part in upserts) > whole.n_bytes:
+            # What this rewrite supersedes stays until the next one, for readers still at work.
+            self.expire()
+            self._commit(self._current_rows(), version, is_whole=True)
+
+    def expire(self) -> None:
+        """Remove the superseded parts that this writer made. Those of earlier runs are left."""
+        for name in self._written.keys() - {part.name for part in self._current_parts()}:
+            self._written.pop(name).remove()
 
     def _commit(self, rows: DataFrame, version: int, is_whole: bool) -> None:
         name = f"{version:012d}-{'whole' if is_whole else 'upsert'}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{name}")
-        Location(self.spark, f"{self.folder}/_committed/{name}").touch()
-
-    def _parts(self) -> Iterator[_Part]:
-        """Committed parts, newest first. Within a version, the whole table precedes the upsert."""
-        for name in Location(self.spark, f"{self.folder}/_committed").names_descending():
+        folder = self._written[name] = self.folder.new_folder(name)
+        if self.bucketed:
+            rows = rows.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *self.key)
+        rows.write.partitionBy("_bucket").parquet(str(folder), mode="append")
+        (self.folder / f"_committed/{name}.{folder.total_bytes()}").touch()
+
+    def _current_parts(self) -> list[_Part]:
+        """The upserts since the table was last written whole, newest first, and then that whole."""
+        parts = []
+        for marker in (self.folder / "_committed").names_descending():
+            name, n_bytes = marker.split(".")
             version, kind, _ = name.split("-")
-            yield _Part(int(version), kind == "whole", name)
-
-    def _load(self, part: _Part) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{part.name}")
-
-    def _overlay(self, whole: DataFrame, pending: list[_Part]) -> DataFrame:
-        if not pending:
-            return whole
-        upserts = reduce(
-            DataFrame.unionByName,
-            (self._load(part).withColumn("_version", F.lit(part.version)) for part in pending),
-        )
-        untouched = whole.join(upserts, self.key, "anti").select(whole.columns)
-        if len(pending) > 1:
-            age = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_version")))
-            upserts = upserts.withColumn("_age", age).where("_age = 1")
-        return untouched.unionByName(upserts.select(whole.columns))
+            parts.append(_Part(int(version), kind == "whole", int(n_bytes), name))
+            if parts[-1].is_whole:
+                break
+        return parts
+
+    def _load(self, parts: Sequence[_Part]) -> DataFrame:
+        schema = f"{self.schema}, _version bigint, _bucket int"
+        if not parts:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*(str(self.folder / part.name) for part in parts))
+
+    def _current_rows(self) -> DataFrame:
+        parts = self._current_parts()
+        if len(parts) <= 1:
+            return self._load(parts)
+        upserts, whole = self._load(parts[:-1]), self._load(parts[-1:])
+        key = ["_bucket", *self.key]
+        age = F.rank().over(Window.partitionBy(key).orderBy(F.desc("_version")))
+        newest = upserts.withColumn("_age", age).where("_age = 1").drop("_age")
+        return newest.unionByName(whole.join(upserts, key, "anti"))

@@ -1,56 +1,62 @@
-"""Running a stream into a stored table, exactly once.
+"""Running a streaming aggregate into a stored table, exactly once.
 
-No input here may be dropped for being late, so no watermark could ever retire state. The stored
-table is therefore the state: each batch is reduced, combined with the stored rows of the keys it
-touches, and upserted under its batch number. A batch that Spark replays after a stop finds its
+Running totals and latest values live in Spark's state store, without a watermark, since no input
+here may be dropped for being late. In update mode each batch yields only the results that changed,
+and these are upserted under the batch's number. A batch that Spark replays after a stop finds its
 number taken and changes nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zoneweave.scaling.staging import cached
+from zoneweave.scaling.staging import Passes
 from zoneweave.sources.keyed_table import KeyedTable
 
 
 @dataclass(frozen=True)
-class LiveTable:
-    """A stream, what to do with each of its batches, and how to ``read`` the result so far."""
+class Flow:
+    """A stream of ``updates``, and the table that takes each batch of them after ``finish``."""
 
-    source: DataFrame
-    folder: str
-    absorb: Callable[[DataFrame, int], None]
-    read: Callable[[], DataFrame]
+    updates: DataFrame
+    table: KeyedTable
+    finish: Callable[[DataFrame], DataFrame] = lambda changed: changed
+
+    def absorb(self, changed: DataFrame, batch_id: int) -> None:
+        # Staging runs the batch exactly once, which even a replay must do to commit its state.
+        with Passes() as scratch:
+            self.table.upsert(self.finish(scratch.advance(changed)), batch_id)
+            scratch.clear()
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Poll at an interval such as ``5 minutes``, or else stop when all present input is in."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.source.writeStream.foreachBatch(self.absorb).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        writer = self.updates.writeStream.outputMode("update").foreachBatch(self.absorb)
+        checkpoint = str(self.table.folder / "checkpoint")
+        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
-    def catch_up(self) -> DataFrame:
-        """Take in what has arrived since the last run, and return the table."""
-        self.start().awaitTermination()
-        return self.read()
 
+@dataclass(frozen=True)
+class LiveTable:
+    """The flows that keep a table current, and how to ``read`` the result so far."""
 
-def merge_batch(
-    table: KeyedTable, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Upsert a batch's own result, after ``combine`` has reconciled it with the stored rows."""
-    if table.version < 0:
-        table.upsert(rows, batch_id)
-        return
-    with cached(rows):
-        stored = table.read().join(rows, table.key, "semi")
-        table.upsert(combine(rows.unionByName(stored)), batch_id)
+    flows: Sequence[Flow]
+    read: Callable[[], DataFrame]
 
+    def run(self, every: str | None = None) -> None:
+        """Run all flows until they have ended. If one fails, the others are stopped."""
+        queries = []
+        try:
+            queries.extend(flow.start(every) for flow in self.flows)
+            while not all([query.awaitTermination(timeout=1) for query in queries]):
+                pass
+        finally:
+            for query in queries:
+                query.stop()
 
-def add_batch(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
-    """Add a batch's totals to the stored totals of the same keys."""
-    totals = [F.sum(column).alias(column) for column in rows.columns if column not in table.key]
-    merge_batch(table, rows, batch_id, lambda both: both.groupBy(table.key).agg(*totals))
+    def catch_up(self) -> DataFrame:
+        """Take in what has arrived since the last run, and return the table."""
+        self.run()
+        return self.read()

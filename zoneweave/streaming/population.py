@@ -1,18 +1,20 @@
 """Live tables fed by census pulls, baseline counts and regional projections."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneweave.domain import BAND_LABELS
+from zoneweave.domain import BAND_LABELS, SEXES, STRATUM
 from zoneweave.operators import census, cleaning
 from zoneweave.operators.crosswalk import build_crosswalk
-from zoneweave.operators.disaggregation import RegionalProjection, sum_shares
-from zoneweave.operators.outlook import unit_totals
+from zoneweave.operators.disaggregation import sum_shares
 from zoneweave.plans.disaggregation import control_shares
-from zoneweave.scaling.staging import stage
+from zoneweave.scaling.joins import join_lookup
+from zoneweave.scaling.staging import scratch_folder, spread_by, stage
 from zoneweave.sources.keyed_table import KeyedTable
 from zoneweave.sources.tables import Tables
-from zoneweave.streaming.live_table import LiveTable, add_batch, merge_batch
+from zoneweave.streaming.live_table import Flow, LiveTable
 
 
 def live_census(tables: Tables, folder: str, files_per_batch: int | None = None) -> LiveTable:
@@ -24,54 +26,85 @@ def live_census(tables: Tables, folder: str, files_per_batch: int | None = None)
         "dataset string, geo_level string, geo_id string, vector_code string, obs_value double, "
         "pulled_at timestamp_ntz",
     )
-
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(cells, census.latest_pulls(batch), batch_id, census.latest_pulls)
-
-    return LiveTable(tables.stream("census_values", files_per_batch), folder, absorb, cells.read)
+    pulls = tables.stream("census_values", files_per_batch)
+    return LiveTable([Flow(census.latest_pulls(pulls), cells)], cells.read)
 
 
 def live_zone_age_sex(tables: Tables, folder: str, files_per_batch: int | None = None) -> LiveTable:
-    """Each zone's people by age band and sex, under the crosswalk as it is at the start."""
-    crosswalk = stage(build_crosswalk(tables.postal_codes).select("da_id", "fsa", "weight"))
+    """Each zone's people by age band and sex, under the crosswalk as it is at the start.
+
+    Joining the stream itself to the crosswalk would scan all of that in every batch. So here a
+    batch is summed by unit, looks up those units' weights, and adds to the totals that it touches.
+    """
+    crosswalk = _indexed(build_crosswalk(tables.postal_codes), "da_id")
     zones = KeyedTable(
         tables.spark,
         f"{folder}/zones",
         ["fsa", "age_group", "sex"],
         "fsa string, age_group string, sex string, population double",
+        bucketed=True,
     )
 
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        totals = (
-            cleaning.male_and_female(batch)
-            .where(F.col("age_group").isin(*BAND_LABELS))
-            .groupBy("da_id", "age_group", "sex")
+    def new_totals(batch: DataFrame) -> DataFrame:
+        added = stage(
+            batch.groupBy("da_id", "age_group", "sex")
             .agg(F.expr("sum(pop) AS pop"))
-            .join(crosswalk, "da_id")
+            .join(crosswalk.rows_for(batch.select("da_id").distinct()), "da_id")
             .groupBy(zones.key)
             .agg(F.expr("sum(pop * weight) AS population"))
         )
-        add_batch(zones, totals, batch_id)
+        both = added.unionByName(zones.rows_for(added))
+        return both.groupBy(zones.key).agg(F.expr("sum(population) AS population"))
 
-    return LiveTable(tables.stream("area_baseline", files_per_batch), folder, absorb, zones.read)
+    rows = cleaning.male_and_female(tables.stream("area_baseline", files_per_batch))
+    banded = rows.where(F.col("age_group").isin(*BAND_LABELS))
+    return LiveTable([Flow(banded, zones, new_totals)], zones.read)
 
 
 def live_unit_projection(
     tables: Tables, folder: str, files_per_batch: int | None = None
 ) -> LiveTable:
-    """Each unit's projected people by year. Projection rows add up; none replaces another."""
-    shares = stage(sum_shares(control_shares(tables), "da_id"))
-    prefixes = tables.region_prefixes
+    """Each unit's projected people by year. Projection rows add up; none replaces another.
+
+    The state has one row per year and region. When that changes, its units are projected anew.
+    """
+    shares = _indexed(sum_shares(control_shares(tables), "da_id"), "region_short")
+    regions = tables.region_prefixes.select("region_name", "region_short").distinct()
     units = KeyedTable(
         tables.spark,
         f"{folder}/units",
         ["proj_year", "da_id", "region_short"],
         "proj_year int, da_id string, region_short string, projected_pop double",
     )
+    strata = ", ".join(
+        f"struct('{band}' AS age_group, '{sex}' AS sex, "
+        f"sum(pop) FILTER (WHERE age_group = '{band}' AND sex = '{sex}') AS regional_pop)"
+        for band, sex in product(BAND_LABELS, SEXES)
+    )
+
+    def project(changed: DataFrame) -> DataFrame:
+        figures = changed.selectExpr("proj_year", "region_short", "inline(strata)").dropna()
+        # A unit's strata are brought together first, so the rows by year are never shuffled.
+        touched = spread_by(shares.rows_for(changed), "da_id")
+        return (
+            join_lookup(touched, figures, STRATUM)
+            .groupBy(units.key)
+            .agg(F.expr("sum(regional_pop * share) AS projected_pop"))
+        )
+
+    rows = cleaning.banded_projection(tables.stream("region_projections", files_per_batch))
+    regional = (
+        rows.join(regions, "region_name")
+        .groupBy("proj_year", "region_short")
+        .agg(F.expr(f"array({strata}) AS strata"))
+    )
+    return LiveTable([Flow(regional, units, project)], units.read)
 
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        projection = RegionalProjection(cleaning.harmonize_projection(batch), prefixes)
-        add_batch(units, unit_totals(projection, shares), batch_id)
 
-    source = tables.stream("region_projections", files_per_batch)
-    return LiveTable(source, folder, absorb, units.read)
+def _indexed(rows: DataFrame, key: str) -> KeyedTable:
+    """A scratch copy of a static table, from which a batch reads only the keys that it needs."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "lookup")
+    table = KeyedTable(spark, folder, [key], rows.schema.toDDL(), bucketed=True)
+    table.upsert(rows, version=0)
+    return table

@@ -13,26 +13,23 @@ from zoneweave.operators.crosswalk import (
 from zoneweave.plans.postal_store import quarantine_table
 from zoneweave.sources.keyed_table import KeyedTable
 from zoneweave.sources.tables import Tables
-from zoneweave.streaming.live_table import LiveTable, add_batch, merge_batch
+from zoneweave.streaming.live_table import Flow, LiveTable
 
 
 def live_crosswalk(tables: Tables, folder: str, files_per_batch: int | None = None) -> LiveTable:
     """Crosswalk weights and dominant zones. A new postal row has its whole unit weighed again."""
     schema = f"{CROSSWALK_SCHEMA}, is_dominant boolean"
-    crosswalk = KeyedTable(tables.spark, f"{folder}/crosswalk", ["da_id"], schema)
+    crosswalk = KeyedTable(tables.spark, f"{folder}/crosswalk", ["da_id"], schema, bucketed=True)
 
-    def weigh(pairs: DataFrame) -> DataFrame:
+    def weigh_their_units(changed: DataFrame) -> DataFrame:
+        known = changed.union(crosswalk.rows_for(changed).select(changed.columns))
+        pairs = known.groupBy("da_id", "fsa").agg(F.expr("max(n) AS n"))
         flagged = with_dominant_zone(weigh_pairs(pairs))
         return flagged.withColumn("is_dominant", F.expr("fsa = dominant_fsa")).drop("dominant_fsa")
 
-    def weigh_again(rows: DataFrame) -> DataFrame:
-        return weigh(rows.groupBy("da_id", "fsa").agg(F.expr("sum(n) AS n")))
-
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(crosswalk, weigh(count_pairs(batch)), batch_id, weigh_again)
-
-    source = tables.stream("postal_codes", files_per_batch).select("da_id", "fsa")
-    return LiveTable(source, folder, absorb, lambda: crosswalk.read().where("fsa IS NOT NULL"))
+    codes = tables.stream("postal_codes", files_per_batch).where("da_id IS NOT NULL")
+    flow = Flow(count_pairs(codes), crosswalk, weigh_their_units)
+    return LiveTable([flow], lambda: crosswalk.read().where("fsa IS NOT NULL"))
 
 
 def live_code_states(tables: Tables, folder: str, files_per_batch: int | None = None) -> LiveTable:
@@ -40,38 +37,23 @@ def live_code_states(tables: Tables, folder: str, files_per_batch: int | None =
     states = KeyedTable(
         tables.spark, f"{folder}/states", ["postal_code"], postal_changes.CODE_STATE_SCHEMA
     )
-    quarantine = quarantine_table(tables.spark, folder)
-
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        quarantine.upsert(postal_changes.invalid_changes(batch), batch_id)
-        winners = postal_changes.latest_states(postal_changes.notice_states(batch))
-        merge_batch(states, winners, batch_id, postal_changes.latest_states)
-
-    return LiveTable(tables.stream("postal_changes", files_per_batch), folder, absorb, states.read)
+    notices = tables.stream("postal_changes", files_per_batch)
+    flows = [
+        Flow(postal_changes.latest_states(postal_changes.notice_states(notices)), states),
+        Flow(postal_changes.invalid_changes(notices), quarantine_table(tables.spark, folder)),
+    ]
+    return LiveTable(flows, states.read)
 
 
 def live_monthly_changes(
     tables: Tables, folder: str, files_per_batch: int | None = None
 ) -> LiveTable:
-    """Notices per zone and month. A ledger of counted ids stops a repeat however late it comes."""
-    ledger = KeyedTable(
-        tables.spark,
-        f"{folder}/counted",
-        ["change_id"],
-        "change_id bigint, fsa string, month_start date, change_kind string, is_late boolean",
-    )
+    """Notices per zone and month. A repeated notice counts once, however late it comes."""
     counts = KeyedTable(
         tables.spark,
         f"{folder}/monthly",
         ["fsa", "month_start"],
         "fsa string, month_start date, n_add bigint, n_move bigint, n_retire bigint, n_late bigint",
     )
-
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        notices = postal_changes.countable_notices(batch)
-        ledger.upsert(notices.join(ledger.read(), "change_id", "anti"), batch_id)
-        # Counting what the ledger took in makes a stop between the two writes harmless.
-        add_batch(counts, postal_changes.monthly_counts(ledger.upserted(batch_id)), batch_id)
-
-    source = tables.stream("postal_changes", files_per_batch).drop("remark", "da_id")
-    return LiveTable(source, folder, absorb, counts.read)
+    notices = postal_changes.countable_notices(tables.stream("postal_changes", files_per_batch))
+    return LiveTable([Flow(postal_changes.monthly_counts(notices), counts)], counts.read)
