@@ -127,4 +127,8 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
             ("v_41", "Aboard boats", "count", "v_1"),
             ("v_42", "Unclassified", "other", "v_1"),
         ],
+        "zone_borders": [
+            (number, zone(unit()), zone(unit()), sometimes(1500, 0, -1, None))
+            for number in range(80)
+        ],
     }

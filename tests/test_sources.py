@@ -3,9 +3,9 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.comparison import rows_of
-from zoneweave.sources import keyed_table
+from tests.comparison import records_moved, rows_of
 from zoneweave.sources.columns import MissingColumnsError, normalize_headers
 from zoneweave.sources.filesystem import Location
 from zoneweave.sources.keyed_table import KeyedTable
@@ -29,11 +29,33 @@ class TestInputTables:
         assert rows_of(Tables(spark, tmp_path).postal_codes) == Counter([("A", "1")])
 
     def test_numbers_are_brought_to_their_declared_types(self, spark, tmp_path):
-        stored = pa.table({"da_id": [710100000123.0, None], "pop": [float("nan"), 40.0]})
+        stored = pa.table({"da_id": [710100000123.0, None], "pop": [float("nan"), 2.5]})
         pq.write_table(stored, tmp_path / "area_population.parquet")
         population = Tables(spark, tmp_path).area_population
-        assert population.dtypes == [("da_id", "string"), ("pop", "bigint")]
-        assert rows_of(population) == Counter([("710100000123", None), (None, 40)])
+        assert population.dtypes == [("da_id", "string"), ("pop", "double")]
+        assert rows_of(population) == Counter([("710100000123", None), (None, 2.5)])
+
+    def test_csv_numbers_may_be_written_as_decimals(self, spark, tmp_path):
+        rows = "proj_year,region_name,age_group,sex,pop\n2030.0,N,7,M,400.0\n2031,N,7,M, 0.4\n"
+        (tmp_path / "region_projections.csv").write_text(rows)
+        projections = Tables(spark, tmp_path).region_projections
+        assert rows_of(projections, "proj_year", "pop") == Counter([(2030, 400), (2031, 0.4)])
+
+    def test_one_large_csv_file_is_read_by_several_tasks(self, spark, tmp_path):
+        lines = (f'{number:012d},"a, ""quoted"" name",5\r\n' for number in range(300_000))
+        (tmp_path / "area_population.csv").write_text("da_id,name,pop\r\n" + "".join(lines))
+        population = Tables(spark, tmp_path).area_population
+        by_task = population.groupBy(F.spark_partition_id()).sum("pop").collect()
+        assert len(by_task) > 1 and sum(people for _, people in by_task) == 1_500_000
+
+    def test_an_edit_of_the_same_length_changes_the_fingerprint(self, spark, tmp_path):
+        part = tmp_path / "area_population.csv/part.csv"
+        part.parent.mkdir()
+        part.write_text("da_id,pop\n1,400\n")
+        before = Tables(spark, tmp_path).fingerprint(["area_population"])
+        assert Tables(spark, tmp_path).fingerprint(["area_population"]) == before
+        part.write_text("da_id,pop\n1,900\n")
+        assert Tables(spark, tmp_path).fingerprint(["area_population"]) != before
 
     def test_csv_is_read_by_header_and_ids_keep_their_zeros(self, spark, tmp_path):
         (tmp_path / "area_population.csv").write_text('pop,name,da_id\n5,"a,\nb",007\n,c,1e3\n')
@@ -109,7 +131,7 @@ class TestKeyedTable:
         self.upsert(store, 1, ("a", 3), ("c", 1))
         self.upsert(store, 2, ("c", 2), ("c", 3))
         assert rows_of(store.read()) == Counter([("a", 3), ("b", 1), ("c", 2), ("c", 3)])
-        assert rows_of(store.read(version=1)) == Counter([("a", 3), ("b", 1), ("c", 1)])
+        assert rows_of(store.last_upsert()) == Counter([("c", 2), ("c", 3)])
 
     def test_a_stored_version_is_not_written_again(self, store):
         self.upsert(store, 0, ("a", 1))
@@ -125,10 +147,23 @@ class TestKeyedTable:
         self.upsert(store, 1, ("a", 3))
         assert rows_of(store.read()) == Counter([("a", 3)])
 
-    def test_piled_up_upserts_are_compacted(self, store, monkeypatch):
-        monkeypatch.setattr(keyed_table, "MAX_PENDING_UPSERTS", 2)
+    def test_upserts_that_outgrow_the_table_are_folded_in_and_expire(self, store, tmp_path):
         for version, key in enumerate("aba"):
             self.upsert(store, version, (key, version))
         assert len({file.rpartition("/")[0] for file in store.read().inputFiles()}) == 1
+        KeyedTable(store.spark, tmp_path, ["key"], self.SCHEMA).expire()
+        assert len(list(tmp_path.glob("0*"))) > 1
+        store.expire()
+        assert len(list(tmp_path.glob("0*"))) == 1
         assert rows_of(store.read()) == Counter([("a", 2), ("b", 1)])
-        assert rows_of(store.upserted(2)) == Counter([("a", 2)])
+        assert rows_of(store.last_upsert()) == Counter([("a", 2)])
+
+    def test_small_changes_neither_scan_nor_rewrite_a_large_table(self, spark, tmp_path):
+        store = KeyedTable(spark, tmp_path, ["key"], self.SCHEMA, bucketed=True)
+        store.upsert(spark.range(100_000).selectExpr("string(id) AS key", "int(id) AS value"), 0)
+        with records_moved(spark) as moved:
+            for version in range(1, 21):
+                self.upsert(store, version, (str(version), -version))
+            found = store.rows_for(literal_table(spark, [("7",), ("77",)], "key string")).collect()
+        assert sorted(found) == [("7", -7), ("77", 77)]
+        assert moved["written"] == 20 and moved["read"] < 10_000

@@ -34,12 +34,16 @@ _QUOTA = (f"{_exactly('DIV')} AS whole", f"{_exactly('%')} AS remainder")
 def whole_person_projection(
     harmonized: DataFrame, baseline: DataFrame, prefixes: DataFrame
 ) -> DataFrame:
-    """Whole ``persons`` per year, unit, age band and sex that add up to each regional figure."""
-    figures = harmonized.where("pop >= 0")
+    """Whole ``persons`` per year, unit, age band and sex that add up to each regional figure.
+
+    A fractional regional figure is rounded first. Fractional cells are sized in millionths.
+    """
+    figures = harmonized.where("pop >= 0").withColumn("pop", F.expr("bigint(round(pop))"))
+    size = "bigint(round(pop * 1e6))" if dict(baseline.dtypes)["pop"] == "double" else "pop"
     cells = stage(
         with_region(male_and_female(baseline), prefixes)
         .groupBy("da_id", "region_short", *_STRATUM)
-        .agg(F.expr("sum(pop) AS size"))
+        .agg(F.expr(f"sum({size}) AS size"))
         .where("size > 0")
     )
     gets_one_more = (

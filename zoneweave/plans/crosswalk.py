@@ -1,7 +1,9 @@
 """The crosswalk job: from the postal lookup to published weights."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from zoneweave.functions.numbers import finite
 from zoneweave.operators.catchments import zones_of
 from zoneweave.operators.crosswalk import (
     CROSSWALK_SCHEMA,
@@ -55,12 +57,15 @@ def run(
 def read_crosswalk(spark: SparkSession, path: str) -> DataFrame:
     """A crosswalk CSV from any source: ``da_id, fsa, weight`` and optionally ``dominant_fsa``.
 
-    The columns may also have their spreadsheet headers.
+    The columns may also have their spreadsheet headers. A missing weight is 0. A row without a zone
+    is kept only for the dominant zone that it may name.
     """
     columns = {header: column for column, header in SPREADSHEET_HEADERS.items()}
     text = read_csv(spark, path).withColumnsRenamed(columns)
     require_columns(text.columns, ("da_id", "fsa", "weight"), path)
-    return text.withColumn("weight", text["weight"].cast("double")).dropna(subset=["da_id", "fsa"])
+    needed = ["da_id"] if "dominant_fsa" in text.columns else ["da_id", "fsa"]
+    weight = F.coalesce(finite(text["weight"].cast("double")), F.lit(0.0))
+    return text.withColumn("weight", weight).dropna(subset=needed)
 
 
 def store_sketches(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

@@ -24,10 +24,7 @@ def run(
     under ``quarantine/``. With ``strict``, an unusable file stops the job before it writes.
     ``sheet`` overrides the usual sheet of a workbook.
     """
-    layout = KINDS[kind] if sheet is None else replace(KINDS[kind], sheet=sheet)
-    decoded = stage(deliveries.decode(files, {kind: layout}))
-    if strict:
-        deliveries.require_delivered_columns(deliveries.column_report(decoded))
+    decoded, layout = _decode(files, kind, sheet, strict)
     table, rows = f"{layout.table}.parquet", deliveries.typed_rows(decoded, layout)
     results = {
         table: Output(rows, "parquet"),
@@ -39,3 +36,18 @@ def run(
     outputs = OutputFolder(files.sparkSession, output_dir)
     outputs.publish(results)
     return outputs.read(table, rows.schema, "parquet")
+
+
+def read_strictly(files: DataFrame, kind: str, sheet: str | int | None = None) -> DataFrame:
+    """The table in some files, all of which must be usable. Nothing is published."""
+    return deliveries.typed_rows(*_decode(files, kind, sheet, strict=True))
+
+
+def _decode(
+    files: DataFrame, kind: str, sheet: str | int | None, strict: bool
+) -> tuple[DataFrame, deliveries.Layout]:
+    layout = KINDS[kind] if sheet is None else replace(KINDS[kind], sheet=sheet)
+    decoded = stage(deliveries.decode(files, {kind: layout}))
+    if strict:
+        deliveries.require_delivered_columns(deliveries.column_report(decoded))
+    return decoded, layout

@@ -10,7 +10,6 @@ from zoneweave.operators.catchments import units_within, zones_of
 from zoneweave.plans import census_extract, crosswalk, disaggregation, reaggregation
 from zoneweave.scaling.staging import run_together
 from zoneweave.settings import COMPARED_DIMENSION, REQUESTED_VARIABLES, STUDY_CATCHMENT
-from zoneweave.sources.filesystem import Location
 from zoneweave.sources.outputs import OutputFolder
 from zoneweave.sources.tables import Tables, literal_table
 
@@ -51,7 +50,6 @@ def run(
 
 def _run_id(tables: Tables, catchment: str) -> str:
     """A name for these inputs, as they are now, with these settings."""
-    files = [Location(tables.spark, tables.find(name).path) for name in INPUTS]
-    inputs = [(str(file), file.total_bytes(), file.modified_at()) for file in files]
+    inputs = tables.fingerprint(INPUTS)
     settings = (__version__, catchment, COMPARED_DIMENSION, REQUESTED_VARIABLES)
     return hashlib.sha256(repr((inputs, settings)).encode()).hexdigest()[:16]

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +18,6 @@ WRITE_OPTIONS = {
 }
 READ_OPTIONS = {
     **_DIALECT,
-    "multiLine": True,
     "mode": "FAILFAST",
     # A bare empty field is always null. Naming another marker keeps a quoted one as empty text.
     "nullValue": "\0null\0",
@@ -34,20 +33,33 @@ def write_csv(
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a CSV file or folder. Without a schema every column is text, so ids stay intact."""
-    return spark.read.options(**READ_OPTIONS).csv(path, schema=schema)
+    reader = spark.read.options(**READ_OPTIONS)
+    return reader.csv(path, schema=schema, multiLine=has_multiline_records(spark, path))
+
+
+def has_multiline_records(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field runs over the end of a line.
+
+    Only then must each file be parsed by a single task. This look at the raw lines splits files of
+    any size, and costs a fraction of parsing them.
+    """
+    return not spark.read.text(path).where(_has_open_quote()).isEmpty()
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read what ``write_csv`` wrote. Its line ends are known, so no quoted one can mislead."""
-    return spark.read.options(**READ_OPTIONS).csv(path, schema, lineSep=WRITE_OPTIONS["lineSep"])
+    """Read what ``write_csv`` wrote, whose parts are small and whose line ends are known."""
+    reader = spark.read.options(**READ_OPTIONS)
+    return reader.csv(path, schema, multiLine=True, lineSep=WRITE_OPTIONS["lineSep"])
 
 
 def count_records(spark: SparkSession, path: str) -> int:
     """The number of data records in a folder that ``write_csv`` wrote."""
     lines = spark.read.text(path)
-    has_open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-    n_lines, n_open = lines.agg(
-        F.count("*"), F.count_if(F.contains("value", F.lit('"')) & has_open_quote)
-    ).first()
+    n_lines, n_open = lines.agg(F.count("*"), F.count_if(_has_open_quote())).first()
     # Parsing costs many times a count of lines, and is needed only if a record spans lines.
     return read_written_csv(spark, path).count() if n_open else n_lines - len(lines.inputFiles())
+
+
+def _has_open_quote() -> Column:
+    quote = F.lit('"')
+    return F.contains("value", quote) & (F.regexp_count("value", quote) % 2 == 1)

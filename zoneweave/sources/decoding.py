@@ -7,6 +7,7 @@ It only unpacks cell values; typing, filtering and validation are left to Spark.
 import csv
 import io
 import posixpath
+import re
 import string
 import zipfile
 import zlib
@@ -28,6 +29,9 @@ _DAMAGE = (
 )
 # The greatest power of ten that a spreadsheet number can reach.
 _MAX_EXPONENT = 308
+# The CSV reader would end a record at a bare CR, so that hides as a character UTF-8 cannot hold.
+_BARE_CR = re.compile(r"\r(?!\n)")
+_HIDDEN_CR = "\ud800"
 
 
 class UnreadableFile(Exception):
@@ -41,15 +45,19 @@ class Number(NamedTuple):
 
 
 def csv_records(content: bytes) -> Iterator[list[str]]:
-    """The header and then the records of a UTF-8 CSV file. Empty lines are skipped."""
+    """The header and records of a UTF-8 CSV file with LF or CRLF. Empty lines are skipped."""
     try:
         text = content.decode("utf-8-sig")
     except UnicodeDecodeError as error:
         raise UnreadableFile("not UTF-8") from error
+    text = _BARE_CR.sub(_HIDDEN_CR, text)
     if not text.strip("\r\n"):
         raise UnreadableFile("empty file")
     csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    return filter(None, csv.reader(io.StringIO(text, newline="")))
+    records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    if _HIDDEN_CR not in text:
+        return records
+    return ([field.replace(_HIDDEN_CR, "\r") for field in record] for record in records)
 
 
 def sheet_rows(content: bytes, sheet: str | int) -> dict[int, dict[int, str | Number]]:

@@ -7,6 +7,7 @@ time per task. A bad file is reported and skipped; it never stops the others.
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import batched
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,6 +19,7 @@ from zoneweave.functions.numbers import finite, is_digits, parse_integer
 from zoneweave.scaling.staging import spread
 from zoneweave.sources import columns, decoding, records
 from zoneweave.sources.records import RECORD_SCHEMA, FileFormat, file_records
+from zoneweave.sources.tables import literal_table
 
 # The decoders travel with their tasks, so executors need not have this package installed.
 for _module in (columns, decoding, records):
@@ -99,7 +101,7 @@ ONE_OFF_LAYOUTS = {
             "age_labourforce_q_DA21": ("dependency", _small_integer),
             "racialized_NC_pop_q_DA21": ("ethnic_concentration", _small_integer),
         },
-        sheet=0,
+        sheet="OnMarg2021",
         drop_if_missing="all",
     ),
     "projection": Layout(
@@ -118,15 +120,29 @@ ONE_OFF_LAYOUTS = {
 
 
 def read_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """The files under a path or pattern as deliveries of one kind. Spark skips files of 0 bytes."""
+    """The files under a path or pattern as deliveries of one kind."""
     files = spark.read.format("binaryFile").load(path)
-    return files.select(
-        F.col("path").alias("file_name"),
-        F.lit(kind).alias("file_kind"),
-        F.col("content").alias("file_bytes"),
+    empty = _empty_files(files).withColumn("content", F.lit(b""))
+    return (
+        files.select(empty.columns)
+        .union(empty)
+        .select("path", F.lit(kind), "content")
+        .toDF("file_name", "file_kind", "file_bytes")
     )
 
 
+def require_content(spark: SparkSession, path: str) -> None:
+    """Stop if any file under a path is empty, which Spark's readers would pass over in silence."""
+    if empty := _empty_files(spark.read.format("binaryFile").load(path)).first():
+        raise columns.MissingColumnsError(f"{empty.path} is empty.")
+
+
+def _empty_files(files: DataFrame) -> DataFrame:
+    """Spark lists files of 0 bytes, as URIs, but gives no row for them."""
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    return literal_table(files.sparkSession, zip(paths), "path string").join(files, "path", "anti")
+
+
 def decode(files: DataFrame, layouts: Mapping[str, Layout], with_rows: bool = True) -> DataFrame:
     """The raw records of the files whose kind has a layout, in ``RECORD_SCHEMA``."""
     formats = {

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import lru_cache
+from functools import cache, lru_cache, partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -11,15 +11,28 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, StructType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    FractionalType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from zoneweave.functions.ids import id_from_number
 from zoneweave.functions.numbers import finite
 from zoneweave.sources.columns import require_columns
-from zoneweave.sources.csv_files import READ_OPTIONS
+from zoneweave.sources.csv_files import READ_OPTIONS, has_multiline_records
 from zoneweave.sources.filesystem import Location
 
-_FORMAT_OPTIONS = {"parquet": {}, "csv": {**READ_OPTIONS, "enforceSchema": False}}
+_FORMAT_OPTIONS = {
+    "parquet": {},
+    "csv": {**READ_OPTIONS, "enforceSchema": False, "multiLine": True},
+}
+# Counts of people, which stay fractional unless they are stored as integers.
+_PEOPLE = ("pop", "control_pop")
 
 
 class InputTable:
@@ -47,7 +60,9 @@ class InputTable:
         for field in stored:
             found = field.dataType
             wanted = declared[field.name].dataType if field.name in declared.names else found
-            if found != wanted and isinstance(found, (NumericType, StringType)):
+            if field.name in _PEOPLE and isinstance(found, (FractionalType, StringType)):
+                conversions[field.name] = finite(_convert(F.col(field.name), found, DoubleType()))
+            elif found != wanted and isinstance(found, (NumericType, StringType)):
                 conversions[field.name] = _convert(F.col(field.name), found, wanted)
             schema.add(field.name, found if field.name in conversions else wanted)
         return schema, conversions
@@ -99,6 +114,7 @@ class Tables:
         optional=("measure_kind", "parent_code", "sex", "age_from", "age_to"),
     )
     catchment_zones = InputTable("catchment string, fsa string")
+    zone_borders = InputTable("border_id bigint, fsa_a string, fsa_b string, border_m bigint")
     source_files = InputTable("file_name string, file_kind string, file_bytes binary")
     region_projections = InputTable(
         "proj_year int, region_name string, age_group string, sex string, pop bigint"
@@ -111,15 +127,17 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
+        self._has_multiline_records = cache(partial(has_multiline_records, spark))
 
     def read(self, name: str) -> DataFrame:
         """A table under its declared schema."""
-        return self._load(self.spark.read, name, self.find(name))
+        stored = self.find(name)
+        return self._load(self.spark.read.options(**self._batch_options(stored)), name, stored)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table under its declared schema, as a stream of the files that are added to it."""
         stored = self.find(name)
-        reader = self.spark.readStream
+        reader = self.spark.readStream.options(**_FORMAT_OPTIONS[stored.file_format])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path would have to be a folder. As a pattern it matches a single file as well.
@@ -128,14 +146,20 @@ class Tables:
 
     def as_stored(self, name: str) -> DataFrame:
         """A table with whatever columns and types it has, declared or not."""
-        path, file_format, schema = self.find(name)
-        return self.spark.read.load(path, file_format, schema, **_FORMAT_OPTIONS[file_format])
+        stored = self.find(name)
+        return self.spark.read.load(*stored, **self._batch_options(stored))
 
     def check(self, names: Iterable[str]) -> None:
         """Stop unless each named table exists and has its required columns."""
         for name in names:
             getattr(Tables, name).conform(self.find(name).schema)
 
+    def fingerprint(self, names: Iterable[str]) -> int:
+        """A number that changes when any file of the named tables does. No file is opened."""
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = listing.load([self.find(name).path for name in names])
+        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
     def find(self, name: str) -> StoredTable:
         """Where and how a table is stored."""
         for file_format in _FORMAT_OPTIONS:
@@ -145,14 +169,20 @@ class Tables:
                 return _inspect(self.spark, path, file_format, location.modified_at())
         raise FileNotFoundError(f"{self.folder} holds neither {name}.parquet nor {name}.csv")
 
+    def _batch_options(self, stored: StoredTable) -> dict:
+        """Large CSV files are split among tasks unless some record runs over several lines."""
+        options = _FORMAT_OPTIONS[stored.file_format]
+        if stored.file_format == "csv":
+            return options | {"multiLine": self._has_multiline_records(stored.path)}
+        return options
+
     @staticmethod
     def _load(
         reader: DataFrameReader | DataStreamReader, name: str, stored: StoredTable
     ) -> DataFrame:
         table = getattr(Tables, name)
         schema, conversions = table.conform(stored.schema)
-        options = _FORMAT_OPTIONS[stored.file_format]
-        frame = reader.load(stored.path, stored.file_format, schema, **options)
+        frame = reader.load(stored.path, stored.file_format, schema)
         if conversions:
             frame = frame.withColumns(conversions)
         wanted = [column for column in _parse_schema(table.schema).names if column in schema.names]
@@ -168,7 +198,10 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 def _convert(column: Column, found: DataType, wanted: DataType) -> Column:
     if isinstance(found, StringType):
-        return F.nullif(F.trim(column), F.lit("")).cast(wanted)
+        text = F.nullif(F.trim(column), F.lit(""))
+        if not isinstance(wanted, IntegralType):
+            return text.cast(wanted)
+        return F.coalesce(text.try_cast(wanted), F.round(finite(text.cast("double"))).cast(wanted))
     if isinstance(wanted, StringType):
         return id_from_number(column)
     if isinstance(wanted, IntegralType):
