@@ -11,6 +11,7 @@ import pytest
 
 from tests.comparison import rows_of
 from tests.workbooks import Raw, workbook
+from zoneweave import cli
 from zoneweave.plans import ingest
 from zoneweave.queries import deliveries as queries
 from zoneweave.sources import deliveries
@@ -107,6 +108,37 @@ def test_population_files(spark, files, tmp_path):
     }
 
 
+def test_a_bare_carriage_return_stays_inside_its_record(table, tmp_path):
+    content = b"Name,DA_UID,Sum of Pop\nx\ry,1\r1,10\r\nz,2,20\n"
+    files = table("source_files", [("f", "population", content)])
+    loaded = ingest.run(files, "population", tmp_path)
+    assert rows_of(loaded) == Counter([("f", 1, "1\r1", 10), ("f", 2, "2", 20)])
+
+
+def test_a_file_of_no_bytes_in_a_folder_is_rejected(spark, tmp_path):
+    folder = tmp_path / "in box"
+    folder.mkdir()
+    (folder / "100% é.csv").write_text("DA_UID,Sum of Pop\n1,2\n")
+    (folder / "no bytes.csv").touch()
+    files = deliveries.read_files(spark, str(folder), "population")
+    with pytest.raises(MissingColumnsError, match="no bytes.csv"):
+        ingest.run(files, "population", tmp_path / "out", strict=True)
+    assert ingest.run(files, "population", tmp_path / "out").count() == 1
+    rejected = rejections(spark, tmp_path / "out/rejected/area_population")
+    assert rejected == {f"file:{folder}/no bytes.csv": "empty file"}
+
+
+@pytest.mark.parametrize(
+    ("options", "unit"), [([], "usual"), (["--sheet", "2"], "year"), (["--sheet", "2016"], "year")]
+)
+def test_the_index_sheet_is_found_by_default_name_or_position(spark, tmp_path, options, unit):
+    headers = list(deliveries.ONE_OFF_LAYOUTS["index"].fields)
+    sheets = {"Notes": [["x"]], "OnMarg2021": [headers, ["usual"]], "2016": [headers, ["year"]]}
+    (tmp_path / "index.xlsx").write_bytes(workbook(sheets))
+    cli.main(["ingest", f"{tmp_path}/index.xlsx", str(tmp_path), "--kind", "index", *options])
+    assert Tables(spark, tmp_path).area_index.first().da_id == unit
+
+
 def test_column_report(files):
     report = deliveries.column_report(deliveries.decode(files, deliveries.LAYOUTS, with_rows=False))
     statuses = rows_of(report, "file_name", "status")
@@ -208,7 +240,7 @@ def test_sample_workbooks_agree_with_an_independent_reading(spark, sample_dir):
 
 def records_by_pattern(text):
     """The records of well-formed CSV text, read without a CSV parser."""
-    for line in re.findall(r'(?:"[^"]*"|[^"\r\n])+', text):
+    for line in re.findall(r'(?:"[^"]*"|[^"\r\n]|\r(?!\n))+', text):
         fields = re.findall(r'((?:"[^"]*"|[^",])*),', line + ",")
         yield [field[1:-1].replace('""', '"') if field[:1] == '"' else field for field in fields]
 

@@ -7,9 +7,17 @@ import pytest
 
 from tests.comparison import assert_same_table, rows_of, run_sql
 from tests.tables import write_tables
+from tests.workbooks import workbook
 from zoneweave import cli
 from zoneweave.domain import DIMENSIONS
-from zoneweave.plans import census_extract, crosswalk, disaggregation, planning, reaggregation
+from zoneweave.plans import (
+    census_extract,
+    crosswalk,
+    disaggregation,
+    ingest,
+    planning,
+    reaggregation,
+)
 from zoneweave.queries import named_queries
 from zoneweave.settings import BORDER_UNITS
 from zoneweave.sources.outputs import OutputFolder
@@ -184,6 +192,40 @@ class TestCommandLine:
         (record,) = csv_records(tmp_path / "unit_projection")
         assert record["projected_pop"] == "35.0"
 
+    def test_fractional_people_in_a_csv_table_are_never_rounded(self, spark, tmp_path):
+        inputs = write_tables(
+            tmp_path / "inputs",
+            region_projections=[(2030, "North Board", "85", "W", 70)],
+            region_prefixes=[("7101", "North", "North Board")],
+            control_totals=[("North", "85+", "F", 10)],
+        )
+        (tmp_path / "inputs/area_baseline.parquet").unlink()
+        baseline = "da_id,age_group,sex,pop\n71011,85+,F,2.5\n71012,85+,F,0.4\n"
+        (tmp_path / "inputs/area_baseline.csv").write_text(baseline)
+        cli.main(["disaggregate", inputs, str(tmp_path)])
+        people = [float(row["projected_pop"]) for row in csv_records(tmp_path / "unit_projection")]
+        assert sorted(people) == pytest.approx([2.8, 17.5])
+        whole = named_queries()["whole_person_projection"].run(spark, inputs)
+        assert rows_of(whole, "da_id", "persons") == {("71011", 60): 1, ("71012", 10): 1}
+
+    def test_a_planners_files_are_checked_and_taken_as_they_are(self, tmp_path, capsys):
+        index = [list(ingest.KINDS["index"].fields), ["007", 1, 2, 3, 4], ["008", 5, 5, 5, 5]]
+        (tmp_path / "index.xlsx").write_bytes(workbook({"Notes": [], "OnMarg2021": index}))
+        weights = "DAuid,FSA,Proportion,DominantFSA\n007,A,1.0,B\n008,A,1.0,\n"
+        (tmp_path / "weights.csv").write_text(weights)
+        (tmp_path / "people.csv").touch()
+        command = ["reaggregate-files", f"{tmp_path}/index.xlsx", f"{tmp_path}/out"]
+        command += [f"--population={tmp_path}/people.csv", f"--crosswalk={tmp_path}/weights.csv"]
+        with pytest.raises(SystemExit, match="1"):
+            cli.main(command)
+        assert "people.csv is empty" in capsys.readouterr().err and not (tmp_path / "out").exists()
+
+        (tmp_path / "people.csv").write_text("DA_UID,Sum of Pop\n007,2.5\n008,400.0\n")
+        cli.main(command)
+        (zone,) = csv_records(tmp_path / "out/method_a2/dimension=Dependency")
+        assert (zone["fsa"], zone["quintile"], zone["population"]) == ("B", "3", "2.5")
+        assert csv_records(tmp_path / "out/reports/join_loss")[0]["missing_zone"] == "1"
+
     def test_a_stream_reads_csv_parts(self, spark, tmp_path):
         (tmp_path / "postal_codes.csv").mkdir()
         (tmp_path / "postal_codes.csv/first.csv").write_text("da_id,fsa\n007,A\n007,\n")

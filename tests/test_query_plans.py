@@ -1,11 +1,13 @@
 """The shapes of plan on which the cost at scale depends."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from tests.comparison import physical_plan
 from zoneweave.queries import census, crosswalk, projection, reaggregation
+from zoneweave.scaling import staging
 
 
 @pytest.fixture
@@ -44,3 +46,20 @@ def test_zone_projections_are_summed_where_they_are_made(plan_of):
 @pytest.mark.parametrize("query", [reaggregation.priority_units, projection.fastest_ageing_units])
 def test_top_lists_are_cut_before_their_shuffle(plan_of, query):
     assert re.search("WindowGroupLimit .* Partial", plan_of(query))
+
+
+@pytest.mark.parametrize("query", [census.catchment_census_rates, census.index_census_correlation])
+def test_rates_take_one_scan_of_the_census(plan_of, query):
+    assert len(re.findall("FileScan.*obs_value", plan_of(query))) == 1
+
+
+@pytest.mark.usefixtures("as_if_huge")
+class TestHugeTables:
+    @pytest.mark.parametrize(
+        ("query", "most"),
+        [(crosswalk.zone_municipality_crosswalk, 1), (reaggregation.proportional_allocation, 0)],
+    )
+    def test_joins_of_reduced_tables_stage_little(self, plan_of, query, most):
+        with mock.patch.object(staging, "_new_folder", wraps=staging._new_folder) as staged:
+            plan_of(query)
+        assert staged.call_count <= most

@@ -4,6 +4,8 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.comparison import assert_same_table, physical_plan, run_sql
 from zoneweave.queries import named_queries
@@ -18,8 +20,11 @@ SIZE_DEPENDENT = [
     "census_extract",
     "disaggregate_projection",
     "dominant_base",
+    "index_before_losses",
     "locate_unassigned_codes",
     "postal_history",
+    "postal_quintile_job",
+    "proportional_allocation",
     "whole_person_projection",
     "zone_components",
     "zone_median_income",
@@ -46,6 +51,11 @@ NEVER_SILENT = [
 ]
 
 
+def inspected(frame):
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(frame))
+    return frame
+
+
 @pytest.fixture(scope="class")
 def check(request, spark):
     """Runs the selected queries of a class side by side, and checks one of them when asked."""
@@ -54,18 +64,18 @@ def check(request, spark):
     names = [item.callspec.params["name"] for item in selected]
 
     def run(name):
-        frame = QUERIES[name].run(spark, data_dir)
-        return physical_plan(frame), frame.toArrow()
+        return inspected(QUERIES[name].run(spark, data_dir)).toArrow()
 
     def compare(name):
-        plan, rows = results[name].result()
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
-        assert_same_table(rows, run_sql(QUERIES[name].sql, data_dir))
-
-    pool = ThreadPoolExecutor(6)
-    results = {name: pool.submit(run, name) for name in names}
-    yield compare
-    pool.shutdown(cancel_futures=True)
+        assert_same_table(results[name].result(), run_sql(QUERIES[name].sql, data_dir))
+
+    with pytest.MonkeyPatch.context() as patch:
+        # Whatever a query stages or exports on its way is inspected too.
+        patch.setattr(DataFrame, "write", property(lambda frame: DataFrameWriter(inspected(frame))))
+        pool = ThreadPoolExecutor(6)
+        results = {name: pool.submit(run, name) for name in names}
+        yield compare
+        pool.shutdown(cancel_futures=True)
 
 
 class TestSampleTables:

@@ -3,6 +3,7 @@
 import argparse
 import json
 import logging
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -16,8 +17,10 @@ from zoneweave.plans import (
     ingest,
     modelling,
     planning,
+    postal_quintiles,
     postal_store,
     reaggregation,
+    supplied_files,
 )
 from zoneweave.queries import named_queries
 from zoneweave.session import build_session
@@ -42,10 +45,16 @@ MODELS = {
     "imputed_quintiles": modelling.run_quintile_imputation,
 }
 _SHOWN_ROWS = 40
+_SHEET_HELP = "the sheet to read instead of the usual one: its name, or its position from 0"
 
 Arguments = argparse.Namespace
 
 
+def _sheet(text: str) -> str | int:
+    """Up to three digits are a position. More are a name, since sheets are named after years."""
+    return int(text) if re.fullmatch("[0-9]{1,3}", text) else text
+
+
 def _show_reports(spark: SparkSession, output_dir: str, names: Sequence[str]) -> None:
     for name in names:
         print(name)
@@ -72,6 +81,25 @@ def _reaggregate(spark: SparkSession, args: Arguments) -> None:
     _show_reports(spark, args.output_dir, reaggregation.REPORTS)
 
 
+def _reaggregate_files(spark: SparkSession, args: Arguments) -> None:
+    """Carry quintiles to zones from a folder of index workbooks and two CSV files."""
+    paths = args.input_dir, args.population, args.crosswalk, args.output_dir
+    supplied_files.run(spark, *paths, args.sheet)
+    _show_reports(spark, args.output_dir, ["reports/join_loss"])
+
+
+def _grade_codes(spark: SparkSession, args: Arguments) -> None:
+    """Publish a lookup from every postal code to its four index quintiles."""
+    postal_quintiles.run(spark, args.input_dir, args.output_dir)
+
+
+def _disaggregate_files(spark: SparkSession, args: Arguments) -> None:
+    """Push the regional projections down to the units of delivered baseline workbooks."""
+    files = read_files(spark, args.workbooks, "baseline") if args.workbooks else None
+    disaggregation.run_from_workbooks(spark, args.input_dir, args.output_dir, files)
+    _show_reports(spark, args.output_dir, ["rejected/area_baseline", *disaggregation.REPORTS])
+
+
 def _disaggregate(spark: SparkSession, args: Arguments) -> None:
     """Push the regional projections down to units."""
     options = args.denominator, args.border_units, args.age_aliases
@@ -108,7 +136,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     """Bring a live table up to date, or keep it so."""
     tables = Tables(spark, args.input_dir)
     live = LIVE_TABLES[args.table](tables, args.output_dir, args.files_per_batch)
-    live.start(args.every).awaitTermination()
+    live.run(args.every)
 
 
 def _model(spark: SparkSession, args: Arguments) -> None:
@@ -157,6 +185,14 @@ def build_parser() -> argparse.ArgumentParser:
     option("--border-units", type=json.loads, help='JSON: {"UNIT": {"REGION": FRACTION, ...}}')
     option("--age-aliases", type=json.loads, help='JSON, such as {"90+": "85+"}')
 
+    option = command("reaggregate-files", _reaggregate_files)
+    option("--population", required=True, help="a CSV of DA_UID and 'Sum of Pop'")
+    option("--crosswalk", required=True, help="a CSV of DAuid, FSA, Proportion and DominantFSA")
+    option("--sheet", type=_sheet, help=_SHEET_HELP)
+
+    option = command("disaggregate-files", _disaggregate_files)
+    option("--workbooks", help="a folder or pattern to read instead of the source_files table")
+
     option = command("census", _census)
     option("--catchment", default=settings.STUDY_CATCHMENT)
     option("--areas", nargs="+", help="area ids to use instead of a catchment's units")
@@ -166,7 +202,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command("ingest", _ingest)
     option("--kind", choices=list(ingest.KINDS), required=True)
-    option("--sheet", help="the sheet to read instead of the usual one")
+    option("--sheet", type=_sheet, help=_SHEET_HELP)
     option("--strict", action="store_true", help="stop if any file cannot be used")
 
     option = command("stream", _stream)
@@ -179,6 +215,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--format", choices=["csv", "parquet"], default="csv")
 
     command("model", _model)("--model", choices=list(MODELS), required=True)
+    command("grade-codes", _grade_codes)
     command("update-postal", _update_postal)
     command("audit", _audit)
     command("sketch", _sketch)

@@ -23,7 +23,12 @@ from zoneweave.functions.ids import region_prefix
 from zoneweave.functions.labels import age_band
 from zoneweave.functions.numbers import finite
 from zoneweave.operators.census import unit_values
-from zoneweave.operators.units import by_dimension, finite_scores, unit_population
+from zoneweave.operators.units import (
+    by_dimension,
+    finite_scores,
+    settled_quintiles,
+    unit_population,
+)
 from zoneweave.scaling.joins import join_lookup, measured
 from zoneweave.scaling.ordering import scan_in_order
 from zoneweave.scaling.staging import stage
@@ -85,13 +90,21 @@ def zone_rollup(census: DataFrame, catalog: DataFrame, crosswalk: DataFrame) ->
 def _with_parent_values(census: DataFrame, variables: DataFrame, units: DataFrame) -> DataFrame:
     """The values of ``variables`` beside the unit's ``parent_value`` and its rows in ``units``.
 
-    Parents are few, so ``units`` is joined to them and the bulk of the values is joined only once.
+    The census is read once: each value is filed under the parent that it has or is, and a window
+    hands the parent's value to its children.
     """
     children = variables.where("parent_code IS NOT NULL").select("vector_code", "parent_code")
-    parent_pulls = _pulls_of(census, children.selectExpr("parent_code AS vector_code"))
-    parents = unit_values(parent_pulls).toDF("da_id", "parent_code", "parent_value")
-    values = join_lookup(unit_values(_pulls_of(census, children)), children, ["vector_code"])
-    return values.join(parents.join(units, "da_id"), ["da_id", "parent_code"])
+    roles = children.selectExpr(
+        "parent_code", "stack(2, vector_code, false, parent_code, true) AS (vector_code, is_parent)"
+    ).distinct()
+    parent_value = "max(IF(is_parent, value, NULL)) OVER (PARTITION BY da_id, parent_code)"
+    return (
+        join_lookup(unit_values(_pulls_of(census, roles)), roles, ["vector_code"])
+        .repartition("da_id")
+        .selectExpr("*", f"{parent_value} AS parent_value")
+        .where("NOT is_parent AND parent_value IS NOT NULL")
+        .join(units, "da_id")
+    )
 
 
 def catchment_rates(census: DataFrame, catalog: DataFrame, weights: DataFrame) -> DataFrame:
@@ -107,6 +120,38 @@ def catchment_rates(census: DataFrame, catalog: DataFrame, weights: DataFrame) -
     )
 
 
+def equity_gaps(
+    census: DataFrame, catalog: DataFrame, weights: DataFrame, index: DataFrame
+) -> DataFrame:
+    """How each rate of a catchment differs between its least and most marginalized units.
+
+    ``mean_rank`` lines up the people of the parent total by quintile, from 0 to 1, and gives the
+    mean place of the cases: above 0.5 if they fall mostly on the marginalized.
+    """
+    units = weights.join(settled_quintiles(index), "da_id")
+    values = _with_parent_values(census, _counts(catalog), units).selectExpr(
+        "*", "value * weight AS cases", "parent_value * weight AS base"
+    )
+    gap = ("catchment", "dimension", "vector_code")
+    up_to_quintile = f"OVER (PARTITION BY {', '.join(gap)} ORDER BY quintile)"
+    return (
+        by_dimension(values, ["catchment", "vector_code", "cases", "base"])
+        .where("quintile IS NOT NULL")
+        .groupBy(*gap, "quintile")
+        .agg(F.expr("sum(cases) AS cases"), F.expr("sum(base) AS base"))
+        .selectExpr("*", f"sum(base) {up_to_quintile} - base / 2 AS place")
+        .groupBy(*gap)
+        .agg(
+            F.expr("max(try_divide(cases, base)) FILTER (WHERE quintile = 1) AS rate_q1"),
+            F.expr("max(try_divide(cases, base)) FILTER (WHERE quintile = 5) AS rate_q5"),
+            F.expr("try_divide(sum(cases * place), sum(cases) * sum(base)) AS mean_rank"),
+        )
+        .selectExpr(
+            *gap, "rate_q1", "rate_q5", "try_divide(rate_q5, rate_q1) AS rate_ratio", "mean_rank"
+        )
+    )
+
+
 def hierarchy_totals(census: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every count summed per region, per province and over all units."""
     regions = (

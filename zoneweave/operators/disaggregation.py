@@ -6,6 +6,7 @@ The result is linear in the shares. Anything that sums projections over units ca
 shares first and bring in the years last, and never builds the table of units by years.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,15 +17,6 @@ from zoneweave.operators.cleaning import PROJECTION_KEY
 from zoneweave.scaling.joins import join_lookup, with_group_total
 from zoneweave.scaling.staging import spread
 
-UNIT_PROJECTION_COLUMNS = (
-    *PROJECTION_KEY,
-    "regional_pop",
-    "region_short",
-    "da_id",
-    "share",
-    "projected_pop",
-)
-
 
 class RegionalProjection(NamedTuple):
     """The result of ``harmonize_projection``, with the table that ties its names to regions."""
@@ -86,17 +78,24 @@ def sum_shares(shares: DataFrame, *keys: str, weight: str = "1") -> DataFrame:
     )
 
 
-def disaggregate(projection: RegionalProjection, shares: DataFrame) -> DataFrame:
-    """One row per year and baseline row, neither rounded nor rescaled.
+def disaggregate(
+    projection: RegionalProjection,
+    shares: DataFrame,
+    strata: DataFrame | None = None,
+    unit_columns: Sequence[str] = ("da_id",),
+) -> DataFrame:
+    """One row per year and baseline row, with its ``unit_columns``, neither rounded nor rescaled.
 
     A regional figure that has no units appears once with a null unit, so nothing vanishes unseen.
+    Passing the ``strata`` that occur in ``shares`` saves a scan.
     """
-    strata = shares.select(*STRATUM).distinct()
+    strata = (shares if strata is None else strata).select(*STRATUM).distinct()
     without_units = projection.groups().join(strata, list(STRATUM), "anti")
+    regional_columns = [*PROJECTION_KEY, "regional_pop", "region_short"]
     return (
-        projection.apply_to(spread(shares.select("da_id", *STRATUM, "share")))
+        projection.apply_to(spread(shares.select(*unit_columns, *STRATUM, "share")))
         .unionByName(without_units, allowMissingColumns=True)
-        .select(*UNIT_PROJECTION_COLUMNS)
+        .select(*regional_columns, *unit_columns, "share", "projected_pop")
     )
 
 

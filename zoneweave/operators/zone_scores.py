@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from zoneweave.domain import QUINTILES
 from zoneweave.operators.units import by_dimension, finite_scores, unit_population
+from zoneweave.scaling.joins import join_lookup
 from zoneweave.scaling.ordering import scan_in_order, top_per_group
 from zoneweave.scaling.staging import stage
 
 # Means are ranked at this precision, so that the order of a floating-point sum cannot break a tie.
 _RANKING_DECIMALS = 9
+# The two-sided 5% point of the normal distribution.
+_SIGNIFICANT_Z = 1.96
 
 
-def zone_score_quintiles(
-    index: DataFrame, population: DataFrame, crosswalk: DataFrame
-) -> DataFrame:
-    """Each zone's population-weighted mean score, and its quintile among all zones."""
+def zone_mean_scores(index: DataFrame, population: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Per dimension and zone: the ``population`` that has a score, and its ``mean_score``."""
     scores = (
         by_dimension(finite_scores(index), ["da_id"], "score")
         .where("score IS NOT NULL")
@@ -23,7 +24,7 @@ def zone_score_quintiles(
         .agg(F.expr("count(*) AS index_rows"), F.expr("sum(score) AS score_sum"))
     )
     people = crosswalk.join(unit_population(population.where("pop > 0")), "da_id")
-    zones = (
+    return (
         scores.join(people, "da_id")
         .groupBy("dimension", "fsa")
         .agg(
@@ -32,6 +33,10 @@ def zone_score_quintiles(
         )
         .withColumn("ranked_score", F.round("mean_score", _RANKING_DECIMALS))
     )
+
+
+def zone_score_quintiles(zones: DataFrame) -> DataFrame:
+    """Each of ``zone_mean_scores`` with its quintile among all zones."""
     ranked = scan_in_order(stage(zones), ["dimension"], ["ranked_score", "fsa"], F.lit(1))
     return ranked.selectExpr(
         "dimension",
@@ -42,6 +47,43 @@ def zone_score_quintiles(
     )
 
 
+def hot_spots(zones: DataFrame, borders: DataFrame) -> DataFrame:
+    """Where high or low scores gather, by the Getis-Ord statistic of ``zone_mean_scores``.
+
+    A zone's surroundings are itself and the scored zones with which it shares a border of some
+    length. ``z_score`` sets their mean against that of as many zones drawn at random.
+    """
+    zones = stage(zones)
+    overall = zones.groupBy("dimension").agg(
+        F.expr("double(count(*)) AS all_zones"),
+        F.expr("avg(mean_score) AS overall_mean"),
+        F.expr("IF(min(ranked_score) < max(ranked_score), stddev_pop(mean_score), 0) AS spread"),
+    )
+    touching = (
+        borders.where("border_m > 0 AND fsa_a != fsa_b")
+        .selectExpr("stack(2, fsa_a, fsa_b, fsa_b, fsa_a) AS (centre, fsa)")
+        .distinct()
+    )
+    surroundings = (
+        touching.join(zones, "fsa")
+        .unionByName(zones.withColumn("centre", F.col("fsa")))
+        .groupBy("dimension", "centre")
+        .agg(
+            F.expr("max(mean_score) FILTER (WHERE fsa = centre) AS mean_score"),
+            F.expr("count(*) AS n_zones"),
+            F.expr("avg(mean_score) AS local_mean"),
+        )
+        .where("mean_score IS NOT NULL")
+        .withColumnRenamed("centre", "fsa")
+    )
+    error = "spread * sqrt(try_divide(all_zones - n_zones, n_zones * (all_zones - 1)))"
+    z = F.expr(f"try_divide(local_mean - overall_mean, {error})")
+    spot = F.when(z > _SIGNIFICANT_Z, "hot").when(z < -_SIGNIFICANT_Z, "cold").otherwise("none")
+    return join_lookup(surroundings, overall, ["dimension"]).select(
+        *surroundings.columns, z.alias("z_score"), spot.alias("spot")
+    )
+
+
 def priority_units(
     index: DataFrame,
     population: DataFrame,

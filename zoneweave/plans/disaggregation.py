@@ -1,17 +1,20 @@
 """The disaggregation job: regional projections for every unit, year, age band and sex."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from zoneweave.domain import SEXES, STRATUM
 from zoneweave.operators import cleaning
 from zoneweave.operators.disaggregation import (
     RegionalProjection,
     disaggregate,
     projection_rollup,
-    shares_of_baseline,
     shares_of_control,
 )
+from zoneweave.plans import ingest
+from zoneweave.scaling.staging import stage_together
 from zoneweave.sources.outputs import Output, OutputFolder
 from zoneweave.sources.tables import Tables
 
@@ -62,19 +65,56 @@ def run(
     if border_units:
         split = cleaning.split_border_units(prepared, border_units)
         prepared = split.withColumnRenamed("split_pop", "pop")
-    if denominator == "control":
-        shares = shares_of_control(prepared, tables.control_totals)
-    else:
-        shares = shares_of_baseline(prepared)
-    units = disaggregate(projection, shares)
+    control = tables.control_totals if denominator == "control" else None
+    return _publish(outputs, projection, prepared, control)
+
+
+def run_from_workbooks(
+    spark: SparkSession, input_dir: str, output_dir: str, files: DataFrame | None = None
+) -> DataFrame:
+    """As ``run``, but from delivered baseline workbooks: ``files``, or else ``source_files``.
+
+    Each row names the file and sheet row of its ``base_pop``, which is never rounded. Files that
+    cannot be used are listed under ``rejected/``.
+    """
+    tables = Tables(spark, input_dir)
+    projection, control = regional_projection(tables), tables.control_totals
+    delivered = ingest.run(tables.source_files if files is None else files, "baseline", output_dir)
+    prepared = cleaning.with_region(delivered.where(F.col("sex").isin(*SEXES)), projection.prefixes)
+    return _publish(
+        OutputFolder(spark, output_dir),
+        projection,
+        prepared.drop("region_name").withColumn("base_pop", F.col("pop")),
+        control,
+        unit_columns=("file_name", "row_no", "da_id", "base_pop"),
+    )
+
+
+def _publish(
+    outputs: OutputFolder,
+    projection: RegionalProjection,
+    prepared: DataFrame,
+    control: DataFrame | None,
+    unit_columns: Sequence[str] = ("da_id",),
+) -> DataFrame:
+    """Read the baseline once for the stratum totals behind both reports, and once to write."""
+    totals = [F.expr("count(*) AS n_rows"), F.expr("sum(pop) AS pop")]
+    strata, harmonized = stage_together(
+        prepared.groupBy(*STRATUM).agg(*totals), projection.harmonized
+    )
+    projection = projection._replace(harmonized=harmonized)
+    if control is None:
+        control = strata.withColumnRenamed("pop", "control_pop")
+    units = disaggregate(projection, shares_of_control(prepared, control), strata, unit_columns)
+    rollup = projection_rollup(projection, shares_of_control(strata, control))
     outputs.publish(
         {
             "unit_projection": Output(units),
-            "reports/region_rows": Output(cleaning.region_row_counts(prepared)),
-            "reports/projection_rollup": Output(projection_rollup(projection, shares)),
+            "reports/region_rows": Output(cleaning.region_row_counts(strata, "sum(n_rows)")),
+            "reports/projection_rollup": Output(rollup),
         }
     )
-    return units
+    return outputs.read("unit_projection", units.schema)
 
 
 def audit_cleaning(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

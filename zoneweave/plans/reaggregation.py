@@ -71,6 +71,14 @@ def run(
     return outputs.read("comparison", _COMPARISON_SCHEMA)
 
 
+def method_outputs(tallies: DataFrame) -> dict[str, Output]:
+    """Each method's distribution, as CSV with one part per dimension."""
+    return {
+        name: Output(method(tallies), partition_by=["dimension"])
+        for name, method in _METHODS.items()
+    }
+
+
 def _analyse(
     index: DataFrame, population: DataFrame, crosswalk: DataFrame, dimension: str
 ) -> dict[str, Output]:
@@ -85,10 +93,7 @@ def _analyse(
     return {
         "reports/input_profile": Output(profile),
         "comparison": Output(comparison.drop("dimension"), order_by=["fsa"]),
-        **{
-            name: Output(method(tallies), partition_by=["dimension"])
-            for name, method in _METHODS.items()
-        },
+        **method_outputs(tallies),
         **{name: Output(check(tallies)) for name, check in _ZONE_CHECKS.items()},
         **{name: Output(check(ledger)) for name, check in _MERGE_CHECKS.items()},
     }

@@ -11,6 +11,7 @@ from zoneweave.queries.fragments import (
     CROSSWALK,
     DOMINANT,
     LISTED,
+    SETTLED,
     STUDY_ZONES,
     UNIT_POP,
     band,
@@ -146,6 +147,35 @@ WHERE measure_kind = 'count' GROUP BY catchment, vector_code
 """
 
 
+def catchment_equity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each catchment's census rates differ from its least to its most marginalized units."""
+    tables = Tables(spark, data_dir)
+    weights = catchment_weights(build_crosswalk(tables.postal_codes), tables.catchment_zones)
+    return census_profiles.equity_gaps(
+        tables.census_values, tables.census_catalog, weights, tables.area_index
+    )
+
+
+CATCHMENT_EQUITY_GAPS_SQL = f"""
+WITH {_WITH_PARENTS}, {CROSSWALK}, {LISTED}, {SETTLED},
+fifths AS (
+    SELECT catchment, dimension, vector_code, quintile, sum(obs_value * weight) AS cases,
+           sum(parent_value * weight) AS base
+    FROM with_parents JOIN crosswalk USING (da_id) JOIN listed USING (fsa)
+    JOIN settled USING (da_id) WHERE measure_kind = 'count' GROUP BY ALL),
+ranked AS (
+    SELECT own.*, sum(other.base * (sign(own.quintile - other.quintile) + 1) / 2)
+                  / nullif(sum(other.base), 0) AS place
+    FROM fifths own JOIN fifths other USING (catchment, dimension, vector_code) GROUP BY ALL)
+SELECT catchment, dimension, vector_code,
+       max(cases / nullif(base, 0)) FILTER (quintile = 1) AS rate_q1,
+       max(cases / nullif(base, 0)) FILTER (quintile = 5) AS rate_q5,
+       rate_q5 / nullif(rate_q1, 0) AS rate_ratio,
+       sum(cases * place) / nullif(sum(cases), 0) AS mean_rank
+FROM ranked GROUP BY catchment, dimension, vector_code
+"""
+
+
 def census_hierarchy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every census count per region, per province and in all, as benchmarks for a catchment."""
     tables = Tables(spark, data_dir)

@@ -60,6 +60,11 @@ allocated AS (
     SELECT merged.*, fsa, weight, pop * weight AS allocated_population
     FROM merged JOIN crosswalk USING (da_id))"""
 
+SETTLED = f"""
+settled AS (
+    SELECT da_id, dimension, min(quintile) AS quintile FROM ({stacked("area_index")})
+    WHERE quintile BETWEEN 1 AND 5 GROUP BY ALL HAVING count(DISTINCT quintile) = 1)"""
+
 METHODS = f"""{MERGED},
 dominant_cells AS (
     SELECT dimension, dominant_fsa AS fsa, quintile, count(*) AS da_count,

@@ -82,6 +82,12 @@ def disaggregation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 DISAGGREGATION_JOB_SQL = DISAGGREGATE_PROJECTION_SQL
 
 
+def delivered_projection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit projections from the delivered baseline workbooks, fractions of people included."""
+    output_dir = scratch_folder(spark, "disaggregation")
+    return disaggregation_plan.run_from_workbooks(spark, data_dir, output_dir)
+
+
 def disaggregate_by_baseline_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit projections by shares of the summed units, so that they add up to their region."""
     tables = Tables(spark, data_dir)

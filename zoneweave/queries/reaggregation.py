@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zoneweave.domain import DIMENSIONS
 from zoneweave.operators import catchments, reaggregation, zone_scores
+from zoneweave.plans import postal_quintiles
 from zoneweave.plans import reaggregation as reaggregation_plan
 from zoneweave.plans.reaggregation import unit_inputs, zone_tallies
 from zoneweave.queries.fragments import (
@@ -11,6 +13,7 @@ from zoneweave.queries.fragments import (
     MERGED,
     METHODS,
     QUINTILE_COLUMNS,
+    SETTLED,
     UNIT_POP,
     stacked,
 )
@@ -142,7 +145,8 @@ JOIN (SELECT dimension, sum(people) AS overall_total FROM given GROUP BY ALL) US
 
 def zone_score_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A zone-level index: population-weighted mean scores, ranked into quintiles of zones."""
-    return zone_scores.zone_score_quintiles(*unit_inputs(Tables(spark, data_dir)))
+    means = zone_scores.zone_mean_scores(*unit_inputs(Tables(spark, data_dir)))
+    return zone_scores.zone_score_quintiles(means)
 
 
 ZONE_SCORE_QUINTILES_SQL = f"""
@@ -157,6 +161,61 @@ FROM zones
 """
 
 
+def zone_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where high or low marginalization gathers across bordering zones."""
+    tables = Tables(spark, data_dir)
+    means = zone_scores.zone_mean_scores(*unit_inputs(tables))
+    return zone_scores.hot_spots(means, tables.zone_borders)
+
+
+ZONE_HOT_SPOTS_SQL = f"""
+WITH scored AS ({ZONE_SCORE_QUINTILES_SQL}),
+overall AS (
+    SELECT dimension, count(*) AS n, avg(mean_score) AS m, stddev_pop(mean_score) AS s,
+           count(DISTINCT round(mean_score, 9)) > 1 AS varies
+    FROM scored GROUP BY ALL),
+near AS (
+    SELECT fsa_a AS centre, fsa_b AS fsa FROM zone_borders WHERE border_m > 0
+    UNION SELECT fsa_b, fsa_a FROM zone_borders WHERE border_m > 0
+    UNION SELECT fsa, fsa FROM scored),
+around AS (
+    SELECT dimension, centre AS fsa, count(*) AS n_zones, avg(mean_score) AS local_mean
+    FROM near JOIN scored USING (fsa) GROUP BY ALL)
+SELECT dimension, fsa, mean_score, n_zones, local_mean,
+       CASE WHEN varies AND n_zones < n
+            THEN (local_mean - m) / (s * sqrt((n - n_zones) / (n_zones * (n - 1)))) END AS z_score,
+       CASE WHEN z_score > 1.96 THEN 'hot' WHEN z_score < -1.96 THEN 'cold' ELSE 'none' END AS spot
+FROM scored JOIN around USING (dimension, fsa) JOIN overall USING (dimension)
+"""
+
+
+def postal_quintile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every postal code's four quintiles, from its unit or else from its zone, as published."""
+    return postal_quintiles.run(spark, data_dir, scratch_folder(spark, "postal-quintiles"))
+
+
+_GRADE_COLUMNS = ", ".join(
+    f"max(grade) FILTER (dimension = '{name}') AS {column}, "
+    f"coalesce(max(source) FILTER (dimension = '{name}'), 'none') AS {column}_source"
+    for column, name in DIMENSIONS.items()
+)
+POSTAL_QUINTILE_JOB_SQL = f"""
+WITH {METHODS}, {SETTLED},
+prevailing AS (
+    SELECT * FROM a3 WHERE quintile BETWEEN 1 AND 5 AND round(allocated_population, 6) > 0
+    QUALIFY row_number() OVER (
+        PARTITION BY dimension, fsa ORDER BY round(allocated_population, 6) DESC, quintile) = 1),
+grades AS (
+    FROM (SELECT postal_code, dimension, quintile AS grade, 'unit' AS source
+          FROM postal_codes JOIN settled USING (da_id)
+          UNION ALL SELECT postal_code, dimension, quintile, 'zone'
+          FROM postal_codes JOIN prevailing USING (fsa))
+    QUALIFY row_number() OVER (PARTITION BY postal_code, dimension ORDER BY source) = 1)
+SELECT postal_code, fsa, da_id, {_GRADE_COLUMNS}
+FROM postal_codes LEFT JOIN grades USING (postal_code) GROUP BY ALL
+"""
+
+
 def priority_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most materially deprived inhabited units of each zone."""
     return zone_scores.priority_units(*unit_inputs(Tables(spark, data_dir)))
