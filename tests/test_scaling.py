@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from zoneweave.scaling.joins import join_lookup, join_tiled
-from zoneweave.scaling.ordering import scan_in_order
+from zoneweave.scaling.ordering import number_in_order, scan_in_order
 from zoneweave.scaling.staging import Passes, run_together, scratch_folder, stage, stored
 from zoneweave.sources.tables import literal_table
 
@@ -117,3 +117,9 @@ class TestHugeTables:
     def test_a_hot_group_is_scanned_in_order_by_several_tasks(self, spark):
         placed = check_scan(spark).withColumn("task", F.spark_partition_id())
         assert len({row.task for row in placed.collect() if row.team == "hot"}) > 1
+
+    def test_rows_are_numbered_in_order_across_slices(self, spark):
+        rows = spark.range(500).selectExpr("id % 2 AS team", "-(id DIV 4) AS key")
+        expected = [(team, place // 2 - 124, place) for team in (0, 1) for place in range(250)]
+        numbered = number_in_order(rows, ["team"], ["key"])
+        assert rows_of(numbered, "team", "key", "place") == Counter(expected)

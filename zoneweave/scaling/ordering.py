@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zoneweave.scaling.joins import join_lookup
 from zoneweave.scaling.staging import stage
 
 # The most rows of one group that are sorted in a single task.
@@ -30,14 +31,23 @@ def scan_in_order(
     ``running_total`` sums ``amount`` up to and including the row, ``group_total`` sums the whole
     group, and ``next_key`` is the first order column of the following row.
 
-    If any group is large, the table is cut into sorted slices of even size. Each slice is walked
-    alone and then corrected by the slices before it, so a group may span any number of tasks. The
-    frame is read more than once: pass one that is stored or cheap to compute.
+    If any group is large, the work is left to ``scan_in_slices``. The frame is read more than once:
+    pass one that is stored or cheap to compute.
     """
-    frame = frame.withColumn("_amount", amount)
     if frame.groupBy(*group).count().where(F.col("count") > SINGLE_SORT_ROWS).isEmpty():
-        return _walk(frame, group, order, order[0]).drop("_amount")
+        return _walk(frame.withColumn("_amount", amount), group, order, order[0]).drop("_amount")
+    return scan_in_slices(frame, group, order, amount)
+
 
+def scan_in_slices(
+    frame: DataFrame, group: Sequence[str], order: Sequence[str], amount: Column
+) -> DataFrame:
+    """``scan_in_order`` for groups that should span many tasks.
+
+    The table is cut into sorted slices of even size. Each slice is walked alone and then corrected
+    by the slices before it.
+    """
+    frame = frame.withColumn("_amount", amount)
     # Slice bounds come from a sample, so the slices are stored before they are read twice.
     sliced = stage(
         frame.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
@@ -59,6 +69,26 @@ def scan_in_order(
     )
 
 
+def number_in_order(frame: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``place`` in its group, from 0, with a single shuffle however wide rows are.
+
+    Rows are numbered within sorted slices of even size, and then moved up by the rows that their
+    group has in earlier slices. Tied rows take consecutive places. Groups must not be null.
+    """
+    ordered = frame.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    marks = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    sliced, slice_key = stage(ordered.withColumns(marks)), [*group, "_slice"]
+    slices = sliced.groupBy(slice_key).agg(F.expr("count(*) _amount"), F.expr("min(_row) _first"))
+    shifts = _walk(slices, group, ["_slice"], "_slice").selectExpr(
+        *slice_key, "running_total - _amount - _first AS _shift"
+    )
+    return (
+        join_lookup(sliced, stage(shifts), slice_key)
+        .withColumn("place", F.expr("_row + _shift"))
+        .drop(*marks, "_shift")
+    )
+
+
 def _walk(frame: DataFrame, group: Sequence[str], order: Sequence[str], key: str) -> DataFrame:
     ordered = Window.partitionBy(*group).orderBy(*order)
     start, end = Window.unboundedPreceding, Window.unboundedFollowing
