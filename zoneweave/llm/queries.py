@@ -91,7 +91,7 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "documents").select(
             "doc_id",
             record_bytes().alias("size"),
-            F.expr("crc32(binary(text)) AS text_crc32"),
+            F.expr("crc32(binary(coalesce(text, ''))) AS text_crc32"),
             F.xxhash64("text").alias("key"),
         )
     )
