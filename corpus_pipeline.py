@@ -2,8 +2,12 @@
 
 Each stage takes the documents that the one before it kept. Its result is written to the shared
 scratch folder and read back, so a lost executor never costs more than part of one stage.
+
+    spark-submit corpus_pipeline.py CORPUS OUTPUTS
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zoneweave.llm.decontamination import drop_contaminated
@@ -13,6 +17,8 @@ from zoneweave.llm.queries import MIXTURE, SHARDS, read_table, toxicity_model
 from zoneweave.llm.sharding import shard_documents
 from zoneweave.llm.toxicity import drop_toxic
 from zoneweave.scaling.staging import Passes
+from zoneweave.session import build_session
+from zoneweave.sources.outputs import Output, OutputFolder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +62,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, apply_stage in STAGES:
             docs = passes.advance(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
+    parser.add_argument("corpus", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="folder that receives shards/, a subfolder per shard")
+    parser.add_argument("--master", help="Spark master, such as local[8]; omit under spark-submit")
+    args = parser.parse_args()
+    spark = build_session(args.master)
+    in_order = run(spark, args.corpus).sortWithinPartitions("shard", "slot")
+    OutputFolder(spark, args.output_dir).publish({"shards": Output(in_order, "parquet", ["shard"])})
+
+
+if __name__ == "__main__":
+    main()
