@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from tests.comparison import physical_plan
 from tests.llm.corpora import with_clashes
 from zoneweave.llm.chat_format import format_conversations, masked_texts, parse_turns
@@ -67,7 +69,14 @@ def test_nulls_ties_repeats_and_a_very_long_text(spark):
     }
 
 
-def test_formatting_takes_one_shuffle_and_no_python(spark):
+def test_an_endless_conversation_is_cut_into_parts_whatever_its_turn_numbers(spark):
+    rows = [(None, 0, "user", "again")] * 250 + [(1, n * 10**9, "user", "sparse") for n in range(3)]
+    parts = formatted(spark, rows, turns_per_part=100)
+    sizes = parts.select("conv_id", "part", F.size(parse_turns("formatted"))).collect()
+    assert set(sizes) == {(None, 0, 100), (None, 1, 100), (None, 2, 50), (1, 0, 3)}
+
+
+def test_texts_are_shuffled_once_and_never_reach_python(spark):
     plan = physical_plan(formatted(spark, [(1, 0, "user", "a"), (2, 0, "user", "b")]))
     assert plan.count("Exchange") == 1 and not re.search("Python|Pandas|Arrow", plan)
     assert formatted(spark, []).isEmpty()

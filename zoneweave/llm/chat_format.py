@@ -15,6 +15,10 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zoneweave.scaling.joins import join_lookup
+from zoneweave.scaling.ordering import number_in_order
+from zoneweave.scaling.staging import stage
+
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 # Stands for a line break within a role, since a real one ends the role.
 _BREAK = "<|im_break|>"
@@ -29,18 +33,16 @@ def format_conversations(
     """Per conversation: ``conv_id``, ``part``, the ``formatted`` text and its ``loss_spans``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns play no part. The
-    spans cover the texts of ``trained_role``, in code points from 0. Turn numbers from
-    ``turns_per_part`` on go into further parts, so an endless conversation never fills one task.
+    spans cover the texts of ``trained_role``, in code points from 0. A conversation of more than
+    ``turns_per_part`` turns goes on in parts 1, 2 and so on, so that it never fills one task.
 
     A null role or text is empty, and rows with a null ``conv_id`` are one conversation. Null turn
-    numbers come last, in the last possible part. Rows with the same number go by role and then by
-    text, and repeated rows are repeated. No text is shortened, and no rows give no rows.
+    numbers come last. Rows with the same number go by role and then by text, and repeated rows are
+    repeated. No text is shortened, and no rows give no rows.
     """
-    number = F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1))
-    turn = F.struct(number, F.expr("nvl(role, '') AS role"), F.expr("nvl(text, '') AS text"))
-    part = F.call_function("div", number, F.lit(turns_per_part))
+    turn = "struct(turn IS NULL, turn, nvl(role, '') AS role, nvl(text, '') AS text) AS turn"
     return (
-        turns.select("conv_id", part.alias("part"), turn.alias("turn"))
+        _with_part(turns.selectExpr("conv_id", turn), turns_per_part)
         .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
         .withColumn("blocks", _merge_adjacent(F.col("turns")))
@@ -75,6 +77,21 @@ def masked_texts(formatted: Column | str, loss_spans: Column | str) -> Column:
     )
 
 
+def _with_part(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Number the parts. Only the turns of conversations that have several need a global sort."""
+    # Wrapped in a struct, a null id joins like any other.
+    turns = turns.withColumn("chat", F.struct("conv_id"))
+    long = stage(turns.groupBy("chat").count().where(F.col("count") > turns_per_part).drop("count"))
+    if long.isEmpty():
+        return turns.withColumn("part", F.lit(0))
+    numbered = number_in_order(join_lookup(turns, long, ["chat"], "semi"), ["chat"], ["turn"])
+    return (
+        join_lookup(turns, long, ["chat"], "anti")
+        .selectExpr("conv_id", "turn", "0 AS part")
+        .union(numbered.selectExpr("conv_id", "turn", f"int(place DIV {turns_per_part})"))
+    )
+
+
 def _escape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*+)\|", r"<\\$1|")
 
