@@ -150,3 +150,16 @@ class TestQuintileImputation:
             pulls, table("census_catalog", []), table("area_index", [])
         )
         assert rows_of(predictions, "fold", "predicted_quintile") == {("missing", 3): 4}
+
+    def test_a_catalog_of_thousands_of_variables_is_used_whole(self, table):
+        catalog = [(f"v_{n:04d}", None, "count") for n in range(4200)]
+        quintiles = {f"u{n}": 1 + n % 7 % 5 for n in range(40)}
+        pulled = datetime(2023, 1, 1)
+        pulls = [(u, "CA21", "DA", "v_4199", np.sinh(q), pulled) for u, q in quintiles.items()]
+        predictions = imputation.impute_quintiles(
+            table("census_values", pulls),
+            table("census_catalog", catalog),
+            table("area_index", quintiles.items()),
+        )
+        held_out = rows_of(predictions.where("fold = 'test'"), "da_id", "predicted_quintile")
+        assert held_out == Counter(item for item in quintiles.items() if item[0][-1] in "05")

@@ -5,7 +5,7 @@ from statistics import median
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from zoneweave.domain import DIMENSIONS, QUINTILES
@@ -100,21 +100,26 @@ def imputation_error(predictions: DataFrame) -> DataFrame:
 
 
 def _features(census: DataFrame, variables: list[Row]) -> DataFrame:
-    """One row per unit: shares of parent totals and other values, on scales that tame skew."""
-    column = {row.vector_code: f"value_{number}" for number, row in enumerate(variables)}
-    features = ", ".join(
-        f"sqrt(abs(try_divide({column[row.vector_code]}, {column[row.parent_code]})))"
-        if row.parent_code in column
-        else f"asinh({column[row.vector_code]})"
-        for row in variables
-    )
+    """One row per unit: shares of parent totals and other values, on scales that tame skew.
+
+    Variables are places in an array rather than columns, so the plan is the same for any number.
+    """
+    places = {row.vector_code: place for place, row in enumerate(variables)}
+    codes = F.lit(list(places)).cast("array<string>")
+    parents = F.lit([places.get(row.parent_code, -1) for row in variables]).cast("array<int>")
+    # The keys of the first map come first and keep their order. Other codes are cut off after them.
+    by_code = F.map_zip_with(F.map_from_arrays(codes, codes), "cells", lambda _, __, value: value)
+
+    def feature(value: Column, place: Column) -> Column:
+        share = F.try_divide(value, F.get("values", parents[place]))
+        return F.when(parents[place] >= 0, F.sqrt(F.abs(share))).otherwise(F.asinh(value))
+
     return (
         current_cells(census)
-        .groupBy("geo_id")
-        .pivot("vector_code", list(column))
-        .agg(F.max("obs_value"))
-        .toDF("da_id", *column.values())
-        .selectExpr("da_id", f"CAST(array({features}) AS ARRAY<DOUBLE>) AS features")
+        .groupBy(F.col("geo_id").alias("da_id"))
+        .agg(F.expr("map_from_entries(collect_list(struct(vector_code, obs_value))) AS cells"))
+        .withColumn("values", F.slice(F.map_values(by_code), 1, len(places)))
+        .select("da_id", F.transform("values", feature).alias("features"))
     )
 
 
