@@ -102,6 +102,15 @@ class TestPlanningRun:
         counts = dict(planning.run(spark, inputs, folder).collect())
         assert counts == dict.fromkeys(planning.RESULTS, 0) | {"crosswalk": 1}
 
+    def test_an_edit_of_the_same_length_to_one_part_is_noticed(self, spark, tmp_path):
+        inputs = write_tables(tmp_path / "inputs")
+        (tmp_path / "inputs/postal_codes.parquet").unlink()
+        (tmp_path / "inputs/postal_codes.csv").mkdir()
+        for zone in "AB":
+            (tmp_path / "inputs/postal_codes.csv/part.csv").write_text(f"da_id,fsa\n1,{zone}\n")
+            planning.run(spark, inputs, tmp_path / "outputs")
+            assert [row["fsa"] for row in csv_records(tmp_path / "outputs/crosswalk")] == [zone]
+
 
 @pytest.mark.parametrize(
     ("job", "table_name", "column"),

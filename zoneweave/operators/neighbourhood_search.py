@@ -1,10 +1,10 @@
-"""Local search for neighbourhoods, in rounds that each run on all zones at once.
+"""Local search for neighbourhoods, in passes that each run on all zones at once.
 
 It lowers a cost: the sum over neighbourhoods of (load - 1) squared, where a load of 1 is the ideal
 population, plus a *bridge's* strength for each neighbourhood beyond the first that it reaches into.
 A bridge stands for units that lie in the same zones, and it connects all of those zones.
 
-Every zone starts alone. In a round, each neighbourhood picks the best step that involves it: a
+Every zone starts alone. In a pass, each neighbourhood picks the best step that involves it: a
 merger with a neighbour, or the move of one zone across their border. A step is taken if both of its
 neighbourhoods pick it, so steps never interfere, and the best of all is always taken. The search
 ends when no step helps.
@@ -32,7 +32,7 @@ def search_neighbourhoods(zones: DataFrame, bridges: DataFrame) -> DataFrame:
     """Each ``zone`` with the ``home`` that it shares with the rest of its neighbourhood.
 
     ``zones`` has an integer ``zone`` and its ``load``. ``bridges`` has a row per ``bridge`` and
-    ``zone``, with the bridge's ``strength``, and is read in every round.
+    ``zone``, with the bridge's ``strength``, and is read in every pass.
     """
     state = zones.selectExpr(
         "zone", "load", "zone AS home", "load AS home_load", "0 AS degree", "0L AS link"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from zoneweave.operators.catchments import distinct_zones
 from zoneweave.scaling.components import connect
 from zoneweave.scaling.joins import join_lookup
-from zoneweave.scaling.staging import stage
+from zoneweave.scaling.staging import Passes, stage
 
 # Rows without a unit link nothing, so each is a group of its own.
 _WITHIN_UNIT = "OVER (PARTITION BY da_id, IF(da_id IS NULL, fsa, NULL))"
@@ -51,20 +51,24 @@ def catchment_rings(pairs: DataFrame, catchment_zones: DataFrame, rings: int = 3
         .join(bridges.select("fsa").distinct(), "fsa", "semi")
         .selectExpr("catchment", "fsa", "0 AS hops")
     )
-    for hops in range(rings):
-        reached = stage(reached)
-        frontier = reached.where(F.col("hops") == hops)
-        crossed = join_lookup(bridges, frontier, ["fsa"]).select("catchment", "bridge").distinct()
-        reached = (
-            join_lookup(crossed, bridges, ["bridge"])
-            .select("catchment", "fsa", F.lit(hops + 1).alias("hops"))
-            .unionByName(reached)
-            .groupBy("catchment", "fsa")
-            .agg(F.expr("min(hops) AS hops"))
-        )
+    with Passes() as passes:
+        for hops in range(rings):
+            reached = _one_hop_further(passes.advance(reached), bridges, hops)
     return reached
 
 
+def _one_hop_further(reached: DataFrame, bridges: DataFrame, hops: int) -> DataFrame:
+    frontier = reached.where(F.col("hops") == hops)
+    crossed = join_lookup(bridges, frontier, ["fsa"]).select("catchment", "bridge").distinct()
+    return (
+        join_lookup(crossed, bridges, ["bridge"])
+        .select("catchment", "fsa", F.lit(hops + 1).alias("hops"))
+        .unionByName(reached)
+        .groupBy("catchment", "fsa")
+        .agg(F.expr("min(hops) AS hops"))
+    )
+
+
 def _bridges(pairs: DataFrame) -> DataFrame:
     """Each unit's zones. All the units of the same one or two zones count as a single bridge."""
     return (

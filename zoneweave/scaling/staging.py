@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
 from functools import lru_cache, partial
+from pathlib import Path
 from typing import Self, TypeVar
 
 from py4j.java_gateway import JavaObject
@@ -46,7 +47,10 @@ def _scratch_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="zoneweave-"))
+    local = Location(spark, Path(tempfile.gettempdir()).as_uri())
+    folder = local.new_folder(f"zoneweave-{uuid.uuid4().hex}")
+    folder.remove_at_exit()
+    context.setCheckpointDir(str(folder))
     return context.getCheckpointDir()
 
 

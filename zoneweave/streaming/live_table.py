@@ -27,7 +27,10 @@ class Flow:
     def absorb(self, changed: DataFrame, batch_id: int) -> None:
         # Staging runs the batch exactly once, which even a replay must do to commit its state.
         with Passes() as scratch:
-            self.table.upsert(self.finish(scratch.advance(changed)), batch_id)
+            files = scratch.advance(changed).inputFiles()
+            # A stream's own session has no adaptive execution, so the table's session takes over.
+            rows = self.table.spark.read.schema(changed.schema).parquet(*files)
+            self.table.upsert(self.finish(rows), batch_id)
             scratch.clear()
 
     def start(self, every: str | None = None) -> StreamingQuery:
