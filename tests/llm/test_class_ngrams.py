@@ -1,17 +1,18 @@
 import math
 import random
 from collections import Counter
-from functools import cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import WITHOUT_WORDS, documents, plain_words, words
 from zoneweave.llm import class_ngrams, queries
 from zoneweave.llm.class_ngrams import score_texts, train_class_bigrams
 from zoneweave.llm.exchange import exchange_classes
+from zoneweave.llm.word_classes import cluster_words
 
 END = None
 
@@ -63,17 +64,37 @@ def test_scores_follow_the_definition_wherever_counts_are_looked_up(spark, monke
     training = [*texts, *WITHOUT_WORDS, texts[5]]
     scored = [*training, "never\vseen\u00a0before", " ".join(rng.choices(vocabulary, k=200_000))]
     model = train_class_bigrams(documents(spark, enumerate(training)), 4, 10, ending_pools=7)
+    classes = {END: 0} | dict(model.vocabulary.select("word", "word_class").collect())
 
     def class_of(token):
-        return 0 if token is END else model.classes[model.symbols.of(pa.array([token]))[0]]
+        if token in classes:
+            return classes[token]
+        return model.lexicon.symbol_classes[model.lexicon.symbols.of(pa.array([token]))[0]]
 
-    expected = brute_force_scorer([[*plain_words(t), END] for t in training], cache(class_of), 4)
+    expected = brute_force_scorer([[*plain_words(t), END] for t in training], class_of, 4)
     found = score_texts(documents(spark, [(None, text) for text in scored]), model).collect()
     np.testing.assert_allclose(
         sorted(row[1:5] for row in found), sorted(expected([*plain_words(t), END]) for t in scored)
     )
 
 
+def test_words_leave_the_class_of_their_ending_for_that_of_their_use(spark):
+    rng = random.Random(0)
+    nouns, verbs = ([stem + ending for stem in words(rng, 40)] for ending in ("ion", "ate"))
+    nouns, verbs = [*nouns, "senate"], [*verbs, "mention"]
+    texts = [f"the {rng.choice(nouns)} will {rng.choice(verbs)}" for _ in range(1500)]
+    docs = documents(spark, enumerate(texts))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
+    try:
+        vocabulary = cluster_words(docs.select("text"), 4, 2, 1000, least_count=10).vocabulary
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert dict(vocabulary.select("word", "n").collect()) == Counter(" ".join(texts).split())
+    found = vocabulary.groupBy("word_class").agg(F.collect_set("word")).collect()
+    expected = [["the"], ["will"], nouns, verbs]
+    assert {frozenset(members) for _, members in found} == set(map(frozenset, expected))
+
+
 def test_a_model_of_no_texts_knows_no_token(spark):
     model = train_class_bigrams(documents(spark, []))
     row = score_texts(documents(spark, [(1, "two words")]), model).first()

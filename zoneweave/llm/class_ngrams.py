@@ -2,17 +2,13 @@
 
     P(word | previous word) = P(class of word | class of previous word) * P(word | its class)
 
-Tokens are the words of a text with A-Z lower-cased, followed by one end. Classes come from exchange
-clustering of *symbols*: each frequent word is a symbol of its own, and every other word, seen in
-training or not, shares a symbol with the words that end like it. So every token of the corpus
-informs the classes, while the table that is clustered has a fixed size. Emissions use each word's
-own count, from a vocabulary that stays distributed.
+Tokens are the words of a text with A-Z lower-cased, followed by one end. The vocabulary stays
+distributed. Its most frequent words travel with the tasks, which settle most tokens on the spot,
+and the *other* words are looked up by a join. Where a word is looked up changes no result.
 """
 
 import math
-import string
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,48 +18,67 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneweave.llm.exchange import class_bigrams, exchange_classes
-from zoneweave.llm.text import Words, in_slices, offsets_of, split_words, string_hashes
-from zoneweave.scaling.staging import stage
+from zoneweave.llm.text import Words, offsets_of
+from zoneweave.llm.word_classes import Symbols, cluster_words, most_frequent, tokenized, with_ends
+from zoneweave.scaling.staging import Passes, stage
 
-# The most frequent words, up to this many, travel with the tasks. The rest are looked up by a join.
+# The most words that travel with the tasks.
 SHIPPED_WORDS = 1 << 18
-_LONGEST_SHIPPED_BYTES = 48
-# Larger slices repeat more of their words, which leaves fewer counts to shuffle.
-_SLICE_BYTES = 8 << 20
-_ENDING_BYTES = 3
 
+# The class, within a task, of a word that has yet to be looked up.
+_PENDING = -1
+_OTHERS = "others array<struct<word string, guess smallint, before smallint, after smallint>>"
 
-class Symbols(NamedTuple):
-    """Symbol 0 is the end of a text. Then come the pools of endings, and the frequent words."""
 
-    frequent_words: pa.StringArray
-    n_pools: int
+class _Reading(NamedTuple):
+    """What a task can tell of the tokens of some texts.
+
+    A *step* is the number of a pair of classes. The step into a token is -1 if that token or the
+    one before it is among the ``others``, and the count of such a token is 0.
+    """
+
+    steps: np.ndarray
+    counts: np.ndarray
+    others: pa.ListArray
 
-    def size(self) -> int:
-        return 1 + self.n_pools + len(self.frequent_words)
 
-    def of(self, words: pa.StringArray) -> np.ndarray:
-        rank = pc.index_in(words, self.frequent_words).fill_null(-1).to_numpy()
-        return 1 + np.where(rank < 0, _ending_pools(words, self.n_pools), self.n_pools + rank)
+class _Lexicon(NamedTuple):
+    """The part of a model that travels with the tasks."""
 
-    def sequence(self, words: Words) -> np.ndarray:
-        """The symbols of several texts, with an end after each and one before the first."""
-        return np.insert(self.of(words.vocabulary)[words.codes], words.offsets, 0)
+    shipped: pa.Table
+    symbols: Symbols
+    symbol_classes: np.ndarray
+    n_classes: int
+
+    def read(self, words: Words, n_texts: int = 0) -> _Reading:
+        known = self.shipped.take(pc.index_in(words.vocabulary, self.shipped["word"]))
+        classes = with_ends(words, known["word_class"].fill_null(_PENDING).to_numpy())
+        counts = with_ends(words, known["n"].fill_null(0).to_numpy(), n_texts)[1:]
+        is_pending = classes == _PENDING
+        steps = classes[:-1].astype(np.int32) * self.n_classes + classes[1:]
+        steps[is_pending[:-1] | is_pending[1:]] = -1
+
+        places = np.flatnonzero(is_pending)
+        others = words.vocabulary.take(with_ends(words, np.arange(len(known)))[places])
+        guesses = self.symbol_classes[self.symbols.of(others)]
+        located = pa.StructArray.from_arrays(
+            [others, guesses, classes[places - 1], classes[places + 1]],
+            ["word", "guess", "before", "after"],
+        )
+        offsets = np.searchsorted(places, offsets_of(words.lengths() + 1)).astype(np.int32)
+        return _Reading(steps, counts, pa.ListArray.from_arrays(offsets, located))
 
 
 @dataclass(frozen=True)
 class ClassBigramModel:
-    """``vocabulary`` has a ``word`` and its count ``n``; ``shipped`` is the head of it.
+    """``vocabulary`` has each seen ``word`` with its count ``n`` and its ``word_class``.
 
     ``log_steps[c, d]`` is log10 of P(d | c) over the smoothed count of class d, so that adding
     log10 of a word's smoothed count gives the word's log10 probability.
     """
 
     vocabulary: DataFrame
-    shipped: pa.Table
-    symbols: Symbols
-    classes: np.ndarray
+    lexicon: _Lexicon
     log_steps: np.ndarray
     n_texts: int
     n_tokens: int
@@ -76,36 +91,24 @@ def train_class_bigrams(
     n_classes: int = 32,
     frequent_words: int = 1024,
     ending_pools: int = 1024,
+    least_count: int = 5,
     smoothing: float = 0.1,
 ) -> ClassBigramModel:
-    """Count every token and bigram of ``text``, and cluster.
+    """Cluster the words of ``text`` as ``cluster_words`` does, and count every class bigram.
 
     The end is a class by itself. Each other class emits its words, and one unseen word, with
     ``smoothing`` added to their counts. A null or blank text is a lone end, and repeated rows count
     each time. No rows give a model in which every word is unseen.
     """
     texts = docs.select("text")
-    vocabulary = stage(_count_words(texts, ending_pools))
-    shipped = _most_frequent(vocabulary, max(SHIPPED_WORDS, frequent_words))
-    symbols = Symbols(shipped["word"][:frequent_words].combine_chunks(), ending_pools)
-    bigrams = _count_bigrams(texts, symbols)
-    classes = exchange_classes(bigrams, n_classes)
-
-    types = np.zeros(symbols.size())
-    for pool, words in vocabulary.groupBy("pool").count().collect():
-        types[1 + pool] = words
-    np.subtract.at(types, 1 + _ending_pools(symbols.frequent_words, ending_pools), 1)
-    types[1 + ending_pools :] = 1
-
-    pairs = class_bigrams(bigrams, classes, n_classes + 1)
-    tokens = pairs.sum(axis=0)
-    emitted = tokens + smoothing * (np.bincount(classes, types, len(pairs)) + 1)
+    vocabulary, *seed = cluster_words(texts, n_classes, frequent_words, ending_pools, least_count)
+    lexicon = _Lexicon(most_frequent(vocabulary, SHIPPED_WORDS), *seed, n_classes + 1)
+    pairs = _count_steps(texts, lexicon, vocabulary).reshape(n_classes + 1, -1)
+    tokens, types = pairs.sum(axis=0), _histogram(vocabulary, "word_class", "1", n_classes + 1)
     return ClassBigramModel(
-        vocabulary=vocabulary.select("word", "n"),
-        shipped=shipped,
-        symbols=symbols,
-        classes=classes,
-        log_steps=np.log10(_witten_bell(pairs) / emitted),
+        vocabulary=vocabulary,
+        lexicon=lexicon,
+        log_steps=np.log10(_witten_bell(pairs) / (tokens + smoothing * (types + 1))),
         n_texts=int(tokens[0]),
         n_tokens=int(tokens.sum()),
         n_types=int(types.sum()) + int(tokens[0] > 0),
@@ -121,100 +124,79 @@ def score_texts(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
     text is a lone end. Rows are scored one by one, whether or not their ids are null or repeat;
     other columns play no part, and no rows give no rows.
     """
-    smoothing = model.smoothing
-    partial = _score_within_tasks(docs, model)
-    partial = stage(partial.withColumn("row", F.monotonically_increasing_id()))
-    # So far these words have been scored as unseen.
-    corrections = (
-        partial.select("row", F.explode("other_words").alias("word"))
-        .join(model.vocabulary, "word")
+    partial = _numbered(_score_within_tasks(docs, model))
+    log_steps = F.lit(model.log_steps.ravel().tolist())
+    step_logs = (F.coalesce(F.get(log_steps, step), F.lit(0.0)) for step in ("step_in", "step_out"))
+    rest = (
+        _look_up_others(partial, model.vocabulary, model.lexicon.n_classes)
         .groupBy("row")
-        .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") / smoothing + 1)).alias("gain"))
+        .agg(
+            F.count("n").alias("more_known"),
+            # Tasks have scored these words as unseen.
+            F.sum(F.log10(F.col("n") / model.smoothing + 1)).alias("more_counts"),
+            F.sum(sum(step_logs)).alias("more_steps"),
+        )
     )
-    log_counts = F.expr("log_counts + coalesce(gain, 0)")
-    log_total = math.log10(model.n_tokens + smoothing * (model.n_types + 1))
+    log_counts = F.expr("log_counts + coalesce(more_counts, 0)")
+    log_total = math.log10(model.n_tokens + model.smoothing * (model.n_types + 1))
     return (
-        partial.join(corrections, "row", "left")
+        partial.join(rest, "row", "left")
         .select(
             "doc_id",
             "n_tokens",
-            F.expr("n_known + coalesce(found, 0) AS n_known"),
+            F.expr("n_known + coalesce(more_known, 0) AS n_known"),
             (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            (log_counts + F.col("log_steps")).alias("score"),
+            (log_counts + F.expr("log_steps + coalesce(more_steps, 0)")).alias("score"),
         )
         .withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
     )
 
 
-def _ending_pools(words: pa.StringArray, n_pools: int) -> np.ndarray:
-    stripped = pc.ascii_rtrim(words, string.punctuation).cast(pa.binary())
-    endings = pc.binary_slice(stripped, -_ENDING_BYTES).dictionary_encode()
-    pools = (string_hashes(endings.dictionary) % np.uint64(n_pools)).astype(np.int32)
-    return pools[endings.indices.to_numpy()]
+def _numbered(rows: DataFrame) -> DataFrame:
+    return stage(rows.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
-    for batch in batches:
-        for rows in in_slices(batch["text"], _SLICE_BYTES):
-            yield batch[rows], split_words(pc.ascii_lower(batch["text"][rows]))
+def _look_up_others(partial: DataFrame, vocabulary: DataFrame, n_classes: int) -> DataFrame:
+    """Each other word's ``n``, ``step_in``, and ``step_out`` unless another such word follows."""
+    previous = "lag(own) OVER (PARTITION BY row ORDER BY place)"
+    return (
+        partial.selectExpr("row", "posexplode(others) AS (place, other)")
+        .select("row", "place", "other.*")
+        .join(vocabulary, "word", "left")
+        .selectExpr("row", "place", "before", "after", "n", "coalesce(word_class, guess) AS own")
+        .selectExpr(
+            "row",
+            "n",
+            f"IF(before = {_PENDING}, {previous}, before) * {n_classes} + own AS step_in",
+            f"own * {n_classes} + nullif(after, {_PENDING}) AS step_out",
+        )
+    )
 
 
-def _count_words(texts: DataFrame, n_pools: int) -> DataFrame:
+def _count_steps(texts: DataFrame, lexicon: _Lexicon, vocabulary: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, (distinct, codes, _) in _tokenized(batches):
-            pools = _ending_pools(distinct, n_pools)
-            yield pa.record_batch({"word": distinct, "pool": pools, "n": np.bincount(codes)})
-
-    counts = texts.mapInArrow(count, "word string, pool int, n bigint")
-    return counts.groupBy("word", "pool").agg(F.expr("sum(n) AS n"))
-
-
-def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """The head of the vocabulary. Finding its least count first spares a sort of the long tail."""
-    short = vocabulary.where(F.octet_length("word") <= _LONGEST_SHIPPED_BYTES).select("word", "n")
-    magnitude = F.floor(F.log2("n"))
-    least = reached = 0
-    for least, words in sorted(short.groupBy(magnitude).count().collect(), reverse=True):
-        reached += words
-        if reached >= limit:
-            break
-    head = short.where(magnitude >= least)
-    return head.orderBy(F.desc("n"), "word").limit(limit).toArrow().combine_chunks()
-
-
-def _count_bigrams(texts: DataFrame, symbols: Symbols) -> np.ndarray:
-    """The square table of symbol bigrams, summed within tasks and then row by row across them."""
-    size = symbols.size()
-    schema = "symbol int, followers array<int>, counts array<bigint>"
+        for _, words in tokenized(batches):
+            steps, _, others = lexicon.read(words)
+            # The first text of a slice carries the counts of all.
+            counts = [None] * len(others)
+            counts[0] = np.bincount(steps[steps >= 0])
+            yield pa.record_batch({"counts": counts, "others": others})
+
+    with Passes() as scratch:
+        partial = _numbered(texts.mapInArrow(count, f"counts array<bigint>, {_OTHERS}"))
+        looked_up = _look_up_others(partial, vocabulary, lexicon.n_classes)
+        steps = partial.selectExpr("posexplode(counts) AS (step, n)").union(
+            looked_up.selectExpr("explode(array(step_in, step_out))", "1")
+        )
+        counts = _histogram(steps.dropna(), "step", "n", lexicon.n_classes**2)
+        scratch.clear()
+    return counts
 
-    def row(symbol: int, counts: np.ndarray) -> dict:
-        followers = np.flatnonzero(counts).astype(np.int32)
-        return {"symbol": np.int32(symbol), "followers": followers, "counts": counts[followers]}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((size, size), np.int64)
-        for _, words in _tokenized(batches):
-            sequence = symbols.sequence(words).astype(np.int64)
-            np.add.at(table.ravel(), sequence[:-1] * size + sequence[1:], 1)
-        if rows := [row(symbol, table[symbol]) for symbol in np.flatnonzero(table.any(axis=1))]:
-            yield pa.RecordBatch.from_pylist(rows)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if rows := [row(*total) for total in _summed_rows(batches, size).items()]:
-            yield pa.RecordBatch.from_pylist(rows)
-
-    rows = texts.mapInArrow(count, schema).repartition("symbol").mapInArrow(add_up, schema)
-    bigrams = np.zeros((size, size))
-    for symbol, counts in _summed_rows(rows.toArrow().to_batches(), size).items():
-        bigrams[symbol] = counts
-    return bigrams
-
-
-def _summed_rows(batches: Iterable[pa.RecordBatch], size: int) -> dict[int, np.ndarray]:
-    totals = defaultdict(lambda: np.zeros(size, np.int64))
-    for batch in batches:
-        for symbol, followers, counts in zip(*batch.columns):
-            totals[symbol.as_py()][followers.values.to_numpy()] += counts.values.to_numpy()
+def _histogram(rows: DataFrame, number: str, amount: str, size: int) -> np.ndarray:
+    totals = np.zeros(size, np.int64)
+    for place, total in rows.groupBy(number).agg(F.expr(f"sum({amount})")).collect():
+        totals[place] = total
     return totals
 
 
@@ -226,35 +208,25 @@ def _witten_bell(pairs: np.ndarray) -> np.ndarray:
 
 
 def _score_within_tasks(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
-    """All of each text's score but the counts of its ``other_words``, which were not shipped."""
-    symbols, classes, log_steps = model.symbols, model.classes, model.log_steps
-    n_texts, smoothing = model.n_texts, model.smoothing
-    shipped_words = model.shipped["word"].combine_chunks()
-    shipped_counts = np.append(model.shipped["n"].to_numpy(), 0)
+    """All of each text's score that does not depend on its ``others``."""
+    lexicon, n_texts, smoothing = model.lexicon, model.n_texts, model.smoothing
+    log_steps = np.append(model.log_steps, 0.0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, words in _tokenized(batches):
-            ranks = pc.index_in(words.vocabulary, shipped_words).fill_null(-1).to_numpy()
-            log_counts = np.log10(shipped_counts[ranks] + smoothing)[words.codes]
-            log_counts = np.insert(log_counts, words.offsets[1:], math.log10(n_texts + smoothing))
-            sequence = classes[symbols.sequence(words)]
+        for batch, words in tokenized(batches):
+            steps, counts, others = lexicon.read(words, n_texts)
             starts = offsets_of(words.lengths() + 1)[:-1]
-            is_other = (ranks < 0)[words.codes]
-            other_offsets = offsets_of(is_other)[words.offsets].astype(np.int32)
-            other_words = words.vocabulary.take(words.codes[is_other])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_tokens": words.lengths() + 1,
-                    "n_known": words.lengths() - np.diff(other_offsets) + (n_texts > 0),
-                    "log_counts": np.add.reduceat(log_counts, starts),
-                    "log_steps": np.add.reduceat(log_steps[sequence[:-1], sequence[1:]], starts),
-                    "other_words": pa.ListArray.from_arrays(other_offsets, other_words),
+                    "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
+                    "log_counts": np.add.reduceat(np.log10(counts + smoothing), starts),
+                    "log_steps": np.add.reduceat(log_steps[steps], starts),
+                    "others": others,
                 }
             )
 
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(
-        score,
-        "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_steps double, "
-        "other_words array<string>",
-    )
+    schema = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_steps double"
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+    return texts.mapInArrow(score, f"{schema}, {_OTHERS}")

@@ -49,6 +49,15 @@ def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, size: int) -> np.nda
     return membership.T @ bigrams @ membership
 
 
+def neighbour_gains(pairs: np.ndarray) -> np.ndarray:
+    """What a word gains in each class, per neighbour of each class before it and then after it.
+
+    This is the exchange criterion for a word that is a small part of any class.
+    """
+    log_sizes = np.log(pairs.sum(axis=0) + len(pairs))
+    return np.log(np.concatenate([pairs, pairs.T]) + 1) - log_sizes
+
+
 def _add_symbol(
     pairs: np.ndarray, home: int, before: np.ndarray, after: np.ndarray, repeats: float
 ) -> None:
