@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneweave.llm.columns import unused_name
-from zoneweave.scaling.ordering import scan_in_order
+from zoneweave.scaling.ordering import number_in_order
 from zoneweave.scaling.staging import stage
 
 # About how many key ranges are fetched in one look.
@@ -62,10 +62,10 @@ def assign_shards(rows: DataFrame, shards: int, key: Column, size: Column) -> Da
     place = _oversized_first(groups, shards)
     last_keys = minimax_cuts(groups.withColumn("key", place), shards)
     placed = measured.withColumn("key", place).withColumn("shard", _shard_of(last_keys))
-    numbered = scan_in_order(placed, ["shard"], ["key", "doc_id"], F.lit(1))
+    numbered = number_in_order(placed, ["shard"], ["key", "doc_id"])
 
     added = unused_name(rows, "added")
-    results = F.struct("size", "shard", F.expr("running_total - 1 AS slot")).alias(added)
+    results = F.struct("size", "shard", F.expr("place AS slot")).alias(added)
     return (
         numbered.select("row.*", results)
         .withColumns({name: F.col(added)[name] for name in ("size", "shard", "slot")})
