@@ -7,7 +7,8 @@ target number of tokens, the ones nearest to "one copy each" in relative entropy
 
 where the tilts minimize the convex dual of that problem. Newton's method finds them: each step is
 one Spark aggregate of the dual's gradient and of its Hessian, which is diagonal because a document
-has one source. Rates are then rounded into whole copies.
+has one source. Only those figures, a row per source, are fetched. Rates are then rounded into
+whole copies.
 """
 
 import math
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from zoneweave.llm.columns import uniform_draw, unused_name, word_count
 from zoneweave.scaling.joins import join_lookup
-from zoneweave.scaling.ordering import scan_in_order
+from zoneweave.scaling.ordering import scan_in_slices
 from zoneweave.scaling.staging import stage
 from zoneweave.sources.tables import literal_table
 
@@ -204,7 +205,7 @@ def _rounding_cutoffs(rated: DataFrame) -> DataFrame:
         .agg(F.expr("sum(size) AS size"))
     )
     shortfalls = rated.groupBy("source").agg(F.expr("max(target) - sum(floor(rate) * size) AS gap"))
-    queue = scan_in_order(offers, ["source"], ["priority"], F.col("size"))
+    queue = scan_in_slices(offers, ["source"], ["priority"], F.col("size"))
     return (
         join_lookup(queue, stage(shortfalls), ["source"])
         .where("running_total - size / 2 <= gap")
