@@ -69,7 +69,7 @@ def as_if_huge(spark):
         patch.setattr(joins, "BROADCAST_BYTES", -1)
         patch.setattr(joins, "ROWS_PER_TILE", 40)
         patch.setattr(joins, "COPIES_PER_ROW", 3)
-        patch.setattr(components, "EDGES_PER_TASK", 50)
+        patch.setattr(components, "EDGES_PER_TASK", 150)
         patch.setattr(ordering, "SINGLE_SORT_ROWS", 0)
         patch.setattr(nearest, "CROWDED", 8)
         yield

@@ -1,6 +1,7 @@
 import random
 import statistics
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise, product
 
 import pytest
@@ -92,20 +93,40 @@ def searched(spark, loads, bridges):
     return sorted(members.values())
 
 
-def divided_grid(table, side, zones_per_neighbourhood):
-    """The links, crosswalk and division of a square catchment with random populations."""
+def grid_links(side):
     grid = list(product(range(side), repeat=2))
-    links = [(f"{x},{y}", f"{x + 1},{y}") for x, y in grid if x < side - 1]
-    links += [(f"{x},{y}", f"{x},{y + 1}") for x, y in grid if y < side - 1]
+    steps = [((x, y), (x + 1, y)) for x, y in grid if x < side - 1]
+    steps += [((x, y), (x, y + 1)) for x, y in grid if y < side - 1]
+    return [(f"{side}{start}", f"{side}{end}") for start, end in steps]
+
+
+def divided_grids(spark, sides):
+    """The division of square catchments with random populations, and its quality report."""
+    links = [link for side in sides for link in grid_links(side)]
+    listed = [(str(side), zone) for side in sides for link in grid_links(side) for zone in link]
+
+    def table(name, rows):
+        return spark.createDataFrame(arrow_table(name, rows))
+
     rng = random.Random(0)
     crosswalk = build_crosswalk(linking(table, links))
     division = neighbourhoods.divide_catchments(
         crosswalk,
         table("area_population", [(f"unit{n}", rng.randrange(900)) for n in range(len(links))]),
-        table("catchment_zones", [("grid", f"{x},{y}") for x, y in grid]),
-        zones_per_neighbourhood,
+        table("catchment_zones", listed),
+        zones_per_neighbourhood=10,
     )
-    return links, crosswalk, division
+    return division.collect(), neighbourhoods.neighbourhood_quality(division, crosswalk).collect()
+
+
+@pytest.fixture(scope="module")
+def grids(spark):
+    """Grids of 100 and 2,500 zones, and the smaller one again under other partitioning."""
+    scattered = spark.newSession()
+    scattered.conf.set("spark.sql.shuffle.partitions", 3)
+    scattered.conf.set("spark.sql.adaptive.enabled", False)
+    with ThreadPoolExecutor() as pool:
+        return list(pool.map(divided_grids, [spark, scattered], [(10, 50), (10,)]))
 
 
 class TestNeighbourhoods:
@@ -139,9 +160,9 @@ class TestNeighbourhoods:
         assert all(is_connected(zones, links) for zones in members_of(division).values())
 
     @pytest.mark.parametrize("side", [10, 50])
-    def test_a_grid_is_divided_evenly(self, table, side):
-        links, crosswalk, division = divided_grid(table, side, zones_per_neighbourhood=10)
-        rows = division.collect()
+    def test_a_grid_is_divided_evenly(self, grids, side):
+        links = grid_links(side)
+        rows, (report,) = ([row for row in part if row.catchment == str(side)] for part in grids[0])
         home = {row.fsa: row.neighbourhood for row in rows}
         people = {row.neighbourhood: row.neighbourhood_population for row in rows}.values()
         variation = statistics.pstdev(people) / statistics.mean(people)
@@ -150,17 +171,9 @@ class TestNeighbourhoods:
         assert all(is_connected(zones, links) for zones in members_of(rows).values())
         assert len(home) == side**2 and 0.08 <= len(people) / len(home) <= 0.12
         assert variation < 0.2 and split < 0.45 * len(links)
-        report = neighbourhoods.neighbourhood_quality(division, crosswalk).first()
         assert (report.split_units, report.straddlers) == (split, len(links))
         assert report.population_variation == pytest.approx(variation)
 
-    def test_the_division_does_not_depend_on_partitioning(self, spark, table):
-        whole = rows_of(divided_grid(table, 5, zones_per_neighbourhood=4)[-1])
-        scattered = spark.newSession()
-        scattered.conf.set("spark.sql.shuffle.partitions", 3)
-        scattered.conf.set("spark.sql.adaptive.enabled", False)
-
-        def scattered_table(name, rows):
-            return scattered.createDataFrame(arrow_table(name, rows[::-1]))
-
-        assert rows_of(divided_grid(scattered_table, 5, zones_per_neighbourhood=4)[-1]) == whole
+    def test_a_division_depends_neither_on_partitioning_nor_on_other_catchments(self, grids):
+        (together, _), (alone, _) = grids
+        assert sorted(alone) == sorted(row for row in together if row.catchment == "10")

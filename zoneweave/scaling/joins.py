@@ -133,14 +133,15 @@ def counted(frame: DataFrame, name: str) -> DataFrame:
 def repeated(frame: DataFrame, count: str) -> DataFrame:
     """Undo ``counted``. A row that occurs very often is written out by many tasks."""
     rare = frame.where(F.col(count) <= COPIES_PER_ROW)
-    common = frame.where(F.col(count) > COPIES_PER_ROW)
-    for most in (COPIES_PER_ROW**2, COPIES_PER_ROW):
-        common = (
-            common.withColumn("_done", F.expr(f"explode(sequence(0L, {count} - 1, {most}L))"))
-            .withColumn(count, F.expr(f"least({count} - _done, {most})"))
-            .drop("_done")
-        )
-        if most > COPIES_PER_ROW:
-            common = common.repartition(fan_out_tasks(frame))
-    copies = F.expr(f"explode(sequence(1L, {count})) AS _copy")
-    return rare.union(common).select("*", copies).drop(count, "_copy")
+    shares = _in_runs(frame.where(F.col(count) > COPIES_PER_ROW), count, COPIES_PER_ROW**2)
+    common = _in_runs(shares.repartition(fan_out_tasks(frame)), count, COPIES_PER_ROW)
+    return _in_runs(rare.union(common), count, 1).drop(count)
+
+
+def _in_runs(frame: DataFrame, count: str, longest: int) -> DataFrame:
+    """Split each counted row into rows whose counts are at most ``longest``."""
+    return (
+        frame.withColumn("_done", F.expr(f"explode(sequence(0L, {count} - 1, {longest}L))"))
+        .withColumn(count, F.expr(f"least({count} - _done, {longest})"))
+        .drop("_done")
+    )

@@ -117,6 +117,21 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files as it ends, not at some later garbage collection.
+
+    Only for a block whose frames are each computed once.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _plan(frame: DataFrame) -> JavaObject:
     return frame._jdf.queryExecution().optimizedPlan()
 
@@ -134,11 +149,11 @@ def most_rows(frame: DataFrame) -> int:
     limit = _plan(frame).maxRows()
     if limit.isDefined():
         return limit.get()
-    return _count(_Question(frame.semanticHash(), estimated_bytes(frame), frame))
+    return _count(_Keyed(frame.semanticHash(), estimated_bytes(frame), frame))
 
 
 @dataclass(frozen=True)
-class _Question:
+class _Keyed:
     """A frame, known by its plan and the size of its files."""
 
     plan_hash: int
@@ -147,9 +162,9 @@ class _Question:
 
 
 @lru_cache(maxsize=64)
-def _count(question: _Question) -> int:
+def _count(keyed: _Keyed) -> int:
     """Jobs join to the same few lookups over and over, so their counts are remembered."""
-    return question.frame.count()
+    return keyed.frame.count()
 
 
 def spread(frame: DataFrame) -> DataFrame:
