@@ -110,6 +110,7 @@ class TestManyBlocksAndChunks:
         ends = {pair: tuple(sorted(map(original.get, pair))) for pair in every_pair}
         found = {pair: similarity[key] for pair, key in ends.items() if key in similarity}
         assert found == brute_force_links([shingles(text) for text in texts])
+        assert all(original[n] == texts.index(t) for n, t in enumerate(texts) if shingles(t))
 
 
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):

@@ -39,8 +39,7 @@ def candidate_groups(docs: DataFrame, scheme: PartEnum) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, and ``copy_of``, the smallest id with the same text.
 
     One row of each text that may have a match also carries its ``groups`` and the ``text``. Two
-    texts that match have a group in common. A text so common that it would overfill a block is
-    dealt over several, and has one such row and one ``copy_of`` in each.
+    texts that match have a group in common.
     """
     placed, blocks = _deal_into_blocks(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
     steps = _BlockSteps(scheme, counters=blocks)
@@ -54,20 +53,21 @@ def candidate_groups(docs: DataFrame, scheme: PartEnum) -> DataFrame:
 
 
 def _deal_into_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
-    """Give equal texts the same block, unless there are too many of them."""
+    """Give equal texts the same block. Too many of them get several, and their ``first_id``."""
     docs = docs.withColumn("digest", F.xxhash64("text"))
     weights = stage(
         docs.groupBy("digest").agg(
-            F.expr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L) AS bytes")
+            F.expr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L) AS bytes"),
+            F.expr("min(doc_id) AS first_id"),
         )
     )
     blocks = (weights.agg(F.sum("bytes")).first()[0] or 0) // BLOCK_BYTES + 1
     common = weights.where(F.col("bytes") > BLOCK_BYTES).selectExpr(
-        "digest", f"ceil(bytes / {BLOCK_BYTES}) AS shares"
+        "digest", "first_id", f"ceil(bytes / {BLOCK_BYTES}) AS shares"
     )
     block = f"pmod(pmod(digest, {blocks}) + pmod(xxhash64(doc_id), coalesce(shares, 1)), {blocks})"
     placed = join_lookup(docs, common, ["digest"], "left")
-    return placed.selectExpr("doc_id", "text", f"int({block}) AS block"), blocks
+    return placed.selectExpr("doc_id", "first_id", "text", f"int({block}) AS block"), blocks
 
 
 class _Tally(NamedTuple):
@@ -155,13 +155,14 @@ class _BlockSteps:
         first_rows = np.unique(text_of_row, return_index=True)[1][text_of_row]
         is_compared = np.array([bool(labels) for labels in groups])[text_of_row]
         is_compared &= first_rows == np.arange(len(block))
-        is_compared &= block["doc_id"].is_valid().to_numpy()
+        copy_of = pc.coalesce(block["first_id"], block["doc_id"].take(first_rows))
+        is_compared &= pc.equal(block["doc_id"], copy_of).fill_null(False).to_numpy()
         compared_text = pa.array(text_of_row, mask=~is_compared)
         return pa.table(
             {
                 "doc_id": block["doc_id"],
                 "n_shingles": np.concatenate(sizes)[text_of_row],
-                "copy_of": block["doc_id"].take(first_rows),
+                "copy_of": copy_of,
                 "groups": pa.array(groups, pa.list_(pa.int64())).take(compared_text),
                 "text": encoded.dictionary.take(compared_text),
             }
