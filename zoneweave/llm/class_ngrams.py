@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from zoneweave.llm.text import Words, offsets_of
 from zoneweave.llm.word_classes import Symbols, cluster_words, most_frequent, tokenized, with_ends
-from zoneweave.scaling.staging import Passes, stage
+from zoneweave.scaling.staging import Passes, releasing_shuffles, stage
 
 # The most words that travel with the tasks.
 SHIPPED_WORDS = 1 << 18
@@ -100,11 +100,14 @@ def train_class_bigrams(
     ``smoothing`` added to their counts. A null or blank text is a lone end, and repeated rows count
     each time. No rows give a model in which every word is unseen.
     """
-    texts = docs.select("text")
-    vocabulary, *seed = cluster_words(texts, n_classes, frequent_words, ending_pools, least_count)
-    lexicon = _Lexicon(most_frequent(vocabulary, SHIPPED_WORDS), *seed, n_classes + 1)
-    pairs = _count_steps(texts, lexicon, vocabulary).reshape(n_classes + 1, -1)
-    tokens, types = pairs.sum(axis=0), _histogram(vocabulary, "word_class", "1", n_classes + 1)
+    texts, size = docs.select("text"), n_classes + 1
+    with releasing_shuffles(docs.sparkSession):
+        vocabulary, symbols, symbol_classes = cluster_words(
+            texts, n_classes, frequent_words, ending_pools, least_count
+        )
+        lexicon = _Lexicon(most_frequent(vocabulary, SHIPPED_WORDS), symbols, symbol_classes, size)
+        pairs = _count_steps(texts, lexicon, vocabulary).reshape(size, size)
+        tokens, types = pairs.sum(axis=0), _histogram(vocabulary, "word_class", "1", size)
     return ClassBigramModel(
         vocabulary=vocabulary,
         lexicon=lexicon,
