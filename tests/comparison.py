@@ -61,6 +61,8 @@ def records_moved(spark: SparkSession) -> Iterator[Counter]:
     first_stage = context.dagScheduler().nextStageId()
     yield moved
     context.listenerBus().waitUntilEmpty()
-    for number in range(first_stage, context.dagScheduler().nextStageId()):
+    stages = range(first_stage, context.dagScheduler().nextStageId())
+    # Spark soon forgets the stages that it skipped, which moved nothing.
+    for number in filter(spark.sparkContext.statusTracker().getStageInfo, stages):
         stage = context.statusStore().lastStageAttempt(number)
         moved.update(read=stage.inputRecords(), written=stage.outputRecords())

@@ -117,5 +117,5 @@ def test_a_batch_of_one_row_costs_what_it_changes(spark, sample_dir, tmp_path, b
     pq.write_table(rows.slice(0, 1), tmp_path / f"{name}.parquet/late.parquet")
     with records_moved(spark) as moved:
         live.run()
-    assert moved["read"] + moved["written"] < stored_rows / 4
+    assert 0 < moved["read"] + moved["written"] < stored_rows / 4
     assert_same_table(live.read().toArrow(), run_sql(sql, tmp_path))
