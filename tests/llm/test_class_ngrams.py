@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import WITHOUT_WORDS, documents, plain_words, words
-from zoneweave.llm import class_ngrams, queries
+from zoneweave.llm import class_ngrams, queries, word_classes
 from zoneweave.llm.class_ngrams import score_texts, train_class_bigrams
 from zoneweave.llm.exchange import exchange_classes
 from zoneweave.llm.word_classes import cluster_words
@@ -78,7 +78,8 @@ def test_scores_follow_the_definition_wherever_counts_are_looked_up(spark, monke
     )
 
 
-def test_words_leave_the_class_of_their_ending_for_that_of_their_use(spark):
+def test_words_leave_the_class_of_their_ending_for_that_of_their_use(spark, monkeypatch):
+    monkeypatch.setattr(word_classes, "WORDS_PER_BUCKET", 20)
     rng = random.Random(0)
     nouns, verbs = ([stem + ending for stem in words(rng, 40)] for ending in ("ion", "ate"))
     nouns, verbs = [*nouns, "senate"], [*verbs, "mention"]

@@ -51,7 +51,8 @@ class _Lexicon(NamedTuple):
     n_classes: int
 
     def read(self, words: Words, n_texts: int = 0) -> _Reading:
-        known = self.shipped.take(pc.index_in(words.vocabulary, self.shipped["word"]))
+        ranks = pc.index_in(words.vocabulary, self.shipped["word"])
+        known = self.shipped.drop_columns("word").take(ranks)
         classes = with_ends(words, known["word_class"].fill_null(_PENDING).to_numpy())
         counts = with_ends(words, known["n"].fill_null(0).to_numpy(), n_texts)[1:]
         is_pending = classes == _PENDING

@@ -19,9 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneweave.llm.exchange import class_bigrams, exchange_classes, neighbour_gains
-from zoneweave.llm.text import Words, in_slices, offsets_of, split_words, string_hashes
+from zoneweave.llm.text import Words, in_slices, offsets_of, ranges, split_words, string_hashes
 from zoneweave.scaling.staging import Passes, stage
 
+# The different words whose neighbours one task sums at a time.
+WORDS_PER_BUCKET = 30_000
+
 # Larger slices repeat more of their words, which leaves fewer counts to shuffle.
 _SLICE_BYTES = 5 << 20
 _ENDING_BYTES = 3
@@ -59,14 +62,16 @@ def cluster_words(
 ) -> WordClasses:
     """Classes 1 to ``n_classes``. A word seen under ``least_count`` times stays with its ending."""
     with Passes() as passes:
-        frequent = most_frequent(stage(_count_words(texts)), frequent_words)
+        counts = stage(_count_words(texts))
+        frequent = most_frequent(counts, frequent_words)
         symbols = Symbols(frequent["word"].combine_chunks(), ending_pools)
         bigrams = _count_bigrams(texts, symbols)
         classes = exchange_classes(bigrams, n_classes).astype(np.int16)
         gains = neighbour_gains(class_bigrams(bigrams, classes, n_classes + 1))
 
         settled = frequent.append_column("word_class", [classes[1 + ending_pools :]])
-        swept = _sweep(_neighbours(texts, symbols, classes), symbols, classes, gains, least_count)
+        neighbours = _neighbours(texts, symbols, classes, counts.count() // WORDS_PER_BUCKET + 1)
+        swept = _sweep(neighbours, symbols, classes, gains, least_count)
         vocabulary = passes.advance(swept.union(texts.sparkSession.createDataFrame(settled)))
     return WordClasses(vocabulary, symbols, classes)
 
@@ -140,21 +145,38 @@ def _summed_rows(batches: Iterable[pa.RecordBatch], size: int) -> dict[int, np.n
     return totals
 
 
-def _neighbours(texts: DataFrame, symbols: Symbols, classes: np.ndarray) -> DataFrame:
-    """Per slice and pooled word, the classes ``around`` its uses: before and after in turn."""
+def _neighbours(texts: DataFrame, symbols: Symbols, classes: np.ndarray, buckets: int) -> DataFrame:
+    """The pooled ``words`` of each slice, packed into one row per bucket of the vocabulary.
+
+    ``around`` has the class before and the class after each use, word by word, with ``lengths``.
+    """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words in tokenized(batches):
             own_symbols = symbols.of(words.vocabulary)
-            sequence = with_ends(words, classes[own_symbols])
-            by_word = np.argsort(words.codes)
-            before = by_word + words.owners()[by_word]
+            pooled = np.flatnonzero(own_symbols <= symbols.n_pools)
+            bucket = string_hashes(words.vocabulary.take(pooled)) % np.uint64(buckets)
+            order = pooled[np.argsort(bucket)]
+            filled, sizes = np.unique(bucket.astype(np.int32), return_counts=True)
+
+            first_uses = offsets_of(np.bincount(words.codes))
+            n_uses = np.diff(first_uses)[order]
+            uses = np.argsort(words.codes)[ranges(first_uses[order], n_uses)]
+            sequence, before = with_ends(words, classes[own_symbols]), uses + words.owners()[uses]
             around = np.stack([sequence[before], sequence[before + 2]], axis=1).ravel()
-            offsets = 2 * offsets_of(np.bincount(words.codes)).astype(np.int32)
-            rows = {"word": words.vocabulary, "around": pa.ListArray.from_arrays(offsets, around)}
-            yield pa.record_batch(rows).filter(own_symbols <= symbols.n_pools)
+            by_word = offsets_of(sizes).astype(np.int32)
+            by_use = offsets_of(2 * n_uses)[by_word].astype(np.int32)
+            yield pa.record_batch(
+                {
+                    "bucket": filled,
+                    "words": pa.ListArray.from_arrays(by_word, words.vocabulary.take(order)),
+                    "lengths": pa.ListArray.from_arrays(by_word, 2 * n_uses.astype(np.int32)),
+                    "around": pa.ListArray.from_arrays(by_use, around),
+                }
+            )
 
-    return texts.mapInArrow(gather, "word string, around array<smallint>")
+    schema = "bucket int, words array<string>, lengths array<int>, around array<smallint>"
+    return texts.mapInArrow(gather, schema)
 
 
 def _sweep(
@@ -164,27 +186,23 @@ def _sweep(
     gains: np.ndarray,
     least_count: int,
 ) -> DataFrame:
-    """Sum each word's neighbours as they stream past in order, and move it to its best class."""
+    """Sum each word's neighbours as its bucket streams past, and move it to its best class."""
     n_classes = gains.shape[1]
 
-    def placed(words: pa.StringArray, counts: np.ndarray) -> pa.RecordBatch:
-        uses, best = counts.sum(axis=1) // 2, 1 + (counts @ gains[:, 1:]).argmax(axis=1)
-        chosen = np.where(uses < least_count, classes[symbols.of(words)], best)
-        return pa.record_batch({"word": words, "n": uses, "word_class": chosen.astype(np.int16)})
-
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last word of a batch is held back, since the next batch may have more of it.
-        held, held_counts = pa.array([], pa.string()), np.zeros((0, 2 * n_classes), np.int64)
+        words, counts = pa.array([], pa.string()), np.zeros(0)
         for batch in batches:
-            encoded = pa.concat_arrays([held, batch["word"]]).dictionary_encode()
-            rows = encoded.indices.to_numpy()[len(held) :].repeat(batch["around"].value_lengths())
-            sides = np.arange(len(rows)) % 2 * n_classes
-            counts = np.zeros((len(encoded.dictionary), 2 * n_classes), np.int64)
-            counts[: len(held)] = held_counts
-            np.add.at(counts, (rows, sides + batch["around"].flatten().to_numpy()), 1)
-            held, held_counts = encoded.dictionary[-1:], counts[-1:]
-            yield placed(encoded.dictionary[:-1], counts[:-1])
-        yield placed(held, held_counts)
-
-    in_order = neighbours.repartition("word").sortWithinPartitions("word")
-    return in_order.mapInArrow(sweep, "word string, n bigint, word_class smallint")
+            encoded = pa.concat_arrays([words, batch["words"].flatten()]).dictionary_encode()
+            rows = encoded.indices.to_numpy()[len(words) :].repeat(batch["lengths"].flatten())
+            sides = 2 * rows + np.arange(len(rows)) % 2
+            words = encoded.dictionary
+            counts = np.pad(counts, (0, len(words) * len(gains) - len(counts)))
+            np.add.at(counts, sides * n_classes + batch["around"].flatten().to_numpy(), 1.0)
+        counts = counts.reshape(len(words), -1)
+        uses = counts.sum(axis=1).astype(np.int64) // 2
+        best = 1 + (counts @ gains[:, 1:]).argmax(axis=1)
+        chosen = np.where(uses < least_count, classes[symbols.of(words)], best)
+        yield pa.record_batch({"word": words, "n": uses, "word_class": chosen.astype(np.int16)})
+
+    schema = "word string, n bigint, word_class smallint"
+    return neighbours.groupBy("bucket").applyInArrow(sweep, schema)
