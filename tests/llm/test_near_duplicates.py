@@ -23,6 +23,7 @@ from zoneweave.llm import candidate_groups, near_duplicates, queries
 from zoneweave.llm.near_duplicates import drop_near_duplicates, similar_texts, similarity_classes
 from zoneweave.llm.partenum import PartEnum, rarest_shared
 from zoneweave.llm.text import owners_of
+from zoneweave.sources.tables import literal_table
 
 
 def shingles(text, width=5):
@@ -101,6 +102,36 @@ class TestManyBlocksAndChunks:
         classes = similarity_classes(documents(spark, enumerate(texts)))
         assert rows_of(classes) == brute_force_classes(texts)
 
+    @pytest.mark.parametrize("bridged", [False, True])
+    def test_two_families_meet_only_where_they_could_link(self, spark, monkeypatch, bridged):
+        rng = random.Random(0)
+        template = words(rng, 140)
+        starts = [0] * 30 + [40] * 30 + [15, 25] * bridged
+        texts = [" ".join(template[at : at + 100] + words(rng, 1)) for at in starts]
+        members = literal_table(
+            spark,
+            [(0, n, texts[n], 97, 2000, 30 * (at > 20)) for n, at in enumerate(starts)],
+            "label long, doc_id long, text string, n_shingles long, bytes int, component_id long",
+        )
+        compared, spanning_links = set(), near_duplicates._spanning_links
+
+        def recording(chunked, scheme):
+            compared.update(row.doc_id for row in chunked.collect())
+            return spanning_links(chunked, scheme)
+
+        monkeypatch.setattr(near_duplicates, "_spanning_links", recording)
+        links = near_duplicates._links_between_classes(members, PartEnum(5, Fraction(3, 4)))
+        across = [(a, b) for a, b in links.collect() if (starts[a] > 20) != (starts[b] > 20)]
+        assert compared == ({60, 61} if bridged else set()) and len(across) == bridged
+
+    def test_families_that_a_chain_of_strays_joins_are_one_class(self, spark):
+        rng = random.Random(1)
+        template = words(rng, 190)
+        starts = [0] * 25 + [20] * 25 + [45] * 25 + [70] * 25 + [10, 57]
+        texts = [" ".join(template[at : at + 100] + words(rng, 1)) for at in starts]
+        classes = similarity_classes(documents(spark, enumerate(texts)))
+        assert rows_of(classes) == brute_force_classes(texts)
+
     def test_pairs_and_membership_give_every_link(self, spark, texts):
         members, pairs = similar_texts(documents(spark, enumerate(texts)))
         original = dict(members.select("doc_id", "copy_of").collect())

@@ -25,7 +25,7 @@ from zoneweave.llm.candidate_groups import candidate_groups
 from zoneweave.llm.partenum import PartEnum
 from zoneweave.llm.text import in_slices
 from zoneweave.scaling.components import connect, smallest_reachable
-from zoneweave.scaling.joins import join_lookup
+from zoneweave.scaling.joins import join_lookup, measured
 from zoneweave.scaling.staging import stage
 
 # A group is cut into chunks of about this much text, and a tile holds two chunks.
@@ -34,6 +34,7 @@ CHUNK_BYTES = 2 << 20
 _LEAST_TEXT_BYTES = 2000
 
 _WEIGHT = f"greatest(octet_length(text), {_LEAST_TEXT_BYTES}) AS bytes"
+_CLASS_IN_GROUP = ["label", "component_id"]
 
 
 class SimilarTexts(NamedTuple):
@@ -85,8 +86,8 @@ def similarity_classes(docs: DataFrame, threshold: float = 0.75, width: int = 5)
 
     large_groups = chunk_counts.where("chunks > 2").select("label")
     if not large_groups.isEmpty():
-        undecided = _undecided(join_lookup(members, large_groups, ["label"]), roots, scheme)
-        roots = connect(roots.union(_spanning_links(undecided, scheme)))
+        crowded = _with_component(join_lookup(members, large_groups, ["label"]), roots)
+        roots = connect(roots.union(_links_between_classes(crowded, scheme)))
     return _with_component(grouped.select("doc_id", "n_shingles"), roots)
 
 
@@ -160,17 +161,38 @@ def _spanning_links(chunked: DataFrame, scheme: PartEnum) -> DataFrame:
     return _in_tiles(chunked, span, "doc_id bigint, root bigint")
 
 
-def _undecided(members: DataFrame, roots: DataFrame, scheme: PartEnum) -> DataFrame:
-    """Large groups, chunked anew so that only comparisons that could add a link are made.
+def _links_between_classes(members: DataFrame, scheme: PartEnum) -> DataFrame:
+    """The links that large groups may still hold between the classes found so far.
 
-    Texts in the group's largest class need not meet each other, so only the rest lead.
+    A *family* is a class that fills more than a chunk of a group. Texts outside the families meet
+    all of their group. Families meet each other only with those texts that have enough in common
+    with another family, so that two much-copied templates are not compared text by text.
     """
-    members = stage(_with_component(_able_to_link(members, scheme), roots))
-    classes = members.groupBy("label", "component_id").agg(F.expr("sum(bytes) AS bytes"))
-    layouts = classes.groupBy("label").agg(
-        F.expr("max_by(component_id, struct(bytes, component_id)) AS largest"),
-        F.expr(f"ceil((sum(bytes) - max(bytes)) / {CHUNK_BYTES}) AS n_leading"),
-        F.expr(f"ceil(max(bytes) / {CHUNK_BYTES}) AS n_following"),
+    members = _able_to_link(members, scheme)
+    families = stage(_class_sizes(members).where(F.col("bytes") > CHUNK_BYTES))
+    links = _spanning_links(_led_by_the_rest(members, families), scheme)
+
+    contested = families.groupBy("label").count().where("count > 1")
+    if contested.isEmpty():
+        return links
+    rivals = stage(families.join(contested, "label", "semi").select(_CLASS_IN_GROUP))
+    members = _able_to_link(join_lookup(members, rivals, _CLASS_IN_GROUP, "semi"), scheme)
+    largest = F.expr("max_by(component_id, struct(bytes, component_id)) AS component_id")
+    followers = stage(_class_sizes(members).groupBy("label").agg(largest))
+    return links.union(_spanning_links(_led_by_the_rest(members, followers), scheme))
+
+
+def _class_sizes(members: DataFrame) -> DataFrame:
+    return members.groupBy(_CLASS_IN_GROUP).agg(F.expr("sum(bytes) AS bytes"))
+
+
+def _led_by_the_rest(members: DataFrame, followers: DataFrame) -> DataFrame:
+    """Chunk groups anew, so that the texts of some classes follow and need not meet each other."""
+    followers = followers.select(*_CLASS_IN_GROUP, F.lit(True).alias("follows"))
+    members = join_lookup(members, followers, _CLASS_IN_GROUP, "left")
+    layouts = members.groupBy("label").agg(
+        F.expr(f"ceil(sum(IF(follows, 0, bytes)) / {CHUNK_BYTES}) AS n_leading"),
+        F.expr(f"ceil(sum(IF(follows, bytes, 0)) / {CHUNK_BYTES}) AS n_following"),
     )
     return (
         join_lookup(members, stage(layouts.where("n_leading > 0")), ["label"])
@@ -178,16 +200,15 @@ def _undecided(members: DataFrame, roots: DataFrame, scheme: PartEnum) -> DataFr
         .selectExpr(
             "*",
             "n_leading + n_following AS chunks",
-            "CASE WHEN component_id = largest THEN n_leading + pmod(draw, n_following) "
-            "ELSE pmod(draw, n_leading) END AS chunk",
+            "IF(follows, n_leading + pmod(draw, n_following), pmod(draw, n_leading)) AS chunk",
         )
     )
 
 
 def _able_to_link(members: DataFrame, scheme: PartEnum) -> DataFrame:
-    """Leave out the texts with too many shingles that none of the others has.
+    """Leave out the texts with too many shingles that no other class has.
 
-    These are mostly short texts that have nothing in common but a passage of boilerplate.
+    These are texts that have nothing in common with the rest but a passage of boilerplate.
     """
 
     @F.arrow_udf("array<bigint>")
@@ -199,23 +220,24 @@ def _able_to_link(members: DataFrame, scheme: PartEnum) -> DataFrame:
         )
 
     members = members.withColumn("digest", F.xxhash64("doc_id", "text"))
-    own_shingles = (
-        members.dropDuplicates(["digest"])
-        .select("digest", F.explode_outer(shingles("text")).alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.expr("count(*) AS holders"), F.expr("min(digest) AS digest"))
-        .where("holders = 1")
-        .groupBy("digest")
-        .agg(F.expr("count(*) AS n_own"))
+    held = members.dropDuplicates(["digest"]).select(
+        "digest", "component_id", F.explode_outer(shingles("text")).alias("shingle")
     )
+    in_several_classes = stage(
+        held.groupBy("shingle")
+        .agg(F.expr("min(component_id) < max(component_id) AS is_shared"))
+        .where("is_shared")
+        .select("shingle")
+    )
+    shared = join_lookup(held, in_several_classes, ["shingle"], "semi").groupBy("digest").count()
     least, whole = scheme.threshold.numerator, scheme.threshold.denominator
-    return (
-        members.join(own_shingles, "digest", "left")
-        .where(f"{whole} * (n_shingles - coalesce(n_own, 0)) >= {least} * n_shingles")
-        .select("label", "doc_id", "text", "bytes")
+    return stage(
+        join_lookup(members, stage(shared), ["digest"])
+        .where(f"{whole} * count >= {least} * n_shingles")
+        .drop("digest", "count")
     )
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    joined = rows.join(measured(roots.toDF("doc_id", "root")), "doc_id", "left")
     return joined.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")
