@@ -57,6 +57,18 @@ def test_rounding_misses_each_target_by_at_most_half_a_document(plan, rows):
         assert abs(sum(row.copies * row.size for row in members) - target) <= largest / 2
 
 
+@pytest.mark.parametrize("scale", [0.45, 0.55, 1.5])
+def test_short_documents_make_up_for_the_rounding_of_a_very_long_one(spark, scale):
+    sizes = [1000] + [1, 2, 3, 4] * 100
+    rows = [(n, f"{name} " * size, None, name) for name in "abcd" for n, size in enumerate(sizes)]
+    docs = documents(spark, rows)
+    mixed = mix_sources(docs, Mixture([1], scale=scale, length_power=0, tolerance=0))
+    taken = Counter()
+    for row in mixed.select("source", "text").collect():
+        taken[row.source] += len(plain_words(row.text))
+    assert taken == dict.fromkeys("abcd", round(scale * sum(sizes)))
+
+
 def test_the_mix_holds_the_planned_copies_however_the_rows_are_partitioned(spark, rows, plan):
     mixed = mix_sources(documents(spark, rows[::-1]).repartition(5), MIXTURE)
     assert rows_of(mixed, "doc_id") == Counter(row[:1] for row in plan for _ in range(row.copies))
@@ -79,4 +91,5 @@ def test_each_source_of_the_sample_comes_near_its_target(spark, sample_dir):
     sizes, targets = zip(*sources)
     assert sum(targets) == pytest.approx(1.5 * sum(sizes))
     for (_, target), members in sources.items():
-        assert abs(sum(row.taken for row in members) - target) <= max(r.size for r in members) / 2
+        miss = abs(sum(row.taken for row in members) - target)
+        assert miss <= max(row.size for row in members) / 2 and miss <= 0.005 * target

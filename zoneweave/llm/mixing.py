@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import cycle
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from zoneweave.llm.columns import uniform_draw, unused_name, word_count
 from zoneweave.scaling.joins import join_lookup
 from zoneweave.scaling.ordering import scan_in_slices
-from zoneweave.scaling.staging import stage
+from zoneweave.scaling.staging import Passes, stage
 from zoneweave.sources.tables import literal_table
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -32,6 +33,9 @@ _RESULTS = ("size", "source_size", "target", "rate", "copies")
 # Nulls never join, so sources go by a name that is never null and that sorts the null source last.
 _SOURCE_KEY = "coalesce(concat('+', source), '-') AS source"
 _RELATIVE_TOLERANCE = 1e-6
+_EXTRA_BY_CUTOFF = "IF(priority <= cutoff AND size <= room, 1, 0)"
+# A run of such offers can always stop nearer to the target than the source is now.
+_IS_SHORT = "words < 2 * abs(gap)"
 
 
 @dataclass(frozen=True)
@@ -46,6 +50,9 @@ class Mixture:
     A document's feature is its size to the power ``length_power``. At 1 every document counts the
     same in the entropy, so the long ones do most of the adjusting and few documents are touched. At
     0 every word counts the same, and a source keeps its distribution of lengths.
+
+    Rounding into copies is refined until each source is within ``tolerance`` of its target, as a
+    fraction of that target, or until no trade of copies among its documents brings it nearer.
     """
 
     weights: Weights
@@ -53,6 +60,7 @@ class Mixture:
     max_copies: int = 2
     length_power: float = 1.0
     seed: int = 0
+    tolerance: float = 0.002
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
@@ -79,8 +87,8 @@ class Mixture:
 def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``rate`` and ``copies``.
 
-    ``copies`` is the rate rounded up or down, such that each source misses its target by at most
-    half a document. The result depends only on the rows and the seed.
+    ``copies`` is the rate rounded up or down. A source misses its target by at most the tolerance
+    or half a document, whichever is more. The result depends only on the rows and the mixture.
 
     Null is a source like any other. A null or blank text has size 0 and no copies. Rows equal in
     ``doc_id``, null or not, and in ``source`` and ``text`` are rounded as one document. Texts of
@@ -96,15 +104,27 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     Texts are read twice and never shuffled.
     """
     measured = _measure(docs, mixture)
-    sources = _solve(stage(measured.drop("row")), mixture)
+    solution = _solve(stage(measured.drop("row")), mixture)
     copy = unused_name(docs, "copy")
     return (
-        _with_copies(measured, sources, mixture)
+        _with_copies(measured, solution, mixture)
         .select("row.*", F.explode(F.array_repeat(F.lit(0), "copies")).alias(copy))
         .drop(copy)
     )
 
 
+class _Solution(NamedTuple):
+    """All that is needed to tell a document's copies from the document alone.
+
+    ``sources`` has each source's ``source_size``, ``target`` and ``tilt``, and the ``cutoff`` up to
+    which its priorities are rounded up, in documents that fit into the ``room`` left by rounding
+    down. ``exceptions`` has the ``extra`` copy, 0 or 1, of the few that are rounded the other way.
+    """
+
+    sources: DataFrame
+    exceptions: DataFrame
+
+
 @dataclass
 class _Dual:
     """One source's coordinate of the dual, between bounds that are known to enclose the optimum."""
@@ -135,8 +155,7 @@ def _measure(docs: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
-def _solve(measured: DataFrame, mixture: Mixture) -> DataFrame:
-    """Per source: its ``source_size``, ``target``, ``tilt`` and rounding ``cutoff``."""
+def _solve(measured: DataFrame, mixture: Mixture) -> _Solution:
     lengths = stage(measured.groupBy("source", "size").agg(F.expr("sum(size) AS words")))
     sizes = dict(lengths.groupBy("source").sum("words").collect())
     names = {key: None if key == "-" else key[1:] for key in sizes}
@@ -148,8 +167,8 @@ def _solve(measured: DataFrame, mixture: Mixture) -> DataFrame:
         [(key, dual.size, dual.target, dual.tilt) for key, dual in duals.items()],
         "source string, source_size bigint, target double, tilt double",
     )
-    cutoffs = _rounding_cutoffs(_with_rates(measured, sources, mixture))
-    return stage(sources.join(cutoffs, "source", "left"))
+    cutoffs, exceptions = _round(_with_rates(measured, sources, mixture), mixture.tolerance)
+    return _Solution(stage(sources.join(cutoffs, "source", "left")), exceptions)
 
 
 def _minimize(duals: dict[str, _Dual], lengths: DataFrame, mixture: Mixture) -> None:
@@ -196,24 +215,104 @@ def _with_priority(rated: DataFrame) -> DataFrame:
     return rated.withColumn("priority", F.expr(odds_ratio))
 
 
-def _rounding_cutoffs(rated: DataFrame) -> DataFrame:
-    """Per source, the last priority at which a further copy brings it nearer to its target."""
+def _round(rated: DataFrame, tolerance: float) -> tuple[DataFrame, DataFrame]:
+    """Each source's ``cutoff`` and ``room``, and the exceptions to them.
+
+    A document with a fractional rate *offers* an extra copy. The cutoff alone brings a source to
+    within a document of its target, so only sources for which that is a lot go on to be refined.
+    """
     offers = stage(
         _with_priority(rated)
         .where("priority IS NOT NULL")
         .groupBy("source", "priority")
-        .agg(F.expr("sum(size) AS size"))
+        .agg(F.expr("max(size) AS size"), F.expr("sum(size) AS words"))
     )
-    shortfalls = rated.groupBy("source").agg(F.expr("max(target) - sum(floor(rate) * size) AS gap"))
-    queue = scan_in_slices(offers, ["source"], ["priority"], F.col("size"))
-    return (
-        join_lookup(queue, stage(shortfalls), ["source"])
-        .where("running_total - size / 2 <= gap")
+    needs = stage(
+        rated.groupBy("source").agg(
+            F.expr("max(target) - sum(floor(rate) * size) AS gap"),
+            (F.max("target") * tolerance).alias("slack"),
+        )
+    )
+    cutoffs = stage(
+        _closing_the_gap(join_lookup(offers, needs.drop("slack"), ["source"]).where("size <= gap"))
         .groupBy("source")
-        .agg(F.expr("max(priority) AS cutoff"))
+        .agg(
+            F.expr("max(priority) AS cutoff"),
+            F.expr("max(gap) AS room"),
+            F.expr("sum(words) AS filled"),
+        )
+    )
+    missed = stage(
+        needs.join(cutoffs, "source", "left")
+        .selectExpr("source", "cutoff", "room", "slack", "gap - coalesce(filled, 0) AS gap")
+        .where("abs(gap) > slack")
     )
+    rounded = join_lookup(offers, missed, ["source"]).withColumn("extra", F.expr(_EXTRA_BY_CUTOFF))
+    exceptions = _refine(rounded).where(f"extra != {_EXTRA_BY_CUTOFF}")
+    return cutoffs.drop("filled"), stage(exceptions.select("source", "priority", "extra"))
 
 
-def _with_copies(measured: DataFrame, sources: DataFrame, mixture: Mixture) -> DataFrame:
-    copies = F.expr("int(floor(rate)) + IF(priority <= cutoff, 1, 0)")
-    return _with_priority(_with_rates(measured, sources, mixture)).withColumn("copies", copies)
+def _closing_the_gap(offers: DataFrame) -> DataFrame:
+    """The run of offers whose words come nearest to their source's ``gap``.
+
+    It starts from the first priority if words are lacking, and from the last if there are too many.
+    """
+    in_turn = offers.withColumn("turn", F.expr("IF(gap < 0, -priority, priority)"))
+    queue = scan_in_slices(in_turn, ["source"], ["turn"], F.col("words"))
+    return queue.where("running_total - words / 2 < abs(gap)")
+
+
+def _refine(offers: DataFrame) -> DataFrame:
+    """Round some offers the other way, pass after pass, for as long as that narrows a gap."""
+    with Passes() as passes:
+        while True:
+            offers = passes.advance(offers)
+            openings = stage(_openings(offers))
+            if openings.isEmpty():
+                return offers
+            changes = stage(_trades(join_lookup(offers, openings, ["source"])))
+            gains = changes.groupBy("source").agg(F.expr("sum(change * words) AS gain"))
+            changed = join_lookup(offers, changes.drop("words"), ["source", "priority"], "left")
+            offers = (
+                join_lookup(changed, gains, ["source"], "left", bounded_by=openings)
+                .withColumn("extra", F.expr("extra + coalesce(change, 0)"))
+                .withColumn("gap", F.expr("gap - coalesce(gain, 0)"))
+                .drop("change", "gain")
+            )
+
+
+def _openings(offers: DataFrame) -> DataFrame:
+    """Per source that can come nearer: the ``opener`` of a trade, and the ``rest`` of the gap.
+
+    The opener is the shortest offer whose change goes towards the target. It may overshoot, if
+    there are enough short offers to take the excess back.
+    """
+    return (
+        offers.where("abs(gap) > slack")
+        .withColumn("towards", F.expr("extra = int(gap < 0)"))
+        .groupBy("source", "gap")
+        .agg(
+            F.expr("min(struct(words, priority)) FILTER (WHERE towards) AS offer"),
+            F.expr(f"sum(IF({_IS_SHORT} AND NOT towards, words, 0)) AS spare"),
+        )
+        .where("offer.words - spare < 2 * abs(gap)")
+        .selectExpr("source", "offer.priority AS opener", "gap - sign(gap) * offer.words AS rest")
+    )
+
+
+def _trades(offers: DataFrame) -> DataFrame:
+    """The ``change`` in copies of each opener, and of the short offers that settle the rest."""
+    settling = offers.where(f"{_IS_SHORT} AND priority != opener AND extra = int(rest < 0)")
+    columns = ["source", "priority", "1 - 2 * extra AS change", "words"]
+    return (
+        _closing_the_gap(settling.withColumn("gap", F.col("rest")))
+        .selectExpr(columns)
+        .union(offers.where("priority = opener").selectExpr(columns))
+    )
+
+
+def _with_copies(measured: DataFrame, solution: _Solution, mixture: Mixture) -> DataFrame:
+    ranked = _with_priority(_with_rates(measured, solution.sources, mixture))
+    return join_lookup(ranked, solution.exceptions, ["source", "priority"], "left").withColumn(
+        "copies", F.expr(f"int(floor(rate)) + coalesce(extra, {_EXTRA_BY_CUTOFF})")
+    )
