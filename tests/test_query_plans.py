@@ -4,9 +4,11 @@ import re
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.comparison import physical_plan
-from zoneweave.queries import census, crosswalk, projection, reaggregation
+from zoneweave.queries import census, crosswalk, models, projection, reaggregation
 from zoneweave.scaling import staging
 
 
@@ -53,6 +55,18 @@ def test_rates_take_one_scan_of_the_census(plan_of, query):
     assert len(re.findall("FileScan.*obs_value", plan_of(query))) == 1
 
 
+def test_imputing_people_takes_one_scan_of_the_census(plan_of, monkeypatch):
+    plans = []
+
+    def recording_writer(frame):
+        plans.append(physical_plan(frame))
+        return DataFrameWriter(frame)
+
+    monkeypatch.setattr(DataFrame, "write", property(recording_writer))
+    plans.append(plan_of(models.impute_population))
+    assert len(re.findall("FileScan.*obs_value", "\n".join(plans))) == 1
+
+
 @pytest.mark.usefixtures("as_if_huge")
 class TestHugeTables:
     @pytest.mark.parametrize(

@@ -30,11 +30,14 @@ def impute_population(homes: DataFrame, population: DataFrame) -> DataFrame:
     the region has too few different counts of homes to fit one.
     """
     known = population.groupBy("da_id").agg(F.expr("avg(pop) AS known_pop"))
-    units = homes.join(known, "da_id", "left").select(
-        "da_id",
-        region_prefix("da_id").alias("id_prefix"),
-        F.col("value").alias("homes"),
-        "known_pop",
+    # Both the fit and the estimates read the units, and the census behind them is scanned once.
+    units = stage(
+        homes.join(known, "da_id", "left").select(
+            "da_id",
+            region_prefix("da_id").alias("id_prefix"),
+            F.col("value").alias("homes"),
+            "known_pop",
+        )
     )
     lines = (
         units.where("known_pop IS NOT NULL")
@@ -46,7 +49,7 @@ def impute_population(homes: DataFrame, population: DataFrame) -> DataFrame:
         )
     )
     unknown = units.where("known_pop IS NULL")
-    return join_lookup(unknown, lines, ["id_prefix"], "left", bounded_by=known).selectExpr(
+    return join_lookup(unknown, stage(lines), ["id_prefix"], "left").selectExpr(
         "da_id",
         "id_prefix",
         "homes",
