@@ -56,7 +56,7 @@ def physical_plan(frame: DataFrame) -> str:
 
 @contextmanager
 def records_moved(spark: SparkSession) -> Iterator[Counter]:
-    """Counts the records that Spark has ``read`` from files and ``written`` to them in a block."""
+    """Counts a block's records: ``read`` from files, ``written`` to them, and ``shuffled``."""
     context, moved = spark._jsc.sc(), Counter()
     first_stage = context.dagScheduler().nextStageId()
     yield moved
@@ -66,3 +66,4 @@ def records_moved(spark: SparkSession) -> Iterator[Counter]:
     for number in filter(spark.sparkContext.statusTracker().getStageInfo, stages):
         stage = context.statusStore().lastStageAttempt(number)
         moved.update(read=stage.inputRecords(), written=stage.outputRecords())
+        moved.update(shuffled=stage.shuffleWriteRecords())

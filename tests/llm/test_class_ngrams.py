@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import records_moved
 from tests.llm.corpora import WITHOUT_WORDS, documents, plain_words, words
 from zoneweave.llm import class_ngrams, queries, word_classes
 from zoneweave.llm.class_ngrams import score_texts, train_class_bigrams
@@ -96,6 +97,51 @@ def test_words_leave_the_class_of_their_ending_for_that_of_their_use(spark, monk
     assert {frozenset(members) for _, members in found} == set(map(frozenset, expected))
 
 
+def test_training_reads_each_text_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    texts = documents(spark, [(n, f"word{n} and word{n % 3}") for n in range(20)]).select("text")
+    model = train_class_bigrams(texts.mapInArrow(counting, "text string"), 4, 2, ending_pools=7)
+    assert (model.n_tokens, reads.value) == (80, 20)
+
+
+def test_words_are_looked_up_without_shuffling_a_row_per_use(spark, monkeypatch):
+    monkeypatch.setattr(class_ngrams, "SHIPPED_WORDS", 10)
+    rng = random.Random(0)
+    vocabulary = words(rng, 500)
+    docs = documents(spark, [(n, " ".join(rng.choices(vocabulary, k=5000))) for n in range(20)])
+    with records_moved(spark) as moved:
+        scores = score_texts(docs, train_class_bigrams(docs, 4, 10, ending_pools=7)).collect()
+    assert sorted(row[:3] for row in scores) == [(n, 5001, 5001) for n in range(20)]
+    assert moved["shuffled"] < 2000
+
+
+def test_scores_do_not_depend_on_slices_buckets_or_shared_slots(spark, monkeypatch):
+    rng = random.Random(0)
+    vocabulary = [*words(rng, 200), "a\0", "a", *("a" + "é" * n for n in range(9, 30))]
+    texts = [*WITHOUT_WORDS * 2, *(" ".join(rng.choices(vocabulary, k=n)) for n in range(80))]
+    docs = documents(spark, enumerate([*texts, "wholly unseen words"]))
+
+    def scores():
+        model = train_class_bigrams(docs.where("doc_id < 70"), 4, 10, ending_pools=7)
+        return sorted(score_texts(docs, model).collect())
+
+    expected = scores()
+    monkeypatch.setattr("zoneweave.llm.packed_words.WORDS_PER_GROUP", 100)
+    monkeypatch.setattr(word_classes, "TOKENS_PER_BUCKET", 100)
+    monkeypatch.setattr(class_ngrams, "_SLOTS_PER_WORD", 0)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        np.testing.assert_allclose(scores(), expected)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_a_model_of_no_texts_knows_no_token(spark):
     model = train_class_bigrams(documents(spark, []))
     row = score_texts(documents(spark, [(1, "two words")]), model).first()

@@ -4,11 +4,12 @@
 
 Tokens are the words of a text with A-Z lower-cased, followed by one end. The vocabulary stays
 distributed. Its most frequent words travel with the tasks, which settle most tokens on the spot,
-and the *other* words are looked up by a join. Where a word is looked up changes no result.
+and the *other* words are looked up in their buckets, once for each slice of texts that has them.
+Where a word is looked up changes no result.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,56 +19,85 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneweave.llm.text import Words, offsets_of
-from zoneweave.llm.word_classes import Symbols, cluster_words, most_frequent, tokenized, with_ends
-from zoneweave.scaling.staging import Passes, releasing_shuffles, stage
+from zoneweave.llm.packed_words import (
+    Tokens,
+    by_bucket,
+    count_groups,
+    each_row,
+    pack,
+    pack_words,
+    stage_slices,
+    stage_tokens,
+    tokenized,
+    tokens_of,
+    unpack,
+    unpack_words,
+    word_hashes,
+)
+from zoneweave.llm.text import offsets_of, owners_of
+from zoneweave.llm.word_classes import Symbols, cluster_tokens, most_frequent
+from zoneweave.scaling.staging import Passes, releasing_shuffles
 
 # The most words that travel with the tasks.
 SHIPPED_WORDS = 1 << 18
+_SLOTS_PER_WORD = 8
 
 # The class, within a task, of a word that has yet to be looked up.
 _PENDING = -1
-_OTHERS = "others array<struct<word string, guess smallint, before smallint, after smallint>>"
+# A use of one of a slice's other words, with the classes around it.
+_USE = np.dtype([("word", "i4"), ("text", "i4"), ("before", "i2"), ("after", "i2")])
+_OTHERS = "n_words bigint, words string, uses binary"
 
 
 class _Reading(NamedTuple):
-    """What a task can tell of the tokens of some texts.
+    """What a task can tell of a slice: ``steps`` by token, ``counts`` by word, and what is left.
 
     A *step* is the number of a pair of classes. The step into a token is -1 if that token or the
-    one before it is among the ``others``, and the count of such a token is 0.
+    one before it is among the ``others``, and the count of such a word is 0.
     """
 
     steps: np.ndarray
     counts: np.ndarray
-    others: pa.ListArray
+    others: dict
+
+
+class _LookedUp(NamedTuple):
+    """For each use of another word: its text, its count, and the steps into it and out of it.
+
+    The step out is -1 if another such word follows, whose step in it is.
+    """
+
+    texts: np.ndarray
+    counts: np.ndarray
+    steps_in: np.ndarray
+    steps_out: np.ndarray
 
 
 class _Lexicon(NamedTuple):
-    """The part of a model that travels with the tasks."""
+    """The part of a model that travels with the tasks. ``slots`` leads from hashes to its words."""
 
     shipped: pa.Table
+    slots: np.ndarray
     symbols: Symbols
     symbol_classes: np.ndarray
     n_classes: int
 
-    def read(self, words: Words, n_texts: int = 0) -> _Reading:
-        ranks = pc.index_in(words.vocabulary, self.shipped["word"])
-        known = self.shipped.drop_columns("word").take(ranks)
-        classes = with_ends(words, known["word_class"].fill_null(_PENDING).to_numpy())
-        counts = with_ends(words, known["n"].fill_null(0).to_numpy(), n_texts)[1:]
-        is_pending = classes == _PENDING
-        steps = classes[:-1].astype(np.int32) * self.n_classes + classes[1:]
-        steps[is_pending[:-1] | is_pending[1:]] = -1
-
-        places = np.flatnonzero(is_pending)
-        others = words.vocabulary.take(with_ends(words, np.arange(len(known)))[places])
-        guesses = self.symbol_classes[self.symbols.of(others)]
-        located = pa.StructArray.from_arrays(
-            [others, guesses, classes[places - 1], classes[places + 1]],
-            ["word", "guess", "before", "after"],
-        )
-        offsets = np.searchsorted(places, offsets_of(words.lengths() + 1)).astype(np.int32)
-        return _Reading(steps, counts, pa.ListArray.from_arrays(offsets, located))
+    def read(self, tokens: Tokens, hashes: np.ndarray) -> _Reading:
+        ranks = self.slots[hashes % len(self.slots)]
+        found = self.shipped.take(pa.array(ranks, mask=ranks < 0))
+        is_other = pc.not_equal(found["word"], tokens.words).fill_null(True).to_numpy()
+        counts = np.where(is_other, 0, found["n"].fill_null(0).to_numpy())
+        word_classes = np.where(is_other, _PENDING, found["word_class"].fill_null(0).to_numpy())
+        classes = tokens.valued(word_classes)
+
+        places = np.flatnonzero(classes == _PENDING)
+        uses = np.empty(len(places), _USE)
+        uses["word"] = offsets_of(is_other)[tokens.sequence[places]]
+        uses["text"] = owners_of(np.searchsorted(places, tokens.ends()))
+        uses["before"], uses["after"] = classes[places - 1], classes[places + 1]
+        words = tokens.words.filter(is_other)
+        others = {"n_words": [len(words)], "words": pack_words(words), "uses": pack(uses)}
+        return _Reading(_steps(classes[:-1], classes[1:], self.n_classes), counts, others)
 
 
 @dataclass(frozen=True)
@@ -101,14 +131,17 @@ def train_class_bigrams(
     ``smoothing`` added to their counts. A null or blank text is a lone end, and repeated rows count
     each time. No rows give a model in which every word is unseen.
     """
-    texts, size = docs.select("text"), n_classes + 1
-    with releasing_shuffles(docs.sparkSession):
-        vocabulary, symbols, symbol_classes = cluster_words(
-            texts, n_classes, frequent_words, ending_pools, least_count
+    size = n_classes + 1
+    with releasing_shuffles(docs.sparkSession), Passes() as scratch:
+        slices = stage_tokens(docs)
+        vocabulary, symbols, symbol_classes = cluster_tokens(
+            slices, n_classes, frequent_words, ending_pools, least_count
         )
-        lexicon = _Lexicon(most_frequent(vocabulary, SHIPPED_WORDS), symbols, symbol_classes, size)
-        pairs = _count_steps(texts, lexicon, vocabulary).reshape(size, size)
+        shipped = most_frequent(vocabulary, SHIPPED_WORDS).combine_chunks()
+        lexicon = _Lexicon(shipped, _slots(shipped["word"]), symbols, symbol_classes, size)
+        pairs = _count_steps(slices, lexicon, vocabulary).reshape(size, size)
         tokens, types = pairs.sum(axis=0), _histogram(vocabulary, "word_class", "1", size)
+        scratch.clear(keep_last=1)
     return ClassBigramModel(
         vocabulary=vocabulary,
         lexicon=lexicon,
@@ -128,71 +161,133 @@ def score_texts(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
     text is a lone end. Rows are scored one by one, whether or not their ids are null or repeat;
     other columns play no part, and no rows give no rows.
     """
-    partial = _numbered(_score_within_tasks(docs, model))
-    log_steps = F.lit(model.log_steps.ravel().tolist())
-    step_logs = (F.coalesce(F.get(log_steps, step), F.lit(0.0)) for step in ("step_in", "step_out"))
-    rest = (
-        _look_up_others(partial, model.vocabulary, model.lexicon.n_classes)
-        .groupBy("row")
-        .agg(
-            F.count("n").alias("more_known"),
-            # Tasks have scored these words as unseen.
-            F.sum(F.log10(F.col("n") / model.smoothing + 1)).alias("more_counts"),
-            F.sum(sum(step_logs)).alias("more_steps"),
+    log_steps, smoothing = np.append(model.log_steps, 0.0), model.smoothing
+    log_total = math.log10(model.n_tokens + smoothing * (model.n_types + 1))
+
+    def finish(row: pa.Table, others: _LookedUp) -> pa.Table:
+        def completed(name: str, dtype: type, by_use: np.ndarray) -> np.ndarray:
+            begun = unpack(row[name], dtype)
+            return begun + np.bincount(others.texts, by_use, len(begun)).astype(dtype)
+
+        n_tokens = unpack(row["n_tokens"], np.int64)
+        # Tasks have scored the other words as unseen.
+        log_counts = completed("log_counts", np.float64, np.log10(others.counts / smoothing + 1))
+        more_steps = log_steps[others.steps_in] + log_steps[others.steps_out]
+        return pa.table(
+            {
+                "doc_id": pc.list_flatten(row["doc_ids"]),
+                "n_tokens": n_tokens,
+                "n_known": completed("n_known", np.int64, others.counts > 0),
+                "base_score": log_counts - n_tokens * log_total,
+                "score": log_counts + completed("log_steps", np.float64, more_steps),
+            }
         )
+
+    schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+    partial = _score_within_tasks(docs, model)
+    scores = _finish_slices(partial, model.vocabulary, model.lexicon, finish, schema)
+    return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
+
+
+def _slots(words: pa.ChunkedArray) -> np.ndarray:
+    """The rank of the first word that hashes to each slot, or -1. Later ones count as others."""
+    slots = np.full(_SLOTS_PER_WORD * len(words) + 1, -1, np.int32)
+    taken, ranks = np.unique(word_hashes(words.combine_chunks()) % len(slots), return_index=True)
+    slots[taken] = ranks
+    return slots
+
+
+def _steps(before: np.ndarray, after: np.ndarray, n_classes: int) -> np.ndarray:
+    steps = before.astype(np.int32) * n_classes + after
+    steps[(before == _PENDING) | (after == _PENDING)] = -1
+    return steps
+
+
+def _finish_slices(
+    partial: DataFrame,
+    vocabulary: DataFrame,
+    lexicon: _Lexicon,
+    finish: Callable[[pa.Table, _LookedUp], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """The rows that ``finish`` makes of each slice's row, once its other words are looked up."""
+    n_classes = lexicon.n_classes
+
+    def settle(row: pa.Table, answers: pa.Table) -> pa.Table:
+        uses, asked = unpack(row["uses"], _USE), unpack(answers["numbers"], np.int32)
+        by_word = np.empty(len(asked), np.int64)
+        by_word[asked] = np.arange(len(asked))
+        by_use = by_word[uses["word"]]
+        own = unpack(answers["classes"], np.int16)[by_use]
+        before = np.where(uses["before"] == _PENDING, np.roll(own, 1), uses["before"])
+        steps = _steps(before, own, n_classes), _steps(own, uses["after"], n_classes)
+        counts = unpack(answers["counts"], np.int64)[by_use]
+        return finish(row, _LookedUp(uses["text"], counts, *steps))
+
+    slices = stage_slices(partial)
+    answers = _look_up_others(slices, vocabulary, lexicon).groupBy("slice")
+    return slices.drop("words").groupBy("slice").cogroup(answers).applyInArrow(settle, schema)
+
+
+def _look_up_others(slices: DataFrame, vocabulary: DataFrame, lexicon: _Lexicon) -> DataFrame:
+    """Per ``slice`` and bucket: the ``numbers`` of its words, their ``counts`` and ``classes``."""
+    n_buckets = count_groups(slices, vocabulary.count())
+    symbols, symbol_classes = lexicon.symbols, lexicon.symbol_classes
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            words = unpack_words(row["words"])
+            buckets = by_bucket(word_hashes(words), n_buckets)
+            columns = buckets.rows(words, numbers=np.arange(len(words), dtype=np.int32))
+            asker = pa.repeat(row["slice"][0], len(buckets.filled))
+            yield pa.record_batch({**columns, "slice": asker})
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets = by_bucket(word_hashes(batch["word"]), n_buckets)
+            counts, classes = batch["n"].to_numpy(), batch["word_class"].to_numpy()
+            yield pa.record_batch(buckets.rows(batch["word"], counts=counts, classes=classes))
+
+    def answer(asked: pa.Table, entries: pa.Table) -> pa.Table:
+        words = unpack_words(asked["words"])
+        found = pc.index_in(words, unpack_words(entries["words"])).fill_null(-1).to_numpy()
+        counts = np.pad(unpack(entries["counts"], np.int64), (0, 1))[found]
+        classes = np.pad(unpack(entries["classes"], np.int16), (0, 1))[found]
+        classes[found < 0] = symbol_classes[symbols.of(words.filter(found < 0))]
+        offsets = offsets_of(pc.binary_length(asked["numbers"]).to_numpy() // np.int32().itemsize)
+        answers = {"counts": pack(counts, offsets), "classes": pack(classes, offsets)}
+        return pa.table({"slice": asked["slice"], "numbers": asked["numbers"], **answers})
+
+    asked = slices.select("slice", "words").mapInArrow(
+        ask, "bucket int, words string, numbers binary, slice bigint"
     )
-    log_counts = F.expr("log_counts + coalesce(more_counts, 0)")
-    log_total = math.log10(model.n_tokens + model.smoothing * (model.n_types + 1))
-    return (
-        partial.join(rest, "row", "left")
-        .select(
-            "doc_id",
-            "n_tokens",
-            F.expr("n_known + coalesce(more_known, 0) AS n_known"),
-            (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            (log_counts + F.expr("log_steps + coalesce(more_steps, 0)")).alias("score"),
-        )
-        .withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
+    entries = vocabulary.select("word", "n", "word_class").mapInArrow(
+        place, "bucket int, words string, counts binary, classes binary"
     )
+    buckets = asked.groupBy("bucket").cogroup(entries.groupBy("bucket"))
+    schema = "slice bigint, numbers binary, counts binary, classes binary"
+    return buckets.applyInArrow(answer, schema)
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    return stage(rows.withColumn("row", F.monotonically_increasing_id()))
-
-
-def _look_up_others(partial: DataFrame, vocabulary: DataFrame, n_classes: int) -> DataFrame:
-    """Each other word's ``n``, ``step_in``, and ``step_out`` unless another such word follows."""
-    previous = "lag(own) OVER (PARTITION BY row ORDER BY place)"
-    return (
-        partial.selectExpr("row", "posexplode(others) AS (place, other)")
-        .select("row", "place", "other.*")
-        .join(vocabulary, "word", "left")
-        .selectExpr("row", "place", "before", "after", "n", "coalesce(word_class, guess) AS own")
-        .selectExpr(
-            "row",
-            "n",
-            f"IF(before = {_PENDING}, {previous}, before) * {n_classes} + own AS step_in",
-            f"own * {n_classes} + nullif(after, {_PENDING}) AS step_out",
-        )
-    )
+def _count_steps(slices: DataFrame, lexicon: _Lexicon, vocabulary: DataFrame) -> np.ndarray:
+    size = lexicon.n_classes**2
 
+    def tally(steps: np.ndarray) -> np.ndarray:
+        return np.bincount(steps + 1, minlength=size + 1)[1:]
 
-def _count_steps(texts: DataFrame, lexicon: _Lexicon, vocabulary: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in tokenized(batches):
-            steps, _, others = lexicon.read(words)
-            # The first text of a slice carries the counts of all.
-            counts = [None] * len(others)
-            counts[0] = np.bincount(steps[steps >= 0])
-            yield pa.record_batch({"counts": counts, "others": others})
+        for row in each_row(batches):
+            steps, _, others = lexicon.read(tokens_of(row), unpack(row["hashes"], np.uint32))
+            yield pa.record_batch({"counts": pack(tally(steps)), **others})
+
+    def finish(row: pa.Table, others: _LookedUp) -> pa.Table:
+        counts = unpack(row["counts"], np.int64) + tally(others.steps_in) + tally(others.steps_out)
+        return pa.table({"step": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     with Passes() as scratch:
-        partial = _numbered(texts.mapInArrow(count, f"counts array<bigint>, {_OTHERS}"))
-        looked_up = _look_up_others(partial, vocabulary, lexicon.n_classes)
-        steps = partial.selectExpr("posexplode(counts) AS (step, n)").union(
-            looked_up.selectExpr("explode(array(step_in, step_out))", "1")
-        )
-        counts = _histogram(steps.dropna(), "step", "n", lexicon.n_classes**2)
+        partial = slices.drop("uses").mapInArrow(count, f"counts binary, {_OTHERS}")
+        steps = _finish_slices(partial, vocabulary, lexicon, finish, "step bigint, n bigint")
+        counts = _histogram(steps, "step", "n", size)
         scratch.clear()
     return counts
 
@@ -212,25 +307,27 @@ def _witten_bell(pairs: np.ndarray) -> np.ndarray:
 
 
 def _score_within_tasks(docs: DataFrame, model: ClassBigramModel) -> DataFrame:
-    """All of each text's score that does not depend on its ``others``."""
+    """A row per slice, with all of its texts' scores that does not depend on the other words."""
     lexicon, n_texts, smoothing = model.lexicon, model.n_texts, model.smoothing
-    log_steps = np.append(model.log_steps, 0.0)
+    log_steps, log_end = np.append(model.log_steps, 0.0), np.log10(n_texts + smoothing)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, words in tokenized(batches):
-            steps, counts, others = lexicon.read(words, n_texts)
-            starts = offsets_of(words.lengths() + 1)[:-1]
+        for batch, tokens in tokenized(batches):
+            steps, counts, others = lexicon.read(tokens, word_hashes(tokens.words))
+            ends = tokens.ends()
+            is_known = tokens.valued(counts > 0, n_texts > 0)[1:]
+            log_counts = tokens.valued(np.log10(counts + smoothing), log_end)[1:]
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": words.lengths() + 1,
-                    "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
-                    "log_counts": np.add.reduceat(np.log10(counts + smoothing), starts),
-                    "log_steps": np.add.reduceat(log_steps[steps], starts),
-                    "others": others,
+                    "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
+                    "n_tokens": pack(np.diff(ends)),
+                    "n_known": pack(np.add.reduceat(is_known, ends[:-1], dtype=np.int64)),
+                    "log_counts": pack(np.add.reduceat(log_counts, ends[:-1])),
+                    "log_steps": pack(np.add.reduceat(log_steps.take(steps), ends[:-1])),
+                    **others,
                 }
             )
 
-    schema = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_steps double"
+    sums = "n_tokens binary, n_known binary, log_counts binary, log_steps binary"
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    return texts.mapInArrow(score, f"{schema}, {_OTHERS}")
+    return texts.mapInArrow(score, f"doc_ids array<bigint>, {sums}, {_OTHERS}")

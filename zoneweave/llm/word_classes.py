@@ -19,14 +19,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneweave.llm.exchange import class_bigrams, exchange_classes, neighbour_gains
-from zoneweave.llm.text import Words, in_slices, offsets_of, ranges, split_words, string_hashes
+from zoneweave.llm.packed_words import (
+    by_bucket,
+    count_groups,
+    each_row,
+    pack,
+    stage_tokens,
+    tokens_of,
+    unpack,
+    unpack_words,
+)
+from zoneweave.llm.text import offsets_of, string_hashes
 from zoneweave.scaling.staging import Passes, stage
 
-# The different words whose neighbours one task sums at a time.
+# The different words whose neighbours one task sums at a time, and the tokens that they may have.
 WORDS_PER_BUCKET = 30_000
+TOKENS_PER_BUCKET = 4_000_000
 
-# Larger slices repeat more of their words, which leaves fewer counts to shuffle.
-_SLICE_BYTES = 5 << 20
 _ENDING_BYTES = 3
 # Longer words are never fetched, so that a number of words bounds their bytes.
 _LONGEST_FETCHED_BYTES = 48
@@ -61,33 +70,35 @@ def cluster_words(
     texts: DataFrame, n_classes: int, frequent_words: int, ending_pools: int, least_count: int
 ) -> WordClasses:
     """Classes 1 to ``n_classes``. A word seen under ``least_count`` times stays with its ending."""
+    with Passes() as scratch:
+        slices = stage_tokens(texts)
+        classes = cluster_tokens(slices, n_classes, frequent_words, ending_pools, least_count)
+        scratch.clear(keep_last=1)
+    return classes
+
+
+def cluster_tokens(
+    slices: DataFrame, n_classes: int, frequent_words: int, ending_pools: int, least_count: int
+) -> WordClasses:
+    """As ``cluster_words``, for texts that ``stage_tokens`` has split."""
     with Passes() as passes:
-        counts = stage(_count_words(texts))
+        counts = stage(_count_words(slices))
         frequent = most_frequent(counts, frequent_words)
         symbols = Symbols(frequent["word"].combine_chunks(), ending_pools)
-        bigrams = _count_bigrams(texts, symbols)
+        bigrams = _count_bigrams(slices, symbols)
         classes = exchange_classes(bigrams, n_classes).astype(np.int16)
         gains = neighbour_gains(class_bigrams(bigrams, classes, n_classes + 1))
 
         settled = frequent.append_column("word_class", [classes[1 + ending_pools :]])
-        neighbours = _neighbours(texts, symbols, classes, counts.count() // WORDS_PER_BUCKET + 1)
-        swept = _sweep(neighbours, symbols, classes, gains, least_count)
-        vocabulary = passes.advance(swept.union(texts.sparkSession.createDataFrame(settled)))
+        n_words, n_tokens = counts.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
+        buckets = max(n_words // WORDS_PER_BUCKET, n_tokens // TOKENS_PER_BUCKET) + 1
+        narrow = classes.astype(np.min_scalar_type(n_classes))
+        neighbours = _neighbours(slices, symbols, narrow, buckets)
+        swept = _sweep(neighbours, symbols, narrow, gains, least_count)
+        vocabulary = passes.advance(swept.union(slices.sparkSession.createDataFrame(settled)))
     return WordClasses(vocabulary, symbols, classes)
 
 
-def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
-    """Slices of rows, each with the words of its ``text`` with A-Z lower-cased."""
-    for batch in batches:
-        for rows in in_slices(batch["text"], _SLICE_BYTES):
-            yield batch[rows], split_words(pc.ascii_lower(batch["text"][rows]))
-
-
-def with_ends(words: Words, by_word: np.ndarray, end: int = 0) -> np.ndarray:
-    """A value for each token of several texts, with an end after each and one before the first."""
-    return np.insert(by_word[words.codes], words.offsets, end)
-
-
 def most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
     """The head of a vocabulary. Finding its least count first spares a sort of the long tail."""
     short = vocabulary.where(F.octet_length("word") <= _LONGEST_FETCHED_BYTES)
@@ -100,16 +111,29 @@ def most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
     return short.where(magnitude >= least).orderBy(F.desc("n"), "word").limit(limit).toArrow()
 
 
-def _count_words(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in tokenized(batches):
-            yield pa.record_batch({"word": words.vocabulary, "n": np.bincount(words.codes)})
+def _count_words(slices: DataFrame) -> DataFrame:
+    n_buckets = count_groups(slices)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            buckets = by_bucket(unpack(row["hashes"], np.uint32), n_buckets)
+            uses = unpack(row["uses"], np.int32)
+            yield pa.record_batch(buckets.rows(unpack_words(row["words"]), uses=uses))
 
-    counts = texts.mapInArrow(count, "word string, n bigint")
-    return counts.groupBy("word").agg(F.expr("sum(n) AS n"))
+    def add_up(bucket: pa.Table) -> pa.Table:
+        encoded = unpack_words(bucket["words"]).dictionary_encode()
+        totals = np.bincount(encoded.indices.to_numpy(), unpack(bucket["uses"], np.int32))
+        return pa.table({"word": encoded.dictionary, "n": totals.astype(np.int64)})
 
+    return (
+        slices.select("words", "uses", "hashes")
+        .mapInArrow(deal, "bucket int, words string, uses binary")
+        .groupBy("bucket")
+        .applyInArrow(add_up, "word string, n bigint")
+    )
 
-def _count_bigrams(texts: DataFrame, symbols: Symbols) -> np.ndarray:
+
+def _count_bigrams(slices: DataFrame, symbols: Symbols) -> np.ndarray:
     """The square table of symbol bigrams, summed within tasks and then row by row across them."""
     size = symbols.size()
     schema = "symbol int, followers array<int>, counts array<bigint>"
@@ -120,8 +144,8 @@ def _count_bigrams(texts: DataFrame, symbols: Symbols) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros((size, size), np.int64)
-        for _, words in tokenized(batches):
-            sequence = with_ends(words, symbols.of(words.vocabulary)).astype(np.int64)
+        for tokens in map(tokens_of, each_row(batches)):
+            sequence = tokens.valued(symbols.of(tokens.words).astype(np.int64))
             np.add.at(table.ravel(), sequence[:-1] * size + sequence[1:], 1)
         if rows := [row(symbol, table[symbol]) for symbol in np.flatnonzero(table.any(axis=1))]:
             yield pa.RecordBatch.from_pylist(rows)
@@ -130,7 +154,8 @@ def _count_bigrams(texts: DataFrame, symbols: Symbols) -> np.ndarray:
         if rows := [row(*total) for total in _summed_rows(batches, size).items()]:
             yield pa.RecordBatch.from_pylist(rows)
 
-    rows = texts.mapInArrow(count, schema).repartition("symbol").mapInArrow(add_up, schema)
+    by_task = slices.select("words", "sequence").mapInArrow(count, schema)
+    rows = by_task.repartition("symbol").mapInArrow(add_up, schema)
     bigrams = np.zeros((size, size))
     for symbol, counts in _summed_rows(rows.toArrow().to_batches(), size).items():
         bigrams[symbol] = counts
@@ -145,38 +170,35 @@ def _summed_rows(batches: Iterable[pa.RecordBatch], size: int) -> dict[int, np.n
     return totals
 
 
-def _neighbours(texts: DataFrame, symbols: Symbols, classes: np.ndarray, buckets: int) -> DataFrame:
+def _neighbours(
+    slices: DataFrame, symbols: Symbols, classes: np.ndarray, n_buckets: int
+) -> DataFrame:
     """The pooled ``words`` of each slice, packed into one row per bucket of the vocabulary.
 
-    ``around`` has the class before and the class after each use, word by word, with ``lengths``.
+    ``before`` and ``after`` have the classes around each of the ``uses``, word by word.
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in tokenized(batches):
-            own_symbols = symbols.of(words.vocabulary)
+        for row in each_row(batches):
+            tokens = tokens_of(row)
+            own_symbols = symbols.of(tokens.words)
             pooled = np.flatnonzero(own_symbols <= symbols.n_pools)
-            bucket = string_hashes(words.vocabulary.take(pooled)) % np.uint64(buckets)
-            order = pooled[np.argsort(bucket)]
-            filled, sizes = np.unique(bucket.astype(np.int32), return_counts=True)
-
-            first_uses = offsets_of(np.bincount(words.codes))
-            n_uses = np.diff(first_uses)[order]
-            uses = np.argsort(words.codes)[ranges(first_uses[order], n_uses)]
-            sequence, before = with_ends(words, classes[own_symbols]), uses + words.owners()[uses]
-            around = np.stack([sequence[before], sequence[before + 2]], axis=1).ravel()
-            by_word = offsets_of(sizes).astype(np.int32)
-            by_use = offsets_of(2 * n_uses)[by_word].astype(np.int32)
+            uses = unpack(row["uses"], np.int32)[pooled]
+            buckets = by_bucket(unpack(row["hashes"], np.uint32)[pooled], n_buckets)
+
+            places = tokens.places_of(pooled[buckets.order])
+            sequence = tokens.valued(classes[own_symbols])
+            by_use = offsets_of(uses[buckets.order])[buckets.offsets]
             yield pa.record_batch(
                 {
-                    "bucket": filled,
-                    "words": pa.ListArray.from_arrays(by_word, words.vocabulary.take(order)),
-                    "lengths": pa.ListArray.from_arrays(by_word, 2 * n_uses.astype(np.int32)),
-                    "around": pa.ListArray.from_arrays(by_use, around),
+                    **buckets.rows(tokens.words.take(pooled), uses=uses),
+                    "before": pack(sequence[places - 1], by_use),
+                    "after": pack(sequence[places + 1], by_use),
                 }
             )
 
-    schema = "bucket int, words array<string>, lengths array<int>, around array<smallint>"
-    return texts.mapInArrow(gather, schema)
+    schema = "bucket int, words string, uses binary, before binary, after binary"
+    return slices.mapInArrow(gather, schema)
 
 
 def _sweep(
@@ -192,12 +214,13 @@ def _sweep(
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts = pa.array([], pa.string()), np.zeros(0)
         for batch in batches:
-            encoded = pa.concat_arrays([words, batch["words"].flatten()]).dictionary_encode()
-            rows = encoded.indices.to_numpy()[len(words) :].repeat(batch["lengths"].flatten())
-            sides = 2 * rows + np.arange(len(rows)) % 2
+            encoded = pa.concat_arrays([words, unpack_words(batch["words"])]).dictionary_encode()
+            starts = encoded.indices.to_numpy()[len(words) :].astype(np.int64) * len(gains)
+            rows = starts.repeat(unpack(batch["uses"], np.int32))
             words = encoded.dictionary
             counts = np.pad(counts, (0, len(words) * len(gains) - len(counts)))
-            np.add.at(counts, sides * n_classes + batch["around"].flatten().to_numpy(), 1.0)
+            np.add.at(counts, rows + unpack(batch["before"], classes.dtype), 1.0)
+            np.add.at(counts[n_classes:], rows + unpack(batch["after"], classes.dtype), 1.0)
         counts = counts.reshape(len(words), -1)
         uses = counts.sum(axis=1).astype(np.int64) // 2
         best = 1 + (counts @ gains[:, 1:]).argmax(axis=1)

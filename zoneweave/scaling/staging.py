@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -54,15 +54,15 @@ def _scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
     """Compute a frame once into a scratch table and return a reader of that table.
 
     The table outlives lost executors, cuts the lineage of a loop, and gives the planner a measured
-    size in place of an estimate.
+    size in place of an estimate. ``options`` are for the Parquet writer.
     """
     spark = frame.sparkSession
     folder = _new_folder(spark, "stage")
-    frame.write.parquet(str(folder), mode="append")
+    frame.write.options(**(options or {})).parquet(str(folder), mode="append")
     _staged_in_block.get([]).append(folder)
     return spark.read.schema(frame.schema).parquet(str(folder))
 
