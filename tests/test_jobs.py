@@ -1,4 +1,5 @@
 import csv
+import gzip
 import shutil
 from pathlib import Path
 
@@ -33,6 +34,18 @@ def csv_records(folder):
     return records
 
 
+def gzipped_records(folder):
+    records = []
+    for part in sorted(Path(folder).glob("*.csv.gz")):
+        with gzip.open(part, "rt", newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines)
+    return records
+
+
+def part_bytes(folder):
+    return sum(part.stat().st_size for part in folder.glob("part-*"))
+
+
 def parts_by_output(folder):
     names = planning.RESULTS + planning.REPORTS
     return {name: {part.name for part in (folder / name).rglob("*.csv")} for name in names}
@@ -132,6 +145,20 @@ def test_a_missing_column_stops_a_job_before_it_writes(spark, tmp_path, job, tab
     assert not (tmp_path / "outputs").exists()
 
 
+def test_long_unit_projections_are_the_same_csv_gzipped(spark, sample_dir, tmp_path, monkeypatch):
+    expected = run_sql(named_queries()["disaggregation_job"].sql, sample_dir)
+    folder = tmp_path / "unit_projection"
+    monkeypatch.setattr(disaggregation, "MOST_PLAIN_ROWS", len(expected))
+    disaggregation.run(spark, sample_dir, tmp_path)
+    plain, plain_bytes = csv_records(folder), part_bytes(folder)
+    assert len(plain) == len(expected)
+
+    monkeypatch.setattr(disaggregation, "MOST_PLAIN_ROWS", len(expected) - 1)
+    assert_same_table(disaggregation.run(spark, sample_dir, tmp_path).toArrow(), expected)
+    assert sorted(gzipped_records(folder), key=str) == sorted(plain, key=str)
+    assert not csv_records(folder) and part_bytes(folder) < plain_bytes / 3
+
+
 def test_split_border_units_still_add_up_to_each_region(spark, awkward_dir, tmp_path):
     units = disaggregation.run(spark, awkward_dir, tmp_path, "baseline", BORDER_UNITS)
     regions = rows_of(units.where("da_id = '710200000002'"), "region_short")

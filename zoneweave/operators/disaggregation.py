@@ -99,6 +99,12 @@ def disaggregate(
     )
 
 
+def count_disaggregated(projection: RegionalProjection, strata: DataFrame) -> int:
+    """The rows that ``disaggregate`` would make, from each stratum's ``n_rows`` in the baseline."""
+    groups = projection.groups().join(strata, list(STRATUM), "left")
+    return groups.selectExpr("sum(coalesce(n_rows, 1))").first()[0] or 0
+
+
 def projection_rollup(projection: RegionalProjection, shares: DataFrame) -> DataFrame:
     """Each regional figure beside the sum over its units, and the fraction that they cover."""
     return (

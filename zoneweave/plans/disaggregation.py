@@ -9,6 +9,7 @@ from zoneweave.domain import SEXES, STRATUM
 from zoneweave.operators import cleaning
 from zoneweave.operators.disaggregation import (
     RegionalProjection,
+    count_disaggregated,
     disaggregate,
     projection_rollup,
     shares_of_control,
@@ -22,6 +23,8 @@ INPUTS = ("region_projections", "area_baseline", "region_prefixes", "control_tot
 RESULTS = ("unit_projection",)
 REPORTS = ("reports/region_rows", "reports/projection_rollup")
 DENOMINATORS = ("control", "baseline")
+# Some 500 MB of plain CSV, mostly repeated labels. Longer unit projections are gzipped.
+MOST_PLAIN_ROWS = 5_000_000
 
 
 def regional_projection(
@@ -56,6 +59,7 @@ def run(
     Shares are of the region's ``control`` totals, or of the summed ``baseline`` if the units are to
     add up to their region. ``border_units`` shares the listed units between regions first.
     ``age_aliases`` saves projection rows whose label, such as ``90+``, would be dropped.
+    Beyond ``MOST_PLAIN_ROWS`` rows, the parts of the unit projections are ``.csv.gz`` files.
     """
     if denominator not in DENOMINATORS:
         raise ValueError(f"{denominator!r} is not one of {', '.join(DENOMINATORS)}.")
@@ -107,9 +111,10 @@ def _publish(
         control = strata.withColumnRenamed("pop", "control_pop")
     units = disaggregate(projection, shares_of_control(prepared, control), strata, unit_columns)
     rollup = projection_rollup(projection, shares_of_control(strata, control))
+    is_long = count_disaggregated(projection, strata) > MOST_PLAIN_ROWS
     outputs.publish(
         {
-            "unit_projection": Output(units),
+            "unit_projection": Output(units, gzipped=is_long),
             "reports/region_rows": Output(cleaning.region_row_counts(strata, "sum(n_rows)")),
             "reports/projection_rollup": Output(rollup),
         }

@@ -16,6 +16,8 @@ WRITE_OPTIONS = {
     "maxRecordsPerFile": 1_000_000,
     "partitionOverwriteMode": "static",
 }
+# The fastest level already removes the labels that repeat from row to row.
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 READ_OPTIONS = {
     **_DIALECT,
     "mode": "FAILFAST",
@@ -25,10 +27,15 @@ READ_OPTIONS = {
 
 
 def write_csv(
-    frame: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error"
+    frame: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    mode: str = "error",
+    gzipped: bool = False,
 ) -> None:
     """Write a folder of CSV parts, with a subfolder for each value of ``partition_by``."""
-    frame.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(path, mode=mode)
+    options = WRITE_OPTIONS | _GZIP_OPTIONS if gzipped else WRITE_OPTIONS
+    frame.write.options(**options).partitionBy(*partition_by).csv(path, mode=mode)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -16,12 +16,13 @@ log = logging.getLogger(__name__)
 
 
 class Output(NamedTuple):
-    """Rows to publish, and their layout."""
+    """Rows to publish, and their layout. ``gzipped`` makes CSV parts ``.csv.gz`` files."""
 
     rows: DataFrame
     file_format: str = "csv"
     partition_by: Sequence[str] = ()
     order_by: Sequence[str] = ()
+    gzipped: bool = False
 
 
 class OutputFolder:
@@ -77,7 +78,7 @@ class OutputFolder:
         self._claim(name)
         rows = output.rows.orderBy(*output.order_by) if output.order_by else output.rows
         if output.file_format == "csv":
-            write_csv(rows, self.path(name), output.partition_by, mode="overwrite")
+            write_csv(rows, self.path(name), output.partition_by, "overwrite", output.gzipped)
         else:
             rows.write.option("partitionOverwriteMode", "static").save(
                 self.path(name), output.file_format, "overwrite", list(output.partition_by)
