@@ -109,6 +109,23 @@ class TestPlanningRun:
         assert {name for name in before if after[name] != before[name]} == unfinished
         assert not list(folder.rglob("part-cut-short.csv"))
 
+    def test_gzipped_projections_are_counted_redone_and_kept_like_plain_ones(
+        self, spark, awkward_dir, finished_run, tmp_path, monkeypatch
+    ):
+        monkeypatch.setattr(disaggregation, "MOST_PLAIN_ROWS", 0)
+        folder = shutil.copytree(finished_run[0], tmp_path / "stopped")
+        units = folder / "unit_projection"
+        plain = csv_records(units)
+        next(units.glob("_FINISHED_*")).unlink()
+        # A made-up stand-in for a part that a stop cut short.
+        (units / "part-cut-short.csv.gz").write_bytes(gzip.compress(b"a,b\n1,2\n")[:12])
+
+        assert planning.run(spark, awkward_dir, folder).collect() == finished_run[1]
+        assert plain and sorted(gzipped_records(units), key=str) == sorted(plain, key=str)
+        parts = set(units.glob("*.csv.gz"))
+        assert planning.run(spark, awkward_dir, folder).collect() == finished_run[1]
+        assert set(units.glob("part-*")) == parts
+
     def test_changed_inputs_replace_everything(self, spark, finished_run, tmp_path):
         folder = shutil.copytree(finished_run[0], tmp_path / "outputs")
         inputs = write_tables(tmp_path / "inputs", postal_codes=[("P1", "A", "1")])

@@ -25,7 +25,8 @@ def run(
     """Publish the seven results and their reports, and return the rows that each result holds.
 
     Started again on the same inputs, the run keeps what it had finished and completes the rest. If
-    an input or a setting has changed, everything is made anew.
+    an input or a setting has changed, everything is made anew. Long unit projections are gzipped,
+    as in ``disaggregation.run``.
     """
     tables = Tables(spark, input_dir)
     tables.check(INPUTS)
