@@ -176,6 +176,34 @@ def test_long_unit_projections_are_the_same_csv_gzipped(spark, sample_dir, tmp_p
     assert not csv_records(folder) and part_bytes(folder) < plain_bytes / 3
 
 
+def test_unknown_shared_and_empty_regions_reach_the_projections_and_reports(spark, tmp_path):
+    boards = ["Both", "Empty", "Unknown", None]
+    inputs = write_tables(
+        tmp_path / "inputs",
+        region_projections=[(2030, board, "85+", "F", 100) for board in boards],
+        area_baseline=[(unit, "85+", "F", 5) for unit in ("71011", "71011", "71031", "", None)],
+        region_prefixes=[
+            ("7101", "North", "Both"),
+            ("7102", "North", "Both"),
+            ("7103", "South", "Both"),
+            ("7104", "West", "Empty"),
+        ],
+        control_totals=[("North", "85+", "F", 20)],
+    )
+    units = disaggregation.run(spark, inputs, tmp_path)
+    assert rows_of(units, "region_name", "region_short", "da_id", "projected_pop") == {
+        ("Both", "North", "71011", 25): 2,
+        ("Both", "South", "71031", None): 1,
+        ("Empty", "West", None, None): 1,
+        ("Unknown", None, None, None): 1,
+    }
+    rollup = csv_records(tmp_path / "reports/projection_rollup")
+    totals = sorted((row["region_name"], float(row["projected_total"])) for row in rollup)
+    assert totals == [("Both", 0), ("Both", 50), ("Empty", 0), ("Unknown", 0)]
+    regions = csv_records(tmp_path / "reports/region_rows")
+    assert {row["region_short"]: row["n_rows"] for row in regions} == {"North": "2", "South": "1"}
+
+
 def test_split_border_units_still_add_up_to_each_region(spark, awkward_dir, tmp_path):
     units = disaggregation.run(spark, awkward_dir, tmp_path, "baseline", BORDER_UNITS)
     regions = rows_of(units.where("da_id = '710200000002'"), "region_short")

@@ -17,6 +17,28 @@ def plan_of(spark, sample_dir):
     return lambda query: physical_plan(query(spark, sample_dir))
 
 
+@pytest.fixture
+def plans_run_by(plan_of, monkeypatch):
+    """Gives the plan of a query's result, and of all that it writes or fetches on its way."""
+    plans = []
+
+    def recording(action):
+        def record(frame):
+            plans.append(physical_plan(frame))
+            return action(frame)
+
+        return record
+
+    def run(query):
+        plans.append(plan_of(query))
+        return "\n".join(plans)
+
+    monkeypatch.setattr(DataFrame, "write", property(recording(DataFrameWriter)))
+    for action in ("collect", "count", "isEmpty"):
+        monkeypatch.setattr(DataFrame, action, recording(getattr(DataFrame, action)))
+    return run
+
+
 def test_the_crosswalk_reads_two_columns_and_counts_before_it_shuffles(plan_of):
     plan = plan_of(crosswalk.crosswalk_weights)
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<fsa:string,da_id:string>"]
@@ -67,6 +89,11 @@ def test_imputing_people_takes_one_scan_of_the_census(plan_of, monkeypatch):
     assert len(re.findall("FileScan.*obs_value", "\n".join(plans))) == 1
 
 
+def test_the_disaggregation_job_ties_projections_to_their_regions_once(plans_run_by):
+    plans = plans_run_by(projection.disaggregation_job)
+    assert len(re.findall(r"Join \[region_name#", plans)) == 1
+
+
 @pytest.mark.usefixtures("as_if_huge")
 class TestHugeTables:
     @pytest.mark.parametrize(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from zoneweave.domain import STRATUM
 from zoneweave.operators.cleaning import PROJECTION_KEY
 from zoneweave.scaling.joins import join_lookup, with_group_total
-from zoneweave.scaling.staging import spread
+from zoneweave.scaling.staging import spread, stage
 
 
 class RegionalProjection(NamedTuple):
@@ -26,9 +26,15 @@ class RegionalProjection(NamedTuple):
 
     def groups(self) -> DataFrame:
         """``regional_pop`` per year and stratum. An unknown region has a null ``region_short``."""
+        if "regional_pop" in self.harmonized.columns:
+            return self.harmonized
         names = self.prefixes.select("region_name", "region_short").distinct()
         regional = self.harmonized.withColumnRenamed("pop", "regional_pop")
-        return join_lookup(regional, names, ["region_name"], "left")
+        return join_lookup(regional, names, ["region_name"], "left", bounded_by=self.prefixes)
+
+    def with_staged_groups(self) -> "RegionalProjection":
+        """The same projection for repeated use: ``harmonized`` holds its finished ``groups``."""
+        return self._replace(harmonized=stage(self.groups()))
 
     def in_years(self, *years: int) -> "RegionalProjection":
         return self._replace(harmonized=self.harmonized.where(F.col("proj_year").isin(*years)))
@@ -87,9 +93,10 @@ def disaggregate(
     """One row per year and baseline row, with its ``unit_columns``, neither rounded nor rescaled.
 
     A regional figure that has no units appears once with a null unit, so nothing vanishes unseen.
-    Passing the ``strata`` that occur in ``shares`` saves a scan.
+    Passing the distinct ``strata`` that occur in ``shares`` saves a scan.
     """
-    strata = (shares if strata is None else strata).select(*STRATUM).distinct()
+    if strata is None:
+        strata = shares.select(*STRATUM).distinct()
     without_units = projection.groups().join(strata, list(STRATUM), "anti")
     regional_columns = [*PROJECTION_KEY, "regional_pop", "region_short"]
     return (

@@ -106,7 +106,7 @@ def _publish(
     strata, harmonized = stage_together(
         prepared.groupBy(*STRATUM).agg(*totals), projection.harmonized
     )
-    projection = projection._replace(harmonized=harmonized)
+    projection = projection._replace(harmonized=harmonized).with_staged_groups()
     if control is None:
         control = strata.withColumnRenamed("pop", "control_pop")
     units = disaggregate(projection, shares_of_control(prepared, control), strata, unit_columns)
