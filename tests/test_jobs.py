@@ -109,6 +109,16 @@ class TestPlanningRun:
         assert {name for name in before if after[name] != before[name]} == unfinished
         assert not list(folder.rglob("part-cut-short.csv"))
 
+    def test_a_kept_output_is_counted_from_its_files(
+        self, spark, awkward_dir, finished_run, tmp_path
+    ):
+        folder = shutil.copytree(finished_run[0], tmp_path / "outputs")
+        for part in list((folder / "comparison").glob("*.csv")):
+            shutil.copy(part, part.with_stem(f"{part.stem}-copy"))
+        before = dict(finished_run[1])
+        after = dict(planning.run(spark, awkward_dir, folder).collect())
+        assert after == before | {"comparison": 2 * before["comparison"]} != before
+
     def test_gzipped_projections_are_counted_redone_and_kept_like_plain_ones(
         self, spark, awkward_dir, finished_run, tmp_path, monkeypatch
     ):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.comparison import physical_plan
-from zoneweave.queries import census, crosswalk, models, projection, reaggregation
+from zoneweave.queries import census, crosswalk, models, projection, reaggregation, runs
 from zoneweave.scaling import staging
 
 
@@ -94,6 +94,11 @@ def test_the_disaggregation_job_ties_projections_to_their_regions_once(plans_run
     assert len(re.findall(r"Join \[region_name#", plans)) == 1
 
 
+def test_the_planning_run_does_not_read_its_results_back_to_count_them(plans_run_by):
+    plans = plans_run_by(runs.planning_run)
+    assert "FileScan text" not in plans and not re.search("FileScan csv.*proj_year", plans)
+
+
 @pytest.mark.usefixtures("as_if_huge")
 class TestHugeTables:
     @pytest.mark.parametrize(

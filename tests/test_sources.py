@@ -100,6 +100,28 @@ class TestOutputs:
         outputs.publish({"whole": Output(frame), "parts": Output(frame, partition_by=["n"])})
         assert outputs.count_rows("whole") == outputs.count_rows("parts") == len(texts)
 
+    @pytest.mark.parametrize("texts", [[], [None, None, "", "a", "a", 'q"q', "a\n\nb", "c\rd"]])
+    def test_a_run_counts_records_as_it_writes_them(self, spark, tmp_path, texts):
+        rows = [(text and text[0], text, None) for text in texts]
+        frame = literal_table(spark, rows, "part string, text string, n int").repartition(3)
+        layouts = {
+            "whole": Output(frame),
+            "parts": Output(frame, partition_by=["part"]),
+            "sorted": Output(frame, order_by=["text"]),
+            "gzipped": Output(frame, gzipped=True),
+        }
+        outputs = OutputFolder(spark, tmp_path, run_id="first")
+        outputs.publish(layouts)
+        with records_moved(spark) as moved:
+            noted = [outputs.count_rows(name, just_written=True) for name in layouts]
+        assert noted == [outputs.count_rows(name) for name in layouts] == [len(texts)] * 4
+        assert moved["read"] == 0
+
+    def test_a_lone_null_that_the_writer_skips_is_not_counted(self, spark, tmp_path):
+        outputs = OutputFolder(spark, tmp_path, run_id="first")
+        outputs.publish({"out": Output(literal_table(spark, [("a",), (None,)], "text string"))})
+        assert outputs.count_rows("out", just_written=True) == outputs.count_rows("out") == 1
+
     @pytest.mark.parametrize("name", ["", ".", "..", "a/..", "/"])
     def test_a_name_cannot_leave_the_folder(self, spark, tmp_path, name):
         with pytest.raises(ValueError, match="subfolder"):

planning_run: count each result's rows while writing it

Symptom: After writing its seven results the run read them all back, unzipping the unit projections, only to count their rows.
Evidence: On 3.3 million postal codes and 679,067 baseline rows those seven scans were 15.8 million of 25,372,932 rows read.
Fix: Count the records during the write and note the number in the output's folder; outputs kept on a restart are still counted from their files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1240 -> 872 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 0.60 GB, longest task 43 -> 34 s, peak JVM execution memory of a task 214 -> 214 MB; at 6 GB of input CPU 5481 -> 3913 s, shuffle 4.76 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 26.64 -> 3.42 GB, longest task 60 -> 60 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1280 -> 1070 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 0.59 GB, longest task 46 -> 44 s, peak JVM execution memory of a task 214 -> 214 MB.

@@ -32,6 +32,8 @@ def run(
     tables.check(INPUTS)
     run_id = _run_id(tables, catchment)
     job = {"spark": spark, "input_dir": input_dir, "output_dir": output_dir, "run_id": run_id}
+    outputs = OutputFolder(spark, output_dir, run_id)
+    unfinished = {name for name in RESULTS if not outputs.has_finished([name])}
 
     def crosswalk_and_its_users() -> None:
         written = crosswalk.run(**job, catchment=catchment)
@@ -44,8 +46,10 @@ def run(
 
     run_together(spark, [crosswalk_and_its_users, partial(disaggregation.run, **job)])
 
-    outputs = OutputFolder(spark, output_dir)
-    counts = run_together(spark, [partial(outputs.count_rows, name) for name in RESULTS])
+    counts = run_together(
+        spark,
+        [partial(outputs.count_rows, name, just_written=name in unfinished) for name in RESULTS],
+    )
     return literal_table(spark, zip(RESULTS, counts), "output_name string, n_rows bigint")
 
 

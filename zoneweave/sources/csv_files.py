@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from zoneweave.sources.filesystem import Location
+
 _DIALECT = {"header": True, "escape": '"'}
 WRITE_OPTIONS = {
     **_DIALECT,
@@ -38,6 +40,17 @@ def write_csv(
     frame.write.options(**options).partitionBy(*partition_by).csv(path, mode=mode)
 
 
+def write_counted_csv(
+    frame: DataFrame, path: str, partition_by: Sequence[str], mode: str, gzipped: bool
+) -> None:
+    """As ``write_csv``, counting the records on their way and noting their number in the folder."""
+    written = Observation()
+    write_csv(frame.observe(written, F.expr("count(*) AS n")), path, partition_by, mode, gzipped)
+    # The writer skips a row whose only field is null, so a single column is counted from its files.
+    if len(frame.columns) - len(partition_by) > 1:
+        _count_note(frame.sparkSession, path).write_text(str(written.get["n"]))
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a CSV file or folder. Without a schema every column is text, so ids stay intact."""
     reader = spark.read.options(**READ_OPTIONS)
@@ -59,14 +72,24 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | None =
     return reader.csv(path, schema, multiLine=True, lineSep=WRITE_OPTIONS["lineSep"])
 
 
-def count_records(spark: SparkSession, path: str) -> int:
-    """The number of data records in a folder that ``write_csv`` wrote."""
+def count_records(spark: SparkSession, path: str, just_written: bool = False) -> int:
+    """The number of data records in a folder that ``write_csv`` wrote.
+
+    A folder that was ``just_written`` is not read if its writer noted the number. An older one
+    always is, since its parts may have changed.
+    """
+    if just_written and (note := _count_note(spark, path)).exists():
+        return int(note.read_text())
     lines = spark.read.text(path)
     n_lines, n_open = lines.agg(F.count("*"), F.count_if(_has_open_quote())).first()
     # Parsing costs many times a count of lines, and is needed only if a record spans lines.
     return read_written_csv(spark, path).count() if n_open else n_lines - len(lines.inputFiles())
 
 
+def _count_note(spark: SparkSession, path: str) -> Location:
+    return Location(spark, f"{path}/_RECORDS")
+
+
 def _has_open_quote() -> Column:
     quote = F.lit('"')
     return F.contains("value", quote) & (F.regexp_count("value", quote) % 2 == 1)

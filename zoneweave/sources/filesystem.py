@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,15 @@ class Location:
         """Create an empty file, and any folders above it."""
         self._files.createNewFile(self._path)
 
+    def write_text(self, text: str) -> None:
+        """Create a small file that does not exist yet."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
     def names_descending(self) -> Iterator[str]:
         """The names in a folder from last to first, fetched as they are needed."""
         if self.exists():

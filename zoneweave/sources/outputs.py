@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from zoneweave.scaling.staging import run_together
-from zoneweave.sources.csv_files import count_records, read_written_csv, write_csv
+from zoneweave.sources.csv_files import (
+    count_records,
+    read_written_csv,
+    write_counted_csv,
+    write_csv,
+)
 from zoneweave.sources.filesystem import Location
 
 log = logging.getLogger(__name__)
@@ -32,7 +37,7 @@ class OutputFolder:
     way: the folder keeps a note of the names that were published in it.
 
     With a ``run_id``, an output is marked once it is wholly written, and a marked output is kept
-    when a run with the same id publishes it again.
+    when a run with the same id publishes it again. Its CSV records are counted as they are written.
     """
 
     def __init__(self, spark: SparkSession, folder: str, run_id: str | None = None):
@@ -67,9 +72,9 @@ class OutputFolder:
             rows = self.spark.read.load(self.path(name), file_format, fields)
         return rows if rows.columns == fields.names else rows.select(fields.names)
 
-    def count_rows(self, name: str) -> int:
-        """The number of data records in a published CSV output."""
-        return count_records(self.spark, self.path(name))
+    def count_rows(self, name: str, just_written: bool = False) -> int:
+        """The number of data records in a published CSV output, as in ``count_records``."""
+        return count_records(self.spark, self.path(name), just_written)
 
     def _write(self, name: str, output: Output) -> None:
         if self.has_finished([name]):
@@ -78,7 +83,8 @@ class OutputFolder:
         self._claim(name)
         rows = output.rows.orderBy(*output.order_by) if output.order_by else output.rows
         if output.file_format == "csv":
-            write_csv(rows, self.path(name), output.partition_by, "overwrite", output.gzipped)
+            write = write_csv if self.run_id is None else write_counted_csv
+            write(rows, self.path(name), output.partition_by, "overwrite", output.gzipped)
         else:
             rows.write.option("partitionOverwriteMode", "static").save(
                 self.path(name), output.file_format, "overwrite", list(output.partition_by)
