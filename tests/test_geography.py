@@ -78,6 +78,27 @@ def test_the_radius_is_exact_and_near_ties_go_to_the_smallest_unit(table):
     }
 
 
+def test_nulls_repeats_and_ties_hold_between_a_crowded_cube_and_a_sparse_one(table):
+    def at(code, north, unit=None):
+        return (code, "Z", unit, None, None, 45 + north * METRE, 10)
+
+    codes = [at(f"A{n}", 0, f"m{n:04d}") for n in range(CROWDED + 1)]
+    codes += [at("north", 960.0005, "a"), at("south", -960, "z"), at("blank", -1500, "")] * 2
+    codes += [at("twice", 0), at("twice", 0), at("twice", 900), at(None, 10), at("", -1400)]
+    codes += [at("tie north", 480), at("tie south", -480), at("far", 9000), ("nowhere", "Z")]
+    found = locate_unassigned_codes(table("postal_codes", codes))
+    assert rows_of(found.selectExpr("postal_code", "nearest_da_id", "round(distance_m, 5)")) == {
+        ("twice", "m0000", 0): 2,
+        ("twice", "a", 60.0005): 1,
+        (None, "m0000", 10): 1,
+        ("", "", 100): 1,
+        ("tie north", "a", 480): 1,
+        ("tie south", "m0000", 480): 1,
+        ("far", None, None): 1,
+        ("nowhere", None, None): 1,
+    }
+
+
 def searched(spark, loads, bridges):
     """The neighbourhoods of zones 0, 1, 2 and so on, given the strength of each set of zones."""
     zones = [(zone, int(load * ONE)) for zone, load in enumerate(loads)]

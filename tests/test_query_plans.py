@@ -8,7 +8,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.comparison import physical_plan
-from zoneweave.queries import census, crosswalk, models, projection, reaggregation, runs
+from zoneweave.operators import nearest
+from zoneweave.queries import census, crosswalk, geography, models, projection, reaggregation, runs
 from zoneweave.scaling import staging
 
 
@@ -99,6 +100,13 @@ def test_the_planning_run_does_not_read_its_results_back_to_count_them(plans_run
     assert "FileScan text" not in plans and not re.search("FileScan csv.*proj_year", plans)
 
 
+def test_sparse_and_crowded_cubes_share_one_scan_of_the_postal_codes(plans_run_by, monkeypatch):
+    monkeypatch.setattr(nearest, "CROWDED", 40)
+    plans = plans_run_by(geography.locate_unassigned_codes)
+    assert "Join [parent#" in plans
+    assert len(re.findall("FileScan.*latitude", plans)) == 3
+
+
 @pytest.mark.usefixtures("as_if_huge")
 class TestHugeTables:
     @pytest.mark.parametrize(

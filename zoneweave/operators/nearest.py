@@ -39,8 +39,6 @@ def locate_unassigned_codes(postal: DataFrame, radius_m: float = 500.0) -> DataF
     nearest = (
         _candidates(origins, points, reach)
         .where(F.col("chord") <= reach)
-        .groupBy(*_ORIGIN, "da_id")
-        .agg(F.expr("min(chord) AS chord"))
         .selectExpr("*", f"min(chord) OVER (PARTITION BY {', '.join(_ORIGIN)}) AS shortest")
         .where(f"chord <= shortest + {TIE_M}")
         .groupBy(_ORIGIN)
@@ -52,24 +50,25 @@ def locate_unassigned_codes(postal: DataFrame, radius_m: float = 500.0) -> DataF
 
 
 def _candidates(origins: DataFrame, points: DataFrame, reach: float) -> DataFrame:
-    """Chords from each origin to a few points, among which are its nearest and all tied with it."""
+    """Chords from each origin to a few units, among which are its nearest and all tied with it."""
     edge = reach + TIE_M
     points = points.selectExpr("*", "0L AS parent", f"{_cube('{a}', edge)} AS cube")
-    visits = join_lookup(_surrounding_cubes(origins, edge), _describe_cubes(points), ["cube"])
+    cubes = stage(_describe_cubes(points))
+    visits = join_lookup(_surrounding_cubes(origins, edge), cubes, ["cube"])
     visits = visits.withColumn("limit", F.lit(reach))
     compared = []
     while True:
         visits = stage(_prune(visits, can_cut=edge > _SMALLEST_EDGE_M))
-        compared.append(
-            join_lookup(points, visits.where("NOT crowded"), ["cube"])
-            .selectExpr(*_ORIGIN, "da_id", "limit", f"{_length('{a} - origin_{a}')} AS chord")
-            .where(f"chord <= limit + {TIE_M}")
-        )
         crowded = visits.where("crowded").selectExpr(*_ORIGIN, "limit", "cube AS parent")
         if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, compared)
+            return reduce(DataFrame.unionByName, compared, _compare(points, visits))
         edge /= _CUTS_PER_EDGE
-        points = stage(_cut(points, crowded, edge))
+        if not compared:
+            # Until the first cut the points are the whole lookup, which is costly to read twice.
+            chords, points = _compare_and_cut(points, visits, edge)
+        else:
+            chords, points = _compare(points, visits), stage(_cut(points, crowded, edge))
+        compared.append(chords)
         visits = join_lookup(crowded, _describe_cubes(points), ["parent"])
 
 
@@ -120,6 +119,17 @@ def _prune(visits: DataFrame, can_cut: bool) -> DataFrame:
     )
 
 
+def _compare(points: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each origin's least ``chord`` to the units that are within its limit in sparse cubes."""
+    return (
+        join_lookup(points, visits.where("NOT crowded"), ["cube"])
+        .withColumn("chord", F.expr(_length("{a} - origin_{a}")))
+        .where(f"chord <= limit + {TIE_M}")
+        .groupBy(*_ORIGIN, "da_id")
+        .agg(F.expr("min(chord) AS chord"))
+    )
+
+
 def _cut(points: DataFrame, crowded: DataFrame, edge: float) -> DataFrame:
     """The different points of the crowded cubes, placed in cubes of a smaller edge."""
     cubes = crowded.selectExpr("parent AS cube").distinct()
@@ -129,3 +139,28 @@ def _cut(points: DataFrame, crowded: DataFrame, edge: float) -> DataFrame:
         .agg(F.expr("min(da_id) AS da_id"))
         .selectExpr("da_id", *_AXES, "cube AS parent", f"{_cube('{a}', edge)} AS cube")
     )
+
+
+def _compare_and_cut(
+    points: DataFrame, visits: DataFrame, edge: float
+) -> tuple[DataFrame, DataFrame]:
+    """``_compare`` and ``_cut`` from one scan. Units at one position stay apart until the next cut.
+
+    A staged row that is ``crowded`` is a point of a crowded cube. Any other is an origin, with its
+    least chord to a unit.
+    """
+    sparse = visits.where("NOT crowded").drop("crowded")
+    # A crowded cube is joined once, without origin or limit, however many origins visit it.
+    whole = visits.where("crowded").select("cube").distinct()
+    wanted = sparse.unionByName(whole, allowMissingColumns=True)
+    place = [F.expr(f"IF(crowded, {axis}, origin_{axis}) AS {axis}") for axis in _AXES]
+    found = stage(
+        join_lookup(points, wanted, ["cube"], bounded_by=visits)
+        .selectExpr("*", "limit IS NULL AS crowded", f"{_length('{a} - origin_{a}')} AS chord")
+        .where(f"crowded OR chord <= limit + {TIE_M}")
+        .groupBy("crowded", *place, "da_id")
+        .agg(F.expr("min(chord) AS chord"))
+    )
+    chords = found.where("NOT crowded").withColumnsRenamed(dict(zip(_AXES, _ORIGIN)))
+    cubes = [f"{_cube('{a}', edge * _CUTS_PER_EDGE)} AS parent", f"{_cube('{a}', edge)} AS cube"]
+    return chords.drop("crowded"), found.where("crowded").selectExpr("da_id", *_AXES, *cubes)
